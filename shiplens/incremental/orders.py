@@ -28,7 +28,7 @@ class OrderStore:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The orders that exist, now or in an earlier version, with their ``last_update_id``."""
-        records = self.table.read_manifest(self.table.manifest(version))
+        records = self.table.read(version=version)
         return records.filter(~F.col("is_deleted")).select(
             *STAGED_COLUMNS, F.col("update_id").alias("last_update_id")
         )

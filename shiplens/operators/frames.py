@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,12 @@ def as_rows(records: Iterable[Mapping[str, Column | str | int | bool]]) -> Colum
     return F.inline(F.array(*structs))
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A few rows as a DataFrame with the DDL ``columns``, without starting Python workers."""
+    structs = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
+    return spark.sql("SELECT 1").select(F.inline(structs.cast(f"array<struct<{columns}>>")))
+
+
 def with_digests(rows: DataFrame, long_text: Sequence[str]) -> DataFrame:
     """Replace long text by its SHA-256, so that rows can be compared without shuffling it."""
     return rows.withColumns({name: F.sha2(name, 256) for name in long_text})

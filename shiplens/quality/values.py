@@ -191,11 +191,10 @@ def raw_column_profile(spark: SparkSession, source: str) -> DataFrame:
             F.max(filled_count).alias("top_count"),
         )
     )
-    declared = spark.range(1).select(
-        as_rows(
-            {"table_name": table, "column_name": column}
-            for table in PROFILED_TABLES
-            for column in SCHEMAS[table].names
-        )
+    declared = literal_rows(
+        spark,
+        [(table, column) for table in PROFILED_TABLES for column in SCHEMAS[table].names],
+        "table_name string, column_name string",
     )
-    return declared.join(profiles, ["table_name", "column_name"], "left").fillna(0)
+    counts = [name for name in profiles.columns if name.endswith("_count")]
+    return declared.join(profiles, declared.columns, "left").fillna(0, counts)

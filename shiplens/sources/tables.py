@@ -85,9 +85,9 @@ class Table:
         """The Parquet folder of each part of the current version."""
         return {part: f"{self.path}/{folder}" for part, folder in self.manifest().parts.items()}
 
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, of all parts or of those named."""
-        manifest = self.manifest()
+    def read(self, parts: Iterable[str] | None = None, version: int | None = None) -> DataFrame:
+        """The rows of the current or an earlier version, of all parts or of those named."""
+        manifest = self.manifest(version)
         if not manifest.schema:
             raise MissingTableError(f"No table has been published at {self.path}")
         return self.read_manifest(manifest, parts)
