@@ -21,7 +21,6 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 
     The actions belong to the caller's job group and scheduler pool.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -12,6 +12,8 @@ from textwrap import indent
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
+DEFINED = frozenset(_FILES)
+
 
 def definition(name: str) -> str:
     """One SQL statement over the input tables that computes the result ``name``."""

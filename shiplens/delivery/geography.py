@@ -57,7 +57,7 @@ def lane_performance(spark: SparkSession, source: str) -> DataFrame:
     """Compare the lanes from seller state to customer state on speed, lateness and freight."""
     market = Marketplace(spark, source)
     parcels = (
-        market.items()
+        market.items("seller_id")
         .filter(F.col("seller_id").isNotNull())
         .groupBy("order_id", "seller_id")
         .agg(F.sum("price").alias("price"), F.sum("freight_value").alias("freight"))

@@ -16,7 +16,7 @@ SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 DayMode = Literal["calendar", "elapsed"]
 
-_EPOCH_WALL_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+EPOCH_WALL_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def utc_date(instant: ColumnOrName) -> Column:
@@ -54,11 +54,11 @@ def month_number(date: ColumnOrName) -> Column:
 
 def local_time(instant: ColumnOrName, zone: str) -> Column:
     """What a clock in ``zone`` showed at an instant, as a timestamp without a zone."""
-    utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH_WALL_CLOCK))
+    utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(EPOCH_WALL_CLOCK))
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_clock)
 
 
 def utc_instant(wall_clock: ColumnOrName) -> Column:
     """The instant at which a UTC clock showed a timestamp without a zone."""
-    since_epoch = as_column(wall_clock) - F.expr(_EPOCH_WALL_CLOCK)
+    since_epoch = as_column(wall_clock) - F.expr(EPOCH_WALL_CLOCK)
     return F.timestamp_seconds(since_epoch.cast("decimal(20,6)"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shiplens.functions import ColumnOrName, as_column
+from shiplens.functions.dates import EPOCH_WALL_CLOCK
 
 Parser = Callable[[ColumnOrName], Column]
 
@@ -21,7 +22,8 @@ _INTEGER = r"\A-?\d{1,18}\z"
 def parse_time(text: ColumnOrName) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` as an instant in UTC."""
     text = as_column(text)
-    return F.when(text.rlike(_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    since_epoch = text.try_cast("timestamp_ntz") - F.expr(EPOCH_WALL_CLOCK)
+    return F.when(text.rlike(_TIME), F.timestamp_seconds(since_epoch.cast("bigint")))
 
 
 def parse_decimal(text: ColumnOrName) -> Column:

@@ -99,8 +99,9 @@ def _weekly_units(market: Marketplace, first_week: date) -> DataFrame:
     """The ``units`` sold per known category and ``week``, counted from ``first_week`` as 0."""
     products = market.raw.read("raw_products").dropna(subset="product_category_name")
     week = F.floor(F.datediff("purchase_date", F.lit(first_week)) / 7)
+    sold = lookup(market.items("product_id"), market.sales(), "order_id")
     return (
-        lookup(lookup(market.items(), market.sales(), "order_id"), products, "product_id")
+        lookup(sold, products, "product_id")
         .groupBy("product_category_name", week.alias("week"))
         .agg(F.count("*").alias("units"))
     )

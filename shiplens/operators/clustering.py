@@ -46,17 +46,9 @@ def k_means(
     cell = F.struct(*[F.floor(F.col(name) / resolution) for name in columns]).alias("cell")
     features = array_to_vector(F.array(*means)).alias("features")
     cells = checkpoint(points.groupBy(cell).agg(features, F.sum(weight).alias("weight")))
-    if cells.isEmpty():
-        return []
-    searches = (
-        KMeans(k=k, weightCol="weight", seed=seed, tol=resolution / 100, maxIter=100)
-        for seed in range(restarts)
-    )
-    fits = concurrently(points.sparkSession, (partial(search.fit, cells) for search in searches))
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    centres = [tuple(centre.tolist()) for centre in best.clusterCenters()]
+    centres = _search(cells, k, resolution / 100, restarts)
 
-    while True:
+    while centres:
         clusters = (
             points.withColumn("_nearest", nearest(columns, centres))
             .groupBy("_nearest.cluster")
@@ -73,3 +65,17 @@ def k_means(
         if not additions and moved <= resolution / 50:
             return sorted(centres[row.cluster - 1] for row in clusters)
         centres = [tuple(row.mean) for row in clusters] + additions
+    return []
+
+
+def _search(cells: DataFrame, k: int, tolerance: float, restarts: int) -> list[Centre]:
+    first_cells = cells.take(k + 1)
+    if len(first_cells) <= k or k == 1:
+        return [tuple(cell.features.toArray().tolist()) for cell in first_cells[:k]]
+    searches = (
+        KMeans(k=k, weightCol="weight", seed=seed, tol=tolerance, maxIter=100)
+        for seed in range(restarts)
+    )
+    fits = concurrently(cells.sparkSession, (partial(search.fit, cells) for search in searches))
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return [tuple(centre.tolist()) for centre in best.clusterCenters()]

@@ -27,6 +27,23 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.sql("SELECT 1").select(F.inline(structs.cast(f"array<struct<{columns}>>")))
 
 
-def with_digests(rows: DataFrame, long_text: Sequence[str]) -> DataFrame:
-    """Replace long text by its SHA-256, so that rows can be compared without shuffling it."""
-    return rows.withColumns({name: F.sha2(name, 256) for name in long_text})
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly expressions that are filtered on afterwards.
+
+    Spark pushes a filter below a projection by copying each expression into every place where the
+    filter mentions it, and then computes it once more for the result. It leaves generators alone.
+    """
+    names = dict.fromkeys([*rows.columns, *columns])
+    others = [name for name in names if name not in columns]
+    return rows.select(*others, as_rows([columns])).select(*names)
+
+
+def fingerprint(columns: Sequence[str]) -> Column:
+    """A 128-bit hash by which copies of a row are told without shuffling all of it.
+
+    Among a trillion different rows, the chance that any two share one is about 1 in 10 ** 15.
+    """
+    # The hash skips nulls, so it must be told where they are.
+    nulls = [F.isnull(name) for name in columns]
+    halves = [F.xxhash64(F.lit(half), *nulls, *columns).alias(half) for half in ("high", "low")]
+    return F.struct(*halves).alias("fingerprint")

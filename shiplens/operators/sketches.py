@@ -30,6 +30,8 @@ def heavy_hitters(rows: DataFrame, column: str, min_share: float) -> DataFrame:
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        # With a key, there is no row at all, and so no empty sketch, when there is no input.
+        .groupBy(F.col("total") > 0)
         .agg(merged.alias("sketch"), F.sum("total").alias("total"))
         .select(F.inline(leaders), "total")
         .filter(F.col("count") >= 0.75 * min_share * F.col("total"))

@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shiplens import statuses
 from shiplens.functions.parsing import Parser, parse_time
@@ -16,7 +17,6 @@ from shiplens.operators.outliers import baseline_of, is_high
 from shiplens.quality.checks import (
     Catalog,
     Check,
-    RowCheck,
     accepted_values,
     never,
     not_null,
@@ -52,9 +52,9 @@ class Asset:
         return self.inputs + self.checked_against
 
 
-def _slower_than_untrimmed_cutoff(catalog: Catalog) -> Column:
+def _above_untrimmed_cutoff(_: DataFrame, catalog: Catalog) -> Column:
     baseline = baseline_of(time_deliveries(catalog("stg_orders")), "delivery_days_actual")
-    return is_high("delivery_days_actual", baseline)
+    return F.count_if(is_high("delivery_days_actual", baseline))
 
 
 _DECLARED = (
@@ -150,12 +150,7 @@ _DECLARED = (
             not_null("order_id"),
             unique("order_id"),
             positive("delivery_days_actual"),
-            RowCheck(
-                "no_outliers",
-                "delivery_days_actual",
-                _slower_than_untrimmed_cutoff,
-                needs_rows=True,
-            ),
+            Check("no_outliers", "delivery_days_actual", _above_untrimmed_cutoff, needs_rows=True),
             positive("delivery_days_estimated"),
             positive("freight_ratio"),
         ),
@@ -211,7 +206,6 @@ _DECLARED = (
     ),
 )
 
-# Every asset comes after those it depends on, so this is also the order of a build.
 ASSETS = {asset.name: asset for asset in _DECLARED}
 
 
@@ -220,6 +214,18 @@ def layer(name: str) -> list[str]:
     return [asset.name for asset in ASSETS.values() if asset.layer == name]
 
 
+def build_stages() -> list[list[str]]:
+    """The names of all assets in groups, each of which depends only on earlier groups."""
+    depths = {name: _depth(name) for name in ASSETS}
+    return [
+        [name for name in ASSETS if depths[name] == depth] for depth in sorted(set(depths.values()))
+    ]
+
+
+def _depth(name: str) -> int:
+    return 1 + max(map(_depth, ASSETS[name].depends_on)) if name in ASSETS else 0
+
+
 def raw_tables_behind(name: str) -> set[str]:
     """The raw tables that an asset depends on, directly or through other assets."""
     if name not in ASSETS:

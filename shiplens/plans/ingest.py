@@ -6,11 +6,13 @@ their source. What can't be loaded goes to ``quarantine/``.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiplens.operators.frames import as_rows
+from shiplens.concurrency import concurrently
+from shiplens.operators.frames import literal_rows
 from shiplens.plans.dashboard import geo_delay_ranked
 from shiplens.plans.warehouse import Warehouse
 from shiplens.sources.csv_feeds import (
@@ -39,9 +41,9 @@ def load_feeds(
         records = spill(parse_drops(landed.read("csv_drops"), feeds), partition_by=["table_name"])
     else:
         records = read_folder(spark, source, feeds)
-    Table(spark, f"{target}/quarantine", quarantine).replace(rejected_rows(records))
-    for feed in feeds:
-        Table(spark, f"{target}/raw", feed.table).replace(loaded_rows(records, feed))
+    loads = {Table(spark, f"{target}/raw", feed.table): loaded_rows(records, feed) for feed in feeds}
+    loads[Table(spark, f"{target}/quarantine", quarantine)] = rejected_rows(records)
+    concurrently(spark, (partial(table.replace, rows) for table, rows in loads.items()))
     RawTables(spark, f"{target}/raw").require(feed.table for feed in feeds)
     return records
 
@@ -63,7 +65,7 @@ def ingest_raw_files(
         "missing_fields": F.sum(F.array_size("fields") - F.array_size(F.array_compact("fields"))),
     }
     counts = records.groupBy("table_name").agg(*[agg.alias(name) for name, agg in tallies.items()])
-    tables = spark.range(1).select(as_rows({"table_name": feed.table} for feed in feeds))
+    tables = literal_rows(spark, [(feed.table,) for feed in feeds], "table_name string")
     return tables.join(counts, "table_name", "left").fillna(0)
 
 

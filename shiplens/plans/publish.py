@@ -1,6 +1,6 @@
 """Jobs that refresh a single asset, or report on the checks of a whole layer.
 
-Each asset job replaces its table in ``target``, stores the results of its checks beside it and
+Each asset job replaces its table in ``target``, stores the results of its checks with it and
 returns the stored rows.
 """
 
@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiplens.plans.assets import layer
 from shiplens.plans.warehouse import Warehouse
-from shiplens.quality.checks import DataQualityError, failed_checks
-from shiplens.sources.tables import Table
+from shiplens.quality.checks import DataQualityError, failures
 
 log = logging.getLogger(__name__)
 
@@ -82,11 +81,10 @@ def dq_mart_report(
 
 
 def _report(warehouse: Warehouse, layer_name: str, blocking: bool) -> DataFrame:
-    table = Table(warehouse.spark, f"{warehouse.target}/checks", f"{layer_name}_report")
-    report = table.replace(warehouse.audit(layer(layer_name)))
-    if failed := failed_checks(report):
-        message = f"{len(failed)} {layer_name} checks failed: {'; '.join(failed)}"
+    results = warehouse.audit(layer(layer_name))
+    report = warehouse.store_report(f"{layer_name}_report", results)
+    if failed := failures(results):
         if blocking:
-            raise DataQualityError(message)
-        log.warning(message)
+            raise DataQualityError(failed)
+        log.warning(failed)
     return report

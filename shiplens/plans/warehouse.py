@@ -1,22 +1,29 @@
 """Build, check and serve the staging tables and marts.
 
-A target folder holds::
-
-    staging/ASSET, mart/ASSET    the assets
-    checks/ASSET                 the results of each asset's declared checks
-    unreadable/ASSET             how many raw values a staging table could not read, per column
+The assets lie in ``staging/ASSET`` and ``mart/ASSET`` of the target folder. Each is published
+together with the results of its checks and the state of the raw tables it was built from.
 """
 
 import logging
 from collections.abc import Iterable
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiplens.concurrency import concurrently
 from shiplens.functions.parsing import is_unreadable
-from shiplens.operators.frames import union_all
-from shiplens.plans.assets import ASSETS, Asset, raw_tables_behind
-from shiplens.quality.checks import DataQualityError, failed_checks, require_columns, run_checks
+from shiplens.operators.frames import literal_rows, union_all
+from shiplens.plans.assets import ASSETS, Asset, build_stages, raw_tables_behind
+from shiplens.quality.checks import (
+    RESULT_COLUMNS,
+    CheckResult,
+    DataQualityError,
+    failures,
+    require_columns,
+    run_checks,
+)
 from shiplens.sources.raw import RawTables
 from shiplens.sources.scratch import output_folder
 from shiplens.sources.tables import Table
@@ -31,22 +38,25 @@ class Warehouse:
         self.spark = spark
         self.raw = RawTables(spark, source)
         self.target = output_folder(spark, target)
+        self._tables = {
+            name: Table(spark, f"{self.target}/{asset.layer}", name) for name, asset in ASSETS.items()
+        }
 
     def table(self, name: str) -> Table:
         """Where an asset is stored."""
-        return Table(self.spark, f"{self.target}/{ASSETS[name].layer}", name)
+        return self._tables[name]
 
-    def check_results(self, name: str) -> Table:
-        """Where the results of an asset's checks are stored."""
-        return Table(self.spark, f"{self.target}/checks", name)
+    def check_results(self, *names: str) -> list[CheckResult]:
+        """The results with which stored assets were published."""
+        return [CheckResult(**result) for name in names for result in self._facts(name)["checks"]]
 
-    def unreadable_values(self, name: str) -> Table:
-        """Where a staging table's counts of unreadable raw values are stored."""
-        return Table(self.spark, f"{self.target}/unreadable", name)
+    def unreadable_values(self, name: str) -> dict[str, int]:
+        """How many values of each raw column a stored staging table could not read."""
+        return self._facts(name)["unreadable"]
 
     def is_current(self, name: str) -> bool:
         """Whether the asset was finished, and from the raw tables as they are now."""
-        built_from = self.table(name).facts().get("built_from")
+        built_from = self._facts(name).get("built_from")
         return built_from is not None and built_from == self._signatures(name)
 
     def rows(self, name: str) -> DataFrame:
@@ -60,11 +70,18 @@ class Warehouse:
         for name in names:
             self.rows(name).createOrReplaceTempView(name)
 
-    def audit(self, names: Iterable[str]) -> DataFrame:
+    def audit(self, names: Iterable[str]) -> list[CheckResult]:
         """Run the declared checks of assets, stored or not, without building anything."""
-        return union_all(
-            run_checks(name, self.rows(name), ASSETS[name].checks, self.rows) for name in names
-        )
+
+        def check(name: str) -> list[CheckResult]:
+            return run_checks(name, self.rows(name), ASSETS[name].checks, self.rows)
+
+        return list(chain(*concurrently(self.spark, (partial(check, name) for name in names))))
+
+    def store_report(self, name: str, results: Iterable[CheckResult]) -> DataFrame:
+        """Replace the table ``checks/NAME`` with check results, and return it."""
+        report = literal_rows(self.spark, results, RESULT_COLUMNS)
+        return Table(self.spark, f"{self.target}/checks", name).replace(report)
 
     def build(
         self,
@@ -73,7 +90,7 @@ class Warehouse:
         blocking: bool = False,
         strict: bool = False,
     ) -> None:
-        """Replace the named assets in dependency order, and store the results of their checks.
+        """Replace and check the named assets, each after those it depends on.
 
         Assets that they depend on but that aren't named serve as views, unless stored and current.
 
@@ -85,21 +102,20 @@ class Warehouse:
         """
         wanted = {ASSETS[name].name for name in names}
         self.raw.require(table for name in wanted for table in raw_tables_behind(name))
-        run = 1 + max(self.table(name).facts().get("run", 0) for name in ASSETS)
-        failures: list[str] = []
+        run = 1 + max(self._facts(name).get("run", 0) for name in ASSETS)
+        results: list[CheckResult] = []
         untrusted: set[str] = set()
-        for asset in ASSETS.values():
-            if untrusted.intersection(asset.depends_on):
-                untrusted.add(asset.name)
-                log.warning("%s is blocked by a failed check upstream", asset.name)
-            elif asset.name in wanted:
-                if not (resume and self.is_current(asset.name)):
-                    self._build(asset, run, strict)
-                if blocking and (failed := self.table(asset.name).facts()["failed_checks"]):
-                    untrusted.add(asset.name)
-                    failures += failed
-        if failures:
-            raise DataQualityError(f"Failed checks: {'; '.join(failures)}")
+        for stage in build_stages():
+            blocked = {name for name in stage if untrusted.intersection(ASSETS[name].depends_on)}
+            due = [name for name in stage if name in wanted - blocked]
+            stale = [ASSETS[name] for name in due if not (resume and self.is_current(name))]
+            concurrently(self.spark, (partial(self._build, asset, run, strict) for asset in stale))
+            if blocking:
+                results += self.check_results(*due)
+                untrusted |= blocked | {result.asset for result in results if not result.passed}
+        if untrusted:
+            left_out = sorted(wanted - {result.asset for result in results})
+            raise DataQualityError(f"{failures(results)}. Not built because of that: {left_out}")
 
     def publish(self, name: str, strict: bool = False) -> DataFrame:
         """Rebuild one asset and return its stored rows."""
@@ -107,8 +123,24 @@ class Warehouse:
         return self.table(name).read()
 
     def inventory(self) -> DataFrame:
-        """One row per stored asset, with its rows counted from the stored files."""
-        return union_all(self._describe(asset) for asset in ASSETS.values())
+        """One row per asset of a finished build, with its rows counted from the stored files."""
+        described = literal_rows(
+            self.spark,
+            map(self._describe, ASSETS.values()),
+            "asset string, layer string, built_in_run bigint, checks_run bigint, checks_failed bigint",
+        )
+        labels = (self.table(name).read().select(F.lit(name).alias("asset")) for name in ASSETS)
+        return described.join(union_all(labels).groupBy("asset").count(), "asset", "left").select(
+            "asset",
+            "layer",
+            "built_in_run",
+            F.zeroifnull("count").alias("row_count"),
+            "checks_run",
+            "checks_failed",
+        )
+
+    def _facts(self, name: str) -> dict:
+        return self.table(name).facts()
 
     def _signatures(self, name: str) -> dict[str, str]:
         return {table: self.raw.signature(table) for table in sorted(raw_tables_behind(name))}
@@ -121,41 +153,34 @@ class Warehouse:
     def _build(self, asset: Asset, run: int, strict: bool) -> None:
         """Write, check and only then publish, so that a finished asset is always a checked one."""
         built_from = self._signatures(asset.name)
-        if asset.parsed:
-            self._report_unreadable(asset, strict)
         table = self.table(asset.name)
-        draft = table.draft(self._define(asset))
-        report = run_checks(asset.name, table.read_manifest(draft), asset.checks, self.rows)
-        failed = failed_checks(self.check_results(asset.name).replace(report))
-        table.publish(draft, run=run, built_from=built_from, failed_checks=failed)
-        log.info("Built %s in run %d", asset.name, run)
-        for failure in failed:
-            log.warning("Check failed: %s", failure)
-
-    def _report_unreadable(self, asset: Asset, strict: bool) -> None:
-        counts = self.rows(asset.inputs[0]).agg(
-            *[
-                F.count_if(is_unreadable(column, parse)).alias(column)
-                for column, parse in asset.parsed.items()
-            ]
+        draft, unreadable = concurrently(
+            self.spark,
+            [lambda: table.draft(self._define(asset)), lambda: self._count_unreadable(asset)],
         )
-        report = self.unreadable_values(asset.name).replace(
-            counts.unpivot([], list(asset.parsed), "column_name", "unreadable_count")
-        )
-        if strict and (found := dict(report.filter("unreadable_count > 0").collect())):
-            raise DataQualityError(f"{asset.inputs[0]} has unreadable values: {found}")
+        if any(unreadable.values()):
+            message = f"{asset.inputs[0]} has unreadable values: {unreadable}"
+            if strict:
+                raise DataQualityError(message)
+            log.warning(message)
+        results = run_checks(asset.name, table.read_manifest(draft), asset.checks, self.rows)
+        checks = [result._asdict() for result in results]
+        table.publish(draft, run=run, built_from=built_from, unreadable=unreadable, checks=checks)
+        log.info("Built %s in run %d", asset.name, run)
+        if failed := failures(results):
+            log.warning(failed)
 
-    def _describe(self, asset: Asset) -> DataFrame:
-        table = self.table(asset.name)
-        rows, facts = table.read(), table.facts()
-        return rows.agg(F.count("*").alias("row_count")).select(
-            F.lit(asset.name).alias("asset"),
-            F.lit(asset.layer).alias("layer"),
-            F.lit(facts["run"]).cast("bigint").alias("built_in_run"),
-            "row_count",
-            F.lit(len(asset.checks)).cast("bigint").alias("checks_run"),
-            F.lit(len(facts["failed_checks"])).cast("bigint").alias("checks_failed"),
-        )
+    def _count_unreadable(self, asset: Asset) -> dict[str, int]:
+        counts = [
+            F.count_if(is_unreadable(column, parse)).alias(column)
+            for column, parse in asset.parsed.items()
+        ]
+        return self.rows(asset.inputs[0]).agg(*counts).first().asDict() if counts else {}
+
+    def _describe(self, asset: Asset) -> tuple:
+        results = self.check_results(asset.name)
+        failed = sum(not result.passed for result in results)
+        return asset.name, asset.layer, self._facts(asset.name)["run"], len(results), failed
 
 
 def warehouse_build(
@@ -167,10 +192,12 @@ def warehouse_build(
 ) -> DataFrame:
     """Rebuild all staging tables and marts, and list their row counts and check results.
 
-    Failed checks are recorded and don't stop the build unless ``blocking`` is set.
+    All results replace the table ``checks/build_report``. Failed checks don't stop the build unless
+    ``blocking`` is set.
     """
     warehouse = Warehouse(spark, source, target)
     warehouse.build(blocking=blocking, strict=strict)
+    warehouse.store_report("build_report", warehouse.check_results(*ASSETS))
     return warehouse.inventory().drop("built_in_run")
 
 

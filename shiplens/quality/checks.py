@@ -2,145 +2,124 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shiplens.operators.frames import as_rows, union_all
 from shiplens.operators.joins import orphan_keys
 
 # Gives a check access to other tables, by name.
 Catalog = Callable[[str], DataFrame]
 
+RESULT_COLUMNS = (
+    "asset string, column_name string, check_name string, violations bigint, passed boolean"
+)
+
 
 class DataQualityError(RuntimeError):
     """The data is not fit for the job to go on."""
 
 
 @dataclass(frozen=True)
-class RowCheck:
-    """A rule that each row keeps or breaks on its own. All of a table's share a single scan.
+class Check:
+    """A rule for a table. ``violations`` counts them, as an aggregate over its rows or a subquery.
 
-    A row breaks the rule where ``violated`` is true, not where it is null. With ``needs_rows``, an
-    empty table fails too, since it is no evidence that the rule holds.
+    With ``needs_rows``, an empty table fails too, since it is no evidence that the rule holds.
     """
 
     name: str
     column: str
-    violated: Callable[[Catalog], Column]
+    violations: Callable[[DataFrame, Catalog], Column]
     needs_rows: bool = False
 
 
-@dataclass(frozen=True)
-class TableCheck:
-    """A rule about rows taken together. ``count`` gives one row with the number of violations."""
+class CheckResult(NamedTuple):
+    """How an asset fared in one check."""
 
-    name: str
-    column: str
-    count: Callable[[DataFrame, Catalog], DataFrame]
+    asset: str
+    column_name: str
+    check_name: str
+    violations: int
+    passed: bool
 
 
-Check = RowCheck | TableCheck
-
-
-def not_null(column: str) -> RowCheck:
+def not_null(column: str) -> Check:
     """The column is filled."""
-    return RowCheck("not_null", column, lambda _: F.col(column).isNull())
+    return Check("not_null", column, lambda *_: F.count_if(F.isnull(column)))
 
 
-def positive(column: str) -> RowCheck:
+def positive(column: str) -> Check:
     """The column is above zero wherever it is filled."""
-    return RowCheck("positive", column, lambda _: F.col(column) <= 0)
+    return Check("positive", column, lambda *_: F.count_if(F.col(column) <= 0))
 
 
-def accepted_values(column: str, values: Sequence[str]) -> RowCheck:
+def accepted_values(column: str, values: Sequence[str]) -> Check:
     """The column holds exactly one of ``values`` wherever it is filled."""
-    return RowCheck("accepted_values", column, lambda _: ~F.col(column).isin(*values))
+    return Check("accepted_values", column, lambda *_: F.count_if(~F.col(column).isin(*values)))
 
 
-def never(name: str, column: str, condition: str) -> RowCheck:
+def never(name: str, column: str, condition: str) -> Check:
     """A custom rule: the table has rows, and none of them meets the SQL ``condition``."""
-    return RowCheck(name, column, lambda _: F.expr(condition), needs_rows=True)
+    return Check(name, column, lambda *_: F.count_if(F.expr(condition)), needs_rows=True)
 
 
-def unique(column: str) -> TableCheck:
+def unique(column: str) -> Check:
     """No value occurs twice. Each repeated value is one violation; nulls are none."""
 
-    def count(rows: DataFrame, _: Catalog) -> DataFrame:
-        values = rows.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))
-        return values.count().agg(F.count_if(F.col("count") > 1))
+    def violations(rows: DataFrame, _: Catalog) -> Column:
+        copies = rows.groupBy(column).agg(F.count(column).alias("_copies"))
+        return copies.agg(F.count_if(F.col("_copies") > 1)).scalar()
 
-    return TableCheck("unique", column, count)
+    return Check("unique", column, violations)
 
 
-def references(name: str, column: str, table: str) -> TableCheck:
+def references(name: str, column: str, table: str) -> Check:
     """Every row's value occurs in the same column of ``table``."""
 
-    def count(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    def violations(rows: DataFrame, catalog: Catalog) -> Column:
         orphans = orphan_keys(rows, column, catalog(table), column)
-        return orphans.agg(F.zeroifnull(F.sum("row_count")))
+        return orphans.agg(F.zeroifnull(F.sum("row_count"))).scalar()
 
-    return TableCheck(name, column, count)
+    return Check(name, column, violations)
 
 
-def holds(name: str, column: str, query: str) -> TableCheck:
+def holds(name: str, column: str, query: str) -> Check:
     """A custom rule as an SQL query over ``{rows}`` that yields one boolean.
 
     Anything but true, including null or no row, is one violation.
     """
 
-    def count(rows: DataFrame, _: Catalog) -> DataFrame:
-        verdict = rows.sparkSession.sql(query, rows=rows).toDF("holds")
-        return verdict.agg(F.when(F.bool_and("holds"), 0).otherwise(1).cast("bigint"))
+    def violations(rows: DataFrame, _: Catalog) -> Column:
+        verdict = rows.sparkSession.sql(query, rows=rows).scalar()
+        return F.when(verdict, 0).otherwise(1)
 
-    return TableCheck(name, column, count)
+    return Check(name, column, violations)
 
 
-def run_checks(asset: str, rows: DataFrame, checks: Iterable[Check], catalog: Catalog) -> DataFrame:
-    """One row per check: ``asset``, ``column_name``, ``check_name``, ``violations``, ``passed``."""
-    checks = list(checks)
-    results = [
-        check.count(rows, catalog)
-        .toDF("violations")
-        .select(as_rows([_result(asset, check, F.col("violations"), F.lit(True))]))
-        for check in checks
-        if isinstance(check, TableCheck)
+def run_checks(
+    asset: str, rows: DataFrame, checks: Sequence[Check], catalog: Catalog
+) -> list[CheckResult]:
+    """Evaluate all checks in one query, in which those of single rows share a scan."""
+    counts = [check.violations(rows, catalog) for check in checks]
+    row_count, violations = rows.agg(F.count("*"), F.array(*counts)).first()
+    return [
+        CheckResult(asset, check.column, check.name, count, _passes(check, count, row_count))
+        for check, count in zip(checks, violations)
     ]
-    if row_checks := [check for check in checks if isinstance(check, RowCheck)]:
-        results.insert(0, _run_row_checks(asset, rows, row_checks, catalog))
-    return union_all(results)
-
-
-def _run_row_checks(
-    asset: str, rows: DataFrame, checks: Sequence[RowCheck], catalog: Catalog
-) -> DataFrame:
-    named = {f"check_{index}": check for index, check in enumerate(checks)}
-    flags = rows.select(*[check.violated(catalog).alias(name) for name, check in named.items()])
-    counts = flags.agg(F.count("*").alias("rows"), *[F.count_if(name).alias(name) for name in named])
-    return counts.select(
-        as_rows(
-            _result(asset, check, F.col(name), F.col("rows") >= int(check.needs_rows))
-            for name, check in named.items()
-        )
-    )
 
 
-def _result(asset: str, check: Check, violations: Column, has_evidence: Column) -> dict:
-    return {
-        "asset": asset,
-        "column_name": check.column,
-        "check_name": check.name,
-        "violations": violations,
-        "passed": (violations == 0) & has_evidence,
-    }
+def _passes(check: Check, violations: int, row_count: int) -> bool:
+    return violations == 0 and (row_count > 0 or not check.needs_rows)
 
 
-def failed_checks(report: DataFrame) -> list[str]:
-    """Describe the failures in a report of ``run_checks``; empty if all checks passed."""
-    return sorted(
-        f"{row.asset}.{row.column_name}: {row.check_name} ({row.violations} violations)"
-        for row in report.filter(~F.col("passed")).collect()
+def failures(results: Iterable[CheckResult]) -> str:
+    """Describe the checks that failed; empty if all passed."""
+    return "; ".join(
+        f"{result.asset}.{result.column_name} fails {result.check_name} ({result.violations} times)"
+        for result in results
+        if not result.passed
     )
 
 

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiplens.operators.frames import as_rows, union_all, with_digests
+from shiplens.operators.frames import as_rows, fingerprint, union_all
 from shiplens.operators.joins import orphan_keys
 from shiplens.sources.raw import RawTables
 from shiplens.staging.items import is_billable, type_order_items
 from shiplens.staging.marketplace import Marketplace
-from shiplens.staging.reviews import REVIEW_TEXT
 
 # The keys that each table should hold only once, by name.
 UNIQUE_KEYS = {
@@ -63,9 +62,9 @@ def _row_versions(rows: DataFrame, keys: dict[str, tuple[str, ...]]) -> DataFram
             "is_filled": F.col(first).isNotNull() & F.col(second or first).isNotNull(),
         }
 
-    compact = with_digests(rows, [name for name in REVIEW_TEXT if name in rows.columns])
+    key_columns = sorted({name for columns in keys.values() for name in columns})
     return (
-        compact.groupBy(*rows.columns)
+        rows.groupBy(fingerprint(rows.columns), *key_columns)
         .agg(F.count("*").alias("copies"))
         .select("copies", as_rows(describe(name, *columns) for name, columns in keys.items()))
         .filter("is_filled")

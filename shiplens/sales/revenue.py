@@ -16,7 +16,8 @@ def category_performance(spark: SparkSession, source: str) -> DataFrame:
     """
     market = Marketplace(spark, source)
     orders = market.deliveries().join(market.order_scores(), "order_id", "left")
-    items = market.with_category(lookup(market.items(), orders, "order_id"))
+    sold = lookup(market.items("product_id", "seller_id"), orders, "order_id")
+    items = market.with_category(sold)
     # One pass yields a row per category and order, and a row per category and seller.
     grouped = items.groupingSets(
         [["category", "order_id"], ["category", "seller_id"]], "category", "order_id", "seller_id"
@@ -54,7 +55,7 @@ def revenue_rollup(spark: SparkSession, source: str) -> DataFrame:
     sums = ("item_count", "order_count", "price_total", "freight_total")
     totals = [F.sum(name).alias(name) for name in sums]
     order_parts = (
-        market.with_category(market.items())
+        market.with_category(market.items("product_id"))
         .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
         .agg(
             (F.grouping("category") == 1).alias("is_whole_order"),

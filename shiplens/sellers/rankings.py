@@ -60,7 +60,7 @@ def seller_monthly_ranks(spark: SparkSession, source: str) -> DataFrame:
 def seller_revenue_share(spark: SparkSession, source: str) -> DataFrame:
     """Order sellers by revenue, with running shares that show how concentrated the market is."""
     market = Marketplace(spark, source)
-    items = market.items().filter(F.col("seller_id").isNotNull())
+    items = market.items("seller_id", "price_cents").filter(F.col("seller_id").isNotNull())
     revenues = (
         lookup(items, market.sales(), "order_id", "left_semi")
         .groupBy("seller_id")

@@ -10,6 +10,12 @@ SETTINGS = {
     # Joins on a hot key are split by adaptive execution; see operators.joins.lookup.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording where each expression was written doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batches and iterations repeat more query shapes than the default cache of 100 classes holds.
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    # The jobs add no JARs, so generated code need not be compiled apart for each session.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Spark drops a checkpoint's files once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

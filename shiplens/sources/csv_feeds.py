@@ -34,7 +34,7 @@ MISSING_VALUES = ("", "NA", "N/A", "NaN", "null", "NULL")
 # keep matching linear and off the stack, however long the text.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
 _FIELD = r',((?:[^",]++|"[^"]*+"?)*+)'
-_BYTE_ORDER_MARK = r"\A﻿"
+_BYTE_ORDER_MARK = r"\A\ufeff"
 
 
 @dataclass(frozen=True)
@@ -107,7 +107,8 @@ def read_folder(
 ) -> DataFrame:
     """The records of the feeds' files anywhere under ``folder``, read with Spark's CSV source.
 
-    Files of any size are streamed through. Each is parsed once, into the shared scratch folder.
+    Files of any size are streamed through. Each is parsed once, into the shared scratch folder. A
+    file without a single line is passed over.
     """
     parsed = union_all(_read_feed(spark, folder, feed) for feed in feeds)
     if not parsed.inputFiles():
@@ -158,9 +159,15 @@ def _read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
         columnNameOfCorruptRecord="_broken",
         escape='"',
         multiLine=feed.multiline,
+        lineSep="\n",
         pathGlobFilter=feed.file_name,
         recursiveFileLookup=True,
     )
+    # Left to guess, the reader takes a file's first line ending for all of them. Told to cut at LF,
+    # it leaves the CR of a CRLF in the last field, or as a blank record, to be removed here.
+    lines = lines.filter(~F.col("_broken").eqNullSafe("")).withColumns(
+        {name: F.regexp_replace(name, r"\r\z", "") for name in (names[-1], "_broken")}
+    )
     # Behind a byte-order mark, the reader takes the first field's quotes for text.
     first_name = F.regexp_replace(names[0], _BYTE_ORDER_MARK + r'("?)(.*)\1\z', "$2")
     names_columns = (F.array(first_name, *names[1:]) == F.lit(names)) & F.col("_broken").isNull()

@@ -5,27 +5,28 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's ``FileSystem`` for a path, and the path as a Hadoop ``Path``."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly inside ``path``, sorted."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     entries = file_system.listStatus(location)
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
 def signature(spark: SparkSession, path: str) -> str:
     """A text that changes when the file, or the set of files in the folder, changes."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     status = file_system.getFileStatus(location)
     content = file_system.getContentSummary(location)
     return (
@@ -36,7 +37,7 @@ def signature(spark: SparkSession, path: str) -> str:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -46,7 +47,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     pending = location.suffix(f".{uuid.uuid4().hex}.pending")
     stream = file_system.create(pending, False)
     try:

@@ -1,13 +1,21 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiplens.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_choosing_folder = threading.Lock()
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived_spills", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
@@ -16,13 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
     could not read it.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shiplens-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+    with _choosing_folder:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="shiplens-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -48,9 +57,29 @@ def spill(
     """Like ``checkpoint``, but as Parquet, read back in ``spark`` or else the rows' own session.
 
     Writing costs a little more. In return, readers skip the columns and partitions they don't
-    need, and Spark knows the true size when it plans joins.
+    need, and Spark knows the true size when it plans joins. The folder made here is removed when
+    the application ends, or sooner inside ``short_lived_spills``.
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder, partitionBy=list(partition_by))
+    rows.write.parquet(folder, mode="errorifexists", partitionBy=list(partition_by))
+    if (made := _short_lived.get()) is not None:
+        made.append(folder)
+    else:
+        file_system, location = files.resolve(spark, folder)
+        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
+@contextmanager
+def short_lived_spills(spark: SparkSession) -> Iterator[None]:
+    """Remove the spills made in a block at its end, so that an endless job doesn't fill the disk."""
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            file_system, location = files.resolve(spark, folder)
+            file_system.delete(location, True)

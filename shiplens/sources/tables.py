@@ -61,10 +61,15 @@ class Table:
         self._version = 0
 
     def version(self) -> int:
-        """How many times the table has been published."""
-        while files.exists(self.spark, self._manifest_path(self._version + 1)):
-            self._version += 1
-        return self._version
+        """How many times the table has been published, found in a logarithmic number of probes."""
+        version, stride = self._version, 1
+        while stride:
+            if files.exists(self.spark, self._manifest_path(version + stride)):
+                version, stride = version + stride, 2 * stride
+            else:
+                stride //= 2
+        self._version = version
+        return version
 
     def exists(self) -> bool:
         """Whether a write to the table has ever finished."""

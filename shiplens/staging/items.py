@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiplens.functions.parsing import parse_decimal, parse_integer
+from shiplens.operators.frames import with_columns_once
 
 NUMBER_COLUMNS = {
     "order_item_id": parse_integer,
@@ -24,7 +25,12 @@ def type_order_items(raw_items: DataFrame) -> DataFrame:
 
 def stage_order_items(raw_items: DataFrame) -> DataFrame:
     """The typed items that are billable. Repeated rows and items of unknown orders stay."""
-    return type_order_items(raw_items).filter(is_billable(F.col("price"), F.col("freight_value")))
+    amounts = {name: parse_decimal(name) for name in ("price", "freight_value")}
+    return (
+        with_columns_once(raw_items, amounts)
+        .filter(is_billable(F.col("price"), F.col("freight_value")))
+        .withColumn("order_item_id", parse_integer("order_item_id"))
+    )
 
 
 def order_totals(items: DataFrame) -> DataFrame:

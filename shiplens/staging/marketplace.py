@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiplens import statuses
-from shiplens.functions.parsing import parse_cents, parse_decimal
-from shiplens.operators.frames import with_digests
+from shiplens.functions.parsing import parse_cents
+from shiplens.operators.frames import fingerprint
 from shiplens.operators.joins import lookup
 from shiplens.sources.raw import RawTables
 from shiplens.staging.geolocation import median_centres, stage_points
-from shiplens.staging.items import is_billable, stage_order_items, type_order_items
+from shiplens.staging.items import stage_order_items
 from shiplens.staging.orders import order_timeline
 from shiplens.staging.products import stage_products
-from shiplens.staging.reviews import REVIEW_TEXT, has_comment, is_scored, type_reviews
+from shiplens.staging.reviews import has_comment, is_scored, type_reviews
 
 # A person gets a new customer_id at every checkout; this column stays the same.
 PERSON = "customer_unique_id"
@@ -61,11 +61,14 @@ class Marketplace:
         """Billable items, repeats included: cheaper than ``items`` where repeats can't matter."""
         return stage_order_items(self.raw.read("raw_order_items"))
 
-    def items(self) -> DataFrame:
-        """Distinct billable items, with ``price_cents`` beside the price."""
-        billable = is_billable(parse_decimal("price"), parse_decimal("freight_value"))
-        rows = self.raw.read("raw_order_items").filter(billable).distinct()
-        return type_order_items(rows.withColumn("price_cents", parse_cents("price")))
+    def items(self, *columns: str) -> DataFrame:
+        """Distinct billable items, with their order, both amounts and any further ``columns``.
+
+        Beside the staged columns there is ``price_cents``.
+        """
+        raw = self.raw.read("raw_order_items")
+        marked = raw.select("*", fingerprint(raw.columns), parse_cents("price").alias("price_cents"))
+        return _once_each(stage_order_items(marked), "order_id", "price", "freight_value", *columns)
 
     def shipments(self, orders: DataFrame) -> DataFrame:
         """Each of ``orders`` once per known seller with a billable item in it."""
@@ -84,20 +87,17 @@ class Marketplace:
         ).select("product_id", F.col("product_category_name_en").alias("category"))
         return lookup(items, products, "product_id", "left")
 
-    def reviews(self) -> DataFrame:
-        """Distinct reviews with a score within the scale, typed and without their text."""
-        rows = self.raw.read("raw_order_reviews").filter(is_scored())
-        return type_reviews(with_digests(rows, REVIEW_TEXT).distinct().drop(*REVIEW_TEXT))
-
     def comments(self) -> DataFrame:
-        """The ``reviews`` whose message isn't blank, with their text."""
+        """Distinct typed reviews with a score within the scale and a message that isn't blank."""
         rows = self.raw.read("raw_order_reviews").filter(is_scored() & has_comment())
         return type_reviews(rows.distinct())
 
     def order_scores(self) -> DataFrame:
-        """One row per reviewed order with its ``review_count`` and mean ``score``."""
+        """Per order, the ``review_count`` and mean ``score`` of its reviews within the scale."""
+        raw = self.raw.read("raw_order_reviews")
+        reviews = type_reviews(raw.filter(is_scored()).select("*", fingerprint(raw.columns)))
         return (
-            self.reviews()
+            _once_each(reviews, "order_id", "score")
             .groupBy("order_id")
             .agg(F.count("*").alias("review_count"), F.avg("score").alias("score"))
         )
@@ -107,6 +107,10 @@ class Marketplace:
         return median_centres(stage_points(self.raw.read("raw_geolocation")))
 
 
+def _once_each(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.select("fingerprint.*", *columns).distinct().select(*columns)
+
+
 def _without_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     for name in columns:
         rows = rows.filter(F.col(name).isNotNull())

@@ -8,7 +8,6 @@ from shiplens.functions.parsing import parse_decimal, parse_time
 LOWEST_SCORE = 1
 HIGHEST_SCORE = 5
 HIGHEST_UNHAPPY_SCORE = 2
-REVIEW_TEXT = ("review_comment_title", "review_comment_message")
 
 
 def is_scored() -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiplens.functions.dates import hours_between
+from shiplens.operators.frames import fingerprint
 from shiplens.operators.joins import lookup
 from shiplens.staging.orders import is_delivered, order_timeline
 from shiplens.staging.reviews import is_scored, type_reviews
@@ -36,7 +37,7 @@ def stream_delivery_reviews(
         known = lookup(log.read(), new_events.select("order_id").distinct(), "order_id", "left_semi")
         matches.append(_pairs_completed_in(batch, known, 24 * within_days), batch=batch)
 
-    job.run(Sink(drop_copies(events, ["order_id", "digest"]), matches, match))
+    job.run(Sink(drop_copies(events, ["order_id", "fingerprint"]), matches, match))
 
     answered = matches.read()
     deliveries = log.read().select("order_id", "delivered_ts").dropna()
@@ -50,11 +51,10 @@ def _deliveries(raw_orders: DataFrame) -> DataFrame:
 
 
 def _answers(raw_reviews: DataFrame) -> DataFrame:
-    """Usable reviews, each with a ``digest`` of the whole raw row by which copies are told."""
-    digest = F.sha2(F.to_json(F.struct(*raw_reviews.columns)), 256)
+    """Usable reviews, each with a ``fingerprint`` of the whole raw row by which copies are told."""
     return (
         type_reviews(raw_reviews.filter(is_scored()))
-        .select("order_id", digest.alias("digest"), "review_id", "score", "answered_ts")
+        .select("order_id", fingerprint(raw_reviews.columns), "review_id", "score", "answered_ts")
         .dropna(subset=["order_id", "answered_ts"])
     )
 

@@ -1,5 +1,6 @@
 """What all streaming jobs share: pacing, checkpoints, state and exactly-once output."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shiplens.sources.raw import RawTables
-from shiplens.sources.scratch import output_folder, spill
+from shiplens.sources.scratch import output_folder, short_lived_spills, spill
 from shiplens.sources.tables import KeyedTable, Table
 
 # Without watermarks, state grows with the number of keys, so it belongs on disk, not on the heap.
@@ -19,6 +20,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,7 @@ class StreamJob:
         """Run the sinks side by side, each from its checkpoint. If one fails, all are stopped."""
         queries: list[StreamingQuery] = []
         try:
-            with _default_settings(self.spark, _STATE_SETTINGS):
+            with _starting, _default_settings(self.spark, _STATE_SETTINGS):
                 for sink in sinks:
                     queries.append(self._start(sink))
             running = list(queries)
@@ -104,9 +106,10 @@ class StreamJob:
         def deliver(rows: DataFrame, batch: int) -> None:
             # Spilling runs the stateful operators exactly once, as they must even in a replayed
             # batch. It also leaves the stream's own session, where adaptive execution is off.
-            landed = spill(rows, spark=self.spark)
-            if not has_batch(sink.table, batch):
-                sink.write(landed, batch=batch)
+            with short_lived_spills(self.spark):
+                landed = spill(rows, spark=self.spark)
+                if not has_batch(sink.table, batch):
+                    sink.write(landed, batch=batch)
 
         interval = self.pace.interval
         return (

@@ -23,7 +23,10 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Thousands of tiny queries never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             # Far from UTC and with daylight saving, so that any reliance on the zone shows.
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
         },
@@ -33,6 +36,27 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    changed = {}
+
+    def change(values):
+        for key, value in values.items():
+            changed.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_tasks(settings):
+    """Keep even a few rows spread over all shuffle partitions, as many rows would be."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample marketplace at several scales."""

@@ -1,7 +1,9 @@
 """Compare Spark results with rows computed another way."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -54,6 +56,13 @@ def assert_as_defined(actual: DataFrame, name: str, folder: str | Path) -> None:
     assert_rows(actual, rows(expected))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; after ``collect``, the plan as it was executed."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def _naive(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 

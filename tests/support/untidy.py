@@ -25,7 +25,7 @@ BROKEN_NUMBERS = (None, "", "NaN", "Infinity", "12,50", " 7", "7\n", "1e3", ".5"
 ODD_STATUSES = (None, "", "DELIVERED", " shipped ", "\tshipped", "lost", "delete")
 STATES = ("SP", "RJ", "AM", "sp", "SP ", "", "Ｓ", "😀", None)
 ZIP_PREFIXES = ("01000", "1000", "20000", "69000", "", None)
-CATEGORIES = ("livros", "moveis", "LIVROS", "café", "café", "jogos", "", None)
+CATEGORIES = ("livros", "moveis", "LIVROS", "café", "cafe\u0301", "jogos", "", None)
 TRANSLATIONS = [("livros", "books"), ("moveis", None), ("café", "books"), ("jogos", "")]
 
 
