@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiplens import statuses
 from shiplens.functions.parsing import Parser, is_missing, parse_decimal, parse_time
-from shiplens.operators.frames import as_rows, union_all
+from shiplens.operators.frames import as_rows, literal_rows, union_all
 from shiplens.sources.raw import RawTables
 from shiplens.sources.schemas import SCHEMAS
 from shiplens.sources.scratch import output_folder
