@@ -19,24 +19,21 @@ def daily_backlog(spark: SparkSession, source: str) -> DataFrame:
     """
     market = Marketplace(spark, source)
     changes = checkpoint(_daily_changes(market.with_customer(market.sales(), "left")))
-    report_dates = changes.filter("has_sale").select(F.col("date").alias("report_date")).distinct()
-    last_date = report_dates.agg(F.max("report_date")).scalar()
+    calendar = _number_reports(changes)
+    report_dates = calendar.filter("is_reported").select("report", F.col("date").alias("report_date"))
 
     days = Window.partitionBy("customer_state").orderBy("date")
-    balances = changes.select(
+    balances = lookup(changes, calendar, "date").select(
         "customer_state",
-        "date",
-        F.lead("date").over(days).alias("next_change"),
+        "report",
+        F.coalesce(F.lead("report").over(days), "report_count").alias("outdated_in"),
         *[F.sum(name).over(days).alias(name) for name in _BALANCES],
     )
-    daily = (
-        balances.withColumn("until", F.least(F.date_sub("next_change", 1), last_date))
-        .filter((F.col("open_orders") > 0) & (F.col("date") <= F.col("until")))
-        .withColumn("day", F.explode(F.sequence(F.unix_date("date"), F.unix_date("until"))))
-        .withColumn("report_date", F.date_from_unix_date("day"))
-    )
-    total_age = F.col("day") * F.col("open_orders") - F.col("purchase_days")
-    return lookup(daily, report_dates, "report_date", "left_semi").select(
+    is_ever_shown = (F.col("open_orders") > 0) & (F.col("report") < F.col("outdated_in"))
+    shown_in = F.explode(F.sequence("report", F.col("outdated_in") - 1))
+    daily = balances.filter(is_ever_shown).withColumn("report", shown_in)
+    total_age = F.unix_date("report_date") * F.col("open_orders") - F.col("purchase_days")
+    return lookup(daily, report_dates, "report").select(
         "report_date",
         "customer_state",
         "open_orders",
@@ -45,6 +42,20 @@ def daily_backlog(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _number_reports(changes: DataFrame) -> DataFrame:
+    """For each date with a change, the first ``report`` that shows it, counted from 0.
+
+    The windows run over one row per date, which the calendar bounds.
+    """
+    dates = changes.groupBy("date").agg(F.bool_or("has_sale").alias("is_reported"))
+    earlier = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    everything = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reports = F.count_if("is_reported")
+    return dates.withColumns(
+        {"report": reports.over(earlier), "report_count": reports.over(everything)}
+    )
+
+
 def _daily_changes(orders: DataFrame) -> DataFrame:
     """How each state's balances move on each date.
 

@@ -5,7 +5,7 @@ tables also take a ``target`` folder.
 """
 
 from shiplens.customers import loyalty, value
-from shiplens.delivery import backlog, geography, outliers, satisfaction, timing
+from shiplens.delivery import backlog, geography, outliers, promises, satisfaction, timing
 from shiplens.incremental import geo_delay, history
 from shiplens.incremental import orders as stored_orders
 from shiplens.models import customers, delivery, demand, depots, recommendations, reviews
@@ -62,6 +62,8 @@ _JOBS = (
     satisfaction.review_by_delay,
     satisfaction.delay_review_correlation,
     backlog.daily_backlog,
+    promises.promise_calibration,
+    promises.late_delivery_causes,
     value.purchase_sequence,
     value.customer_lifetime_value,
     loyalty.cohort_retention,
@@ -76,6 +78,7 @@ _JOBS = (
     punctuality.seller_history_at_purchase,
     reach.approx_distinct_buyers,
     orders.order_fact,
+    orders.order_funnel,
     orders.payment_reconciliation,
     revenue.category_performance,
     revenue.revenue_rollup,

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiplens import statuses
 from shiplens.operators.frames import as_rows
 
 
@@ -18,8 +19,8 @@ class Step(NamedTuple):
 
 
 STEPS = (
-    Step("purchased", "shipped", ("shipped", "delivered")),
-    Step("shipped", "delivered", ("delivered",)),
+    Step("purchased", "shipped", statuses.SHIPPED),
+    Step("shipped", "delivered", (statuses.DELIVERED,)),
 )
 
 

@@ -7,7 +7,7 @@ So the total is forecast, and each category gets its recent share of it.
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiplens.models.store import ModelStore
@@ -44,7 +44,7 @@ def category_demand_forecast(
     recent = weekly.filter(week.between(-_TREND_WEEKS, -1)).groupBy("week").sum("units")
     totals = forecast_totals(dict(recent.collect()), weeks)
 
-    def units_in(first: int, last: int):
+    def units_in(first: int, last: int) -> Column:
         return F.sum(F.when(week.between(first, last), units).otherwise(0))
 
     faded = F.sum(F.when(week < 0, units * F.pow(2.0, week / _SHARE_HALF_LIFE_WEEKS)))
@@ -82,19 +82,28 @@ def forecast_totals(history: dict[int, int], weeks: int) -> list[float]:
         return [0.0] * weeks
     past = np.arange(min(history), 0)
     units = np.array([history.get(week, 0) for week in past])
-    trend = np.poly1d(np.polyfit(past, units, 1 if len(past) >= _MIN_TREND_WEEKS else 0))
-    expected = np.maximum(trend(past), 1.0)
-    # Counts scatter with the square root of their size, so this puts all weeks on one scale.
-    surprise = np.abs(units - expected) / np.sqrt(expected)
-    noise = max(_NOISE_DEVIATIONS * np.median(surprise), 1.0)
-    trust = 1 - (noise / np.maximum(surprise, noise)) ** 2
-    lift = dict(zip(past, trust * (units / expected - 1)))
+    degree = 1 if len(past) >= _MIN_TREND_WEEKS else 0
+    exceptional = np.zeros(len(past))
+    # The second fit gives little weight to the weeks that stood out from the first.
+    for _ in range(2):
+        trend = np.poly1d(np.polyfit(past, units, degree, w=1 - exceptional))
+        expected = np.maximum(trend(past), 1.0)
+        exceptional = _beyond_noise(units, expected)
+    lift = dict(zip(past, exceptional * (units / expected - 1)))
     return [
         max(float(trend(week) * (1 + lift.get(week - _WEEKS_PER_YEAR, 0.0))), 0.0)
         for week in range(weeks)
     ]
 
 
+def _beyond_noise(units: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """How much of each week's deviation is more than noise, from 0 to nearly 1."""
+    # Counts scatter with the square root of their size, so this puts all weeks on one scale.
+    surprise = np.abs(units - expected) / np.sqrt(expected)
+    noise = max(_NOISE_DEVIATIONS * np.median(surprise), 1.0)
+    return 1 - (noise / np.maximum(surprise, noise)) ** 2
+
+
 def _weekly_units(market: Marketplace, first_week: date) -> DataFrame:
     """The ``units`` sold per known category and ``week``, counted from ``first_week`` as 0."""
     products = market.raw.read("raw_products").dropna(subset="product_category_name")

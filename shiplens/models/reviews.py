@@ -72,7 +72,9 @@ def review_text_model(
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS)
     comments = hashing.transform(_worded_comments(spark, source))
     past = comments.filter(F.col("created") < cutoff)
-    store.save(train_classifier(past, "is_low", _WORD_BUCKETS, regParam=1e-3, standardization=False))
+    # Standardising would let a word that was seen once weigh as much as a common one.
+    settings = {"standardization": False, "regParam": 1e-3, "maxIter": 30}
+    store.save(train_classifier(past, "is_low", _WORD_BUCKETS, **settings))
 
     model, _ = store.load(LogisticRegressionModel)
     recent = comments.filter(F.col("created") >= cutoff).drop("created", "words")

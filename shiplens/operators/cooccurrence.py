@@ -1,74 +1,144 @@
-"""Exact counts of the items that baskets share, without pairing up everything in a large basket.
+"""Exact partners among the items of baskets of any size.
 
-Order all baskets by size. If two items share m baskets, the smallest of those is not among the
-m - 1 largest baskets of either item. So each item *withholds* its m - 1 largest baskets, and
-candidate pairs come only from the rest. The withheld baskets are then looked up for the candidates
-alone, which completes their counts. This is the prefix filter of set-similarity joins (Chaudhuri,
-Ganti and Kaushik, 2006).
+Two items are *partners* if they share enough baskets. An ordinary basket is short, and its pairs are
+simply counted. A *bulk* basket, such as a wholesaler's order of half the catalogue, is never paired
+up item by item. It counts in two other ways:
 
-A huge basket is withheld by all its items and yields no pairs. A large basket yields pairs only
-among items that each lie in m - 1 still larger ones.
+* It is looked up for the pairs that met in an ordinary basket.
+* Items that lie in exactly the same bulk baskets are *twins*. One of them stands for all in the
+  search for partners who share nothing but bulk baskets.
+
+So even when repeated bulk baskets make millions of items partners of one another, those pairs are
+not produced.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiplens.operators.frames import union_all
 from shiplens.operators.graphs import both_directions
 from shiplens.operators.joins import lookup
 from shiplens.operators.ranking import top_per_group
+from shiplens.operators.set_overlap import candidate_pairs, count_shared
 from shiplens.sources.scratch import spill
 
 
-def frequent_pairs(
-    contents: DataFrame, basket: str, item: str, min_shared: int, tile_size: int = 500
-) -> DataFrame:
-    """All pairs ``left < right`` of items in at least ``min_shared`` common baskets.
+class Partners:
+    """The items of ``contents`` that share at least ``min_shared`` baskets. Built eagerly.
 
-    ``contents`` holds each non-null basket and item once, and is read several times. ``shared`` is
-    the exact number of common baskets. ``tile_size`` only divides the work among tasks.
+    ``contents`` holds each pair of a non-null ``basket`` and ``item`` once, and is read twice. The
+    limit between ordinary and bulk baskets changes only the cost, never the answer.
     """
-    if min_shared < 2:
-        raise ValueError("With min_shared below 2, every pair in every basket would be returned")
-    contents = contents.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size")).filter(F.col("size") > 1)
-    sized = lookup(contents, sizes, "basket")
-    largest = top_per_group(sized, ["item"], [F.desc("size"), "basket"], min_shared - 1)
-    withheld = spill(largest.select("basket", "item"))
-    offered = sized.join(withheld, ["basket", "item"], "left_anti")
-    candidates = _count_meetings(offered, tile_size)
-
-    unseen_meetings = (
-        lookup(both_directions(candidates), withheld.toDF("basket", "left"), "left")
-        .transform(lookup, contents.toDF("basket", "right"), ["basket", "right"], "left_semi")
-        .groupBy(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-        .agg(F.count_distinct("basket").alias("shared"))
-    )
+
+    def __init__(self, contents: DataFrame, min_shared: int, max_ordinary: int = 64) -> None:
+        if min_shared < 2:
+            raise ValueError("With min_shared below 2, everything in a basket would be partners")
+        self._min_shared = min_shared
+        lists = spill(
+            top_per_group(contents, ["basket"], ["item"], max_ordinary + 1)
+            .groupBy("basket")
+            .agg(F.collect_list("item").alias("items"))
+            .filter(F.size("items") > 1)
+        )
+        is_bulk = F.size("items") > max_ordinary
+        pairs = _count_ordinary(lists.filter(~is_bulk))
+        self._twins = None
+        if not lists.filter(is_bulk).isEmpty():
+            bulk = spill(lookup(contents, lists.filter(is_bulk), "basket", "left_semi"))
+            pairs = _add_bulk(pairs, bulk)
+            self._twins = _Twins(bulk, min_shared)
+        self._pairs = spill(pairs.filter(F.col("shared") >= min_shared))
+
+    def best(self, count: int) -> DataFrame:
+        """For each item ``left``, its ``count`` partners ``right`` with the most ``shared`` baskets.
+
+        They are numbered in ``position``, ties going to the smaller partner.
+        """
+        partners = both_directions(self._pairs.drop("in_bulk"))
+        if self._twins:
+            # A pair that comes both ways has its full count in the first.
+            partners = (
+                partners.unionByName(self._twins.best(count))
+                .groupBy("left", "right")
+                .agg(F.max("shared").alias("shared"))
+            )
+        return top_per_group(partners, ["left"], [F.desc("shared"), "right"], count)
+
+    def counts(self) -> DataFrame:
+        """The number of ``partners`` of each ``item`` that has any."""
+        beyond_bulk = both_directions(self._pairs.filter(F.col("in_bulk") < self._min_shared))
+        found = beyond_bulk.select(F.col("left").alias("item"), F.lit(1).alias("partners"))
+        if self._twins:
+            found = found.unionByName(self._twins.counts())
+        return found.groupBy("item").agg(F.sum("partners").alias("partners"))
+
+    def spanning_pairs(self) -> DataFrame:
+        """Enough pairs ``left``, ``right`` to connect all items that any chain of partners does."""
+        pairs = self._pairs.select("left", "right")
+        return pairs.union(self._twins.spanning_pairs()) if self._twins else pairs
+
+
+class _Twins:
+    """Partnerships through bulk baskets alone. Each set of twins is named by its ``leader``."""
+
+    def __init__(self, bulk: DataFrame, min_shared: int) -> None:
+        # Equal sets of baskets are recognised by a 128-bit hash that ignores their order.
+        halves = [F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low")]
+        profiles = (
+            bulk.groupBy("item")
+            .agg(F.count("*").alias("baskets"), *halves)
+            .filter(F.col("baskets") >= min_shared)
+        )
+        sets = profiles.groupBy("high", "low").agg(
+            F.min("item").alias("leader"), F.count("*").alias("size")
+        )
+        self._members = spill(lookup(profiles, sets, ["high", "low"]).drop("high", "low"))
+        self._leaders = self._members.filter(F.col("item") == F.col("leader"))
+        led = spill(lookup(bulk, self._leaders, "item", "left_semi"))
+        overlaps = count_shared(candidate_pairs(led, min_shared), led)
+        within = self._leaders.select("leader", "leader", "baskets")
+        self._links = spill(both_directions(overlaps.filter(F.col("shared") >= min_shared)).union(within))
+
+    def best(self, count: int) -> DataFrame:
+        """At least the ``count`` best partners of each item. One more allows for the item itself."""
+        smallest = top_per_group(self._members, ["leader"], ["item"], count + 1)
+        offers = lookup(self._links, smallest.select("leader", "item").toDF("right", "partner"), "right")
+        chosen = top_per_group(offers, ["left"], [F.desc("shared"), "partner"], count + 1)
+        return (
+            lookup(self._members, chosen.withColumnRenamed("left", "leader"), "leader")
+            .filter(F.col("item") != F.col("partner"))
+            .select(F.col("item").alias("left"), F.col("partner").alias("right"), "shared")
+        )
+
+    def counts(self) -> DataFrame:
+        sizes = self._leaders.select(F.col("leader").alias("right"), "size")
+        reach = (
+            lookup(self._links, sizes, "right")
+            .groupBy(F.col("left").alias("leader"))
+            .agg((F.sum("size") - 1).alias("partners"))
+            .filter(F.col("partners") > 0)
+        )
+        return lookup(self._members, reach, "leader").select("item", "partners")
+
+    def spanning_pairs(self) -> DataFrame:
+        to_leaders = self._members.select("leader", "item")
+        return self._links.drop("shared").union(to_leaders).filter(F.col("left") < F.col("right"))
+
+
+def _count_ordinary(lists: DataFrame) -> DataFrame:
     return (
-        candidates.unionByName(unseen_meetings)
+        lists.withColumn("left", F.explode("items"))
+        .withColumn("right", F.explode("items"))
+        .filter(F.col("left") < F.col("right"))
         .groupBy("left", "right")
-        .agg(F.sum("shared").alias("shared"))
-        .filter(F.col("shared") >= min_shared)
+        .agg(F.count("*").alias("shared"), F.lit(0).alias("in_bulk"))
     )
 
 
-def _count_meetings(offered: DataFrame, tile_size: int) -> DataFrame:
-    """Count the baskets that both items of a pair offer.
-
-    A large basket is cut into tiles, and each combination of two tiles is a join key of its own.
-    """
-    tile_count = F.ceil(F.col("size") / tile_size)
-    own_tile = F.pmod(F.xxhash64("item"), tile_count)
-    tiled = offered.select(
-        "basket",
-        "item",
-        own_tile.alias("own_tile"),
-        F.explode(F.sequence(F.lit(0), tile_count - 1)).alias("other_tile"),
-    )
-    left = tiled.toDF("basket", "left", "left_tile", "right_tile")
-    right = tiled.toDF("basket", "right", "right_tile", "left_tile")
+def _add_bulk(pairs: DataFrame, bulk: DataFrame) -> DataFrame:
+    in_bulk = count_shared(pairs, bulk).withColumn("in_bulk", F.col("shared"))
     return (
-        left.join(right, ["basket", "left_tile", "right_tile"])
-        .filter(F.col("left") < F.col("right"))
+        union_all([pairs, in_bulk])
         .groupBy("left", "right")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("shared").alias("shared"), F.sum("in_bulk").alias("in_bulk"))
     )

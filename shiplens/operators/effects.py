@@ -1,21 +1,26 @@
-"""Separate the effects of two crossed factors, each of which may have any number of levels."""
+"""Separate the effects of two crossed factors, each of which may have any number of levels.
 
-from collections.abc import Callable
+Given the effects ``b`` of the second factor, each effect of the first is a weighted mean over its
+own rows. Substituting that leaves the linear system ``diagonal * b - coupling(b) = residual``.
 
-from pyspark.sql import DataFrame
+Everything works on *cells*: one row per combination of a ``level`` of the first factor and a
+``nuisance`` level of the second, with the ``count`` and ``total`` of its values and the ``share``
+that it has in its level's mean.
+"""
+
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from shiplens.operators.frames import literal_rows
 from shiplens.operators.joins import lookup
 from shiplens.sources.scratch import spill
 
+_TOLERANCE = 1e-9
+
 
 def two_way_effects(
-    rows: DataFrame,
-    factor: str,
-    nuisance: str,
-    value: str,
-    penalty: float,
-    tolerance: float = 1e-9,
+    rows: DataFrame, factor: str, nuisance: str, value: str, penalty: float, max_direct: int = 100
 ) -> DataFrame:
     """Fit ``value = mean + a[factor] + b[nuisance]`` by ridge regression.
 
@@ -23,55 +28,66 @@ def two_way_effects(
     ``factor``, its ``row_count``, ``raw_mean`` and ``adjusted_mean``, which is ``mean + a``. Null
     is a level like any other.
 
-    Given ``b``, each ``a`` is a weighted mean over its own rows. Substituting that leaves a linear
-    system in ``b`` alone, which conjugate gradients solve in a handful of passes over the table of
-    level combinations. Neither the system's matrix nor any vector leaves the executors.
+    With up to ``max_direct`` nuisance levels, one pass gives the system's matrix. With more, it is
+    solved iteratively, and neither the matrix nor any vector leaves the executors.
     """
     if penalty <= 0:
         raise ValueError("The effects are only unique with a positive penalty")
-    count, total = F.col("count"), F.col("total")
-    cells = rows.groupBy(factor, nuisance).agg(
+    count, total, level_count = F.col("count"), F.col("total"), F.col("level_count")
+    cells = rows.groupBy(F.col(factor).alias("level"), F.col(nuisance).alias("nuisance")).agg(
         F.count(value).alias("count"), F.sum(value).alias("total")
     )
-    levels = cells.groupBy(factor).agg(
+    levels = cells.groupBy("level").agg(
         F.sum(count).alias("level_count"), F.sum(total).alias("level_total")
     )
-    cells = spill(lookup(cells, levels, factor, nulls_match=True))
+    cells = spill(lookup(cells, levels, "level", nulls_match=True)).withColumn(
+        "share", count / (level_count + penalty)
+    )
     mean = cells.agg(F.zeroifnull(F.try_divide(F.sum(total), F.sum(count)))).first()[0]
-    share = count / (F.col("level_count") + penalty)
-    level_excess = F.col("level_total") - mean * F.col("level_count")
-
-    def mix(vector: DataFrame) -> DataFrame:
-        """Each factor level's mean of a vector over the nuisance levels of its rows."""
-        joined = lookup(cells, vector, nuisance, nulls_match=True)
-        return joined.groupBy(factor).agg(F.sum(share * F.col("entry")).alias("mixed"))
-
-    def coupling(vector: DataFrame) -> DataFrame:
-        joined = lookup(cells, mix(vector), factor, nulls_match=True)
-        return joined.groupBy(nuisance).agg(F.sum(count * F.col("mixed")).alias("coupled"))
-
-    system = cells.groupBy(nuisance).agg(
+    level_excess = F.col("level_total") - mean * level_count
+    system = cells.groupBy("nuisance").agg(
         (F.sum(count) + penalty).alias("diagonal"),
-        F.sum(total - mean * count - share * level_excess).alias("residual"),
+        F.sum(total - mean * count - F.col("share") * level_excess).alias("residual"),
     )
-    nuisance_effects = _conjugate_gradients(system, nuisance, coupling, tolerance)
-    level_count = F.sum(count)
+    equations = system.take(max_direct + 1)
+    if len(equations) <= max_direct:
+        solution = _solve_directly(cells, equations)
+    else:
+        solution = _conjugate_gradients(cells, system)
+
     unexplained = F.sum(total - count * (mean + F.col("entry")))
     return (
-        lookup(cells, nuisance_effects, nuisance, nulls_match=True)
-        .groupBy(factor)
+        lookup(cells, solution, "nuisance", nulls_match=True)
+        .groupBy(F.col("level").alias(factor))
         .agg(
-            level_count.alias("row_count"),
-            (F.sum(total) / level_count).alias("raw_mean"),
-            (mean + unexplained / (level_count + penalty)).alias("adjusted_mean"),
+            F.sum(count).alias("row_count"),
+            (F.sum(total) / F.sum(count)).alias("raw_mean"),
+            (mean + unexplained / (F.sum(count) + penalty)).alias("adjusted_mean"),
         )
     )
 
 
-def _conjugate_gradients(
-    system: DataFrame, key: str, coupling: Callable[[DataFrame], DataFrame], tolerance: float
-) -> DataFrame:
-    """Solve ``diagonal * x - coupling(x) = residual``, and return ``x`` as ``entry``.
+def _solve_directly(cells: DataFrame, equations: list[Row]) -> DataFrame:
+    """Each nuisance level's effect as ``entry``. No level has more cells than there are equations."""
+    couplings = (
+        cells.groupBy("level")
+        .agg(F.collect_list(F.struct("nuisance", "count", "share")).alias("cells"))
+        .withColumn("row", F.explode("cells"))
+        .withColumn("column", F.explode("cells"))
+        .groupBy("row.nuisance", "column.nuisance")
+        .agg(F.sum(F.col("row.count") * F.col("column.share")))
+    )
+    place = {equation.nuisance: index for index, equation in enumerate(equations)}
+    matrix = np.diag([float(equation.diagonal) for equation in equations])
+    for row, column, coupling in couplings.collect():
+        matrix[place[row], place[column]] -= coupling
+    effects = np.linalg.solve(matrix, [equation.residual for equation in equations])
+    columns = f"nuisance {dict(cells.dtypes)['nuisance']}, entry double"
+    return literal_rows(cells.sparkSession, zip(place, effects.tolist()), columns)
+
+
+def _conjugate_gradients(cells: DataFrame, system: DataFrame) -> DataFrame:
+    """Each nuisance level's effect as ``entry``, for any number of levels.
 
     This is the arrangement of Chronopoulos and Gear (1989), preconditioned by the diagonal, which
     needs one stored table and one aggregation per step.
@@ -82,22 +98,36 @@ def _conjugate_gradients(
     last_norm = step = None
     while True:
         state = state.withColumn("entry", residual / diagonal)
-        state = spill(lookup(state, coupling(state.select(key, entry)), key, nulls_match=True))
+        state = spill(lookup(state, _coupling(cells, state), "nuisance", nulls_match=True))
         norm, curvature, worst = state.agg(
             F.sum(entry * residual), F.sum(entry * image), F.max(F.abs(entry))
         ).first()
-        if worst is None or not worst > tolerance:
-            return state.select(key, F.col("x").alias("entry"))
+        if worst is None or not worst > _TOLERANCE:
+            return state.select("nuisance", F.col("x").alias("entry"))
         momentum = norm / last_norm if last_norm else 0.0
         step = norm / (curvature - (momentum * norm / step if step else 0.0))
         last_norm = norm
         direction = entry + momentum * F.col("direction")
         direction_image = image + momentum * F.col("direction_image")
         state = state.select(
-            key,
+            "nuisance",
             diagonal,
             (residual - step * direction_image).alias("residual"),
             (F.col("x") + step * direction).alias("x"),
             direction.alias("direction"),
             direction_image.alias("direction_image"),
         )
+
+
+def _coupling(cells: DataFrame, vector: DataFrame) -> DataFrame:
+    """The coupling matrix times the column ``entry``, as ``coupled``, without forming the matrix."""
+    mixed = (
+        lookup(cells, vector, "nuisance", nulls_match=True)
+        .groupBy("level")
+        .agg(F.sum(F.col("share") * F.col("entry")).alias("mixed"))
+    )
+    return (
+        lookup(cells, mixed, "level", nulls_match=True)
+        .groupBy("nuisance")
+        .agg(F.sum(F.col("count") * F.col("mixed")).alias("coupled"))
+    )

@@ -1,8 +1,9 @@
-"""Tables with one row per order."""
+"""Orders as a whole: their facts, their fate and their payments."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiplens import statuses
 from shiplens.functions.parsing import parse_cents, parse_decimal
 from shiplens.sources.raw import RawTables
 from shiplens.sources.scratch import output_folder
@@ -53,6 +54,23 @@ def order_fact(spark: SparkSession, source: str, target: str | None = None) -> D
     return Table(spark, output_folder(spark, target), "order_fact").replace(facts)
 
 
+def order_funnel(spark: SparkSession, source: str) -> DataFrame:
+    """Show how far each month's orders have come by now, and what share was called off."""
+    steps = {
+        "paid": statuses.PURCHASED,
+        "shipped": statuses.SHIPPED,
+        **{status: (status,) for status in (statuses.DELIVERED, *statuses.CALLED_OFF)},
+    }
+    counts = [F.count_if(F.col("order_status").isin(*steps[name])).alias(name) for name in steps]
+    return (
+        Marketplace(spark, source)
+        .orders()
+        .groupBy("purchase_month")
+        .agg(F.count("*").alias("placed"), *counts)
+        .withColumn("lost_share", sum(map(F.col, statuses.CALLED_OFF)) / F.col("placed"))
+    )
+
+
 def payment_reconciliation(spark: SparkSession, source: str, tolerance_cents: int = 1) -> DataFrame:
     """Compare what each order was billed with what was paid, in exact cents.
 

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiplens.operators.cooccurrence import frequent_pairs
-from shiplens.operators.graphs import both_directions, connected_components
+from shiplens.operators.cooccurrence import Partners
+from shiplens.operators.graphs import connected_components
 from shiplens.operators.joins import lookup
-from shiplens.operators.ranking import top_per_group
 from shiplens.operators.sketches import heavy_hitters
 from shiplens.sources.scratch import spill
 from shiplens.staging.marketplace import Marketplace
 
 
+def _basket_contents(spark: SparkSession, source: str) -> DataFrame:
+    return spill(Marketplace(spark, source).baskets().toDF("basket", "item"))
+
+
 def products_bought_together(
     spark: SparkSession, source: str, partners: int = 5, min_orders: int = 2
 ) -> DataFrame:
@@ -20,17 +23,13 @@ def products_bought_together(
     ``confidence`` is the share of the product's orders that hold the partner. ``lift`` divides that
     by the partner's share of all orders, so above 1 the two attract each other.
     """
-    baskets = spill(Marketplace(spark, source).baskets())
-    pairs = both_directions(frequent_pairs(baskets, "order_id", "product_id", min_orders)).select(
-        F.col("left").alias("product_id"),
-        F.col("right").alias("partner_id"),
-        F.col("shared").alias("shared_orders"),
-    )
-    best = top_per_group(pairs, ["product_id"], [F.desc("shared_orders"), "partner_id"], partners)
-    order_counts = baskets.groupBy("product_id").count()
+    contents = _basket_contents(spark, source)
+    best = Partners(contents, min_orders).best(partners)
+    best = best.toDF("product_id", "partner_id", "shared_orders", "position")
+    order_counts = contents.groupBy("item").count()
     for role in ("product", "partner"):
         best = lookup(best, order_counts.toDF(f"{role}_id", f"{role}_orders"), f"{role}_id")
-    all_orders = baskets.agg(F.count_distinct("order_id")).scalar()
+    all_orders = contents.agg(F.count_distinct("basket")).scalar()
     confidence = F.col("shared_orders") / F.col("product_orders")
     return best.select(
         "product_id",
@@ -48,15 +47,10 @@ def product_families(spark: SparkSession, source: str, min_orders: int = 3) -> D
     Two products are linked if they share ``min_orders`` orders. A family is named after its
     smallest product id.
     """
-    baskets = spill(Marketplace(spark, source).baskets())
-    links = spill(frequent_pairs(baskets, "order_id", "product_id", min_orders).drop("shared"))
-    members = connected_components(links).toDF("product_id", "family_id")
+    links = Partners(_basket_contents(spark, source), min_orders)
+    members = connected_components(links.spanning_pairs()).toDF("product_id", "family_id")
     sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
-    link_counts = (
-        both_directions(links)
-        .groupBy(F.col("left").alias("product_id"))
-        .agg(F.count("*").alias("link_count"))
-    )
+    link_counts = links.counts().toDF("product_id", "link_count")
     return lookup(members.join(link_counts, "product_id"), sizes, "family_id").select(
         "product_id", "family_id", "family_size", "link_count"
     )

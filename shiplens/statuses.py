@@ -17,5 +17,11 @@ ACCEPTED = (
 # Orders that were paid for and not called off.
 PURCHASED = ("approved", "invoiced", "processing", "shipped", "delivered")
 
+# Orders that have left the seller.
+SHIPPED = ("shipped", "delivered")
+
+# Orders that will never arrive.
+CALLED_OFF = ("canceled", "unavailable")
+
 # Orders that the customer is still waiting for.
 PENDING = ("created", "approved", "invoiced", "processing", "shipped")

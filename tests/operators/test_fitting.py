@@ -19,7 +19,8 @@ def test_least_squares_agrees_with_numpy(spark):
     assert fit.r_squared == pytest.approx(1 - error / data.y.var(ddof=0) / 200)
 
 
-def test_two_way_effects_solve_the_ridge_problem(spark):
+@pytest.mark.parametrize("max_direct", [5, 4], ids=["directly", "iteratively"])
+def test_two_way_effects_solve_the_ridge_problem(spark, max_direct):
     generator = np.random.default_rng(6)
     sellers = generator.integers(0, 12, 400)
     states = (sellers // 3 + generator.integers(0, 2, 400)) % 5
@@ -29,7 +30,7 @@ def test_two_way_effects_solve_the_ridge_problem(spark):
 
     values = zip(sellers.tolist(), [state or None for state in states.tolist()], days.tolist())
     frame = spark.createDataFrame(values, "seller int, state int, days bigint")
-    fitted = two_way_effects(frame, "seller", "state", "days", penalty=10)
+    fitted = two_way_effects(frame, "seller", "state", "days", penalty=10, max_direct=max_direct)
     expected = enumerate((days.mean() + effects[:12]).tolist())
     assert_rows(fitted.select("seller", "adjusted_mean"), expected, tolerance=1e-7)
 

@@ -1,31 +1,72 @@
 import random
-from collections import Counter
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
-from shiplens.operators.cooccurrence import frequent_pairs
+from shiplens.operators.cooccurrence import Partners
 from shiplens.operators.graphs import connected_components
-from tests.support.compare import assert_rows
+from shiplens.operators.set_overlap import candidate_pairs, count_shared
+from tests.support.compare import assert_rows, rows
+
+
+def draw_baskets():
+    generator = random.Random(8)
+    ordinary = [generator.sample(range(90), size) for size in [1, 2, 3, 5] * 25]
+    bulk = [range(40), range(40), range(10, 50), range(0, 60, 2), *[range(70, 80)] * 3]
+    return ordinary + bulk + [[100, 101]] * 3
+
+
+def as_contents(spark, baskets):
+    contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    return spark.createDataFrame(contents, "basket int, item int")
+
+
+def all_partners(baskets, min_shared):
+    counts = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    return {pair: shared for pair, shared in counts.items() if shared >= min_shared}
+
+
+def components(edges):
+    groups = set()
+    for edge in edges:
+        touched = {group for group in groups if group & set(edge)}
+        groups = groups - touched | {frozenset(edge).union(*touched)}
+    return groups
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(7).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((1099, leaf) for leaf in range(1000, 1099)), (2001, 2000)]
     found = connected_components(spark.createDataFrame(edges, "left int, right int"))
-    nodes = {node for edge in edges for node in edge}
-    assert_rows(found, [(node, node // 1000 * 1000) for node in nodes])
+    assert_rows(found, [(node, min(group)) for group in components(edges) for node in group])
 
 
-@pytest.mark.parametrize("min_shared", [2, 3])
-def test_frequent_pairs_agree_with_counting_every_pair(spark, min_shared):
-    generator = random.Random(8)
-    sizes = [1, 2, 3, 5] * 30 + [35, 35, 40]
-    baskets = [sorted(generator.sample(range(40), size)) for size in sizes]
-    contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    frame = spark.createDataFrame(contents, "basket int, item int")
-    counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    assert_rows(
-        frequent_pairs(frame, "basket", "item", min_shared, tile_size=8),
-        [(*pair, shared) for pair, shared in counts.items() if shared >= min_shared],
-    )
+def test_candidates_hold_every_frequent_pair_however_baskets_are_tiled(spark):
+    baskets = draw_baskets()
+    contents = as_contents(spark, baskets)
+    counted = count_shared(candidate_pairs(contents, 3, tile_size=8), contents)
+    expected = [(*pair, shared) for pair, shared in all_partners(baskets, 3).items()]
+    assert_rows(counted.filter("shared >= 3"), [row for row in expected if row[0] < row[1]])
+
+
+@pytest.mark.parametrize(("min_shared", "max_ordinary"), [(2, 4), (3, 8), (2, 64)])
+def test_partners_agree_with_counting_every_pair(spark, min_shared, max_ordinary):
+    baskets = draw_baskets()
+    truth, ranked = all_partners(baskets, min_shared), defaultdict(list)
+    for left, right in sorted(truth, key=lambda pair: (-truth[pair], pair)):
+        ranked[left].append((left, right, truth[left, right], len(ranked[left]) + 1))
+
+    partners = Partners(as_contents(spark, baskets), min_shared, max_ordinary)
+    assert_rows(partners.best(3), [row for found in ranked.values() for row in found[:3]])
+    assert_rows(partners.counts(), [(item, len(found)) for item, found in ranked.items()])
+    assert components(rows(partners.spanning_pairs())) == components(truth)
+
+
+def test_billions_of_partnerships_are_counted_without_being_listed(spark):
+    items = 100_000
+    contents = spark.range(3 * items).selectExpr("id % 3 AS basket", "id div 3 AS item")
+    partners = Partners(contents, min_shared=2)
+    assert_rows(partners.counts().groupBy("partners").count(), [(items - 1, items)])
+    assert_rows(partners.best(2).filter(F.col("left") == 1), [(1, 0, 3, 1), (1, 2, 3, 2)])
