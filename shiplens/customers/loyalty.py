@@ -40,7 +40,7 @@ def repurchase_survival(spark: SparkSession, source: str) -> DataFrame:
     Someone who first bought last week hasn't had time to return. Such people count as waiting only
     for as long as they could be observed, which is until the latest purchase of anyone.
     """
-    purchases = Marketplace(spark, source).purchases()
+    purchases = checkpoint(Marketplace(spark, source).purchases().select(PERSON, "purchase_date"))
     latest = purchases.agg(F.max("purchase_date")).scalar()
     people = earliest_values(purchases, [PERSON], "purchase_date", ["first", "second"]).select(
         F.datediff(F.coalesce("second", latest), "first").cast("bigint").alias("days_elapsed"),

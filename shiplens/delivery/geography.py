@@ -7,7 +7,7 @@ from shiplens.functions.measures import freight_ratio, great_circle_km, share_wh
 from shiplens.operators.joins import lookup
 from shiplens.operators.statistics import most_frequent
 from shiplens.sources.raw import RawTables
-from shiplens.sources.scratch import output_folder
+from shiplens.sources.scratch import output_folder, spill
 from shiplens.sources.tables import Table
 from shiplens.staging.geolocation import median_centres, stage_points, with_position
 from shiplens.staging.marketplace import Marketplace
@@ -15,7 +15,7 @@ from shiplens.staging.marketplace import Marketplace
 
 def zip_centroids(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish each zip prefix's median position, most frequent state and number of points."""
-    points = stage_points(RawTables(spark, source).read("raw_geolocation"))
+    points = spill(stage_points(RawTables(spark, source).read("raw_geolocation")))
     centres = (
         points.groupBy("zip_code_prefix")
         .agg(F.count("*").alias("point_count"))

@@ -1,18 +1,20 @@
 """Audits of the values in the raw tables, before staging types or drops them."""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiplens import statuses
 from shiplens.functions.parsing import Parser, is_missing, parse_decimal, parse_time
-from shiplens.operators.frames import as_rows, literal_rows, union_all
+from shiplens.operators.frames import as_rows, literal_rows, union_all, with_columns_once
 from shiplens.sources.raw import RawTables
 from shiplens.sources.schemas import SCHEMAS
-from shiplens.sources.scratch import output_folder
+from shiplens.sources.scratch import output_folder, spill
 from shiplens.sources.tables import Table
 from shiplens.staging.geolocation import MAX_LATITUDE, MAX_LONGITUDE
 from shiplens.staging.items import is_billable, type_order_items
@@ -71,52 +73,42 @@ def dq_raw_values(spark: SparkSession, source: str, target: str | None = None) -
     """Count the missing, unreadable, out-of-range and valid values of each typed raw column.
 
     Rows with an unreadable or out-of-range value replace the table ``quarantine/raw_values``: once
-    per bad value, with the column's name and the whole row as JSON.
+    per bad value, with the column's name, the whole row as JSON and its number of copies.
     """
     raw = RawTables(spark, source)
-    judged = {table: _with_verdicts(raw.read(table), table) for table in VALUE_RULES}
+    judged = spill(union_all(_judge_values(raw.read(table), table) for table in VALUE_RULES))
+    verdict = F.col("verdict")
     quarantine = Table(spark, f"{output_folder(spark, target)}/quarantine", "raw_values")
-    quarantine.replace(union_all(_bad_values(rows, table) for table, rows in judged.items()))
-    return union_all(_count_verdicts(rows, table) for table, rows in judged.items())
-
-
-def _with_verdicts(rows: DataFrame, table: str) -> DataFrame:
-    """The raw row as ``record``, beside the verdict on each checked column under its name."""
-    verdicts = [rule.verdict(column).alias(column) for column, rule in VALUE_RULES[table].items()]
-    return rows.select(F.struct("*").alias("record"), *verdicts)
-
-
-def _bad_values(judged: DataFrame, table: str) -> DataFrame:
-    columns = list(VALUE_RULES[table])
+    quarantine.replace(judged.filter(verdict.isin(*QUARANTINED)))
+    tallies = [
+        F.sum(F.when(verdict == name, F.col("copies"))).alias(f"{name}_count") for name in VERDICTS
+    ]
+    return _for_every_column(judged.groupBy("table_name", "column_name").agg(*tallies), VALUE_RULES)
+
+
+def _judge_values(rows: DataFrame, table: str) -> DataFrame:
+    """The verdicts on a table's values, from one scan. Sound rows are only counted."""
+    verdicts = {f"{name}_verdict": rule.verdict(name) for name, rule in VALUE_RULES[table].items()}
+    has_bad_value = reduce(or_, (F.col(name).isin(*QUARANTINED) for name in verdicts))
+    record = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
     values = as_rows(
-        {
-            "table_name": table,
-            "column_name": column,
-            "value": F.col("record")[column],
-            "problem": F.col(column),
-        }
-        for column in columns
+        {"table_name": table, "column_name": column, "verdict": F.col(verdict)}
+        for column, verdict in zip(VALUE_RULES[table], verdicts)
     )
     return (
-        judged.filter(F.arrays_overlap(F.array(*columns), F.lit(list(QUARANTINED))))
-        .select(values, F.to_json("record", {"ignoreNullFields": "false"}).alias("record"))
-        .filter(F.col("problem").isin(*QUARANTINED))
+        with_columns_once(rows, verdicts)
+        .groupBy(*verdicts, F.when(has_bad_value, record).alias("record"))
+        .agg(F.count("*").alias("copies"))
+        .select(values, "record", "copies")
     )
 
 
-def _count_verdicts(judged: DataFrame, table: str) -> DataFrame:
-    columns = list(VALUE_RULES[table])
-
-    def tally(column: str) -> Column:
-        counts = [
-            F.zeroifnull(F.sum(F.when(F.col(column) == verdict, F.col("count"))))
-            .alias(f"{verdict}_count")
-            for verdict in VERDICTS
-        ]
-        return F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), *counts)
-
-    combinations = judged.groupBy(*columns).count()
-    return combinations.agg(F.array(*map(tally, columns)).alias("tallies")).select(F.inline("tallies"))
+def _for_every_column(figures: DataFrame, columns: Mapping[str, Iterable[str]]) -> DataFrame:
+    """Complete per-column figures with the columns of empty tables, whose counts are 0."""
+    names = [(table, column) for table in columns for column in columns[table]]
+    declared = literal_rows(figures.sparkSession, names, "table_name string, column_name string")
+    counts = [name for name in figures.columns if name.endswith("_count")]
+    return declared.join(figures, declared.columns, "left").fillna(0, counts)
 
 
 def dq_unknown_statuses(spark: SparkSession, source: str) -> DataFrame:
@@ -191,10 +183,4 @@ def raw_column_profile(spark: SparkSession, source: str) -> DataFrame:
             F.max(filled_count).alias("top_count"),
         )
     )
-    declared = literal_rows(
-        spark,
-        [(table, column) for table in PROFILED_TABLES for column in SCHEMAS[table].names],
-        "table_name string, column_name string",
-    )
-    counts = [name for name in profiles.columns if name.endswith("_count")]
-    return declared.join(profiles, declared.columns, "left").fillna(0, counts)
+    return _for_every_column(profiles, {table: SCHEMAS[table].names for table in PROFILED_TABLES})

@@ -147,7 +147,8 @@ def _split_fields(record: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD)), unquote)
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD)), unquote)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
 def _read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:

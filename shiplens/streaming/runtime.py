@@ -5,8 +5,9 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shiplens.sources.raw import RawTables
@@ -19,6 +20,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _starting = threading.Lock()
 
@@ -54,14 +56,21 @@ def has_batch(table: Table, batch: int) -> bool:
     return table.exists() and table.facts()["batch"] >= batch
 
 
-def drop_copies(stream: DataFrame, key: Sequence[str], spread: int = 256) -> DataFrame:
+def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Pass on each key once, however far apart its copies arrive.
 
-    Unlike an aggregation, streaming deduplication doesn't combine rows before the shuffle. A first
-    pass salted by input partition keeps a flood of copies of one row from landing on one task.
+    Unlike an aggregation, streaming deduplication doesn't combine rows before the shuffle. Thinning
+    each Arrow batch first, which needs no state, keeps a flood of copies off a single task.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % spread)
-    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).flatten()
+            numbered = keys.append_column("_row", pa.array(np.arange(len(batch))))
+            groups = numbered.group_by(keys.column_names, use_threads=False)
+            yield batch.take(groups.aggregate([("_row", "min")])["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(key))
 
 
 class StreamJob:

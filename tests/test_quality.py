@@ -7,7 +7,7 @@ from shiplens.quality import checks
 from shiplens.quality.keys import dq_duplicate_keys
 from shiplens.quality.values import dq_raw_values, dq_unknown_statuses
 from shiplens.sources.tables import Table
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows
 from tests.support.tables import item, order, point, review
 
 ROWS = [("a", 1), ("a", 0), ("a", -1), ("x", None), (None, 5), (None, 5)]
@@ -48,20 +48,21 @@ def test_other_columns_or_types_than_declared_are_refused(spark, declared):
 
 def test_bad_values_are_quarantined_with_their_column_and_row(spark, shop, target):
     source = shop(
-        raw_orders=[order("a", approved="2018-02-30 00:00:00", carrier="")],
+        raw_orders=[order("a", approved="2018-02-30 00:00:00", carrier="")] * 2,
         raw_order_items=[item("a", price="NaN", freight="0")],
         raw_geolocation=[point("01000", "-90", "180")],
     )
     dq_raw_values(spark, source, target)
     quarantine = Table(spark, f"{target}/quarantine", "raw_values").read()
-    assert_rows(
-        quarantine.drop("record"),
-        [
-            ("raw_orders", "order_approved_at", "2018-02-30 00:00:00", "unreadable"),
-            ("raw_order_items", "price", "NaN", "unreadable"),
-            ("raw_order_items", "freight_value", "0", "out_of_range"),
-        ],
-    )
+    found = {
+        (table, column, json.loads(record)[column], verdict, copies)
+        for table, column, verdict, record, copies in rows(quarantine)
+    }
+    assert found == {
+        ("raw_orders", "order_approved_at", "2018-02-30 00:00:00", "unreadable", 2),
+        ("raw_order_items", "price", "NaN", "unreadable", 1),
+        ("raw_order_items", "freight_value", "0", "out_of_range", 1),
+    }
     assert {json.loads(row.record)["order_id"] for row in quarantine.collect()} == {"a"}
 
 
