@@ -51,15 +51,14 @@ def _build_parser() -> argparse.ArgumentParser:
 
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
-        flag, kind = f"--{name.replace('_', '-')}", parameter.annotation
+        flag, kind, default = f"--{name.replace('_', '-')}", parameter.annotation, parameter.default
         if kind is bool:
             command.add_argument(flag, action="store_true")
         elif kind is Pace:
             command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
             command.add_argument("--interval", help='keep running, with a batch every "5 minutes"')
-        elif kind in _OPTION_TYPES and parameter.default is parameter.empty:
-            command.add_argument(flag, type=_OPTION_TYPES[kind], required=True)
-        elif kind in _OPTION_TYPES:
-            command.add_argument(
-                flag, type=_OPTION_TYPES[kind], default=parameter.default, help="default: %(default)s"
-            )
+        elif parse := _OPTION_TYPES.get(kind):
+            if default is parameter.empty:
+                command.add_argument(flag, type=parse, required=True)
+            else:
+                command.add_argument(flag, type=parse, default=default, help=f"default: {default}")

@@ -15,7 +15,8 @@ from shiplens.staging.orders import is_delivered
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """Group people by the month of their first purchase, and count them in each later month."""
-    active_months = Marketplace(spark, source).purchases().select(PERSON, "purchase_month").distinct()
+    purchases = Marketplace(spark, source).purchases()
+    active_months = purchases.select(PERSON, "purchase_month").distinct()
     first_month = F.min("purchase_month").over(Window.partitionBy(PERSON))
     months_since = month_number("purchase_month") - month_number("cohort_month")
     # Everyone is active in their first month, so a cohort's greatest count is its size.
@@ -61,9 +62,14 @@ def repeat_after_late_delivery(spark: SparkSession, source: str, days: int = 180
     purchases = checkpoint(
         Marketplace(spark, source)
         .purchases()
-        .withColumn("arrived", F.when(can_be_judged, F.col("delivery_date")))
         .select(
-            PERSON, "order_id", "purchase_ts", "purchase_date", "customer_state", "is_late", "arrived"
+            PERSON,
+            "order_id",
+            "purchase_ts",
+            "purchase_date",
+            "customer_state",
+            "is_late",
+            F.when(can_be_judged, F.col("delivery_date")).alias("arrived"),
         )
     )
     latest = purchases.agg(F.max("purchase_date")).scalar()

@@ -16,4 +16,5 @@ steps AS (
     WHERE came_back
     GROUP BY days_elapsed
 )
-SELECT *, product(1 - repurchased / at_risk) OVER (ORDER BY days_elapsed) AS not_yet_share FROM steps
+SELECT *, product(1 - repurchased / at_risk) OVER (ORDER BY days_elapsed) AS not_yet_share
+FROM steps

@@ -20,7 +20,7 @@ def daily_backlog(spark: SparkSession, source: str) -> DataFrame:
     market = Marketplace(spark, source)
     changes = checkpoint(_daily_changes(market.with_customer(market.sales(), "left")))
     calendar = _number_reports(changes)
-    report_dates = calendar.filter("is_reported").select("report", F.col("date").alias("report_date"))
+    reports = calendar.filter("is_reported").select("report", F.col("date").alias("report_date"))
 
     days = Window.partitionBy("customer_state").orderBy("date")
     balances = lookup(changes, calendar, "date").select(
@@ -33,7 +33,7 @@ def daily_backlog(spark: SparkSession, source: str) -> DataFrame:
     shown_in = F.explode(F.sequence("report", F.col("outdated_in") - 1))
     daily = balances.filter(is_ever_shown).withColumn("report", shown_in)
     total_age = F.unix_date("report_date") * F.col("open_orders") - F.col("purchase_days")
-    return lookup(daily, report_dates, "report").select(
+    return lookup(daily, reports, "report").select(
         "report_date",
         "customer_state",
         "open_orders",
@@ -74,7 +74,11 @@ def _daily_changes(orders: DataFrame) -> DataFrame:
             "purchase_days": F.unix_date(opened) * opens,
         }
 
-    postings = [change(opened, 1, 0), change(due, 0, falls_overdue), change(closed, -1, -falls_overdue)]
+    postings = [
+        change(opened, opens=1, overdue=0),
+        change(due, opens=0, overdue=falls_overdue),
+        change(closed, opens=-1, overdue=-falls_overdue),
+    ]
     return (
         orders.select("customer_state", as_rows(postings))
         .filter(F.col("date").isNotNull())

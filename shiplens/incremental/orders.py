@@ -44,7 +44,8 @@ class OrderStore:
         incoming = spill(_newest(_as_records(updates)))
         replaced = self.table.read().join(incoming, "order_id", "left_semi")
         # One name per calendar month at most.
-        touched = [part for (part,) in replaced.unionByName(incoming).select(_part()).distinct().collect()]
+        parts = replaced.unionByName(incoming).select(_part()).distinct()
+        touched = [part for (part,) in parts.collect()]
         stored = self.table.read(touched)
         winners = _newest(stored.join(incoming, "order_id", "left_semi").unionByName(incoming))
         merged = stored.join(incoming, "order_id", "left_anti").unionByName(winners)
@@ -93,7 +94,8 @@ def orders_month_backfill(spark: SparkSession, source: str, target: str | None =
     """
     store = OrderStore(spark, output_folder(spark, target))
     store.catch_up(RawTables(spark, source), batches=1)
-    untouched = store.table.manifest(1).parts.items() & store.table.manifest().parts.items()
+    first, latest = store.table.manifest(1).parts, store.table.manifest().parts
+    untouched = [part for part, folder in first.items() if latest.get(part) == folder]
     is_after = F.col("is_after")
     return (
         store.read(version=1)
@@ -105,5 +107,5 @@ def orders_month_backfill(spark: SparkSession, source: str, target: str | None =
             F.count_if(is_after).alias("orders_after"),
             F.count_if(is_after & is_delivered()).alias("delivered_after"),
         )
-        .withColumn("rewritten", ~_month_part(F.col("purchase_month")).isin(sorted(dict(untouched))))
+        .withColumn("rewritten", ~_month_part(F.col("purchase_month")).isin(untouched))
     )

@@ -8,7 +8,9 @@ from shiplens.operators.joins import lookup
 from shiplens.staging.orders import DELIVERED_TS, ESTIMATED_TS, is_delivered
 
 
-def delay_by_state(orders: DataFrame, customers: DataFrame, mode: DayMode = "calendar") -> DataFrame:
+def delay_by_state(
+    orders: DataFrame, customers: DataFrame, mode: DayMode = "calendar"
+) -> DataFrame:
     """Per customer state, the mean days from estimate to delivery and the orders behind it.
 
     Orders shrink to one row per customer before the join, so even customer records that are

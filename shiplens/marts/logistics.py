@@ -45,10 +45,12 @@ def score_deliveries(orders: DataFrame, items: DataFrame, mode: DayMode = "calen
 
 def scores_beside_latency(logistics: DataFrame, raw_reviews: DataFrame) -> DataFrame:
     """Each scored delivery's lateness and mean review score, which is null if it has none."""
-    latencies = logistics.select("order_id", "latency_days").distinct().dropna(subset="latency_days")
+    latencies = logistics.select("order_id", "latency_days").dropna(subset="latency_days")
     scores = raw_reviews.groupBy("order_id").agg(
         F.avg(parse_decimal("review_score")).alias("review_score")
     )
-    return latencies.join(scores, "order_id", "left").select(
-        "order_id", "review_score", "latency_days"
+    return (
+        latencies.distinct()
+        .join(scores, "order_id", "left")
+        .select("order_id", "review_score", "latency_days")
     )

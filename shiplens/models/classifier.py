@@ -47,7 +47,9 @@ def with_probability(rows: DataFrame, model: LogisticRegressionModel, name: str)
     return model.transform(rows).select(*others, vector_to_array("probability")[1].alias(name))
 
 
-def classifier_quality(scored: DataFrame, outcome: str, probability: str) -> dict[str, float | None]:
+def classifier_quality(
+    scored: DataFrame, outcome: str, probability: str
+) -> dict[str, float | None]:
     """How well probabilities rank and match outcomes. Ranking needs both outcomes to occur."""
     labelled = scored.select(F.col(outcome).cast("double").alias("label"), probability)
     count, share, mean = labelled.agg(F.count("*"), F.avg("label"), F.avg(probability)).first()

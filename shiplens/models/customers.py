@@ -34,8 +34,8 @@ def repeat_purchase_propensity(
 ) -> DataFrame:
     """Give each person who bought before ``cutoff`` the probability of buying within the horizon.
 
-    The model is trained on the same question asked one horizon earlier, whose answers were all known
-    by the cutoff.
+    The model is trained on the same question asked one horizon earlier, whose answers were all
+    known by the cutoff.
     """
     store = ModelStore(spark, target, "repeat_purchase")
     arrived_late = F.when(F.col("is_late"), F.col("delivery_date")).alias("late_arrival")
@@ -53,7 +53,7 @@ def repeat_purchase_propensity(
 
 
 def _people_as_of(purchases: DataFrame, day: date, horizon_days: int) -> DataFrame:
-    """Each past buyer's ``features`` on the morning of a day, and whether they then bought again."""
+    """Each past buyer's ``features`` at the start of a day, and whether they then bought again."""
     age, late_age = F.datediff(F.lit(day), "purchase_date"), F.datediff(F.lit(day), "late_arrival")
     is_past = age > 0
     return (
@@ -75,7 +75,7 @@ def _people_as_of(purchases: DataFrame, day: date, horizon_days: int) -> DataFra
 
 
 def _habit_features() -> list[Column]:
-    """All are bounded in the number of purchases, so that a reseller's account can't bend the fit."""
+    """None grows with the number of purchases, so that a reseller can't bend the fit."""
     purchases = F.col("past_purchases")
     return [
         F.log1p("recency"),

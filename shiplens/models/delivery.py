@@ -98,7 +98,10 @@ def delivery_days_prediction(
 def _learn_history(
     routes: DataFrame, cutoff: date, store: ModelStore
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Store the track records as of the cutoff; return the routes behind them and where they are."""
+    """Store the track records as of the cutoff.
+
+    Returns the routes that they were made from, and the facts by which a model finds them again.
+    """
     past = routes.filter(F.greatest("purchase_date", "delivery_date") < cutoff)
     records = track_records(past)
     tables = {name: store.table(f"{name}_records") for name in records}

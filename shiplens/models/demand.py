@@ -75,8 +75,8 @@ def category_demand_forecast(
 def forecast_totals(history: dict[int, int], weeks: int) -> list[float]:
     """The units of weeks 0, 1 and so on, from those of weeks -1, -2 and so on that had any.
 
-    The forecast is a straight trend, lifted or lowered as the same week was a year before, as far as
-    that stood out from the noise.
+    The forecast is a straight trend, lifted or lowered as the same week was a year before, as far
+    as that stood out from the noise.
     """
     if not history:
         return [0.0] * weeks

@@ -45,21 +45,27 @@ def product_recommendations(
     list, and how many would have on a plain list of best sellers.
     """
     store = ModelStore(spark, target, "product_recommendations")
-    bought = spill(_first_buys(Marketplace(spark, source)))
-    owned, later = (bought.filter(side) for side in (F.col("since") < cutoff, F.col("since") >= cutoff))
+    bought = spill(_products_bought(Marketplace(spark, source), cutoff))
+    owned, later = bought.filter("is_owned"), bought.filter(~F.col("is_owned"))
     shelves = _stock_shelves(owned)
     lists = store.table("recommendations").replace(
         _best(_offers(owned, shelves, length), "score", length)
     )
 
-    returners = later.select(PERSON).distinct()
-    their_offers = _offers(lookup(owned, returners, PERSON, "left_semi"), shelves, length)
-    store.report(_hit_rates(bought, cutoff, lists, _best(their_offers, "buyers", length)))
+    of_returners = lookup(owned, later.select(PERSON).distinct(), PERSON, "left_semi")
+    best_sellers = _best(_offers(of_returners, shelves, length), "buyers", length)
+    people = F.count_distinct(PERSON)
+    figures = of_returners.agg(
+        people.alias("returning_people"),
+        F.try_divide(_people_hit(lists, later), people).alias("hit_rate"),
+        F.try_divide(_people_hit(best_sellers, later), people).alias("baseline_hit_rate"),
+    )
+    store.report(figures.first().asDict())
     return lists
 
 
-def _first_buys(market: Marketplace) -> DataFrame:
-    """Each person's products with their ``category``, and the date ``since`` which they own them."""
+def _products_bought(market: Marketplace, cutoff: date) -> DataFrame:
+    """Each person's products, with their ``category`` and whether each ``is_owned`` by then."""
     items = market.item_rows().filter(F.col("product_id").isNotNull())
     products = market.raw.read("raw_products").select(
         "product_id", F.col("product_category_name").alias("category")
@@ -67,7 +73,7 @@ def _first_buys(market: Marketplace) -> DataFrame:
     buys = (
         lookup(items, market.purchases(), "order_id")
         .groupBy(PERSON, "product_id")
-        .agg(F.min("purchase_date").alias("since"))
+        .agg((F.min("purchase_date") < cutoff).alias("is_owned"))
     )
     return lookup(buys, products, "product_id", "left")
 
@@ -108,7 +114,7 @@ def _stock_shelves(owned: DataFrame) -> DataFrame:
 def _offers(owned: DataFrame, shelves: DataFrame, length: int) -> DataFrame:
     """The unowned products that could make a person's list, with their ``score`` and ``buyers``."""
     visits = owned.select(PERSON, _shelf()).groupBy(PERSON, "shelf").agg(F.count("*").alias("owns"))
-    totals = visits.filter(F.col("shelf").isNull()).select(PERSON, F.col("owns").alias("owns_in_all"))
+    totals = owned.groupBy(PERSON).agg(F.count("*").alias("owns_in_all"))
     depth = F.col("owns") + length
     wanted = lookup(visits, totals, PERSON).withColumn(
         "tier", F.explode(F.sequence(F.lit(0), _tier(depth)))
@@ -137,16 +143,7 @@ def _best(offers: DataFrame, measure: str, length: int) -> DataFrame:
     return best.select(PERSON, "position", "product_id")
 
 
-def _hit_rates(
-    bought: DataFrame, cutoff: date, lists: DataFrame, baseline: DataFrame
-) -> dict[str, float | None]:
-    is_new = F.col("since") >= cutoff
-    returners = bought.groupBy(PERSON).agg((F.bool_or(is_new) & ~F.bool_and(is_new)).alias("returned"))
-    people = returners.agg(F.count_if("returned").alias("returning_people"))
-
-    def hit_rate(listed: DataFrame) -> Column:
-        hits = listed.join(bought.filter(is_new), [PERSON, "product_id"], "left_semi")
-        return F.try_divide(hits.agg(F.count_distinct(PERSON)).scalar(), "returning_people")
-
-    rates = {"hit_rate": hit_rate(lists), "baseline_hit_rate": hit_rate(baseline)}
-    return people.withColumns(rates).first().asDict()
+def _people_hit(lists: DataFrame, later: DataFrame) -> Column:
+    """How many people later bought something from their list."""
+    hits = lists.join(later, [PERSON, "product_id"], "left_semi")
+    return hits.agg(F.count_distinct(PERSON)).scalar()

@@ -80,7 +80,10 @@ def usual_legs(past: DataFrame) -> dict[str, float]:
 
 
 def with_slowness(
-    routes: DataFrame, records: Mapping[str, DataFrame], usual: Mapping[str, float], in_records: bool
+    routes: DataFrame,
+    records: Mapping[str, DataFrame],
+    usual: Mapping[str, float],
+    in_records: bool,
 ) -> DataFrame:
     """Add, under each record's name, how much slower than usual the record says the route is.
 
@@ -100,7 +103,7 @@ def with_slowness(
 
 
 def route_features() -> list[Column]:
-    """The features of a route ``with_slowness``. Where the distance is unknown, the lane stands in."""
+    """The features of a route ``with_slowness``. The lane stands in for an unknown distance."""
     seller, lane = F.col("seller"), F.col("lane")
     distance, is_unplaced = F.log1p(F.col("km") / _TYPICAL_KM), F.col("km").isNull()
     return [

@@ -16,14 +16,12 @@ Centre = tuple[float, ...]
 
 
 def nearest(columns: Sequence[str], centres: Sequence[Centre]) -> Column:
-    """A struct of the squared ``distance`` to the nearest centre and its number ``cluster``, from 1."""
-    options = [
-        F.struct(
-            sum((F.col(name) - value) ** 2 for name, value in zip(columns, centre)).alias("distance"),
-            F.lit(number).cast("bigint").alias("cluster"),
-        )
-        for number, centre in enumerate(centres, start=1)
+    """The squared ``distance`` to the nearest centre, and its number from 1 as ``cluster``."""
+    distances = [
+        sum((F.col(name) - value) ** 2 for name, value in zip(columns, centre))
+        for centre in centres
     ]
+    options = [F.struct(distance, F.lit(index + 1)) for index, distance in enumerate(distances)]
     return F.array_min(F.array(*options).cast("array<struct<distance: double, cluster: bigint>>"))
 
 

@@ -1,8 +1,8 @@
 """Exact partners among the items of baskets of any size.
 
-Two items are *partners* if they share enough baskets. An ordinary basket is short, and its pairs are
-simply counted. A *bulk* basket, such as a wholesaler's order of half the catalogue, is never paired
-up item by item. It counts in two other ways:
+Two items are *partners* if they share enough baskets. An ordinary basket is short, and its pairs
+are simply counted. A *bulk* basket, such as a wholesaler's order of half the catalogue, is not
+paired up item by item. It counts in two other ways:
 
 * It is looked up for the pairs that met in an ordinary basket.
 * Items that lie in exactly the same bulk baskets are *twins*. One of them stands for all in the
@@ -15,7 +15,6 @@ not produced.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiplens.operators.frames import union_all
 from shiplens.operators.graphs import both_directions
 from shiplens.operators.joins import lookup
 from shiplens.operators.ranking import top_per_group
@@ -50,7 +49,7 @@ class Partners:
         self._pairs = spill(pairs.filter(F.col("shared") >= min_shared))
 
     def best(self, count: int) -> DataFrame:
-        """For each item ``left``, its ``count`` partners ``right`` with the most ``shared`` baskets.
+        """For each item ``left``, the ``count`` partners ``right`` with most baskets ``shared``.
 
         They are numbered in ``position``, ties going to the smaller partner.
         """
@@ -83,7 +82,9 @@ class _Twins:
 
     def __init__(self, bulk: DataFrame, min_shared: int) -> None:
         # Equal sets of baskets are recognised by a 128-bit hash that ignores their order.
-        halves = [F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low")]
+        halves = [
+            F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low")
+        ]
         profiles = (
             bulk.groupBy("item")
             .agg(F.count("*").alias("baskets"), *halves)
@@ -97,12 +98,14 @@ class _Twins:
         led = spill(lookup(bulk, self._leaders, "item", "left_semi"))
         overlaps = count_shared(candidate_pairs(led, min_shared), led)
         within = self._leaders.select("leader", "leader", "baskets")
-        self._links = spill(both_directions(overlaps.filter(F.col("shared") >= min_shared)).union(within))
+        between = both_directions(overlaps.filter(F.col("shared") >= min_shared))
+        self._links = spill(between.union(within))
 
     def best(self, count: int) -> DataFrame:
-        """At least the ``count`` best partners of each item. One more allows for the item itself."""
+        """Each item's ``count`` best partners, and perhaps one more in place of the item itself."""
         smallest = top_per_group(self._members, ["leader"], ["item"], count + 1)
-        offers = lookup(self._links, smallest.select("leader", "item").toDF("right", "partner"), "right")
+        delegates = smallest.select("leader", "item").toDF("right", "partner")
+        offers = lookup(self._links, delegates, "right")
         chosen = top_per_group(offers, ["left"], [F.desc("shared"), "partner"], count + 1)
         return (
             lookup(self._members, chosen.withColumnRenamed("left", "leader"), "leader")
@@ -138,7 +141,7 @@ def _count_ordinary(lists: DataFrame) -> DataFrame:
 def _add_bulk(pairs: DataFrame, bulk: DataFrame) -> DataFrame:
     in_bulk = count_shared(pairs, bulk).withColumn("in_bulk", F.col("shared"))
     return (
-        union_all([pairs, in_bulk])
+        pairs.unionByName(in_bulk)
         .groupBy("left", "right")
         .agg(F.sum("shared").alias("shared"), F.sum("in_bulk").alias("in_bulk"))
     )

@@ -68,7 +68,7 @@ def two_way_effects(
 
 
 def _solve_directly(cells: DataFrame, equations: list[Row]) -> DataFrame:
-    """Each nuisance level's effect as ``entry``. No level has more cells than there are equations."""
+    """Each nuisance level's effect as ``entry``. A level has at most one cell per equation."""
     couplings = (
         cells.groupBy("level")
         .agg(F.collect_list(F.struct("nuisance", "count", "share")).alias("cells"))
@@ -120,7 +120,7 @@ def _conjugate_gradients(cells: DataFrame, system: DataFrame) -> DataFrame:
 
 
 def _coupling(cells: DataFrame, vector: DataFrame) -> DataFrame:
-    """The coupling matrix times the column ``entry``, as ``coupled``, without forming the matrix."""
+    """The coupling matrix times ``entry``, as ``coupled``, without forming the matrix."""
     mixed = (
         lookup(cells, vector, "nuisance", nulls_match=True)
         .groupBy("level")

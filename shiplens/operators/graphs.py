@@ -51,9 +51,9 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
         for end in ("left", "right")
     )
     return (
-        edges.select(F.explode(F.array("left", "right")).alias("node"), F.least(left, right).alias("winner"))
+        edges.withColumn("node", F.explode(F.array("left", "right")))
         .groupBy("node")
-        .agg(F.min("winner")["leader"].alias("leader"))
+        .agg(F.min(F.least(left, right))["leader"].alias("leader"))
     )
 
 

@@ -74,7 +74,9 @@ def clip_until_stable(
     bounds, and all rounds are one walk down it. The rows are read once, however many rounds follow.
     """
     histogram = rows.groupBy(*by, days).agg(
-        F.count("*").alias("count"), F.sum(days).alias("total"), sum_of_squares(days).alias("squares")
+        F.count("*").alias("count"),
+        F.sum(days).alias("total"),
+        sum_of_squares(days).alias("squares"),
     )
     up_to_here = Window.partitionBy(*by).orderBy(days)
     count, total, squares = (F.sum(name).over(up_to_here) for name in ("count", "total", "squares"))
@@ -92,7 +94,8 @@ def clip_until_stable(
 
     def step_down(state: Column, step: Column) -> Column:
         current = state["survivors"]
-        ends_round = is_high(current["max"], current, sigmas) & ~is_high(step["max"], current, sigmas)
+        has_outlier = is_high(current["max"], current, sigmas)
+        ends_round = has_outlier & ~is_high(step["max"], current, sigmas)
         after_round = F.struct(step.alias("survivors"), (state["rounds"] + 1).alias("rounds"))
         return F.when(ends_round, after_round).otherwise(state)
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shiplens.operators.ordered import next_value, run_number, scan
 
 
-def collapse_runs(rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+def collapse_runs(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
     """One row for each run of neighbouring rows with an equal ``value`` in a group.
 
     ``order`` starts with the rows' time and breaks all ties. Beside the group and the value, a run

@@ -57,7 +57,7 @@ def correlations(rows: DataFrame, by: Sequence[str], x: str, y: str) -> DataFram
     Tied values take their mean rank. Both coefficients are null where a column is constant. The
     rows shrink to one per combination of values before anything is ranked.
     """
-    points = rows.select(*by, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+    points = rows.withColumns({"x": F.col(x).cast("double"), "y": F.col(y).cast("double")})
     cells = checkpoint(points.groupBy(*by, "x", "y").agg(F.count("*").alias("weight")))
     weight, value = F.col("weight"), F.col("value")
     counts = (

@@ -41,10 +41,11 @@ def load_feeds(
         records = spill(parse_drops(landed.read("csv_drops"), feeds), partition_by=["table_name"])
     else:
         records = read_folder(spark, source, feeds)
-    loads = {Table(spark, f"{target}/raw", feed.table): loaded_rows(records, feed) for feed in feeds}
+    raw = RawTables(spark, f"{target}/raw")
+    loads = {Table(spark, raw.folder, feed.table): loaded_rows(records, feed) for feed in feeds}
     loads[Table(spark, f"{target}/quarantine", quarantine)] = rejected_rows(records)
     concurrently(spark, (partial(table.replace, rows) for table, rows in loads.items()))
-    RawTables(spark, f"{target}/raw").require(feed.table for feed in feeds)
+    raw.require(feed.table for feed in feeds)
     return records
 
 

@@ -27,7 +27,8 @@ WITH counts AS (
             count(*) FILTER (delivery_days_estimated <= 0) AS "delivery_days_estimated positive",
             count(*) FILTER (freight_ratio <= 0) AS "freight_ratio positive",
             count(*) FILTER (
-                delivery_days_actual > (SELECT max(mean_days + 3 * stddev_days) FROM judged_deliveries)
+                delivery_days_actual
+                > (SELECT max(mean_days + 3 * stddev_days) FROM judged_deliveries)
             ) AS "delivery_days_actual no_outliers"
         FROM (SELECT *, count(*) OVER (PARTITION BY order_id) AS copies FROM logistics_efficiency)
     ) ON COLUMNS(' ')

@@ -6,8 +6,7 @@ WITH counts AS (
             'stg_orders' AS asset,
             count(*) AS row_count,
             count(*) - count(order_id) AS "order_id not_null",
-            (SELECT count(*) FROM (SELECT 1 FROM stg_orders GROUP BY order_id HAVING count(order_id) > 1))
-                AS "order_id unique",
+            count(DISTINCT order_id) FILTER (copies > 1) AS "order_id unique",
             count(*) - count(order_status) AS "order_status not_null",
             count(*) FILTER (order_status NOT IN (
                 'created', 'approved', 'invoiced', 'processing',
@@ -16,7 +15,7 @@ WITH counts AS (
             count(*) - count(order_purchase_ts_utc) AS "order_purchase_ts_utc not_null",
             count(*) FILTER (order_delivered_customer_ts_utc IS NULL AND order_status = 'delivered')
                 AS "order_delivered_customer_ts_utc delivered_has_time"
-        FROM stg_orders
+        FROM (SELECT *, count(*) OVER (PARTITION BY order_id) AS copies FROM stg_orders)
     ) ON COLUMNS(' ')
     UNION ALL
     UNPIVOT (
@@ -47,6 +46,7 @@ SELECT
     split_part(name, ' ', 1) AS column_name,
     split_part(name, ' ', 2) AS check_name,
     value AS violations,
-    value = 0 AND (row_count > 0 OR check_name NOT IN ('delivered_has_time', 'freight_within_price'))
+    value = 0
+        AND (row_count > 0 OR check_name NOT IN ('delivered_has_time', 'freight_within_price'))
         AS passed
 FROM counts

@@ -11,7 +11,7 @@ WITH sizes (asset, layer, row_count) AS (
     UNION ALL SELECT 'customer_retention', 'mart', count(*) FROM customer_retention
     UNION ALL SELECT 'seller_performance', 'mart', count(*) FROM seller_performance
 )
-SELECT asset, layer, row_count, count(*) AS checks_run, count(*) FILTER (NOT passed) AS checks_failed
+SELECT sizes.*, count(*) AS checks_run, count(*) FILTER (NOT passed) AS checks_failed
 FROM sizes
 JOIN (FROM dq_staging_report UNION ALL FROM dq_mart_report) USING (asset)
 GROUP BY ALL

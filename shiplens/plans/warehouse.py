@@ -39,7 +39,8 @@ class Warehouse:
         self.raw = RawTables(spark, source)
         self.target = output_folder(spark, target)
         self._tables = {
-            name: Table(spark, f"{self.target}/{asset.layer}", name) for name, asset in ASSETS.items()
+            name: Table(spark, f"{self.target}/{asset.layer}", name)
+            for name, asset in ASSETS.items()
         }
 
     def table(self, name: str) -> Table:
@@ -127,7 +128,8 @@ class Warehouse:
         described = literal_rows(
             self.spark,
             map(self._describe, ASSETS.values()),
-            "asset string, layer string, built_in_run bigint, checks_run bigint, checks_failed bigint",
+            "asset string, layer string, built_in_run bigint, "
+            "checks_run bigint, checks_failed bigint",
         )
         labels = (self.table(name).read().select(F.lit(name).alias("asset")) for name in ASSETS)
         return described.join(union_all(labels).groupBy("asset").count(), "asset", "left").select(

@@ -7,8 +7,8 @@ FROM (
     SELECT 'order_item', order_id, order_item_id, count(*), count(DISTINCT raw_order_items)
     FROM raw_order_items WHERE order_item_id IS NOT NULL GROUP BY ALL
     UNION ALL
-    SELECT 'order_payment', order_id, payment_sequential, count(*), count(DISTINCT raw_order_payments)
-    FROM raw_order_payments WHERE payment_sequential IS NOT NULL GROUP BY ALL
+    SELECT 'order_payment', order_id, payment_sequential, count(*), count(DISTINCT payments)
+    FROM raw_order_payments AS payments WHERE payment_sequential IS NOT NULL GROUP BY ALL
     UNION ALL
     SELECT 'review', review_id, NULL, count(*), count(DISTINCT raw_order_reviews)
     FROM raw_order_reviews GROUP BY review_id

@@ -27,7 +27,9 @@ LEFT JOIN (
 LEFT JOIN (
     SELECT order_id, sum(value) FILTER (value > 0) AS paid
     FROM (
-        SELECT DISTINCT *, try_cast(regexp_extract(payment_value, '^-?\d+(\.\d+)?$') AS DOUBLE) AS value
+        SELECT DISTINCT
+            *,
+            try_cast(regexp_extract(payment_value, '^-?\d+(\.\d+)?$') AS DOUBLE) AS value
         FROM raw_order_payments
     )
     GROUP BY ALL

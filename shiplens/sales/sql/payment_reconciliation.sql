@@ -1,6 +1,7 @@
 -- What each order was billed and what was paid, in cents.
 WITH amounts (order_id, is_bill, text) AS (
-    SELECT order_id, true, unnest([price, freight_value]) FROM (SELECT DISTINCT * FROM raw_order_items)
+    SELECT order_id, true, unnest([price, freight_value])
+    FROM (SELECT DISTINCT * FROM raw_order_items)
     UNION ALL
     SELECT order_id, false, payment_value FROM (SELECT DISTINCT * FROM raw_order_payments)
 )

@@ -1,7 +1,8 @@
 -- Revenue by month, state and category, with subtotals.
 -- uses: billable_items, sales, stg_products
 SELECT
-    3 - bit_count(grouping(purchase_month, customer_state, product_category_name_en))::BIGINT AS level,
+    3 - bit_count(grouping(purchase_month, customer_state, product_category_name_en))::BIGINT
+        AS level,
     purchase_month,
     customer_state,
     product_category_name_en AS category,

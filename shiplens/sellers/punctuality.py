@@ -50,7 +50,8 @@ def seller_shipping_sla(spark: SparkSession, source: str) -> DataFrame:
         .dropna()
     )
     handed_over = market.orders().filter(F.col("carrier_ts").isNotNull())
-    is_missed = F.col("carrier_ts") > F.col("deadline")
+    hours_over = hours_between("carrier_ts", "deadline")
+    is_missed = hours_over > 0
     return (
         lookup(deadlines, handed_over, "order_id")
         .groupBy("seller_id")
@@ -58,7 +59,7 @@ def seller_shipping_sla(spark: SparkSession, source: str) -> DataFrame:
             F.count("*").alias("shipments"),
             F.count_if(is_missed).alias("missed"),
             share_where(is_missed).alias("missed_share"),
-            F.avg(F.when(is_missed, hours_between("carrier_ts", "deadline"))).alias("avg_hours_over"),
+            F.avg(F.when(is_missed, hours_over)).alias("avg_hours_over"),
             F.count_if(is_missed & F.col("is_late")).alias("missed_and_late"),
         )
     )
@@ -73,9 +74,9 @@ def seller_history_at_purchase(spark: SparkSession, source: str) -> DataFrame:
     """
     market = Marketplace(spark, source)
     shipments = market.shipments(market.orders().filter(F.col("purchase_ts").isNotNull()))
-    delivered_at = F.col("recorded_delivery_ts")
-    is_sound = is_delivered() & F.col("is_late").isNotNull() & (delivered_at >= F.col("purchase_ts"))
-    purchase = {"at": F.col("purchase_ts"), "deliveries": 0, "days": 0, "late": 0}
+    bought_at, delivered_at = F.col("purchase_ts"), F.col("recorded_delivery_ts")
+    is_sound = is_delivered() & F.col("is_late").isNotNull() & (delivered_at >= bought_at)
+    purchase = {"at": bought_at, "deliveries": 0, "days": 0, "late": 0}
     delivery = {
         "at": F.when(is_sound, delivered_at),
         "deliveries": 1,

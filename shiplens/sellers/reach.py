@@ -20,7 +20,9 @@ SKETCH_TABLE = "seller_buyer_sketches"
 _REGISTER_BITS = 12
 
 
-def approx_distinct_buyers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def approx_distinct_buyers(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Estimate each seller's different buyers per month and over the trailing twelve months.
 
     The monthly sketches replace the table ``seller_buyer_sketches``; see ``buyers_between``.
@@ -36,7 +38,8 @@ def approx_distinct_buyers(spark: SparkSession, source: str, target: str | None
             F.hll_sketch_agg("buyer", _REGISTER_BITS).alias("sketch"),
         )
     )
-    year = Window.partitionBy("seller_id").orderBy(month_number("purchase_month")).rangeBetween(-11, 0)
+    months = Window.partitionBy("seller_id").orderBy(month_number("purchase_month"))
+    year = months.rangeBetween(-11, Window.currentRow)
     return sketches.select(
         "seller_id",
         "purchase_month",

@@ -128,8 +128,8 @@ def loaded_rows(records: DataFrame, feed: Feed, *extra: str) -> DataFrame:
 
     def typed(index: int, column: StructField) -> Column:
         text = F.col("fields")[index]
-        is_number = column.dataType == DoubleType()
-        return (parse_decimal(text) if is_number else text.try_cast(column.dataType)).alias(column.name)
+        value = parse_decimal(text) if column.dataType == DoubleType() else text
+        return value.try_cast(column.dataType).alias(column.name)
 
     sound = (F.col("table_name") == feed.table) & ~F.col("is_file") & F.col("problem").isNull()
     return records.filter(sound).select(

@@ -73,7 +73,7 @@ def spill(
 
 @contextmanager
 def short_lived_spills(spark: SparkSession) -> Iterator[None]:
-    """Remove the spills made in a block at its end, so that an endless job doesn't fill the disk."""
+    """Remove the spills made in a block at its end, so that an endless job can't fill the disk."""
     made: list[str] = []
     token = _short_lived.set(made)
     try:

@@ -67,7 +67,8 @@ class Marketplace:
         Beside the staged columns there is ``price_cents``.
         """
         raw = self.raw.read("raw_order_items")
-        marked = raw.select("*", fingerprint(raw.columns), parse_cents("price").alias("price_cents"))
+        cents = parse_cents("price").alias("price_cents")
+        marked = raw.select("*", fingerprint(raw.columns), cents)
         return _once_each(stage_order_items(marked), "order_id", "price", "freight_value", *columns)
 
     def shipments(self, orders: DataFrame) -> DataFrame:

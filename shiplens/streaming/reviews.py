@@ -34,7 +34,8 @@ def stream_delivery_reviews(
     def match(new_events: DataFrame, batch: int) -> None:
         if not has_batch(log, batch):
             log.append(new_events.withColumn("batch", F.lit(batch)), batch=batch)
-        known = lookup(log.read(), new_events.select("order_id").distinct(), "order_id", "left_semi")
+        touched = new_events.select("order_id").distinct()
+        known = lookup(log.read(), touched, "order_id", "left_semi")
         matches.append(_pairs_completed_in(batch, known, 24 * within_days), batch=batch)
 
     job.run(Sink(drop_copies(events, ["order_id", "fingerprint"]), matches, match))

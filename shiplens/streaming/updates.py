@@ -44,8 +44,8 @@ def stream_hourly_updates(
 ) -> DataFrame:
     """Count order changes by the hour in which they happened and their status.
 
-    Updates that took more than ``late_after_hours`` to arrive are counted apart and also kept in the
-    table ``late_updates``. Lateness goes by each row's own two times, so a replay gives the same.
+    Updates that took more than ``late_after_hours`` to arrive are counted apart and also kept in
+    the table ``late_updates``. Lateness goes by each row's own times, so a replay gives the same.
     """
     job = StreamJob(spark, source, target, pace)
     counts, side_table = job.table("hourly_updates"), job.table("late_updates")
@@ -92,16 +92,18 @@ def stream_overdue_orders(
     def alert(changed: DataFrame, batch: int) -> None:
         if not has_batch(pending, batch):
             track(changed, batch)
+        days_overdue = F.datediff(_clock(pending.facts()), "estimate_date")
         overdue = pending.read().select(
             "order_id",
             "order_status",
             "estimate_date",
             F.col("changed_at").alias("last_changed_at"),
-            F.datediff(_clock(pending.facts()), "estimate_date").cast("bigint").alias("days_overdue"),
+            days_overdue.cast("bigint").alias("days_overdue"),
         )
         alerts.replace(overdue.filter(F.col("days_overdue") > 0), batch=batch)
 
-    job.run(Sink(newest_per_key(updates, ["order_id"], VERSION), alerts, alert, output_mode="update"))
+    newest = newest_per_key(updates, ["order_id"], VERSION)
+    job.run(Sink(newest, alerts, alert, output_mode="update"))
     return alerts.read()
 
 

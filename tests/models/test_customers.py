@@ -1,7 +1,11 @@
 import numpy as np
 import pytest
 
-from shiplens.models.customers import SEGMENT_MEASURES, customer_segments, repeat_purchase_propensity
+from shiplens.models.customers import (
+    SEGMENT_MEASURES,
+    customer_segments,
+    repeat_purchase_propensity,
+)
 from shiplens.models.store import ModelStore
 from tests.support.compare import assert_rows, query, rows
 from tests.support.scoring import area_under_roc, distances
@@ -32,7 +36,8 @@ def test_purchases_from_the_cutoff_on_change_no_probability(spark, shop):
     add_file(source, "raw_orders", rush)
     after = repeat_purchase_propensity(spark, source)
     assert_rows(after.drop("bought_again"), before, tolerance=1e-6)
-    assert_rows(after.drop("repeat_probability"), rows(query(source, PAST_BUYERS, purchases="purchases")))
+    expected = rows(query(source, PAST_BUYERS, purchases="purchases"))
+    assert_rows(after.drop("repeat_probability"), expected)
 
 
 @pytest.mark.parametrize("tables", ["large_sample", "untidy"])
@@ -53,7 +58,8 @@ def test_people_lie_nearest_to_their_own_segment(spark, request, target, tables)
 
 def test_people_who_are_all_alike_form_one_segment(spark, shop):
     source = shop(
-        raw_orders=[order("a"), order("b", "c2")], raw_customers=[customer("c1"), customer("c2", "bo")]
+        raw_orders=[order("a"), order("b", "c2")],
+        raw_customers=[customer("c1"), customer("c2", "bo")],
     )
     assert_rows(customer_segments(spark, source), [("ana", 0, 1, 0.0, 1), ("bo", 0, 1, 0.0, 1)])
 

@@ -26,7 +26,8 @@ def test_days_beat_the_median_and_nine_promises_in_ten_hold(spark, large_sample,
     error = (scored.actual_days - scored.predicted_days).abs().mean()
     assert error <= 0.75 * (scored.actual_days - median).abs().mean()
     assert (scored.actual_days <= scored.promised_days).mean() == pytest.approx(0.9, abs=0.02)
-    assert stored_quality(spark, target, "delivery_days")["mean_absolute_error"] == pytest.approx(error)
+    reported = stored_quality(spark, target, "delivery_days")
+    assert reported["mean_absolute_error"] == pytest.approx(error)
 
 
 @pytest.mark.parametrize("tables", ["untidy", "empty"])
@@ -44,7 +45,11 @@ def test_every_recent_order_is_scored_however_little_is_known(spark, request, ta
 @pytest.mark.parametrize("job", [late_delivery_risk, delivery_days_prediction])
 def test_what_happens_after_the_purchase_does_not_reach_the_prediction(spark, shop, job):
     past = [
-        order(f"o{day}", carrier=f"2018-01-{day // 2:02} 12:00:00", delivered=f"2018-01-{day:02} 12:00:00")
+        order(
+            f"o{day}",
+            carrier=f"2018-01-{day // 2:02} 12:00:00",
+            delivered=f"2018-01-{day:02} 12:00:00",
+        )
         for day in range(4, 16)
     ]
     bought = {"purchased": "2018-08-01 10:00:00", "estimate": "2018-08-11 00:00:00"}
@@ -59,7 +64,7 @@ def test_what_happens_after_the_purchase_does_not_reach_the_prediction(spark, sh
 
 
 @pytest.mark.parametrize(("tables", "most_left"), [("large_sample", 0.15), ("untidy", 1e-9)])
-def test_depots_stand_at_the_mean_of_the_prefixes_nearest_to_them(spark, request, tables, most_left):
+def test_depots_stand_at_the_mean_of_their_nearest_prefixes(spark, request, tables, most_left):
     source = request.getfixturevalue(tables)
     placed = depot_placement(spark, source)
     sql = """

@@ -21,20 +21,24 @@ class Buys:
             GROUP BY ALL
         """
         self.owned, self.later, self.category = defaultdict(set), defaultdict(set), {}
-        for person, name, category, is_past in rows(query(source, sql, purchases="purchases", baskets="baskets")):
+        bought = query(source, sql, purchases="purchases", baskets="baskets")
+        for person, name, category, is_past in rows(bought):
             (self.owned if is_past else self.later)[person].add(name)
             self.category[name] = category
         self.buyers = Counter(name for names in self.owned.values() for name in names)
 
     def score(self, person, name):
         category, owned = self.category[name], self.owned[person]
-        similar = {other for other in self.buyers if category is not None and self.category[other] == category}
+        known = (other for other in self.buyers if self.category[other] is not None)
+        similar = {other for other in known if self.category[other] == category}
         within = len(owned & similar) / len(owned) / (sum(map(self.buyers.get, similar)) + 10)
-        return self.buyers[name] * (CATEGORY_LOYALTY * within + (1 - CATEGORY_LOYALTY) / self.buyers.total())
+        overall = 1 / self.buyers.total()
+        return self.buyers[name] * (CATEGORY_LOYALTY * within + (1 - CATEGORY_LOYALTY) * overall)
 
     def hit_rate(self, list_of):
         people = self.owned.keys() & self.later.keys()
-        return sum(bool(self.later[person] & set(list_of(person))) for person in people) / len(people)
+        hits = [person for person in people if self.later[person] & set(list_of(person))]
+        return len(hits) / len(people)
 
 
 def as_lists(recommendations):
@@ -53,15 +57,19 @@ def test_lists_are_what_scoring_every_product_gives(spark, request, tables):
     for person, owned in buys.owned.items():
         scores = {name: buys.score(person, name) for name in buys.buyers.keys() - owned}
         assert len(set(lists[person])) == len(lists[person])
-        assert [scores[name] for name in lists[person]] == pytest.approx(sorted(scores.values())[::-1][:10])
+        best = sorted(scores.values(), reverse=True)[:10]
+        assert [scores[name] for name in lists[person]] == pytest.approx(best)
 
 
 def test_personal_lists_beat_the_best_sellers(spark, large_sample, target):
     buys, lists = Buys(large_sample), as_lists(product_recommendations(spark, large_sample, target))
     best_sellers = sorted(buys.buyers, key=lambda name: (-buys.buyers[name], name))
-    baseline = buys.hit_rate(lambda person: [name for name in best_sellers if name not in buys.owned[person]][:10])
+    baseline = buys.hit_rate(
+        lambda person: [name for name in best_sellers if name not in buys.owned[person]][:10]
+    )
     assert buys.hit_rate(lists.get) >= 1.3 * baseline
-    assert sum(bool(set(names) - set(best_sellers[:50])) for names in lists.values()) > 0.7 * len(lists)
+    personal = [names for names in lists.values() if set(names) - set(best_sellers[:50])]
+    assert len(personal) > 0.7 * len(lists)
     reported = stored_quality(spark, target, "product_recommendations")
     assert reported["hit_rate"] == pytest.approx(buys.hit_rate(lists.get))
     assert reported["baseline_hit_rate"] == pytest.approx(baseline)
@@ -69,7 +77,7 @@ def test_personal_lists_beat_the_best_sellers(spark, large_sample, target):
 
 def test_the_forecast_beats_the_mean_of_recent_weeks(spark, large_sample, target):
     sql = """
-        SELECT product_category_name AS category, date_trunc('week', purchase_ts)::DATE AS week, count(*)
+        SELECT product_category_name AS category, date_trunc('week', purchase_ts)::DATE, count(*)
         FROM items JOIN sales USING (order_id) JOIN raw_products USING (product_id)
         WHERE category IS NOT NULL GROUP BY ALL
     """
@@ -84,13 +92,18 @@ def test_the_forecast_beats_the_mean_of_recent_weeks(spark, large_sample, target
     error = sum(abs(actual - expected) for *_, actual, expected in forecast)
     baseline = sum(abs(actual - recent[category]) for category, _, actual, _ in forecast)
     assert error <= 0.9 * baseline
-    assert stored_quality(spark, target, "category_demand")["baseline_absolute_error"] == pytest.approx(baseline)
+    reported = stored_quality(spark, target, "category_demand")
+    assert reported["baseline_absolute_error"] == pytest.approx(baseline)
 
 
 def test_later_sales_are_counted_but_not_learnt_from(spark, shop):
+    rush = [item("b", str(line)) for line in range(50)]
     source = shop(
-        raw_orders=[order("a", purchased="2018-11-04 23:59:59"), order("b", purchased="2018-11-05 00:00:00")],
-        raw_order_items=[item("a"), item("b", product="p2"), *(item("b", str(line)) for line in range(50))],
+        raw_orders=[
+            order("a", purchased="2018-11-04 23:59:59"),
+            order("b", purchased="2018-11-05 00:00:00"),
+        ],
+        raw_order_items=[item("a"), item("b", product="p2"), *rush],
         raw_products=[product("p1"), product("p2", "novidades")],
     )
     forecast = category_demand_forecast(spark, source).drop("week_start")

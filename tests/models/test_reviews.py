@@ -23,7 +23,8 @@ def test_score_coefficients_agree_with_numpy(spark, request, tables):
         WHERE recorded_ts IS NOT NULL AND delivery_days + latency_days IS NOT NULL
         GROUP BY order_id, score, delivery_days, latency_days
     """
-    orders = query(source, sql, deliveries="deliveries", scores="order_scores", items="billable_items")
+    views = {"deliveries": "deliveries", "scores": "order_scores", "items": "billable_items"}
+    orders = query(source, sql, **views)
     table = np.array(rows(orders), dtype=float)
     coefficients, (error,), *_ = np.linalg.lstsq(table[:, 1:], table[:, 0])
     explained = float(1 - error / table[:, 0].var() / len(table))
@@ -65,15 +66,17 @@ def test_only_the_words_of_a_comment_count_wherever_they_stand(spark, shop):
 
 def test_planted_themes_are_found_and_followed_by_month(spark, shop):
     # Made up for the test: delays are the complaint of June and damage that of July.
-    generator = random.Random(9)
+    pick = random.Random(9).sample
     delays, damage = "atraso demora espera sumiu".split(), "amassado quebrado rasgado sujo".split()
-    kinds = [("1", delays, BEFORE), ("2", damage, AFTER)] + [("5", ["bom", "lindo", "ótimo"], AFTER)] * 3
+    praise = ("5", ["bom", "lindo", "ótimo"], AFTER)
+    kinds = [("1", delays, BEFORE), ("2", damage, AFTER), praise, praise, praise]
     reviews = [
-        review("a", score, f"r{number}", "o pedido " + " ".join(generator.sample(theme, 3)), created)
+        review("a", score, f"r{number}", "o pedido " + " ".join(pick(theme, 3)), created)
         for number, (score, theme, created) in enumerate(kinds * 80)
     ]
     vague = review("a", "1", "vague", "o pedido", AFTER)
-    found = rows(review_complaint_topics(spark, shop(raw_order_reviews=[*reviews, vague]), topics=2))
+    source = shop(raw_order_reviews=[*reviews, vague])
+    found = rows(review_complaint_topics(spark, source, topics=2))
     themes = {(month, *sorted((label or "").split())): count for month, _, label, count, _ in found}
     june, july = date(2018, 6, 1), date(2018, 7, 1)
     assert themes == {(june, *delays): 80, (july, *damage): 80, (july,): 1}

@@ -46,4 +46,5 @@ def test_centres_are_the_weighted_means_of_separate_groups(spark):
 def test_points_within_one_cell_still_fill_every_possible_cluster(spark, k, clusters):
     frame = spark.createDataFrame([(0.1,), (0.1,), (0.1001,), (0.1002,), (0.1004,)], "x double")
     centres = k_means(frame, ["x"], F.lit(1.0), k, resolution=1.0)
-    assert len(centres) == frame.select(nearest(["x"], centres)["cluster"]).distinct().count() == clusters
+    used = frame.select(nearest(["x"], centres)["cluster"]).distinct()
+    assert len(centres) == used.count() == clusters

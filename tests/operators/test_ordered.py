@@ -70,7 +70,7 @@ def test_earliest_values_keep_ties_and_are_cut_before_the_shuffle(spark):
 
 
 def test_newest_per_key_counts_null_as_oldest(spark):
-    versions = [("a", None, 9, "export"), ("a", 1, 1, "older"), ("a", 1, 2, None), ("b", None, None, "only")]
+    versions = [("a", None, 9, "x"), ("a", 1, 1, "y"), ("a", 1, 2, None), ("b", None, None, "z")]
     frame = spark.createDataFrame(versions, "key string, at int, id int, note string")
     assert_rows(newest_per_key(frame, ["key"], ["at", "id"]), versions[2:])
 
@@ -80,5 +80,9 @@ def test_a_value_that_returns_starts_a_new_run(spark, many_tasks):
     frame = spark.createDataFrame(states, "key string, at int, state string")
     assert_rows(
         collapse_runs(frame, ["key"], ["at"], "state"),
-        [("k", 1, "x", 2, 0, 2, None), ("k", 2, None, 2, 2, 4, "x"), ("k", 3, "x", 1, 4, None, None)],
+        [
+            ("k", 1, "x", 2, 0, 2, None),
+            ("k", 2, None, 2, 2, 4, "x"),
+            ("k", 3, "x", 1, 4, None, None),
+        ],
     )

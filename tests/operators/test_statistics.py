@@ -23,7 +23,10 @@ def test_quantiles_interpolate_like_numpy(spark, many_tasks):
     groups = {"hot": [draw(300) for _ in range(1000)], None: [4, 4, 9, 1], "lone": [7]}
     frame = grouped(spark, {**groups, "blank": [None]})
     fractions = {"low": 0.0, "middle": 0.5, "tail": 0.95, "high": 1.0}
-    expected = [(name, *np.quantile(members, list(fractions.values())).tolist()) for name, members in groups.items()]
+    expected = [
+        (name, *np.quantile(members, list(fractions.values())).tolist())
+        for name, members in groups.items()
+    ]
     assert_rows(exact_quantiles(frame, ["owner"], "value", fractions), expected)
 
 
@@ -44,7 +47,8 @@ def test_correlations_agree_with_pandas_and_are_null_for_constants(spark, many_t
 
 def test_censored_subjects_leave_the_risk_set_without_an_event(spark):
     subjects = [(1, True), (2, False), (3, True), (3, False), (5, True)]
-    curve = kaplan_meier(spark.createDataFrame(subjects, "days int, event boolean"), "days", "event")
+    frame = spark.createDataFrame(subjects, "days int, event boolean")
+    curve = kaplan_meier(frame, "days", "event")
     assert_rows(curve, [(1, 5, 1, 0.8), (3, 3, 1, 0.8 * 2 / 3), (5, 1, 1, 0.0)])
 
 

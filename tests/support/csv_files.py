@@ -25,7 +25,8 @@ class Load:
 
     def summary(self) -> tuple:
         missing = sum(record.count(None) for record in self.records)
-        return self.files_loaded, self.files_rejected, len(self.records), self.rows_rejected, missing
+        files = self.files_loaded, self.files_rejected
+        return *files, len(self.records), self.rows_rejected, missing
 
 
 def expected_load(source: str, feed: str) -> Load:
@@ -41,7 +42,8 @@ def expected_load(source: str, feed: str) -> Load:
         sound = [line for line in lines[1:] if len(line) == len(header)]
         load.files_loaded += 1
         load.rows_rejected += len(lines) - 1 - len(sound)
-        load.records += [(file_id, *(None if value in MISSING else value for value in line)) for line in sound]
+        for line in sound:
+            load.records.append((file_id, *(None if text in MISSING else text for text in line)))
     return load
 
 

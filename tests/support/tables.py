@@ -25,10 +25,10 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
 def add_file(folder: Path | str, name: str, rows: Iterable[tuple]) -> None:
     """Add rows to an input table as a new file, the way a feed delivers them."""
     schema = to_arrow_schema(SCHEMAS[name])
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     location = Path(folder) / f"{name}.parquet"
     location.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, location / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(records, schema), location / f"{uuid.uuid4().hex}.parquet")
 
 
 def order(
@@ -44,7 +44,9 @@ def order(
     return order_id, customer, status, purchased, approved, carrier, delivered, estimate
 
 
-def item(order_id, line="1", product="p1", seller="s1", limit=None, price="100", freight="10") -> tuple:
+def item(
+    order_id, line="1", product="p1", seller="s1", limit=None, price="100", freight="10"
+) -> tuple:
     return order_id, line, product, seller, limit, price, freight
 
 

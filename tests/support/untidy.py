@@ -90,7 +90,8 @@ class UntidyShop:
 
     def _order(self, order_id: str) -> tuple:
         bought = self._moment()
-        status = self.random.choice(("delivered", "delivered", self.random.choice(statuses.ACCEPTED)))
+        any_status = self.random.choice(statuses.ACCEPTED)
+        status = self.random.choice(("delivered", "delivered", any_status))
         transit = self._mostly(self.random.randrange(24, 300), -30, -3000, 0, 1500, 9000)
         estimate = bought.replace(hour=0) + timedelta(self.random.randrange(-2, 14))
         return tables.order(
@@ -139,4 +140,5 @@ class UntidyShop:
         changed = datetime(2019, 1, 1) + timedelta(hours=12 * self.random.randrange(12))
         wait = timedelta(hours=self._mostly(1, -5, 48, 48.0001, 500))
         operation = self._mostly("upsert", "delete", "delete", "DELETE")
-        return tables.update(number, self._order(order_id), str(changed), str(changed + wait), operation)
+        record = self._order(order_id)
+        return tables.update(number, record, str(changed), str(changed + wait), operation)

@@ -19,7 +19,8 @@ def test_help_lists_every_job(capsys):
 
 def test_options_reach_the_job_and_the_result_is_written(spark, shop, target):
     source = shop(raw_orders=[order("a")], raw_order_items=[item("a")])
-    assert cli.main(["rolling_late_rate", "--source", source, "--days", "7", "--output", target]) == 0
+    options = ["--source", source, "--days", "7", "--output", target]
+    assert cli.main(["rolling_late_rate", *options]) == 0
     assert_rows(spark.read.parquet(target).select("seller_id", "shipments_7d"), [("s1", 1)])
 
 

@@ -25,7 +25,8 @@ def test_percentiles_are_within_their_rank_error(spark, source):
                list(date_diff('second', purchase_ts, delivered_ts) / 3600)
         FROM orders GROUP BY ALL
     """
-    truth = {row[:2]: np.array(row[2]) for row in rows(query(source, sql, orders="state_deliveries"))}
+    exact = rows(query(source, sql, orders="state_deliveries"))
+    truth = {(state, month): np.array(hours) for state, month, hours in exact}
     found = rows(approx_delivery_percentiles(spark, source))
     assert {row[:2] for row in found} == truth.keys()
     for state, month, count, *estimates in found:
@@ -36,7 +37,7 @@ def test_percentiles_are_within_their_rank_error(spark, source):
             assert (hours <= estimate).sum() >= (quantile - 0.01) * count - 1
 
 
-def test_buyer_estimates_are_close_and_any_range_can_be_read_from_the_sketches(spark, source, target):
+def test_buyer_estimates_are_close_for_any_range_of_months(spark, source, target):
     sql = """
         WITH months AS (
             SELECT seller_id, purchase_month, list(customer_unique_id) AS people
@@ -75,13 +76,14 @@ def test_top_products_miss_no_best_seller(spark, source):
 
 
 def test_adjusted_speeds_are_the_ridge_solution(spark, source):
-    sql = "SELECT seller_id, customer_state, delivery_days FROM parcels JOIN orders USING (order_id)"
+    sql = "FROM parcels JOIN orders USING (order_id)"
     shipments = query(source, sql, parcels="parcels", orders="state_deliveries").to_pandas()
     sellers, names = pd.factorize(shipments.seller_id)
     states, state_names = pd.factorize(shipments.customer_state, use_na_sentinel=False)
     levels, days = (sellers, len(names) + states), shipments.delivery_days
 
-    system, excess = 10 * np.eye(len(names) + len(state_names)), np.zeros(len(names) + len(state_names))
+    excess = np.zeros(len(names) + len(state_names))
+    system = 10 * np.eye(len(excess))
     for level in levels:
         np.add.at(excess, level, (days - days.mean()).to_numpy())
         for other in levels:

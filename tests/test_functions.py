@@ -24,7 +24,7 @@ def evaluate(spark):
 
 
 def test_times_are_read_as_utc(evaluate):
-    texts = ["2018-10-07 02:15:00", "2016-02-29 23:59:59", "1969-12-31 23:59:59", "9999-12-31 00:00:00"]
+    texts = [f"{day} 02:15:59" for day in ("2018-10-07", "2016-02-29", "1969-12-31", "9999-12-31")]
     assert evaluate(parsing.parse_time, "string", texts) == list(map(datetime.fromisoformat, texts))
 
 
@@ -33,7 +33,9 @@ def test_any_other_text_is_no_time(evaluate):
     assert set(evaluate(parsing.parse_time, "string", texts)) == {None}
 
 
-@pytest.mark.parametrize("parse", [parsing.parse_decimal, parsing.parse_integer, parsing.parse_cents])
+@pytest.mark.parametrize(
+    "parse", [parsing.parse_decimal, parsing.parse_integer, parsing.parse_cents]
+)
 def test_only_plain_digits_are_numbers(evaluate, parse):
     assert set(evaluate(parse, "string", BROKEN_NUMBERS)) == {None}
 
@@ -67,8 +69,10 @@ def test_an_unknown_meaning_of_a_day_is_refused(spark):
 
 
 def test_dates_before_the_epoch_round_down(evaluate):
-    found = evaluate(lambda text: dates.utc_date(parsing.parse_time(text)), "string", ["1969-12-31 23:00:00"])
-    assert found == [date(1969, 12, 31)]
+    def day(text):
+        return dates.utc_date(parsing.parse_time(text))
+
+    assert evaluate(day, "string", ["1969-12-31 23:00:00"]) == [date(1969, 12, 31)]
 
 
 def test_local_clocks_repeat_an_hour_when_daylight_saving_ends(evaluate):
@@ -86,7 +90,8 @@ def test_latency_score(evaluate):
 
 
 def test_freight_ratio_needs_a_price(evaluate):
-    assert evaluate(measures.freight_ratio, "double", [(1, 4), (1, 0), (1, None)]) == [0.25, None, None]
+    ratios = evaluate(measures.freight_ratio, "double", [(1, 4), (1, 0), (1, None)])
+    assert ratios == [0.25, None, None]
 
 
 def test_great_circle_distance(evaluate):

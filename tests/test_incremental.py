@@ -71,14 +71,19 @@ def test_only_touched_months_are_rewritten_and_a_rerun_writes_nothing(spark, sho
     for _ in range(2):
         assert_rows(
             orders_month_backfill(spark, source, target),
-            [(date(2018, 1, 1), 1, 1, 1, False), (date(2018, 2, 1), 1, 0, 0, True), (None, 0, 1, 1, True)],
+            [
+                (date(2018, 1, 1), 1, 1, 1, False),
+                (date(2018, 2, 1), 1, 0, 0, True),
+                (None, 0, 1, 1, True),
+            ],
         )
         assert table.version() == 2
     assert table.manifest().parts["2018-01-01"] == table.manifest(1).parts["2018-01-01"]
 
 
 def test_a_moved_order_leaves_its_old_state_which_then_vanishes(spark, shop, target):
-    source = shop(raw_orders=[order("a")], raw_customers=[customer("c1"), customer("c2", state=None)])
+    customers = [customer("c1"), customer("c2", state=None)]
+    source = shop(raw_orders=[order("a")], raw_customers=customers)
     assert_rows(geo_delay_incremental(spark, source, target), [("SP", -5.0, 1)])
     add_file(source, "order_updates", [update(1, order("a", "c2", delivered=None), "2019-01-01")])
     assert_rows(geo_delay_incremental(spark, source, target), [(None, 0.0, 1)])
@@ -86,7 +91,8 @@ def test_a_moved_order_leaves_its_old_state_which_then_vanishes(spark, shop, tar
 
 def test_a_late_update_splits_a_stored_period(spark, shop, target):
     shipped = order("a", status="shipped")
-    source = shop(order_updates=[update(1, shipped, "2019-01-01"), update(2, shipped, "2019-01-03")])
+    feed = [update(1, shipped, "2019-01-01"), update(2, shipped, "2019-01-03")]
+    source = shop(order_updates=feed)
     first, second, third = (datetime(2019, 1, day) for day in (1, 2, 3))
     history = order_status_history(spark, source, target)
     assert_rows(history, [("a", 1, "shipped", False, first, None, True, 2)])

@@ -14,8 +14,8 @@ from tests.support.csv_files import as_csv, expected_load
 from tests.support.tables import customer, drop, order, product, review, seller, write_tables
 
 # Made up for the tests: comments that a careless reader would split, trim or unescape.
-COMMENTS = ['a, "b"', "one\n\ntwo\n", "  padded ", "back\\", '\\"', '"', "cafe\u0301 😀", "#1", "x" * 60_000]
-REVIEWS = [review("o1", "5", f"r{number}", text) for number, text in enumerate(COMMENTS)]
+COMMENTS = ['a, "b"', "one\n\ntwo\n", "  padded ", "back\\", '\\"', '"', "cafe\u0301 😀", "#1"]
+REVIEWS = [review("o1", "5", message=text) for text in [*COMMENTS, "x" * 60_000]]
 
 SELLER_HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state"
 SELLER_FILES = [
@@ -53,7 +53,8 @@ def test_free_text_survives_in_every_dialect(spark, shop, tmp_path, landed_as):
         "\ufeff" + as_csv("order_reviews", REVIEWS, quoting=csv.QUOTE_ALL),
     ]
     if landed_as == "table":
-        source = shop(csv_drops=[drop(n, "order_reviews.csv", text) for n, text in enumerate(contents)])
+        drops = [drop(number, "order_reviews.csv", text) for number, text in enumerate(contents)]
+        source = shop(csv_drops=drops)
     else:
         source = write_files(tmp_path / "export", "order_reviews.csv", contents)
     assert_rows(ingest.ingest_review_files(spark, source).drop("file_id"), REVIEWS * 2)
@@ -145,6 +146,7 @@ def test_the_chain_pairs_repeated_customers_and_records_its_checks(spark, shop,
     source = shop(csv_drops=[drop(1, "orders.csv", orders), drop(2, "customers.csv", customers)])
     assert_rows(ingest.csv_to_geo_delay(spark, source, target), [("SP", -5.0, 2), (None, -5.0, 2)])
     assert Table(spark, f"{target}/dashboard", "geo_delay_ranked").read().count() == 2
-    results = Warehouse(spark, f"{target}/raw", target).check_results("stg_orders", "geo_delivery_delay")
+    warehouse = Warehouse(spark, f"{target}/raw", target)
+    results = warehouse.check_results("stg_orders", "geo_delivery_delay")
     failed = {(result.column_name, result.check_name) for result in results if not result.passed}
     assert failed == {("order_id", "unique"), ("customer_state", "not_null")}

@@ -53,7 +53,11 @@ def test_categories_fall_back_to_their_original_name(views):
 
 @pytest.mark.parametrize(
     ("found", "counts"),
-    [([], [None, None]), (["canceled", None], [0, 0]), (["shipped", "delivered", "Shipped"], [2, 1])],
+    [
+        ([], [None, None]),
+        (["canceled", None], [0, 0]),
+        (["shipped", "delivered", "Shipped"], [2, 1]),
+    ],
 )
 def test_status_flow_counts(views, found, counts):
     orders = [order(f"o{number}", status=status) for number, status in enumerate(found)]
@@ -62,7 +66,7 @@ def test_status_flow_counts(views, found, counts):
 
 
 def test_any_number_of_steps_takes_one_scan_of_one_column(views):
-    steps = [Step("purchased", status, (status,)) for status in ("canceled", "shipped", "delivered")]
+    steps = [Step("purchased", end, (end,)) for end in ("canceled", "shipped", "delivered")]
     flow = count_steps(views(raw_orders=[order("a")])("stg_orders"), steps)
     assert plan_of(flow).count("FileScan") == 1
     assert "ReadSchema: struct<order_status:string>" in plan_of(flow)
@@ -99,7 +103,7 @@ def test_logistics_drops_only_the_extremely_slow(views):
 def test_an_orders_reviews_are_averaged_and_unreviewed_orders_stay(views):
     mart = views(
         raw_orders=[order("a"), order("a"), order("b")],
-        raw_order_reviews=[review("a", "5"), review("a", "2"), review("a", "good"), review("z", "1")],
+        raw_order_reviews=[review("z", "1"), *(review("a", score) for score in ("5", "2", "good"))],
     )("review_vs_latency")
     assert_rows(mart, [("a", 3.5, -5.0), ("b", None, -5.0)])
 
@@ -126,8 +130,10 @@ def test_retention_follows_the_person_and_ignores_cancellations(views):
 
 def test_a_twice_reviewed_order_weighs_twice_and_unreviewed_sellers_rank_last(views):
     mart = views(
-        raw_orders=[order("a"), order("b", delivered="2018-01-12 00:00:00"), order("c"), order("d")],
-        raw_order_items=[item("a"), item("a", "2"), item("b"), item("c", seller="s2"), item("d", seller=None)],
+        raw_orders=[*map(order, "acd"), order("b", delivered="2018-01-12 00:00:00")],
+        raw_order_items=[*map(item, "aab"), item("c", seller="s2"), item("d", seller=None)],
         raw_order_reviews=[review("a", "5"), review("a", "3"), review("d", "1")],
     )("seller_performance")
-    assert_rows(mart, [("s1", 4.0, 7.0, 2, 1, 3), ("s2", None, 5.0, 1, 3, 1), (None, 1.0, 5.0, 1, 2, 1)])
+    assert_rows(
+        mart, [("s1", 4.0, 7.0, 2, 1, 3), ("s2", None, 5.0, 1, 3, 1), (None, 1.0, 5.0, 1, 2, 1)]
+    )

@@ -71,7 +71,8 @@ def test_copies_are_told_from_conflicts(spark, shop):
         raw_orders=[order("a")] * 3,
         raw_order_reviews=[review(None, "5", message=""), review(None, "5", message=None)],
     )
-    assert_rows(dq_duplicate_keys(spark, source), [("order", "a", None, 3, 1), ("review", "r1", None, 2, 2)])
+    repeated = dq_duplicate_keys(spark, source)
+    assert_rows(repeated, [("order", "a", None, 3, 1), ("review", "r1", None, 2, 2)])
 
 
 def test_only_spaces_and_ascii_case_are_forgiven_in_a_status(spark, shop):

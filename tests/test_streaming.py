@@ -34,7 +34,7 @@ def live(spark, target, name):
 )
 def test_shuffled_batches_and_a_crash_leave_the_result_unchanged(spark, shop, target, job, table):
     tables = UntidyShop(seed=11).tables()
-    source = shop(**{name: found[::3] if name in STREAMED else found for name, found in tables.items()})
+    source = shop(**tables | {name: tables[name][::3] for name in STREAMED})
     for name in STREAMED:
         add_file(source, name, tables[name][1::3])
         add_file(source, name, tables[name][2::3])
@@ -66,7 +66,8 @@ def test_each_file_is_loaded_and_quarantined_once_despite_a_crash(spark, shop, t
 def test_an_unanswered_delivery_is_matched_when_its_review_comes(spark, shop, target):
     source = shop(raw_orders=[order("a")])
     delivered = datetime(2018, 1, 6, 10)
-    assert_rows(reviews.stream_delivery_reviews(spark, source, target), [("a", delivered, None, None, None)])
+    matches = reviews.stream_delivery_reviews(spark, source, target)
+    assert_rows(matches, [("a", delivered, None, None, None)])
     answers = [
         review("a", "4", "just in time", answered="2018-01-20 10:00:00"),
         review("a", "4", "too late", answered="2018-01-20 10:00:01"),
@@ -95,7 +96,8 @@ def test_the_clock_alone_raises_an_alert_and_a_later_estimate_withdraws_it(spark
 def test_late_updates_go_to_the_side_table_once(spark, shop, target):
     punctual = update(1, order("a"), "2019-01-01 10:59", "2019-01-03 10:59")
     late = update(2, order("b"), "2019-01-01 10:00", "2019-01-03 10:00:01")
-    counts = updates.stream_hourly_updates(spark, shop(order_updates=[punctual, late, late]), target)
+    source = shop(order_updates=[punctual, late, late])
+    counts = updates.stream_hourly_updates(spark, source, target)
     assert_rows(counts, [(datetime(2019, 1, 1, 10), "delivered", 1, 1)])
     assert_rows(live(spark, target, "late_updates").select("update_id", "order_id"), [(2, "b")])
 
@@ -105,8 +107,9 @@ def test_violating_updates_are_quarantined_once_with_their_checks(spark, shop, t
     source = shop(order_updates=[bad, bad, deletion(2, "a", "2019-01-01")])
     report = updates.stream_quality_monitor(spark, source, target)
     assert_rows(report, [(date(2019, 1, 1), 2, 1, 0, 1, 1, 0, False)])
+    quarantine = live(spark, target, "quarantined_updates")
     assert_rows(
-        live(spark, target, "quarantined_updates").select("order_purchase_timestamp", "failed_checks"),
+        quarantine.select("order_purchase_timestamp", "failed_checks"),
         [("NaT", ["unknown_status", "no_purchase_time"])],
     )
 

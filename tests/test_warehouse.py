@@ -78,7 +78,8 @@ def test_in_blocking_mode_a_failed_check_holds_back_only_its_dependants(spark, s
 
 
 @pytest.mark.parametrize(
-    ("job", "column"), [(publish.stg_orders, "order_approved_at"), (publish.stg_order_items, "price")]
+    ("job", "column"),
+    [(publish.stg_orders, "order_approved_at"), (publish.stg_order_items, "price")],
 )
 def test_unreadable_values_are_counted_or_stop_a_strict_run(spark, shop, target, job, column):
     source = shop(
