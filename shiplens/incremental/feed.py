@@ -1,6 +1,7 @@
 """Cut the change feed into batches by arrival time."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from shiplens.staging.updates import stage_updates
 
 DEFAULT_BATCHES = 3
 
+# How long after one stamped later an update may still turn up in the feed's files.
+LANDING_DELAY = timedelta(hours=1)
+
 _MARK = "received_until"
 
 
@@ -29,26 +33,27 @@ class Batch:
 def pending_batches(order_updates: DataFrame, table: Table, batches: int) -> list[Batch]:
     """The updates that ``table`` has not seen, oldest first, in batches of similar size.
 
-    This relies on the feed stamping ``received_at`` on arrival, so that a new update is stamped
-    later than any that an earlier run could see. A redelivered copy keeps its first stamp, and is
-    rightly passed over.
+    This relies on the feed stamping ``received_at`` on arrival. The previous run may have missed
+    updates that were stamped but still being written, so the first batch reaches back by
+    ``LANDING_DELAY``. Applying an update again must therefore change nothing.
     """
     if batches < 1:
         raise ValueError("There must be at least one batch")
     received = F.col("received_at")
-    start = table.facts().get(_MARK)
+    mark = table.facts().get(_MARK)
     fractions = [(index + 1) / batches for index in range(batches)]
     borders = F.array_append(F.percentile_approx(received, fractions), F.max(received))
     ends = F.array_distinct(borders).cast("array<string>")
 
     pending = []
-    for end in order_updates.filter(_is_after(start)).agg(ends).first()[0] or []:
+    is_due = _is_after(mark, LANDING_DELAY)
+    for end in order_updates.filter(_is_after(mark)).agg(ends).first()[0] or []:
         so_far = order_updates.filter(~_is_after(end))
-        updates = so_far.filter(_is_after(start))
+        updates = so_far.filter(is_due)
         pending.append(Batch(stage_updates(updates), stage_updates(so_far), {_MARK: end}))
-        start = end
+        is_due = _is_after(end)
     return pending
 
 
-def _is_after(mark: str | None) -> Column:
-    return F.col("received_at") > F.lit(mark).cast("timestamp_ntz") if mark else F.lit(True)
+def _is_after(mark: str | None, less: timedelta = timedelta(0)) -> Column:
+    return F.col("received_at") > F.lit(mark).cast("timestamp_ntz") - less if mark else F.lit(True)

@@ -99,6 +99,7 @@ _JOBS = (
     update_streams.stream_overdue_orders,
     update_streams.stream_quality_monitor,
     delivery.late_delivery_risk,
+    delivery.pending_order_risk,
     delivery.delivery_days_prediction,
     reviews.review_score_drivers,
     reviews.review_text_model,

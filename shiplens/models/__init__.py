@@ -1,5 +1,5 @@
 """Predictions and groupings learnt from the marketplace's history.
 
-Every prediction job is a backtest: it learns from what was known before a cutoff date, predicts
-what came after, and stores how well it did under ``models/`` in the target folder.
+A job with a cutoff date is a backtest: it learns from what was known before, predicts what came
+after, and stores its model and how well that did under ``models/`` in the target folder.
 """

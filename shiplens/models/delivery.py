@@ -10,6 +10,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiplens import statuses
 from shiplens.concurrency import concurrently
 from shiplens.functions.measures import at_least, clamp, share_where
 from shiplens.models.classifier import (
@@ -20,8 +21,8 @@ from shiplens.models.classifier import (
     with_probability,
 )
 from shiplens.models.routes import (
-    recorded_routes,
     route_features,
+    routes_of,
     track_records,
     usual_legs,
     with_slowness,
@@ -35,31 +36,42 @@ CUTOFF = date(2018, 7, 1)
 # No prediction exceeds this, however unlike all past routes an order is.
 MAX_DAYS = 3650.0
 
+_RECORDED = ("purchase_ts", "recorded_delivery_ts")
+
 
 def late_delivery_risk(
     spark: SparkSession, source: str, target: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Give each order since ``cutoff`` the probability that it arrives after its estimate.
+    """Give each delivery bought since ``cutoff`` the probability that it was going to be late.
 
     A logistic regression weighs the days promised against the route's track records. It learns
     only from orders that had arrived by the cutoff.
     """
-    store = ModelStore(spark, target, "late_delivery_risk")
-    routes = spill(recorded_routes(Marketplace(spark, source)).dropna(subset="is_late"))
-    features = [*route_features(), F.log1p(at_least("estimated_days", 0))]
-
-    past, history = _learn_history(routes, cutoff, store)
-    examples = past.withColumn("features", feature_vector(features))
-    store.save(train_classifier(examples, "is_late", len(features)), **history)
-
-    model, facts = store.load(LogisticRegressionModel)
-    recent = _recall_history(routes, cutoff, store, facts)
-    orders = recent.select("order_id", "is_late", feature_vector(features).alias("features"))
-    scored = store.table("scores").replace(with_probability(orders, model, "late_probability"))
+    market, store = Marketplace(spark, source), ModelStore(spark, target, "late_delivery_risk")
+    past, recent = _split_routes(market, market.deliveries(*_RECORDED, "estimated_ts"), cutoff)
+    train_risk_model(past, store)
+    scores = predict_risk(recent, store).select("order_id", "is_late", "late_probability")
+    scored = store.table("scores").replace(scores)
     store.report(classifier_quality(scored, "is_late", "late_probability"))
     return scored
 
 
+def pending_order_risk(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Give each order that is still awaited its risk of being late, so that support can act first.
+
+    This puts the model that ``late_delivery_risk`` stored in ``target`` to use. If there is none,
+    one is trained on all recorded deliveries.
+    """
+    market, store = Marketplace(spark, source), ModelStore(spark, target, "late_delivery_risk")
+    if not store.has_model():
+        delivered = market.deliveries(*_RECORDED, "estimated_ts")
+        train_risk_model(spill(routes_of(market, delivered)), store)
+    awaited = market.orders(statuses.PENDING).dropna(subset=["purchase_ts", "estimated_ts"])
+    return predict_risk(routes_of(market, awaited), store).select(
+        "order_id", "seller_id", "customer_state", "estimate_date", "late_probability"
+    )
+
+
 def delivery_days_prediction(
     spark: SparkSession,
     source: str,
@@ -67,92 +79,110 @@ def delivery_days_prediction(
     cutoff: date = CUTOFF,
     reliability: float = 0.9,
 ) -> DataFrame:
-    """Give each order since ``cutoff`` its likely delivery days, and a promise that usually holds.
+    """Give each delivery bought since ``cutoff`` its likely days, and a promise that usually holds.
 
     Delays multiply rather than add, so the regression is on the logarithm of the days. The promise
     adds the margin that would have covered the share ``reliability`` of the orders it learnt from.
     """
     if not 0.5 <= reliability < 1:
         raise ValueError("The reliability of a promise must be at least 0.5 and below 1")
-    store = ModelStore(spark, target, "delivery_days")
-    routes = spill(recorded_routes(Marketplace(spark, source)))
-    past, history = _learn_history(routes, cutoff, store)
-    model, calibration = _train_days_model(past, reliability)
-    store.save(model, **history, **calibration)
-
-    model, facts = store.load(LinearRegressionModel)
-    recent = _recall_history(routes, cutoff, store, facts)
-    predictions = model.transform(recent.withColumn("features", feature_vector(route_features())))
+    market, store = Marketplace(spark, source), ModelStore(spark, target, "delivery_days")
+    past, recent = _split_routes(market, market.deliveries(*_RECORDED), cutoff)
+    train_days_model(past, store, reliability)
+    scores = predict_days(recent, store).withColumnRenamed("delivery_days", "actual_days")
     scored = store.table("scores").replace(
-        predictions.select(
-            "order_id",
-            F.col("delivery_days").alias("actual_days"),
-            _as_days(F.col("prediction") + facts["median_margin"]).alias("predicted_days"),
-            _as_days(F.col("prediction") + facts["promise_margin"]).alias("promised_days"),
-        )
+        scores.select("order_id", "actual_days", "predicted_days", "promised_days")
     )
-    store.report(_days_quality(scored, _as_days(F.lit(facts["median_label"]))))
+    store.report(_days_quality(scored, past))
     return scored
 
 
+def train_risk_model(past: DataFrame, store: ModelStore) -> None:
+    """Learn from delivered routes which ones end late, and store the model."""
+    examples, history = _learn_history(past, store, _risk_features())
+    store.save(train_classifier(examples, "is_late", len(_risk_features())), **history)
+
+
+def predict_risk(routes: DataFrame, store: ModelStore) -> DataFrame:
+    """Add ``late_probability`` to routes, by the stored model."""
+    model, facts = store.load(LogisticRegressionModel)
+    examples = _recall_history(routes, store, facts, _risk_features())
+    return with_probability(examples, model, "late_probability")
+
+
+def train_days_model(past: DataFrame, store: ModelStore, reliability: float) -> None:
+    """Learn from delivered routes how long they take, and store the model with its margins."""
+    features = route_features()
+    examples, history = _learn_history(past, store, features)
+    examples = training_set(examples, F.log1p(at_least("delivery_days", 0)), len(features))
+    model = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight").fit(examples)
+    errors = F.percentile_approx(F.col("label") - F.col("prediction"), [0.5, reliability])
+    likely, promised = model.transform(examples).agg(errors).first()[0]
+    store.save(model, **history, margins={"predicted_days": likely, "promised_days": promised})
+
+
+def predict_days(routes: DataFrame, store: ModelStore) -> DataFrame:
+    """Add ``predicted_days`` and ``promised_days`` to routes, by the stored model."""
+    model, facts = store.load(LinearRegressionModel)
+    predictions = model.transform(_recall_history(routes, store, facts, route_features()))
+    days = {
+        name: clamp(F.expm1(F.col("prediction") + margin), 0.0, MAX_DAYS)
+        for name, margin in facts["margins"].items()
+    }
+    return predictions.withColumns(days).drop("features", "prediction")
+
+
+def _risk_features() -> list[Column]:
+    promised_days = F.datediff("estimate_date", "purchase_date")
+    return [*route_features(), F.log1p(at_least(promised_days, 0))]
+
+
+def _split_routes(
+    market: Marketplace, deliveries: DataFrame, cutoff: date
+) -> tuple[DataFrame, DataFrame]:
+    """The routes that had ended before the cutoff, and those that began after it."""
+    routes = spill(routes_of(market, deliveries))
+    has_ended = F.greatest("purchase_date", "delivery_date") < cutoff
+    return routes.filter(has_ended), routes.filter(F.col("purchase_date") >= cutoff)
+
+
 def _learn_history(
-    routes: DataFrame, cutoff: date, store: ModelStore
+    past: DataFrame, store: ModelStore, features: list[Column]
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Store the track records as of the cutoff.
+    """Store the track records of past routes.
 
-    Returns the routes that they were made from, and the facts by which a model finds them again.
+    Returns the routes with their ``features``, and the facts by which a model finds the records.
     """
-    past = routes.filter(F.greatest("purchase_date", "delivery_date") < cutoff)
     records = track_records(past)
     tables = {name: store.table(f"{name}_records") for name in records}
     writes = [partial(tables[name].replace, rows) for name, rows in records.items()]
     usual, *stored = concurrently(store.spark, [partial(usual_legs, past), *writes])
     versions = {name: table.version() for name, table in tables.items()}
-    judged = with_slowness(past, dict(zip(records, stored)), usual, in_records=True)
-    return judged, {"usual_legs": usual, "record_versions": versions}
+    routes = with_slowness(past, dict(zip(records, stored)), usual, in_records=True)
+    facts = {"usual_legs": usual, "record_versions": versions}
+    return routes.withColumn("features", feature_vector(features)), facts
 
 
 def _recall_history(
-    routes: DataFrame, cutoff: date, store: ModelStore, facts: Mapping[str, Any]
+    routes: DataFrame, store: ModelStore, facts: Mapping[str, Any], features: list[Column]
 ) -> DataFrame:
-    """The routes since the cutoff, judged by the track records that a model was trained with."""
+    """New routes with their ``features``, from the track records that a model was trained with."""
     records = {
         name: store.table(f"{name}_records").read(version=version)
         for name, version in facts["record_versions"].items()
     }
-    recent = routes.filter(F.col("purchase_date") >= cutoff)
-    return with_slowness(recent, records, facts["usual_legs"], in_records=False)
-
-
-def _train_days_model(
-    past: DataFrame, reliability: float
-) -> tuple[LinearRegressionModel, dict[str, float]]:
-    features = route_features()
-    examples = training_set(
-        past.withColumn("features", feature_vector(features)),
-        F.log1p(at_least("delivery_days", 0)),
-        len(features),
-    )
-    model = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight").fit(examples)
-    margins = F.percentile_approx(F.col("label") - F.col("prediction"), [0.5, reliability])
-    calibration = model.transform(examples).agg(
-        margins[0].alias("median_margin"),
-        margins[1].alias("promise_margin"),
-        F.percentile_approx("label", 0.5).alias("median_label"),
-    )
-    return model, calibration.first().asDict()
-
-
-def _as_days(logarithm: Column) -> Column:
-    return clamp(F.expm1(logarithm), 0.0, MAX_DAYS)
+    routes = with_slowness(routes, records, facts["usual_legs"], in_records=False)
+    return routes.withColumn("features", feature_vector(features))
 
 
-def _days_quality(scored: DataFrame, training_median: Column) -> dict[str, float | None]:
+def _days_quality(scored: DataFrame, past: DataFrame) -> dict[str, float | None]:
+    """The baseline always predicts the median of the past."""
     actual = F.col("actual_days")
+    baseline = past.agg(F.percentile_approx("delivery_days", 0.5)).scalar()
     figures = scored.agg(
         F.count("*").alias("scored_rows"),
         F.avg(F.abs(actual - F.col("predicted_days"))).alias("mean_absolute_error"),
-        F.avg(F.abs(actual - training_median)).alias("baseline_mean_absolute_error"),
+        F.avg(F.abs(actual - baseline)).alias("baseline_mean_absolute_error"),
         share_where(actual <= F.col("promised_days")).alias("promises_kept"),
     )
     return figures.first().asDict()

@@ -28,8 +28,8 @@ TRACK_RECORDS = {
 _TYPICAL_KM = 500
 
 
-def recorded_routes(market: Marketplace) -> DataFrame:
-    """The orders with a purchase time and a recorded delivery, and the way they took.
+def routes_of(market: Marketplace, orders: DataFrame) -> DataFrame:
+    """The way that each of the market's ``orders`` takes, and how it went as far as that is known.
 
     An order of several sellers is routed by that of its first line. ``handling`` and ``transit``
     are the logarithms of 1 plus the days of each leg, or null where the times make no sense.
@@ -42,9 +42,7 @@ def recorded_routes(market: Marketplace) -> DataFrame:
         .agg(F.min(F.struct(line.isNull(), line, "seller_id"))["seller_id"].alias("seller_id"))
     )
     centres = market.zip_centres()
-    orders = market.deliveries("purchase_ts", "recorded_delivery_ts").join(
-        first_sellers, "order_id", "left"
-    )
+    orders = orders.join(first_sellers, "order_id", "left")
     addressed = with_position(market.with_customer(orders, "left"), centres, "customer")
     sellers = with_position(market.raw.read("raw_sellers"), centres, "seller")
     return lookup(addressed, sellers, "seller_id", "left").select(
@@ -56,7 +54,7 @@ def recorded_routes(market: Marketplace) -> DataFrame:
         "purchase_date",
         F.weekofyear("purchase_date").alias("week_of_year"),
         (F.pmod(F.unix_seconds("purchase_ts"), SECONDS_PER_DAY) / SECONDS_PER_DAY).alias("daytime"),
-        F.datediff("estimate_date", "purchase_date").alias("estimated_days"),
+        "estimate_date",
         "delivery_date",
         "delivery_days",
         "is_late",

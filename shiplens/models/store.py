@@ -31,6 +31,10 @@ class ModelStore:
         """A table that belongs to the model."""
         return Table(self.spark, self.folder, name)
 
+    def has_model(self) -> bool:
+        """Whether a model has been saved."""
+        return self._versions.exists()
+
     def save(self, model: Model, **facts: Any) -> None:
         """Publish a fitted MLlib model, with whatever else scoring needs to know."""
         folder = f"data/{uuid.uuid4().hex}"

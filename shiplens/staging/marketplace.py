@@ -10,6 +10,7 @@ from shiplens.functions.parsing import parse_cents
 from shiplens.operators.frames import fingerprint
 from shiplens.operators.joins import lookup
 from shiplens.sources.raw import RawTables
+from shiplens.sources.scratch import spill
 from shiplens.staging.geolocation import median_centres, stage_points
 from shiplens.staging.items import stage_order_items
 from shiplens.staging.orders import order_timeline
@@ -29,6 +30,7 @@ class Marketplace:
 
     def __init__(self, spark: SparkSession, source: str) -> None:
         self.raw = RawTables(spark, source)
+        self._centres: DataFrame | None = None
 
     def orders(self, in_status: Sequence[str] | None = None) -> DataFrame:
         """One row per order with the columns of ``order_timeline``."""
@@ -104,8 +106,10 @@ class Marketplace:
         )
 
     def zip_centres(self) -> DataFrame:
-        """The ``lat`` and ``lng`` of each ``zip_code_prefix``. Eager, as exact medians are."""
-        return median_centres(stage_points(self.raw.read("raw_geolocation")))
+        """The ``lat`` and ``lng`` of each ``zip_code_prefix``, computed at the first call."""
+        if self._centres is None:
+            self._centres = spill(median_centres(stage_points(self.raw.read("raw_geolocation"))))
+        return self._centres
 
 
 def _once_each(rows: DataFrame, *columns: str) -> DataFrame:

@@ -10,7 +10,7 @@ from shiplens.sources.csv_feeds import MANIFEST, loaded_rows, parse_drops, rejec
 from shiplens.sources.scratch import spill
 from shiplens.staging.marketplace import PERSON, Marketplace
 from shiplens.staging.orders import is_delivered, order_timeline, stage_orders
-from shiplens.streaming.runtime import Pace, Sink, StreamJob, drop_copies, has_batch
+from shiplens.streaming.runtime import Pace, Sink, StreamJob, drop_copies
 
 
 def stream_ingest_orders(
@@ -23,14 +23,9 @@ def stream_ingest_orders(
     """
     job = StreamJob(spark, source, target, pace)
     feed = MANIFEST["orders"]
-    staged, quarantine = job.table("landed_orders"), job.table("landed_orders_quarantine")
-
-    def load(records: DataFrame, batch: int) -> None:
-        if not has_batch(quarantine, batch):
-            quarantine.append(rejected_rows(records), batch=batch)
-        staged.append(stage_orders(loaded_rows(records, feed, "file_id")), batch=batch)
-
-    job.run(Sink(parse_drops(job.stream("csv_drops"), [feed]), staged, load))
+    records = parse_drops(job.stream("csv_drops"), [feed])
+    staged = job.file_sink("landed_orders", stage_orders(loaded_rows(records, feed, "file_id")))
+    job.run(staged, job.file_sink("landed_orders_quarantine", rejected_rows(records)))
     return staged.read()
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiplens.functions.dates import hours_between
+from shiplens.functions.dates import SECONDS_PER_HOUR, hours_between
 from shiplens.operators.frames import fingerprint
 from shiplens.operators.joins import lookup
 from shiplens.staging.orders import is_delivered, order_timeline
@@ -16,14 +16,14 @@ def stream_delivery_reviews(
     source: str,
     target: str | None = None,
     pace: Pace = Pace(),
-    within_days: int = 14,
+    within_hours: int = 14 * 24,
 ) -> DataFrame:
     """Pair each delivery with the reviews answered soon after it, or with nulls if there are none.
 
     Either side may arrive first, and arbitrarily late. An outer join of two streams would need a
-    watermark and lose such rows. Instead both sides are logged, a pair is appended to
-    ``delivery_reviews`` in the batch that completes it, and a delivery counts as unanswered for as
-    long as it has no pair.
+    watermark and lose such rows, and it would keep all reviews of an order in one task. Instead
+    both sides are logged as events, a pair is appended to ``delivery_reviews`` in the batch that
+    completes it, and a delivery counts as unanswered for as long as it has no pair.
     """
     job = StreamJob(spark, source, target, pace)
     log, matches = job.table("delivery_review_events"), job.table("delivery_reviews")
@@ -33,41 +33,52 @@ def stream_delivery_reviews(
 
     def match(new_events: DataFrame, batch: int) -> None:
         if not has_batch(log, batch):
-            log.append(new_events.withColumn("batch", F.lit(batch)), batch=batch)
-        touched = new_events.select("order_id").distinct()
-        known = lookup(log.read(), touched, "order_id", "left_semi")
-        matches.append(_pairs_completed_in(batch, known, 24 * within_days), batch=batch)
+            numbered = new_events.drop("fingerprint").withColumn("batch", F.lit(batch))
+            log.append(numbered, batch=batch)
+        nearby = _events_near(new_events, log.read(), within_hours)
+        matches.append(_pairs_completed_in(batch, nearby, within_hours), batch=batch)
 
     job.run(Sink(drop_copies(events, ["order_id", "fingerprint"]), matches, match))
 
     answered = matches.read()
-    deliveries = log.read().select("order_id", "delivered_ts").dropna()
+    deliveries = log.read().filter(F.isnull("score")).select("order_id", "at")
     unanswered = deliveries.join(answered.select("order_id").distinct(), "order_id", "left_anti")
-    return answered.unionByName(unanswered, allowMissingColumns=True)
+    return answered.unionByName(
+        unanswered.withColumnRenamed("at", "delivered_ts"), allowMissingColumns=True
+    )
 
 
 def _deliveries(raw_orders: DataFrame) -> DataFrame:
+    """Recorded deliveries as events. Unlike an answer, a delivery has no ``score``."""
     orders = order_timeline(raw_orders.filter(is_delivered()))
-    return orders.select("order_id", F.col("recorded_delivery_ts").alias("delivered_ts")).dropna()
+    return orders.select("order_id", F.col("recorded_delivery_ts").alias("at")).dropna()
 
 
 def _answers(raw_reviews: DataFrame) -> DataFrame:
     """Usable reviews, each with a ``fingerprint`` of the whole raw row by which copies are told."""
     return (
         type_reviews(raw_reviews.filter(is_scored()))
-        .select("order_id", fingerprint(raw_reviews.columns), "review_id", "score", "answered_ts")
-        .dropna(subset=["order_id", "answered_ts"])
+        .withColumnRenamed("answered_ts", "at")
+        .select("order_id", "at", "review_id", "score", fingerprint(raw_reviews.columns))
+        .dropna(subset=["order_id", "at"])
     )
 
 
+def _events_near(new_events: DataFrame, log: DataFrame, hours: int) -> DataFrame:
+    """The logged events that could pair with a new one. Files of other times are skipped."""
+    seconds, margin = F.unix_seconds("at"), hours * SECONDS_PER_HOUR
+    span = new_events.agg(F.min(seconds) - margin, F.max(seconds) + margin).first()
+    in_span = log.filter(F.col("at").between(*(F.timestamp_seconds(F.lit(end)) for end in span)))
+    return lookup(in_span, new_events.select("order_id").distinct(), "order_id", "left_semi")
+
+
 def _pairs_completed_in(batch: int, events: DataFrame, max_hours: int) -> DataFrame:
-    is_delivery = F.col("delivered_ts").isNotNull()
-    deliveries = events.filter(is_delivery).select(
-        "order_id", "delivered_ts", F.col("batch").alias("delivery_batch")
+    deliveries = events.filter(F.isnull("score")).select(
+        "order_id", F.col("at").alias("delivered_ts"), F.col("batch").alias("delivery_batch")
     )
-    hours = hours_between("answered_ts", "delivered_ts")
+    hours = hours_between("at", "delivered_ts")
     return (
-        lookup(events.filter(~is_delivery).drop("delivered_ts"), deliveries, "order_id")
+        lookup(events.filter(F.isnotnull("score")), deliveries, "order_id")
         .filter((F.greatest("batch", "delivery_batch") == batch) & hours.between(0, max_hours))
         .select(
             "order_id",

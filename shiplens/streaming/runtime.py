@@ -4,6 +4,7 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,18 @@ class Sink:
     output_mode: str = "append"
 
 
+@dataclass(frozen=True)
+class FileSink:
+    """A stream whose rows are appended as they are to a Parquet folder, each exactly once."""
+
+    stream: DataFrame
+    path: str
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        return self.stream.sparkSession.read.schema(self.stream.schema).parquet(self.path)
+
+
 def has_batch(table: Table, batch: int) -> bool:
     """Whether a batch has already reached a table."""
     return table.exists() and table.facts()["batch"] >= batch
@@ -94,7 +107,11 @@ class StreamJob:
         """An output table that takes upserts."""
         return KeyedTable(self.spark, self.folder, name, key)
 
-    def run(self, *sinks: Sink) -> None:
+    def file_sink(self, name: str, stream: DataFrame) -> FileSink:
+        """An output that only grows."""
+        return FileSink(stream, f"{self.folder}/{name}")
+
+    def run(self, *sinks: Sink | FileSink) -> None:
         """Run the sinks side by side, each from its checkpoint. If one fails, all are stopped."""
         queries: list[StreamingQuery] = []
         try:
@@ -108,26 +125,25 @@ class StreamJob:
             for query in queries:
                 query.stop()
         for sink in sinks:
-            if not sink.table.exists():
+            if isinstance(sink, Sink) and not sink.table.exists():
                 sink.write(self.spark.createDataFrame([], sink.stream.schema), batch=-1)
 
-    def _start(self, sink: Sink) -> StreamingQuery:
-        def deliver(rows: DataFrame, batch: int) -> None:
-            # Spilling runs the stateful operators exactly once, as they must even in a replayed
-            # batch. It also leaves the stream's own session, where adaptive execution is off.
-            with short_lived_spills(self.spark):
-                landed = spill(rows, spark=self.spark)
-                if not has_batch(sink.table, batch):
-                    sink.write(landed, batch=batch)
-
+    def _start(self, sink: Sink | FileSink) -> StreamingQuery:
         interval = self.pace.interval
-        return (
-            sink.stream.writeStream.foreachBatch(deliver)
-            .outputMode(sink.output_mode)
-            .option("checkpointLocation", f"{sink.table.path}/checkpoint")
-            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .start()
-        )
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = sink.stream.writeStream.trigger(**trigger)
+        if isinstance(sink, FileSink):
+            return writer.start(sink.path, "parquet", checkpointLocation=f"{sink.path}/_checkpoint")
+        writer = writer.foreachBatch(partial(self._deliver, sink)).outputMode(sink.output_mode)
+        return writer.start(checkpointLocation=f"{sink.table.path}/_checkpoint")
+
+    def _deliver(self, sink: Sink, rows: DataFrame, batch: int) -> None:
+        # Spilling runs the stateful operators exactly once, as they must even in a replayed batch.
+        # It also leaves the stream's own session, where adaptive execution is off.
+        with short_lived_spills(self.spark):
+            landed = spill(rows, spark=self.spark)
+            if not has_batch(sink.table, batch):
+                sink.write(landed, batch=batch)
 
 
 @contextmanager

@@ -48,7 +48,7 @@ def stream_hourly_updates(
     the table ``late_updates``. Lateness goes by each row's own times, so a replay gives the same.
     """
     job = StreamJob(spark, source, target, pace)
-    counts, side_table = job.table("hourly_updates"), job.table("late_updates")
+    counts = job.table("hourly_updates")
     changes = stage_updates(job.stream("order_updates")).filter(~F.col("is_deleted"))
     is_late = hours_between("received_at", "changed_at") > late_after_hours
     slim = changes.select("update_id", "changed_at", "order_status", is_late.alias("is_late"))
@@ -62,7 +62,7 @@ def stream_hourly_updates(
     )
     job.run(
         Sink(hourly, counts, counts.replace, output_mode="complete"),
-        Sink(drop_copies(changes.filter(is_late), ["update_id"]), side_table, side_table.append),
+        job.file_sink("late_updates", drop_copies(changes.filter(is_late), ["update_id"])),
     )
     return counts.read()
 
@@ -120,7 +120,7 @@ def stream_quality_monitor(
     the checks it fails.
     """
     job = StreamJob(spark, source, target, pace)
-    report, quarantine = job.table("feed_quality"), job.table("quarantined_updates")
+    report = job.table("feed_quality")
     status = F.col("order_status")
     checks = {
         "null_status": status.isNull(),
@@ -150,6 +150,6 @@ def stream_quality_monitor(
     violating = judged.filter(has_failed).select("record.*", "failed_checks")
     job.run(
         Sink(daily, report, report.replace, output_mode="complete"),
-        Sink(drop_copies(violating, ["update_id"]), quarantine, quarantine.append),
+        job.file_sink("quarantined_updates", drop_copies(violating, ["update_id"])),
     )
     return report.read()

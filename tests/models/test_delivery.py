@@ -1,12 +1,17 @@
 import numpy as np
 import pytest
 
-from shiplens.models.delivery import delivery_days_prediction, late_delivery_risk
+from shiplens.models.delivery import (
+    delivery_days_prediction,
+    late_delivery_risk,
+    pending_order_risk,
+)
 from shiplens.models.depots import depot_placement
 from tests.support.compare import assert_rows, query, rows
 from tests.support.scoring import area_under_roc, distances, stored_quality
-from tests.support.tables import customer, item, order
+from tests.support.tables import add_file, customer, item, order
 
+BOUGHT = {"purchased": "2018-08-01 10:00:00", "estimate": "2018-08-11 00:00:00"}
 SCORED = "FROM deliveries WHERE purchase_ts >= '2018-07-01' AND recorded_ts IS NOT NULL"
 
 
@@ -42,8 +47,9 @@ def test_every_recent_order_is_scored_however_little_is_known(spark, request, ta
     assert all(0 <= predicted <= promised < np.inf for *_, predicted, promised in rows(days))
 
 
-@pytest.mark.parametrize("job", [late_delivery_risk, delivery_days_prediction])
-def test_what_happens_after_the_purchase_does_not_reach_the_prediction(spark, shop, job):
+@pytest.fixture
+def twins(shop):
+    """A little history, and two orders that differ only in what happened after the purchase."""
     past = [
         order(
             f"o{day}",
@@ -52,17 +58,39 @@ def test_what_happens_after_the_purchase_does_not_reach_the_prediction(spark, sh
         )
         for day in range(4, 16)
     ]
-    bought = {"purchased": "2018-08-01 10:00:00", "estimate": "2018-08-11 00:00:00"}
-    twins = [
-        order("fast", carrier="2018-08-02 00:00:00", delivered="2018-08-03 00:00:00", **bought),
-        order("slow", carrier="2018-09-02 00:00:00", delivered="2018-10-03 00:00:00", **bought),
+    recent = [
+        order("fast", carrier="2018-08-02 00:00:00", delivered="2018-08-03 00:00:00", **BOUGHT),
+        order("slow", carrier="2018-09-02 00:00:00", delivered="2018-10-03 00:00:00", **BOUGHT),
     ]
-    items = [item(order_id) for order_id, *_ in past + twins]
-    source = shop(raw_orders=past + twins, raw_order_items=items, raw_customers=[customer("c1")])
-    first, second = rows(job(spark, source))
+    items = [item(order_id) for order_id, *_ in past + recent]
+    return shop(raw_orders=past + recent, raw_order_items=items, raw_customers=[customer("c1")])
+
+
+@pytest.mark.parametrize("job", [late_delivery_risk, delivery_days_prediction])
+def test_what_happens_after_the_purchase_does_not_reach_the_prediction(spark, twins, job):
+    first, second = rows(job(spark, twins))
     assert first[1] != second[1] and first[2:] == second[2:]
 
 
+def test_an_awaited_order_gets_the_risk_that_the_backtest_gave_its_like(spark, twins, target):
+    (*_, risk), _ = rows(late_delivery_risk(spark, twins, target))
+    add_file(twins, "raw_orders", [order("new", status="approved", delivered=None, **BOUGHT)])
+    add_file(twins, "raw_order_items", [item("new")])
+    awaited = pending_order_risk(spark, twins, target)
+    assert_rows(awaited.select("order_id", "late_probability"), [("new", risk)])
+
+
+def test_without_a_stored_model_one_is_trained_for_the_awaited_orders(spark, sample):
+    awaited = pending_order_risk(spark, sample).toPandas()
+    sql = """
+        SELECT order_id FROM orders WHERE purchase_ts IS NOT NULL AND estimated_ts IS NOT NULL
+        AND order_status IN ('created', 'approved', 'invoiced', 'processing', 'shipped')
+    """
+    expected = query(sample, sql, orders="distinct_orders")["order_id"].to_pylist()
+    assert sorted(awaited.order_id) == sorted(expected)
+    assert 0.01 < awaited.late_probability.mean() < 0.15
+
+
 @pytest.mark.parametrize(("tables", "most_left"), [("large_sample", 0.15), ("untidy", 1e-9)])
 def test_depots_stand_at_the_mean_of_their_nearest_prefixes(spark, request, tables, most_left):
     source = request.getfixturevalue(tables)

@@ -1,6 +1,7 @@
 """Stop a job at a chosen point, as the loss of its machine would."""
 
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -20,3 +21,12 @@ def crash_before_publishing(name: str, version: int):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="lost the machine"):
         patch.setattr(Table, "publish", publish_or_die)
         yield
+
+
+def forget_commits(target: str, batch: int) -> int:
+    """Leave the streams as if they had died between writing a batch and noting that; count them."""
+    commits = list(Path(target).glob(f"live/*/_checkpoint/commits/{batch}"))
+    for commit in commits:
+        commit.unlink()
+        commit.with_name(f".{batch}.crc").unlink()
+    return len(commits)

@@ -49,6 +49,15 @@ def test_an_outdated_update_undoes_neither_a_newer_one_nor_a_delete(spark, shop,
     )
 
 
+def test_an_update_that_was_still_landing_is_picked_up_by_a_later_run(spark, shop, target):
+    source = shop(order_updates=[update(1, order("seen"), "2019-01-01 10:00")])
+    orders_upsert(spark, source, target)
+    add_file(source, "order_updates", [update(2, order("landing"), "2019-01-01 09:59")])
+    add_file(source, "order_updates", [update(3, order("next"), "2019-01-01 10:01")])
+    merged = orders_upsert(spark, source, target).select("order_id")
+    assert_rows(merged, [("seen",), ("landing",), ("next",)])
+
+
 def test_applying_a_batch_twice_changes_nothing(spark, untidy, target):
     raw = RawTables(spark, untidy)
     updates = stage_updates(raw.read("order_updates"))

@@ -3,11 +3,10 @@ from datetime import date, datetime
 import pytest
 
 from shiplens.definitions import definition
-from shiplens.sources.tables import Table
 from shiplens.streaming import orders, reviews, updates
 from shiplens.streaming.runtime import Pace
 from tests.support.compare import assert_as_defined, assert_rows, query, rows
-from tests.support.crashes import crash_before_publishing
+from tests.support.crashes import crash_before_publishing, forget_commits
 from tests.support.csv_files import as_csv, expected_load
 from tests.support.tables import add_file, deletion, drop, order, review, update, write_tables
 from tests.support.untidy import UntidyShop
@@ -17,7 +16,7 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 
 
 def live(spark, target, name):
-    return Table(spark, f"{target}/live", name).read()
+    return spark.read.parquet(f"{target}/live/{name}")
 
 
 @pytest.mark.parametrize(
@@ -53,8 +52,8 @@ def test_each_file_is_loaded_and_quarantined_once_despite_a_crash(spark, shop, t
     content = as_csv("orders", [order("a"), ("too", "short")])
     source = shop(csv_drops=[drop(1, "orders.csv", content), drop(2, "orders.csv.tmp", content)])
     add_file(source, "csv_drops", [drop(3, "orders.csv", content), drop(4, "orders.csv", "id\n1")])
-    with crash_before_publishing("landed_orders", version=2):
-        orders.stream_ingest_orders(spark, source, target, FILE_BY_FILE)
+    orders.stream_ingest_orders(spark, source, target, FILE_BY_FILE)
+    assert forget_commits(target, batch=1) == 2
     landed = orders.stream_ingest_orders(spark, source, target, FILE_BY_FILE)
     assert_rows(landed.select("file_id", "order_id"), [(1, "a"), (3, "a")])
     assert_rows(
