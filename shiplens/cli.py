@@ -14,7 +14,8 @@ from shiplens.streaming.runtime import Pace
 
 log = logging.getLogger(__name__)
 
-_OPTION_TYPES = {int: int, float: float, str: str, str | None: str, date: date.fromisoformat}
+_FOLDERS = {"source": "the folder with the input", "target": "the folder for the job's tables"}
+_OPTION_TYPES = {int: int, float: float, str: str, date: date.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -57,8 +58,7 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
         elif kind is Pace:
             command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
             command.add_argument("--interval", help='keep running, with a batch every "5 minutes"')
+        elif name in _FOLDERS:
+            command.add_argument(flag, required=default is parameter.empty, help=_FOLDERS[name])
         elif parse := _OPTION_TYPES.get(kind):
-            if default is parameter.empty:
-                command.add_argument(flag, type=parse, required=True)
-            else:
-                command.add_argument(flag, type=parse, default=default, help=f"default: {default}")
+            command.add_argument(flag, type=parse, default=default, help=f"default: {default}")

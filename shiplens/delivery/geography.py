@@ -63,16 +63,22 @@ def lane_performance(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.sum("price").alias("price"), F.sum("freight_value").alias("freight"))
     )
     shipments = lookup(parcels, _addressed_deliveries(market), "order_id")
-    # Spark's percentile keeps one counter per distinct value, and the calendar bounds those.
-    days = F.percentile("delivery_days", [0.5, 0.9])
-    return (
+    # One row per lane and number of days, so that the calendar bounds what a percentile gathers.
+    histograms = (
         lookup(shipments, market.raw.read("raw_sellers"), "seller_id", "left")
-        .groupBy("seller_state", "customer_state")
+        .groupBy("seller_state", "customer_state", "delivery_days")
         .agg(
-            F.count("*").alias("shipments"),
-            days[0].alias("median_days"),
-            days[1].alias("p90_days"),
-            share_where("is_late").alias("late_share"),
-            freight_ratio(F.sum("freight"), F.sum("price")).alias("freight_ratio"),
+            F.count("*").alias("count"),
+            F.count_if("is_late").alias("late"),
+            F.sum("freight").alias("freight"),
+            F.sum("price").alias("price"),
         )
     )
+    days = F.percentile("delivery_days", [0.5, 0.9], frequency=F.col("count"))
+    return histograms.groupBy("seller_state", "customer_state").agg(
+        F.sum("count").alias("shipments"),
+        days[0].alias("median_days"),
+        days[1].alias("p90_days"),
+        (F.sum("late") / F.sum("count")).alias("late_share"),
+        freight_ratio(F.sum("freight"), F.sum("price")).alias("freight_ratio"),
+    )

@@ -117,7 +117,7 @@ def _passes(check: Check, violations: int, row_count: int) -> bool:
 def failures(results: Iterable[CheckResult]) -> str:
     """Describe the checks that failed; empty if all passed."""
     return "; ".join(
-        f"{result.asset}.{result.column_name} fails {result.check_name} ({result.violations} times)"
+        f"{result.asset}.{result.column_name} fails {result.check_name}: {result.violations} found"
         for result in results
         if not result.passed
     )

@@ -47,11 +47,13 @@ class RawTables:
         # The file source accepts a single file only when it is named by a pattern.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
+    def location(self, name: str) -> str:
+        """The Parquet file or folder that holds the table now."""
+        return self._plain_path(name) if self._is_plain(name) else self._published(name).location()
+
     def signature(self, name: str) -> str:
         """A text that changes whenever the table does."""
-        if self._is_plain(name):
-            return files.signature(self.spark, self._plain_path(name))
-        return " ".join(self._published(name).folders().values())
+        return files.signature(self.spark, self.location(name))
 
     def _plain_path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

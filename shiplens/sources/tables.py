@@ -90,6 +90,11 @@ class Table:
         """The Parquet folder of each part of the current version."""
         return {part: f"{self.path}/{folder}" for part, folder in self.manifest().parts.items()}
 
+    def location(self) -> str:
+        """The single Parquet folder of a table that is replaced in full."""
+        (folder,) = self.folders().values()
+        return folder
+
     def read(self, parts: Iterable[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows of the current or an earlier version, of all parts or of those named."""
         manifest = self.manifest(version)

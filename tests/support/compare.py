@@ -76,5 +76,6 @@ def _same(found, wanted, tolerance: float) -> bool:
     if type(found) is not type(wanted):
         return False
     if isinstance(found, float):
-        return math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance)
+        both_nan = math.isnan(found) and math.isnan(wanted)
+        return both_nan or math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return found == wanted

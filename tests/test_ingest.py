@@ -1,4 +1,5 @@
 import csv
+import random
 from dataclasses import replace
 
 import pytest
@@ -60,6 +61,18 @@ def test_free_text_survives_in_every_dialect(spark, shop, tmp_path, landed_as):
     assert_rows(ingest.ingest_review_files(spark, source).drop("file_id"), REVIEWS * 2)
 
 
+def test_random_text_makes_an_exact_round_trip(spark, shop):
+    # Made up for the test: noise from the characters that CSV readers tend to treat specially.
+    generator = random.Random(10)
+    alphabet = [*'",\n\\ \t#aé😀', *map(chr, (0x00, 0x1A, 0x85, 0x2028, 0xFEFF, 0xFFFF))]
+    records = [
+        tuple("".join(generator.choices(alphabet, k=generator.randint(1, 6))) for _ in range(7))
+        for _ in range(500)
+    ]
+    source = shop(csv_drops=[drop(1, "order_reviews.csv", as_csv("order_reviews", records))])
+    assert_rows(ingest.ingest_review_files(spark, source).drop("file_id"), records)
+
+
 def test_bad_files_and_records_are_quarantined_and_a_rerun_changes_nothing(spark, shop, target):
     contents = [*SELLER_FILES, "", None]
     drops = [drop(number, "sellers.csv", content) for number, content in enumerate(contents)]

@@ -4,6 +4,7 @@ import pytest
 
 from shiplens.plans import dashboard, publish, warehouse
 from shiplens.plans.assets import ASSETS, build_stages
+from shiplens.plans.catalog import register_in_catalog
 from shiplens.plans.warehouse import Warehouse, warehouse_build, warehouse_build_resume
 from shiplens.quality.checks import DataQualityError, run_checks
 from shiplens.sources.tables import MissingTableError, Table
@@ -106,6 +107,17 @@ def test_assets_can_be_queried_as_views(spark, shop):
     assert_rows(spark.sql("SELECT order_id FROM stg_orders"), [("a",)])
 
 
+def test_catalog_views_follow_each_build(spark, shop, target):
+    source = shop(raw_customers=[customer("c1")])
+    stored = Warehouse(spark, source, target)
+    sql = "SELECT count(*) FROM shop_staging.orders JOIN shop_raw.customers USING (customer_id)"
+    for orders in (1, 2):
+        add_file(source, "raw_orders", [order(f"o{orders}")])
+        stored.build(["stg_orders", "order_status_flow"])
+        assert "shop_mart.order_status_flow" in register_in_catalog(stored, prefix="shop_")
+        assert_rows(spark.newSession().sql(sql), [(orders,)])
+
+
 def test_extracts_are_sorted_and_come_from_the_stored_mart(spark, shop, target):
     source = shop(
         raw_orders=[order("a"), order("b", "c2"), order("c", "c3", delivered=None)],
