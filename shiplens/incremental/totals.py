@@ -77,11 +77,8 @@ class Ledger:
     def _supersede(self, incoming: DataFrame) -> DataFrame:
         key, version = self.entries.key, F.struct(*self.version)
         incoming = spill(incoming)
-        # The semi join comes first so that a small batch needs no shuffle of the whole ledger.
-        stored = (
-            self.entries.read()
-            .join(incoming, key, "left_semi")
-            .select(*key, version.alias("stored_version"), F.col("entry").alias("replaced"))
+        stored = self.entries.get(incoming).select(
+            *key, version.alias("stored_version"), F.col("entry").alias("replaced")
         )
         is_newer = F.col("stored_version").isNull() | (version > F.col("stored_version"))
         return incoming.join(stored, key, "left").filter(is_newer).drop("stored_version")

@@ -177,6 +177,11 @@ class KeyedTable:
         changed = newest_per_key(self.table.read(parts[1:]), self.key, ["written_in"])
         return self._overlay(self.table.read(parts[:1]), changed)
 
+    def get(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys. If Spark can broadcast those, no other row is shuffled."""
+        versions = self.table.read().join(keys.select(*self.key).distinct(), self.key, "left_semi")
+        return newest_per_key(versions, self.key, ["written_in"])
+
     def last_upsert(self) -> DataFrame:
         """The rows that the latest upsert wrote."""
         newest_part = self.table.read(list(self.table.folders())[-1:])

@@ -82,7 +82,7 @@ def stream_customer_retention(
         purchases = market.with_person(new_sales).select(PERSON, "purchase_ts")
         if people.table.exists():
             purchases = spill(purchases)
-            stored = people.read().join(purchases.select(PERSON).distinct(), PERSON, "left_semi")
+            stored = people.get(purchases)
             times = F.explode(F.array_compact(F.array(FIRST_PURCHASE, SECOND_PURCHASE)))
             purchases = purchases.unionByName(stored.select(PERSON, times.alias("purchase_ts")))
         people.upsert(first_two_purchases(purchases, "purchase_ts"), batch=batch)

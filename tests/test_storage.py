@@ -80,6 +80,7 @@ def test_upserts_are_folded_into_the_base_in_time(spark, target):
         keyed.upsert(spark.range(step, step + 2).withColumn("step", F.lit(step)))
         assert len(keyed.table.folders()) <= 3
         assert_rows(keyed.last_upsert().select("id"), [(step,), (step + 1,)])
+        assert_rows(keyed.get(spark.range(step, step + 1)).select("step"), [(step,)])
     assert_rows(keyed.read().select("id", "step"), [(key, min(key, 4)) for key in range(6)])
 
 
