@@ -30,6 +30,7 @@ CATEGORY_LOYALTY = 0.4
 _CATEGORY_HEAD_START = 10
 
 _FIRST_TIER = 16
+_FIRST_TIER_COPIES = 64
 
 
 def product_recommendations(
@@ -122,7 +123,7 @@ def _offers(owned: DataFrame, shelves: DataFrame, length: int) -> DataFrame:
     from_category = F.col("owns") / F.col("owns_in_all") * F.col("category_share")
     score = CATEGORY_LOYALTY * from_category + (1 - CATEGORY_LOYALTY) * F.col("shop_share")
     seen = (
-        lookup(wanted, shelves, ["shelf", "tier"], nulls_match=True)
+        _browse(wanted, shelves)
         .filter(F.col("place") <= depth)
         .select(PERSON, "product_id", score.alias("score"), "buyers")
     )
@@ -138,6 +139,17 @@ def _offers(owned: DataFrame, shelves: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _browse(wanted: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Show people the tiers they want. Everyone wants the shop's first tier, so that is salted."""
+    copies = F.when(F.col("tier") == 0, _FIRST_TIER_COPIES).otherwise(1)
+    return lookup(
+        wanted.withColumn("copy", F.pmod(F.hash(PERSON), copies)),
+        shelves.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))),
+        ["shelf", "tier", "copy"],
+        nulls_match=True,
+    )
+
+
 def _best(offers: DataFrame, measure: str, length: int) -> DataFrame:
     best = top_per_group(offers, [PERSON], [F.desc(measure), "product_id"], length)
     return best.select(PERSON, "position", "product_id")

@@ -19,6 +19,8 @@ COMMENTS = ['a, "b"', "one\n\ntwo\n", "  padded ", "back\\", '\\"', '"', "cafe\u
 REVIEWS = [review("o1", "5", message=text) for text in [*COMMENTS, "x" * 60_000]]
 
 SELLER_HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state"
+
+# Made up for the tests: a damaged file, an empty one, and two with a wrong header.
 SELLER_FILES = [
     f'\ufeff\n{SELLER_HEADER}\r\ns1,01000,"a,b",SP\r\n\r\ns2,NA,"null",\ns3,1,x\ns4,1,x,SP,more',
     f"{SELLER_HEADER}\n",

@@ -1,8 +1,11 @@
+import time
 from datetime import date, datetime
 
 import pytest
 
+from shiplens.concurrency import concurrently
 from shiplens.definitions import definition
+from shiplens.sources.tables import Table
 from shiplens.streaming import orders, reviews, updates
 from shiplens.streaming.runtime import Pace
 from tests.support.compare import assert_as_defined, assert_rows, query, rows
@@ -113,6 +116,29 @@ def test_violating_updates_are_quarantined_once_with_their_checks(spark, shop, t
     )
 
 
+def test_with_an_interval_a_job_takes_up_new_files_until_it_is_stopped(spark, shop, target):
+    source = shop(order_updates=[update(1, order("a"), "2019-01-01")])
+    flow = Table(spark, f"{target}/live", "order_status_flow")
+
+    def wait_for(version):
+        deadline = time.monotonic() + 120
+        while flow.version() < version and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    def feed_and_stop():
+        wait_for(1)
+        add_file(source, "order_updates", [update(2, order("a", status="shipped"), "2019-01-02")])
+        wait_for(2)
+        for running in spark.streams.active:
+            running.stop()
+
+    def run():
+        return updates.stream_status_flow(spark, source, target, Pace(interval="1 second"))
+
+    result, _ = concurrently(spark, [run, feed_and_stop])
+    assert_rows(result, [("purchased", "shipped", 1), ("shipped", "delivered", 0)])
+
+
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path, target):
     (tmp_path / "order_updates.parquet").mkdir()
     counts = updates.stream_status_flow(spark, str(tmp_path), target).select("order_count")
