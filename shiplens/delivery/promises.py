@@ -43,7 +43,7 @@ def late_delivery_causes(spark: SparkSession, source: str) -> DataFrame:
         .dropna(subset=["is_late", *STAGES])
         .filter(F.least(*STAGES) >= 0)
     )
-    usual = (
+    usual = spill(
         orders.filter(~F.col("is_late"))
         .groupBy("customer_state")
         .agg(*[F.avg(name).alias(f"usual_{name}") for name in STAGES])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shiplens.functions.dates import day_diff, hours_between, local_time
 from shiplens.operators.frames import as_rows
 from shiplens.operators.statistics import exact_quantiles
+from shiplens.sources.scratch import spill
 from shiplens.staging.marketplace import Marketplace
 
 SHOP_ZONE = "America/Sao_Paulo"
@@ -51,7 +52,7 @@ def stage_durations(spark: SparkSession, source: str) -> DataFrame:
         {"stage": stage, "hours": hours_between(end, start)}
         for stage, (start, end) in STAGES.items()
     )
-    durations = Marketplace(spark, source).orders().select("purchase_month", stages).dropna()
+    durations = spill(Marketplace(spark, source).orders().select("purchase_month", stages).dropna())
     is_forward = F.col("hours") >= 0
     totals = durations.groupBy(*by).agg(
         F.count_if(is_forward).alias("order_count"),

@@ -9,7 +9,7 @@ from shiplens.operators.joins import lookup
 from shiplens.operators.runs import collapse_runs
 from shiplens.operators.statistics import exact_quantiles
 from shiplens.sources.raw import RawTables
-from shiplens.sources.scratch import output_folder
+from shiplens.sources.scratch import output_folder, spill
 from shiplens.sources.tables import KeyedTable
 from shiplens.staging.updates import VERSION, stage_updates
 
@@ -63,7 +63,7 @@ def status_transitions(spark: SparkSession, source: str) -> DataFrame:
     """
     updates = stage_updates(RawTables(spark, source).read("order_updates"))
     edge = ["source_status", "target_status"]
-    moves = (
+    moves = spill(
         _runs_of(updates.filter(F.col("order_status").isNotNull()), "order_status")
         .filter(F.col("ended").isNotNull())
         .select(

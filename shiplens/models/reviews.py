@@ -25,6 +25,8 @@ CUTOFF = date(2018, 7, 1)
 
 _WORD_BUCKETS = 2**16
 _TOPIC_VOCABULARY = 10_000
+_TOPIC_STEPS = 30
+_TOPIC_BATCH = 1000
 _WORDS_PER_LABEL = 4
 
 # A complaint word is at least this many times as common in unhappy comments as in the others,
@@ -142,7 +144,11 @@ def _assign_topics(
     """Add each complaint's ``topic``, numbered from 1, and name the topics."""
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     counted = counter.transform(complaints)
-    model = LDA(k=topics, seed=0, maxIter=30, subsamplingRate=0.5, learningOffset=1.0).fit(counted)
+    # Each step learns from a batch of comments. Few are read again and again, many about once.
+    batch_share = min(max(_TOPIC_BATCH / complaints.count(), 1 / _TOPIC_STEPS), 1.0)
+    model = LDA(
+        k=topics, seed=0, maxIter=_TOPIC_STEPS, subsamplingRate=batch_share, learningOffset=1.0
+    ).fit(counted)
     labels = [
         " ".join(vocabulary[index] for index in row.termIndices)
         for row in sorted(model.describeTopics(_WORDS_PER_LABEL).collect())

@@ -42,8 +42,9 @@ class Partners:
         is_bulk = F.size("items") > max_ordinary
         pairs = _count_ordinary(lists.filter(~is_bulk))
         self._twins = None
-        if not lists.filter(is_bulk).isEmpty():
-            bulk = spill(lookup(contents, lists.filter(is_bulk), "basket", "left_semi"))
+        bulk_baskets = lists.filter(is_bulk).select("basket")
+        if not bulk_baskets.isEmpty():
+            bulk = spill(lookup(contents, spill(bulk_baskets), "basket", "left_semi"))
             pairs = _add_bulk(pairs, bulk)
             self._twins = _Twins(bulk, min_shared)
         self._pairs = spill(pairs.filter(F.col("shared") >= min_shared))

@@ -19,7 +19,8 @@ def lookup(
     through a shuffle of its own and nothing downstream counts on the join's partitioning. A side
     that was just grouped by the key, or a ``groupBy`` on the key afterwards, silently switches that
     off. Null-safe equality partitions by an expression that no grouping shares, so the split is
-    always available. Spark still broadcasts ``table`` when it has measured it to be small.
+    always available. Spark still broadcasts ``table`` when it has measured it to be small; a
+    ``table`` that was spilled is measured before ``rows`` are shuffled at all.
 
     A null key matches nothing unless ``nulls_match`` is set. Where both sides hold each key once,
     use a plain join: it reuses their partitioning.

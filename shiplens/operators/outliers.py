@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shiplens.functions import ColumnOrName, as_column
 from shiplens.functions.measures import stddev_from_sums, sum_of_squares
 from shiplens.operators.joins import lookup
+from shiplens.sources.scratch import spill
 
 SIGMAS = 3.0
 
@@ -28,11 +29,12 @@ def baseline_of(population: DataFrame, column: str) -> Column:
 def with_baseline(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``baseline``, the ``mean`` and sample ``stddev`` of ``column`` in the row's group.
 
-    Without groups it is a scalar subquery, so the rows aren't shuffled at all.
+    Without groups it is a scalar subquery. With groups the baselines are stored first, so that
+    Spark knows whether they are few enough to broadcast. Only if they aren't are the rows shuffled.
     """
     if not by:
         return rows.withColumn("baseline", baseline_of(rows, column))
-    baselines = rows.groupBy(*by).agg(_baseline(column).alias("baseline"))
+    baselines = spill(rows.groupBy(*by).agg(_baseline(column).alias("baseline")))
     return lookup(rows, baselines, by, nulls_match=True)
 
 

@@ -119,7 +119,8 @@ def read_folder(
         F.when(~F.min_by("names_columns", "place"), "wrong_header").alias("file_problem"),
     )
     is_header = F.col("place") == F.col("header_place")
-    pieces = lookup(lines, headers, "file_name").filter(is_header | F.col("file_problem").isNull())
+    judged = lookup(lines, spill(headers), "file_name")
+    pieces = judged.filter(is_header | F.col("file_problem").isNull())
     return _as_records(pieces, is_header, F.col("text").isNotNull(), missing)
 
 
