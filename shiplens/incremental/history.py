@@ -14,15 +14,14 @@ from shiplens.sources.tables import KeyedTable
 from shiplens.staging.updates import VERSION, stage_updates
 
 
-def _runs_of(updates: DataFrame, value: str) -> DataFrame:
-    once = updates.select("order_id", *VERSION, value).distinct()
-    return collapse_runs(once, ["order_id"], VERSION, value)
+def _once_each(updates: DataFrame) -> DataFrame:
+    return updates.select("order_id", *VERSION, "order_status", "is_deleted").distinct()
 
 
 def status_periods(updates: DataFrame) -> DataFrame:
-    """The periods that each order spent in one status, or deleted, given all its staged updates."""
+    """The periods that each order spent in one status, or deleted, given each update once."""
     states = updates.withColumn("state", F.struct("order_status", "is_deleted"))
-    return _runs_of(states, "state").select(
+    return collapse_runs(states, ["order_id"], VERSION, "state").select(
         "order_id",
         F.col("run").alias("version"),
         "state.*",
@@ -47,8 +46,8 @@ def order_status_history(
     )
     feed = RawTables(spark, source).read("order_updates")
     for batch in pending_batches(feed, history.table, batches):
-        touched = batch.updates.select("order_id").distinct()
-        periods = status_periods(lookup(batch.so_far, touched, "order_id", "left_semi"))
+        touched = spill(batch.updates.select("order_id").distinct())
+        periods = status_periods(lookup(_once_each(batch.so_far), touched, "order_id", "left_semi"))
         history.upsert(periods, **batch.progress)
     if not history.table.exists():
         history.upsert(status_periods(stage_updates(feed.limit(0))))
@@ -61,10 +60,10 @@ def status_transitions(spark: SparkSession, source: str) -> DataFrame:
     The status flow mart infers two steps from each order's current status. This is the flow that
     really happened, including cancellations and steps back.
     """
-    updates = stage_updates(RawTables(spark, source).read("order_updates"))
+    updates = _once_each(stage_updates(RawTables(spark, source).read("order_updates")))
     edge = ["source_status", "target_status"]
     moves = spill(
-        _runs_of(updates.filter(F.col("order_status").isNotNull()), "order_status")
+        collapse_runs(updates.dropna(subset="order_status"), ["order_id"], VERSION, "order_status")
         .filter(F.col("ended").isNotNull())
         .select(
             "order_id",

@@ -67,12 +67,11 @@ def product_recommendations(
 
 def _products_bought(market: Marketplace, cutoff: date) -> DataFrame:
     """Each person's products, with their ``category`` and whether each ``is_owned`` by then."""
-    items = market.item_rows().filter(F.col("product_id").isNotNull())
     products = market.raw.read("raw_products").select(
         "product_id", F.col("product_category_name").alias("category")
     )
     buys = (
-        lookup(items, market.purchases(), "order_id")
+        lookup(market.baskets(), market.purchases(), "order_id")
         .groupBy(PERSON, "product_id")
         .agg((F.min("purchase_date") < cutoff).alias("is_owned"))
     )

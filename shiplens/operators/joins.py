@@ -22,6 +22,9 @@ def lookup(
     always available. Spark still broadcasts ``table`` when it has measured it to be small; a
     ``table`` that was spilled is measured before ``rows`` are shuffled at all.
 
+    Skew is judged by compressed size, so exact copies of a row are split late and coarsely. Remove
+    them first where the result allows.
+
     A null key matches nothing unless ``nulls_match`` is set. Where both sides hold each key once,
     use a plain join: it reuses their partitioning.
     """

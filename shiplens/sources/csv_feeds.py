@@ -76,8 +76,8 @@ def parse_drops(
     """The records of landed files, given as rows with ``file_id``, ``file_name`` and ``content``.
 
     The content is RFC 4180 CSV; a byte-order mark and empty lines are skipped, and files of other
-    names are ignored. Fields are cut out by pattern because ``from_csv`` drops NUL characters from
-    free text. Nothing is shuffled, and ``drops`` may be a stream.
+    names are ignored. Fields are cut out by pattern because ``from_csv`` alters free text that
+    holds NUL or U+FFFF. Nothing is shuffled, and ``drops`` may be a stream.
     """
     table_of, header_of = (
         F.create_map(*[F.lit(part) for feed in feeds for part in (feed.file_name, value(feed))])
