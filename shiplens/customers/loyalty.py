@@ -56,7 +56,8 @@ def repeat_after_late_delivery(spark: SparkSession, source: str, days: int = 180
     """Compare, per state, how often people return after a late and after a punctual first order.
 
     A return is a purchase within ``days`` after the first order arrived. Only people who could be
-    observed for that long are counted, so that recent customers don't depress the rate.
+    observed for that long after a recorded delivery are counted, so that recent customers don't
+    depress the rate.
     """
     can_be_judged = is_delivered() & ~F.col("is_imputed") & F.col("is_late").isNotNull()
     purchases = checkpoint(

@@ -15,7 +15,8 @@ def promise_calibration(spark: SparkSession, source: str, on_time_percent: int =
     """Tell by how many days each state's estimates should move to be kept as often as intended.
 
     ``shift_days`` is the least shift with which ``on_time_percent`` of the state's orders would
-    have arrived in time. Where it is negative, the shop promises later dates than it needs to.
+    have arrived in time. Where it is negative, the shop promises later dates than it needs to. Only
+    recorded delivery times count.
     """
     market = Marketplace(spark, source)
     orders = market.with_customer(market.deliveries("recorded_delivery_ts", "latency_days"))
