@@ -29,6 +29,11 @@ def id_and_text(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return rows.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
 
 
+def id_field(rows: DataFrame) -> str:
+    """The declaration of the column ``id``, for results that pass it through."""
+    return rows.select("id").schema.toNullable().toDDL()
+
+
 def exact_ratio(threshold: float) -> tuple[int, int]:
     """A threshold as numerator and denominator, so that rounding never decides a tie."""
     if not 0 < threshold <= 1:

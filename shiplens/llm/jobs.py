@@ -5,10 +5,22 @@ A corpus folder holds Parquet tables named ``NAME.parquet``: ``documents`` (doc_
 ``embeddings`` (vec_id, embedding, label).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shiplens.llm.decontamination import find_benchmark_items
+from shiplens.llm.embedding_dedup import near_duplicate_vectors
+from shiplens.llm.html_extraction import extract_main_text, learn_weights
+from shiplens.llm.language_model import score_texts, train_katz
+from shiplens.llm.licenses import scan_licenses
 from shiplens.llm.line_dedup import remove_repeated_lines
 from shiplens.llm.minhash import near_duplicates
+from shiplens.llm.pieces import load_vocabulary
+from shiplens.llm.segmentations import decode, sample_segmentations
+from shiplens.llm.token_counts import count_tokens
+from shiplens.llm.toxicity import ToxicityModel, train_toxicity
+
+TOXIC_FROM = 0.3
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -16,11 +28,124 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a document belongs to one of so many folds, by a checksum that any tool can take."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from the documents labelled toxic. The other labels only tell how rare those are."""
+    is_toxic = F.col("toxic") == 1
+    prior = labels.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0.0
+    return train_toxicity(documents, labels.filter(is_toxic), prior)
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's chance of being toxic. A quarter is held out, to measure the model by."""
+    documents, held_out = read_table(spark, source, "documents"), in_fold(2, 4)
+    labels = read_table(spark, source, "labels")
+    model = toxicity_model(documents.filter(~held_out), labels.filter(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def line_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Each document's text without the lines that nearly repeat an earlier one, with counts."""
     return remove_repeated_lines(read_table(spark, source, "documents").select("doc_id", "text"))
 
 
+def html_extraction(spark: SparkSession, source: str) -> DataFrame:
+    """Each page's main text, with weights learnt from the pages that declare their article."""
+    pages = read_table(spark, source, "pages")
+    extracted = extract_main_text(pages, learn_weights(pages))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "start", "stop")
+
+
+def token_counts(spark: SparkSession, source: str, model_file: str | None = None) -> DataFrame:
+    """The number of SentencePiece tokens in each document, for budgeting a training run."""
+    return count_tokens(read_table(spark, source, "documents"), load_vocabulary(model_file))
+
+
+def embedding_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Each embedding's group of near duplicates among those of the same label."""
+    return near_duplicate_vectors(read_table(spark, source, "embeddings"), within="label")
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's log probability under a bigram model of the corpus. A fifth is held out."""
+    documents, held_out = read_table(spark, source, "documents"), in_fold(1, 5)
+    model = train_katz(documents.filter(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def license_scan(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's ``licenses``, and the closest ``license`` with its ``dice``, or null."""
+    documents = read_table(spark, source, "documents")
+    found = (
+        scan_licenses(documents)
+        .groupBy("doc_id")
+        .agg(
+            F.min(F.struct(-F.col("dice"), "license"))["license"].alias("license"),
+            F.max("dice").alias("dice"),
+            F.sort_array(F.collect_set("license")).alias("licenses"),
+        )
+    )
+    scanned = documents.select("doc_id").join(found, "doc_id", "left")
+    return scanned.withColumn("licenses", F.coalesce("licenses", F.array()))
+
+
+def decontamination(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document gives away benchmark items, how many, and the one it covers best."""
+    documents = read_table(spark, source, "documents")
+    found = (
+        find_benchmark_items(documents, read_table(spark, source, "benchmark"))
+        .groupBy("doc_id")
+        .agg(
+            F.count("*").alias("n_items"),
+            F.max("coverage").alias("coverage"),
+            F.min(F.struct(-F.col("coverage"), "item_id"))["item_id"].alias("item_id"),
+        )
+    )
+    return (
+        documents.select("doc_id")
+        .join(found, "doc_id", "left")
+        .select(
+            "doc_id",
+            F.col("n_items").isNotNull().alias("contaminated"),
+            F.zeroifnull("n_items").alias("n_items"),
+            F.zeroifnull("coverage").alias("coverage"),
+            "item_id",
+        )
+    )
+
+
+def encode_documents(documents: DataFrame, model_file: str | None = None) -> DataFrame:
+    """Sampled encodings of each document, with the checksum of the text that each decodes to."""
+    vocabulary = load_vocabulary(model_file)
+    return sample_segmentations(documents, vocabulary).withColumns(
+        {
+            "n_pieces": F.array_size("piece_ids").cast("long"),
+            "decoded_crc32": F.crc32(decode("piece_ids", vocabulary)),
+        }
+    )
+
+
+def sentencepiece_samples(
+    spark: SparkSession, source: str, model_file: str | None = None
+) -> DataFrame:
+    """Two different SentencePiece encodings of each document, each decoded again as a check."""
+    return encode_documents(read_table(spark, source, "documents"), model_file)
+
+
 def minhash_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group of near duplicates, judged by its pairs of consecutive words."""
     return near_duplicates(read_table(spark, source, "documents"), shingle_words=2)
