@@ -6,14 +6,12 @@ flexible model drives this estimate below zero by memorising, so it is held at z
 positive-unlabelled learning (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,24 +26,35 @@ from shiplens.llm.arrays import (
     to_lists,
 )
 from shiplens.llm.frames import Workspace, column, id_and_text, text_of
-from shiplens.llm.words import Words, chunk_slices, chunks, hash_spans, plain_words, window_hashes
+from shiplens.llm.words import (
+    CHUNK_BYTES,
+    Words,
+    chunk_slices,
+    chunks,
+    hash_spans,
+    plain_words,
+    window_hashes,
+)
 
 # A word's features are itself and its beginnings of these many bytes, which stand for its stem.
 _STEM_BYTES = (4, 5, 6, 7, 8, 10, 12)
 
-# The G statistic from which a feature counts as more frequent in toxic texts: p is about 0.0001.
-_SIGNIFICANT = 14.0
-_LEAST_EXAMPLES = 3
+# A feature is weighed if two examples hold it, if its excess in toxic texts reaches this G
+# statistic (p is about 0.0005), and if toxic texts account for this share of its uses.
+_SIGNIFICANT = 12.0
+_TELLING_SHARE = 0.45
 
 _SHARD_ROWS = 100_000
-_STEPS = 400
-_STEP_SIZE = 0.15
-_SPARSITY = 0.4
+_STEPS = 300
+_STEP_SIZE = 0.1
+
+# Feature numbers, one for each different word that has the feature, and their bounds by text.
+Sample = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model on the presence of hashed words and stems."""
+    """A logistic model on how many different words of a text have each hashed feature."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -58,7 +67,7 @@ class ToxicityModel:
             for texts in batches:
                 margins = np.full(len(texts), self.bias)
                 for rows in chunk_slices(texts):
-                    found, bounds = _present(plain_words(texts[rows]), self.features)
+                    found, bounds = _found(plain_words(texts[rows]), self.features)
                     margins[rows] += sums(self.weights[found], bounds)
                 yield pa.array(_sigmoid(margins))
 
@@ -81,7 +90,7 @@ def train_toxicity(
     words and stems that most of them hold. Every unlabelled text is used: they are dealt into
     shards, each shard fits a classifier, and the classifiers are averaged.
 
-    Copies and near copies count once, so repeated rows change nothing. Texts without words teach
+    Repeated rows, copies and near copies count once in the fit. Texts without words teach
     nothing, a null id is never confirmed, and other columns are ignored. With too few examples
     to learn from, or none, the model gives every text the prior.
     """
@@ -92,7 +101,8 @@ def train_toxicity(
     drawn = confirmed.select(column(id_column).alias("id")).dropna().distinct()
     drawn = drawn.orderBy(F.xxhash64("id"), "id").limit(max_confirmed)
     with Workspace(unlabelled.sparkSession) as workspace:
-        examples = workspace.store(_families(texts.join(F.broadcast(drawn), "id", "left_semi")))
+        toxic = texts.join(F.broadcast(drawn), "id", "left_semi")
+        examples = workspace.store(_once_per_family(toxic, "text", "string", lambda text, _: text))
         features = _telling_features(examples, texts, prior, max_features)
         if not len(features):
             return ToxicityModel(features, np.zeros(0), _logit(prior))
@@ -101,22 +111,22 @@ def train_toxicity(
     return ToxicityModel(features[used], weights[used], float(weights[-1]))
 
 
-def _families(texts: DataFrame, among: np.ndarray | None = None) -> DataFrame:
-    """The ``features``, all or those ``among``, of one text of each ``family`` of near copies.
+def _once_per_family(
+    texts: DataFrame, name: str, kind: str, describe: Callable[[pa.Array, Words], pa.Array]
+) -> DataFrame:
+    """What ``describe`` makes of one text of each ``family`` of near copies, as a column ``name``.
 
-    A family shares the least hash of a run of three words.
+    A family shares the least hash of a run of three words. Texts without words have none.
     """
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = plain_words(chunk["text"])
-            known = distinct(_word_features(words)[1]) if among is None else among
-            found, bounds = _present(words, known)
-            features = to_lists(known[found], bounds).filter(np.diff(words.bounds) > 0)
-            yield pa.record_batch({"family": _least_run(words), "features": features})
+            described = describe(chunk["text"], words).filter(np.diff(words.bounds) > 0)
+            yield pa.record_batch({"family": _least_run(words), name: described})
 
-    described = texts.select("text").mapInArrow(describe, "family long, features array<long>")
-    return described.groupBy("family").agg(F.min("features").alias("features"))
+    rows = texts.select("text").mapInArrow(with_families, f"family long, {name} {kind}")
+    return rows.groupBy("family").agg(F.min(name).alias(name))
 
 
 def _least_run(words: Words) -> np.ndarray:
@@ -132,42 +142,63 @@ def _least_run(words: Words) -> np.ndarray:
 def _telling_features(
     examples: DataFrame, texts: DataFrame, prior: float, max_features: int
 ) -> np.ndarray:
-    """The features that toxic examples hold clearly more often than texts in general."""
-    counted = (
-        examples.select(F.explode("features").alias("feature"))
+    """The features that are clearly more frequent in the toxic examples than in all texts."""
+    candidates = (
+        examples.select("text")
+        .mapInArrow(_holders, "feature long, holders long")
         .groupBy("feature")
-        .count()
-        .filter(F.col("count") >= _LEAST_EXAMPLES)
-        .orderBy(F.desc("count"), "feature")
+        .agg(F.sum("holders").alias("holders"))
+        .filter(F.col("holders") > 1)
+        .orderBy(F.desc("holders"), "feature")
         .limit(max_features)
-        .toArrow()
+        .toArrow()["feature"]
+        .to_numpy()
+        .view(np.uint64)
     )
-    candidates = counted["feature"].to_numpy().view(np.uint64)
     if not len(candidates):
         return candidates
-    total, observed = examples.count(), counted["count"].to_numpy()
-    expected = total * _shares_of_texts(texts, candidates)
+    observed, toxic_words = _uses(examples, candidates)
+    overall, all_words = _uses(texts, candidates)
+    expected = np.maximum(overall, observed) * toxic_words / all_words
     surprise = 2 * (observed * np.log(observed / expected) - observed + expected)
-    # By Bayes' rule, the share of a feature's texts that are toxic.
-    precision = prior * observed / expected
-    return np.sort(candidates[(surprise >= _SIGNIFICANT) & (precision > (1 + 2 * prior) / 3)])
+    is_telling = (observed > expected) & (prior * observed > _TELLING_SHARE * expected)
+    return np.sort(candidates[is_telling & (surprise >= _SIGNIFICANT)])
+
+
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, 2 * CHUNK_BYTES):
+        words = plain_words(chunk["text"])
+        features = distinct(_word_features(words)[1])
+        found, bounds = _found(words, features)
+        once = distinct(owners(np.diff(bounds)) << 32 | found) & 0xFFFFFFFF
+        yield pa.record_batch({"feature": features.view(np.int64), "holders": np.bincount(once)})
 
 
-def _shares_of_texts(texts: DataFrame, features: np.ndarray) -> np.ndarray:
-    """For each feature, the share of all texts with words that hold it."""
+def _uses(texts: DataFrame, features: np.ndarray) -> tuple[np.ndarray, float]:
+    """How many words have each feature, and how many there are.
+
+    A word counts once per text, and a family once per batch, so no flood of copies can dominate.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(features) + 1, np.int64)
-        for chunk in chunks(batches, 2 << 20):
+        counts = np.zeros(len(features) + 1)
+        for chunk in chunks(batches, 2 * CHUNK_BYTES):
             words = plain_words(chunk["text"])
-            counts[:-1] += np.bincount(_present(words, features)[0], minlength=len(features))
-            counts[-1] += np.count_nonzero(np.diff(words.bounds))
-        slots = np.flatnonzero(counts)
-        yield pa.record_batch({"slot": slots, "value": counts[slots].astype(np.float64)})
+            numbers, hashes, whose = _word_features(words)
+            sizes = np.diff(words.bounds)
+            chosen = np.flatnonzero(sizes)[numbered(_least_run(words))[1]]
+            numbers = numbers[ranges(words.bounds[chosen], sizes[chosen])]
+            once = distinct(owners(sizes[chosen]) << 32 | numbers) & 0xFFFFFFFF
+            uses = np.bincount(once, minlength=len(whose))
+            slots = _slots(hashes, features)
+            counts[:-1] += np.bincount(slots[slots >= 0], uses[whose[slots >= 0]], len(features))
+            counts[-1] += uses.sum()
+        used = np.flatnonzero(counts)
+        yield pa.record_batch({"slot": used, "value": counts[used]})
 
     parts = texts.select("text").mapInArrow(count, "slot long, value double")
     counts = _summed(parts, len(features) + 1)
-    return counts[:-1] / counts[-1]
+    return counts[:-1], counts[-1]
 
 
 def _summed(parts: DataFrame, size: int) -> np.ndarray:
@@ -180,75 +211,68 @@ def _fit_shards(
 ) -> np.ndarray:
     """The mean weights of the shards' classifiers, followed by their mean bias."""
 
-    def narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, bounds = from_lists(batch["features"])
-            wanted = _slots(hashes, features) >= 0
-            lists = to_lists(hashes[wanted], bounds_of(sums(wanted, bounds)))
-            yield pa.record_batch({"family": batch["family"], "features": lists})
+    def as_features(rows: DataFrame) -> DataFrame:
+        return _once_per_family(
+            rows, "features", "array<long>", lambda _, words: to_lists(*_found(words, features))
+        )
+
+    toxic = texts.sparkSession.sparkContext.broadcast(_as_sample(as_features(examples).toArrow()))
+
+    def fit(shard: pa.Table) -> pa.Table:
+        weights = minimise_risk(toxic.value, _as_sample(shard), len(features), prior)
+        # The last slot counts the shards.
+        return pa.table({"slot": np.arange(len(weights) + 1), "value": np.append(weights, 1.0)})
 
-    toxic = texts.sparkSession.sparkContext.broadcast(
-        _design(examples.mapInArrow(narrowed, examples.schema).toArrow(), features)
-    )
-    fit = partial(_fit_shard, toxic=toxic, features=features, prior=prior)
     shards = texts.count() // _SHARD_ROWS + 1
     fitted = (
-        _families(texts, features)
+        as_features(texts)
         .withColumn("shard", F.pmod(F.xxhash64("family"), F.lit(shards)))
         .groupBy("shard")
-        .applyInArrow(lambda shard: fit(shard), "slot long, value double")
+        .applyInArrow(fit, "slot long, value double")
     )
     totals = _summed(fitted, len(features) + 2)
     return totals[:-1] / totals[-1]
 
 
-def _design(rows: pa.Table, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows' feature numbers and their bounds, in an order that no shuffle changes."""
-    hashes, bounds = from_lists(rows.sort_by("family")["features"])
-    return _slots(hashes, features), bounds
-
+def _as_sample(rows: pa.Table) -> Sample:
+    """The rows' features, in an order that no shuffle changes."""
+    return from_lists(rows.sort_by("family")["features"])
 
-def _fit_shard(shard: pa.Table, toxic: Broadcast, features: np.ndarray, prior: float) -> pa.Table:
-    weights = minimise_risk(toxic.value, _design(shard, features), len(features), prior)
-    return pa.table({"slot": np.arange(len(weights) + 1), "value": np.append(weights, 1.0)})
 
+def minimise_risk(positive: Sample, unlabelled: Sample, size: int, prior: float) -> np.ndarray:
+    """The ``size`` weights, followed by the bias, that have the least non-negative risk.
 
-def minimise_risk(
-    positive: tuple[np.ndarray, np.ndarray],
-    unlabelled: tuple[np.ndarray, np.ndarray],
-    size: int,
-    prior: float,
-) -> np.ndarray:
-    """The ``size`` weights and the bias of least non-negative risk, with the logistic loss.
-
-    Each sample is given as feature numbers and their bounds. Weights are at least zero, so that
-    harmless words can't outweigh toxic ones, and an L1 penalty keeps most of them there.
+    The loss is the squared error of the probability. It is bounded, so memorising one example
+    gains little, and it favours true probabilities. Weights are at least zero, so that harmless
+    words can't outweigh toxic ones, and a text without any feature scores at most the prior.
     """
     weights = np.append(np.zeros(size), _logit(prior))
-    penalty = np.append(np.full(size, _SPARSITY * prior / (len(positive[1]) - 1)), 0)
-
-    def margins(sample: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        return sums(weights[sample[0]], sample[1]) + weights[-1]
-
-    def gradient(sample: tuple[np.ndarray, np.ndarray], slopes: np.ndarray) -> np.ndarray:
-        by_feature = np.bincount(sample[0], slopes.repeat(np.diff(sample[1])), size)
-        return np.append(by_feature, slopes.sum()) / len(slopes)
+    lowest = np.append(np.zeros(size), _logit(prior / 4))
+    highest = np.append(np.full(size, np.inf), _logit(prior))
+    # A weight of one costs half as much as getting one example wrong.
+    decay = np.append(np.full(size, prior / (len(positive[1]) - 1)), 0)
+
+    def loss(sample: Sample, label: int) -> tuple[float, np.ndarray]:
+        """The mean loss if all the sample had this label, and its gradient."""
+        features, bounds = sample
+        chances = _sigmoid(sums(weights[features], bounds) + weights[-1])
+        slopes = 2 * (chances - label) * chances * (1 - chances) / len(chances)
+        by_feature = np.bincount(features, slopes.repeat(np.diff(bounds)), size)
+        return np.mean((chances - label) ** 2), np.append(by_feature, slopes.sum())
 
     momentum, scale = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, _STEPS + 1):
-        known, mixed = margins(positive), margins(unlabelled)
-        negative_risk = np.logaddexp(0, mixed).mean() - prior * np.logaddexp(0, known).mean()
-        negative = gradient(unlabelled, _sigmoid(mixed)) - prior * gradient(positive, _sigmoid(known))
-        if negative_risk >= 0:
-            slope = prior * gradient(positive, -_sigmoid(-known)) + negative + penalty
+        (on_all, all_slope), (on_toxic, toxic_slope) = loss(unlabelled, 0), loss(positive, 0)
+        harmless_slope = all_slope - prior * toxic_slope
+        if on_all - prior * on_toxic >= 0:
+            slope = decay * weights + prior * loss(positive, 1)[1] + harmless_slope
         else:
-            slope = penalty - negative
+            slope = decay * weights - harmless_slope
         # Adam, with a step that shrinks to nothing.
         momentum += 0.1 * (slope - momentum)
         scale += 0.01 * (slope**2 - scale)
-        direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-12)
-        weights -= _STEP_SIZE * (1 - step / _STEPS) * direction
-        weights[:-1] = np.maximum(weights[:-1], 0)
+        direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-30)
+        weights = np.clip(weights - _STEP_SIZE * (1 - step / _STEPS) * direction, lowest, highest)
     return weights
 
 
@@ -265,16 +289,16 @@ def _word_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return numbers, features, whose
 
 
-def _present(words: Words, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the ``features`` that each text holds, and their bounds."""
+def _found(words: Words, features: np.ndarray) -> Sample:
+    """Which of the ``features`` the different words of each text have."""
     numbers, hashes, whose = _word_features(words)
     slots = _slots(hashes, features)
     counts = np.bincount(whose[slots >= 0], minlength=numbers.max(initial=0) + 1)
     telling = np.flatnonzero(counts[numbers])
-    numbers, texts = numbers[telling], owners(np.diff(words.bounds))[telling]
-    held = slots[slots >= 0][ranges(bounds_of(counts)[numbers], counts[numbers])]
-    pairs = distinct(texts.repeat(counts[numbers]) << 32 | held)
-    return pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(words.bounds)))
+    pairs = distinct(owners(np.diff(words.bounds))[telling] << 32 | numbers[telling])
+    numbers, firsts = pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(words.bounds)))
+    found = slots[slots >= 0][ranges(bounds_of(counts)[numbers], counts[numbers])]
+    return found, bounds_of(counts[numbers])[firsts]
 
 
 def _slots(hashes: np.ndarray, features: np.ndarray) -> np.ndarray:
