@@ -1,5 +1,5 @@
 """Jobs that keep stored tables current from the change feed of orders.
 
-Each job records how far into the feed it has come together with the rows it writes. Run it again on
-the same target, after a stop or when more updates have arrived, and it carries on from there.
+Each job records which files of the feed it has taken in. Run it again on the same target, after a
+stop or when more files have landed, and it applies the rest, however old the updates in them are.
 """

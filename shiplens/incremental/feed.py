@@ -1,59 +1,55 @@
-"""Cut the change feed into batches by arrival time."""
+"""Hand each file of the change feed to a job once, in batches by arrival time."""
 
-from dataclasses import dataclass
-from datetime import timedelta
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shiplens.sources.tables import Table
+from shiplens.sources import files
+from shiplens.sources.raw import RawTables
+from shiplens.sources.schemas import SCHEMAS
+from shiplens.sources.scratch import short_lived_spills
+from shiplens.sources.tables import Manifest, Table
 from shiplens.staging.updates import stage_updates
 
 DEFAULT_BATCHES = 3
 
-# How long after one stamped later an update may still turn up in the feed's files.
-LANDING_DELAY = timedelta(hours=1)
+_FEED = "order_updates"
 
-_MARK = "received_until"
 
+def consume_feed(raw: RawTables, table: Table, batches: int, apply: Callable[..., object]) -> None:
+    """Call ``apply`` with the staged updates of all files that ``table`` has not taken in.
 
-@dataclass(frozen=True)
-class Batch:
-    """Staged updates that arrived in one stretch of time.
+    What is new is told by the files, never by the times in them, so no update is too late. A file
+    that was rewritten counts as new. The updates come oldest first, in ``batches`` of similar size,
+    each with keyword facts that ``apply`` publishes with ``table`` as its last step.
 
-    ``so_far`` also holds all earlier ones. Publishing a table with ``progress`` among its facts
-    marks the batch as applied.
-    """
-
-    updates: DataFrame
-    so_far: DataFrame
-    progress: dict[str, str]
-
-
-def pending_batches(order_updates: DataFrame, table: Table, batches: int) -> list[Batch]:
-    """The updates that ``table`` has not seen, oldest first, in batches of similar size.
-
-    This relies on the feed stamping ``received_at`` on arrival. The previous run may have missed
-    updates that were stamped but still being written, so the first batch reaches back by
-    ``LANDING_DELAY``. Applying an update again must therefore change nothing.
+    After a stop, the batches already applied are skipped, unless further files have landed since.
+    Applying an update again must therefore change nothing.
     """
     if batches < 1:
         raise ValueError("There must be at least one batch")
-    received = F.col("received_at")
-    mark = table.facts().get(_MARK)
+    raw.require([_FEED])
+    journal = Table(raw.spark, table.path, "consumed_files")
+    consumed = set(journal.facts().get("files", []))
+    landed = {files.signature([file]): file for file in raw.files(_FEED)}
+    new = [file for signature, file in landed.items() if signature not in consumed]
+    if not new:
+        return
+
+    updates = raw.spark.read.schema(SCHEMAS[_FEED]).parquet(*(file.pattern for file in new))
+    intake, facts = files.signature(new), table.facts()
+    mark = facts["received_until"] if facts.get("intake") == intake else None
     fractions = [(index + 1) / batches for index in range(batches)]
-    borders = F.array_append(F.percentile_approx(received, fractions), F.max(received))
+    borders = F.array_append(F.percentile_approx("received_at", fractions), F.max("received_at"))
     ends = F.array_distinct(borders).cast("array<string>")
-
-    pending = []
-    is_due = _is_after(mark, LANDING_DELAY)
-    for end in order_updates.filter(_is_after(mark)).agg(ends).first()[0] or []:
-        so_far = order_updates.filter(~_is_after(end))
-        updates = so_far.filter(is_due)
-        pending.append(Batch(stage_updates(updates), stage_updates(so_far), {_MARK: end}))
-        is_due = _is_after(end)
-    return pending
+    for end in updates.filter(_is_after(mark)).agg(ends).first()[0] or []:
+        with short_lived_spills(raw.spark):
+            batch = updates.filter(_is_after(mark) & ~_is_after(end))
+            apply(stage_updates(batch), intake=intake, received_until=end)
+        mark = end
+    journal.publish(Manifest(), files=sorted(landed))
 
 
-def _is_after(mark: str | None, less: timedelta = timedelta(0)) -> Column:
-    return F.col("received_at") > F.lit(mark).cast("timestamp_ntz") - less if mark else F.lit(True)
+def _is_after(mark: str | None) -> Column:
+    return F.col("received_at") > F.lit(mark).cast("timestamp_ntz") if mark else F.lit(True)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiplens.incremental.feed import DEFAULT_BATCHES, pending_batches
+from shiplens.incremental.feed import DEFAULT_BATCHES, consume_feed
 from shiplens.incremental.totals import Ledger, Totals
 from shiplens.operators.joins import lookup
 from shiplens.sources.raw import RawTables
-from shiplens.sources.scratch import output_folder
+from shiplens.sources.scratch import output_folder, spill
 from shiplens.sources.tables import KeyedTable, Table
 from shiplens.staging.orders import is_delivered, order_timeline
 from shiplens.staging.updates import VERSION, as_updates
@@ -37,6 +37,12 @@ def delay_entries(updates: DataFrame, customers: DataFrame) -> DataFrame:
     return orders.withColumn("entry", F.when(counts, entry))
 
 
+def customers_named_in(updates: DataFrame, customers: DataFrame) -> DataFrame:
+    """Only the customers of a batch. Its ids are measured, so a small batch shuffles no others."""
+    named = spill(updates.select("customer_id").distinct())
+    return customers.join(named, "customer_id", "left_semi")
+
+
 def geo_delay_incremental(
     spark: SparkSession, source: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
@@ -50,7 +56,10 @@ def geo_delay_incremental(
     ledger = delay_ledger(spark, output_folder(spark, target))
     if not ledger.entries.table.exists():
         ledger.post(delay_entries(as_updates(raw.read("raw_orders")), customers))
-    for batch in pending_batches(raw.read("order_updates"), ledger.entries.table, batches):
-        ledger.post(delay_entries(batch.updates, customers), **batch.progress)
+
+    def post(updates: DataFrame, **progress: str) -> None:
+        ledger.post(delay_entries(updates, customers_named_in(updates, customers)), **progress)
+
+    consume_feed(raw, ledger.entries.table, batches, post)
     ledger.settle()
     return ledger.totals.table.read().select("customer_state", "avg_delay_days", "delivered_orders")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiplens.functions.dates import hours_between
-from shiplens.incremental.feed import pending_batches
+from shiplens.incremental.feed import consume_feed
 from shiplens.operators.joins import lookup
 from shiplens.operators.runs import collapse_runs
 from shiplens.operators.statistics import exact_quantiles
@@ -38,19 +38,22 @@ def order_status_history(
     """Keep a table of the periods that each order spent in each status, and return it.
 
     A late update can split or lengthen periods that are already stored. So every order with a new
-    update gets all its periods worked out afresh, and no other order is touched. A further update
-    never lowers an order's number of periods, so the new ones replace all the old.
+    update gets all its periods worked out afresh, from a log of the updates that is stored by
+    order. A further update never lowers an order's number of periods, so the new ones replace all
+    the old.
     """
-    history = KeyedTable(
-        spark, output_folder(spark, target), "order_status_history", ["order_id", "version"]
-    )
-    feed = RawTables(spark, source).read("order_updates")
-    for batch in pending_batches(feed, history.table, batches):
-        touched = spill(batch.updates.select("order_id").distinct())
-        periods = status_periods(lookup(_once_each(batch.so_far), touched, "order_id", "left_semi"))
-        history.upsert(periods, **batch.progress)
+    raw, folder = RawTables(spark, source), output_folder(spark, target)
+    history = KeyedTable(spark, folder, "order_status_history", ["order_id", "version"])
+    log = KeyedTable(spark, folder, "order_status_log", ["order_id", "update_id"])
+
+    def revise(updates: DataFrame, **progress: str) -> None:
+        log.upsert(_once_each(updates))
+        known = log.get(log.last_upsert()).drop("written_in")
+        history.upsert(status_periods(known), **progress)
+
+    consume_feed(raw, history.table, batches, revise)
     if not history.table.exists():
-        history.upsert(status_periods(stage_updates(feed.limit(0))))
+        history.upsert(status_periods(stage_updates(raw.read("order_updates").limit(0))))
     return history.read().drop("written_in")
 
 

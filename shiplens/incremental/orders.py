@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiplens.functions.dates import utc_date
-from shiplens.incremental.feed import DEFAULT_BATCHES, pending_batches
+from shiplens.incremental.feed import DEFAULT_BATCHES, consume_feed
 from shiplens.operators.ranking import newest_per_key
+from shiplens.sources.buckets import with_bucket, with_keys_of
 from shiplens.sources.raw import RawTables
 from shiplens.sources.scratch import output_folder, spill
 from shiplens.sources.tables import Table
@@ -25,41 +26,44 @@ class OrderStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = Table(spark, folder, "current_orders")
+        self.first_load = Table(spark, folder, "loaded_months")
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The orders that exist, now or in an earlier version, with their ``last_update_id``."""
-        records = self.table.read(version=version)
-        return records.filter(~F.col("is_deleted")).select(
-            *STAGED_COLUMNS, F.col("update_id").alias("last_update_id")
-        )
+    def read(self) -> DataFrame:
+        """The orders that exist, with their ``last_update_id``."""
+        records = self.table.read().filter(~F.col("is_deleted"))
+        return records.select(*STAGED_COLUMNS, F.col("update_id").alias("last_update_id"))
 
     def load(self, raw_orders: DataFrame) -> None:
-        """Store the export as the first version, unless there is one."""
+        """Store the export as the first version, unless there is one, and note what it held."""
         if not self.table.exists():
             records = _as_records(as_updates(raw_orders)).distinct()
             self.table.replace_parts(records.withColumn("part", _part()), "part", [])
+        if not self.first_load.exists():
+            months = self.read().groupBy(_purchase_month().alias("purchase_month"))
+            counts = months.agg(F.count("*").alias("orders_before"))
+            self.first_load.replace(counts, folders=self.table.manifest().parts)
 
     def merge(self, updates: DataFrame, **facts: Any) -> None:
         """Apply staged updates. The outcome is the same in any order and with any repetition."""
         incoming = spill(_newest(_as_records(updates)))
-        replaced = self.table.read().join(incoming, "order_id", "left_semi")
+        replaced = spill(with_keys_of(self.table.read(), incoming, "order_id"))
         # One name per calendar month at most.
         parts = replaced.unionByName(incoming).select(_part()).distinct()
         touched = [part for (part,) in parts.collect()]
         stored = self.table.read(touched)
-        winners = _newest(stored.join(incoming, "order_id", "left_semi").unionByName(incoming))
+        winners = _newest(replaced.unionByName(incoming))
         merged = stored.join(incoming, "order_id", "left_anti").unionByName(winners)
         self.table.replace_parts(merged.withColumn("part", _part()), "part", touched, **facts)
 
     def catch_up(self, raw: RawTables, batches: int) -> None:
         """Load the export if need be, and merge all updates that have not been merged yet."""
         self.load(raw.read("raw_orders"))
-        for batch in pending_batches(raw.read("order_updates"), self.table, batches):
-            self.merge(batch.updates, **batch.progress)
+        consume_feed(raw, self.table, batches, self.merge)
 
 
 def _as_records(updates: DataFrame) -> DataFrame:
-    return stage_orders(updates).select(*STAGED_COLUMNS, *VERSION, "is_deleted")
+    records = stage_orders(updates).select(*STAGED_COLUMNS, *VERSION, "is_deleted")
+    return with_bucket(records, "order_id")
 
 
 def _newest(records: DataFrame) -> DataFrame:
@@ -94,18 +98,17 @@ def orders_month_backfill(spark: SparkSession, source: str, target: str | None =
     """
     store = OrderStore(spark, output_folder(spark, target))
     store.catch_up(RawTables(spark, source), batches=1)
-    first, latest = store.table.manifest(1).parts, store.table.manifest().parts
+    first, latest = store.first_load.facts()["folders"], store.table.manifest().parts
     untouched = [part for part, folder in first.items() if latest.get(part) == folder]
-    is_after = F.col("is_after")
+    after = store.read().select(
+        _purchase_month().alias("purchase_month"),
+        F.lit(1).alias("orders_after"),
+        is_delivered().cast("int").alias("delivered_after"),
+    )
+    counts = ("orders_before", "orders_after", "delivered_after")
     return (
-        store.read(version=1)
-        .withColumn("is_after", F.lit(False))
-        .unionByName(store.read().withColumn("is_after", F.lit(True)))
-        .groupBy(_purchase_month().alias("purchase_month"))
-        .agg(
-            F.count_if(~is_after).alias("orders_before"),
-            F.count_if(is_after).alias("orders_after"),
-            F.count_if(is_after & is_delivered()).alias("delivered_after"),
-        )
+        after.unionByName(store.first_load.read(), allowMissingColumns=True)
+        .groupBy("purchase_month")
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts])
         .withColumn("rewritten", ~_month_part(F.col("purchase_month")).isin(untouched))
     )

@@ -1,10 +1,27 @@
 """Small files on whatever file system the cluster uses, through Spark's Hadoop client."""
 
+import hashlib
+import re
 import uuid
+from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """A data file as it was when listed; ``modified`` is in milliseconds."""
+
+    path: str
+    length: int
+    modified: int
+
+    @property
+    def pattern(self) -> str:
+        """The path as Spark's readers need it, which would take brackets or stars for wildcards."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+
+
 def resolve(spark: SparkSession, path: str):
     """Hadoop's ``FileSystem`` for a path, and the path as a Hadoop ``Path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -24,15 +41,39 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
-def signature(spark: SparkSession, path: str) -> str:
-    """A text that changes when the file, or the set of files in the folder, changes."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if there is no such folder."""
+    file_system, location = resolve(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def listing(spark: SparkSession, path: str) -> list[File]:
+    """The file at ``path``, or all below that folder but the hidden ones, which Spark ignores."""
+    file_system, location = resolve(spark, path)
+    found, folders = [], [location]
+    while folders:
+        for entry in file_system.listStatus(folders.pop()):
+            inner = entry.getPath()
+            name = inner.toString()
+            if name.rpartition("/")[2].startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                folders.append(inner)
+            else:
+                found.append(File(name, entry.getLen(), entry.getModificationTime()))
+    return sorted(found)
+
+
+def signature(listed: Iterable[File]) -> str:
+    """A short text that changes when any file is added, removed or rewritten."""
+    return hashlib.blake2b(repr(sorted(map(tuple, listed))).encode(), digest_size=12).hexdigest()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all the files below a folder."""
     file_system, location = resolve(spark, path)
-    status = file_system.getFileStatus(location)
-    content = file_system.getContentSummary(location)
-    return (
-        f"{status.getPath().toString()} modified={status.getModificationTime()} "
-        f"files={content.getFileCount()} bytes={content.getLength()}"
-    )
+    return file_system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,12 +1,18 @@
 """The input tables of a marketplace, at rest or as streams."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiplens.sources import files
+from shiplens.concurrency import concurrently
+from shiplens.sources.files import File, exists, listing, signature
 from shiplens.sources.schemas import SCHEMAS
-from shiplens.sources.tables import MissingTableError, Table
+from shiplens.sources.tables import Manifest, MissingTableError, Table
+
+# Says which version of each published table belongs to the last load that finished.
+_RELEASE = "release"
 
 
 class RawTables:
@@ -22,7 +28,7 @@ class RawTables:
 
     def exists(self, name: str) -> bool:
         """Whether the table is there, in either form."""
-        return self._is_plain(name) or self._published(name).exists()
+        return self._is_plain(name) or self._version(name) > 0
 
     def require(self, names: Iterable[str]) -> None:
         """Stop, naming every missing table, before any work is spent."""
@@ -35,7 +41,23 @@ class RawTables:
         if self._is_plain(name):
             return self.spark.read.schema(SCHEMAS[name]).parquet(self._plain_path(name))
         self.require([name])
-        return self._published(name).read()
+        return self._published(name).read(version=self._version(name))
+
+    def replace(self, tables: Mapping[str, DataFrame], **facts: Any) -> None:
+        """Publish several tables, so that readers of this folder see all of them or none."""
+        release = self._published(_RELEASE)
+        versions = self.facts().get("versions", {})
+        if not tables.keys() <= versions.keys():
+            versions |= {name: self._version(name) for name in tables}
+            release.publish(Manifest(), versions=versions)
+        writes = [partial(self._published(name).replace, rows) for name, rows in tables.items()]
+        concurrently(self.spark, writes)
+        versions |= {name: self._published(name).version() for name in tables}
+        release.publish(Manifest(), versions=versions, **facts)
+
+    def facts(self) -> dict[str, Any]:
+        """What was recorded by the last ``replace``."""
+        return self._published(_RELEASE).facts()
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows of ``NAME.parquet`` as a stream that takes up each new file once."""
@@ -49,17 +71,46 @@ class RawTables:
 
     def location(self, name: str) -> str:
         """The Parquet file or folder that holds the table now."""
-        return self._plain_path(name) if self._is_plain(name) else self._published(name).location()
+        if self._is_plain(name):
+            return self._plain_path(name)
+        table = self._published(name)
+        (part,) = table.manifest(self._version(name)).parts.values()
+        return f"{table.path}/{part}"
+
+    def files(self, name: str) -> list[File]:
+        """The files that hold the table now."""
+        return listing(self.spark, self.location(name))
 
     def signature(self, name: str) -> str:
         """A text that changes whenever the table does."""
-        return files.signature(self.spark, self.location(name))
+        return signature(self.files(name))
+
+    def _version(self, name: str) -> int:
+        versions = self.facts().get("versions", {})
+        return versions[name] if name in versions else self._published(name).version()
 
     def _plain_path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def _is_plain(self, name: str) -> bool:
-        return files.exists(self.spark, self._plain_path(name))
+        return exists(self.spark, self._plain_path(name))
 
     def _published(self, name: str) -> Table:
         return Table(self.spark, self.folder, name)
+
+
+class RevisedTables(RawTables):
+    """The tables published in ``folder``, and the ``originals`` of those that aren't."""
+
+    def __init__(self, originals: RawTables, folder: str) -> None:
+        super().__init__(originals.spark, folder)
+        self.originals = originals
+
+    def exists(self, name: str) -> bool:
+        return super().exists(name) or self.originals.exists(name)
+
+    def read(self, name: str) -> DataFrame:
+        return super().read(name) if super().exists(name) else self.originals.read(name)
+
+    def location(self, name: str) -> str:
+        return super().location(name) if super().exists(name) else self.originals.location(name)

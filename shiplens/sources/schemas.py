@@ -79,6 +79,10 @@ _COLUMNS = {
         ),
     ],
     "raw_category_translation": _columns("product_category_name", "product_category_name_english"),
+    "review_followups": [
+        *_columns("followup_id", of=LongType()),
+        *_columns("order_id", "review_score", "review_comment_message", "review_creation_date"),
+    ],
     "order_updates": [
         *_columns("update_id", of=LongType()),
         *_columns("operation"),

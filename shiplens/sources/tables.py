@@ -18,7 +18,7 @@ readers of an older version are never disturbed, and ``folders`` tells a retenti
 import json
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -28,6 +28,9 @@ from pyspark.sql.types import StructType
 
 from shiplens.operators.ranking import newest_per_key
 from shiplens.sources import files
+from shiplens.sources.buckets import BUCKET, with_bucket, with_keys_of
+
+MAX_PARTS = 17
 
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
@@ -61,15 +64,16 @@ class Table:
         self._version = 0
 
     def version(self) -> int:
-        """How many times the table has been published, found in a logarithmic number of probes."""
-        version, stride = self._version, 1
-        while stride:
-            if files.exists(self.spark, self._manifest_path(version + stride)):
-                version, stride = version + stride, 2 * stride
-            else:
-                stride //= 2
+        """How many times the table has been published. Older versions need not be there."""
+        version = self._version
+        if not files.exists(self.spark, self._manifest_path(version)):
+            names = files.names_in(self.spark, f"{self.path}/versions")
+            numbers = [name.removesuffix(".json") for name in names]
+            version = max(map(int, filter(str.isdigit, numbers)), default=0)
+        while files.exists(self.spark, self._manifest_path(version + 1)):
+            version += 1
         self._version = version
-        return version
+        return self._version
 
     def exists(self) -> bool:
         """Whether a write to the table has ever finished."""
@@ -125,10 +129,28 @@ class Table:
         self.publish(draft, **facts)
         return self.read_manifest(draft)
 
-    def append(self, rows: DataFrame, **facts: Any) -> None:
-        """Add rows as a new part."""
-        draft = self.draft(rows)
-        self.publish(Manifest(draft.schema, self.manifest().parts | draft.parts), **facts)
+    def append(
+        self,
+        rows: DataFrame,
+        max_parts: int = MAX_PARTS,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        **facts: Any,
+    ) -> None:
+        """Add rows as a new part, keeping the table within ``max_parts``.
+
+        Once it is full, the rows are rewritten together with the newest parts, as ``fold`` makes
+        them. An older part joins in only if it is no larger than those, so rows move rarely.
+        """
+        kept, folded, folded_bytes = dict(self.manifest().parts), [], 0
+        while kept and (folded or len(kept) >= max_parts):
+            part = next(reversed(kept))
+            part_bytes = files.size(self.spark, f"{self.path}/{kept[part]}")
+            if len(folded) > 1 and part_bytes > folded_bytes:
+                break
+            del kept[part]
+            folded, folded_bytes = [*folded, part], folded_bytes + part_bytes
+        draft = self.draft(fold(self.read(folded).unionByName(rows)) if folded else rows)
+        self.publish(Manifest(draft.schema, kept | draft.parts), **facts)
 
     def replace_parts(
         self, rows: DataFrame, part_column: str, parts: Sequence[str], **facts: Any
@@ -140,6 +162,8 @@ class Table:
         """
         folder = f"data/{uuid.uuid4().hex}"
         balanced = rows.hint("rebalance", part_column)
+        if BUCKET in rows.columns:
+            balanced = balanced.sortWithinPartitions(part_column, BUCKET)
         balanced.write.partitionBy(part_column).parquet(f"{self.path}/{folder}")
         kept = {part: at for part, at in self.manifest().parts.items() if part not in parts}
         written = {
@@ -157,9 +181,8 @@ class Table:
 class KeyedTable:
     """A table with one row per non-null key, where an upsert writes only the changed rows.
 
-    Readers lay the upserts over the base. After ``max_upserts`` of them, the next one folds
-    everything into a new base, which keeps reads cheap. The column ``written_in`` holds the
-    version that last changed each row.
+    Readers lay the upserts over the base; beyond ``max_upserts``, they are folded together. The
+    column ``written_in`` holds the version that last changed each row.
     """
 
     def __init__(
@@ -172,28 +195,30 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         parts = list(self.table.folders())
+        base = self.table.read(parts[:1]).drop(BUCKET)
         if len(parts) <= 1:
-            return self.table.read()
-        changed = newest_per_key(self.table.read(parts[1:]), self.key, ["written_in"])
-        return self._overlay(self.table.read(parts[:1]), changed)
+            return base
+        changed = self._newest(self.table.read(parts[1:]))
+        return changed.unionByName(base.join(changed, self.key, "left_anti"))
 
     def get(self, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys. If Spark can broadcast those, no other row is shuffled."""
-        versions = self.table.read().join(keys.select(*self.key).distinct(), self.key, "left_semi")
-        return newest_per_key(versions, self.key, ["written_in"])
+        """The current rows whose first key column is among ``keys``; few others are read."""
+        return self._newest(with_keys_of(self.table.read(), keys, self.key[0]))
 
     def last_upsert(self) -> DataFrame:
         """The rows that the latest upsert wrote."""
-        newest_part = self.table.read(list(self.table.folders())[-1:])
+        newest_part = self.table.read(list(self.table.folders())[-1:]).drop(BUCKET)
         return newest_part.filter(F.col("written_in") == self.table.version())
 
     def upsert(self, rows: DataFrame, **facts: Any) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
-        rows = rows.withColumn("written_in", F.lit(self.table.version() + 1))
-        if len(self.table.folders()) <= self.max_upserts:
-            self.table.append(rows, **facts)
-        else:
-            self.table.replace(self._overlay(self.read(), rows), **facts)
+        rows = self._clustered(rows.withColumn("written_in", F.lit(self.table.version() + 1)))
+        self.table.append(
+            rows, self.max_upserts + 1, lambda both: self._clustered(self._newest(both)), **facts
+        )
 
-    def _overlay(self, base: DataFrame, changed: DataFrame) -> DataFrame:
-        return changed.unionByName(base.join(changed, self.key, "left_anti"))
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return newest_per_key(versions.drop(BUCKET), self.key, ["written_in"])
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return with_bucket(rows, self.key[0]).sortWithinPartitions(BUCKET)

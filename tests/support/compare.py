@@ -1,9 +1,7 @@
 """Compare Spark results with rows computed another way."""
 
-import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -58,9 +56,7 @@ def assert_as_defined(actual: DataFrame, name: str, folder: str | Path) -> None:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text; after ``collect``, the plan as it was executed."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def _naive(value):

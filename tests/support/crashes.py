@@ -1,5 +1,6 @@
 """Stop a job at a chosen point, as the loss of its machine would."""
 
+import shutil
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -30,3 +31,13 @@ def forget_commits(target: str, batch: int) -> int:
         commit.unlink()
         commit.with_name(f".{batch}.crc").unlink()
     return len(commits)
+
+
+def remove_old_versions(table: Table) -> None:
+    """Do to a table that a test wrote what a retention job would: keep only the newest version."""
+    *old, _ = sorted(Path(table.path).glob("versions/*.json"))
+    for manifest in old:
+        manifest.unlink()
+    for folder in Path(table.path).glob("data/*"):
+        if not any(Path(kept).is_relative_to(folder) for kept in table.folders().values()):
+            shutil.rmtree(folder)

@@ -24,11 +24,21 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
 
 def add_file(folder: Path | str, name: str, rows: Iterable[tuple]) -> None:
     """Add rows to an input table as a new file, the way a feed delivers them."""
-    schema = to_arrow_schema(SCHEMAS[name])
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     location = Path(folder) / f"{name}.parquet"
     location.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), location / f"{uuid.uuid4().hex}.parquet")
+    _write(location / f"{uuid.uuid4().hex}.parquet", name, rows)
+
+
+def rewrite_file(folder: Path | str, name: str, rows: Iterable[tuple]) -> None:
+    """Put other rows into the only file of an input table."""
+    (file,) = Path(folder).glob(f"{name}.parquet/*.parquet")
+    _write(file, name, rows)
+
+
+def _write(file: Path, name: str, rows: Iterable[tuple]) -> None:
+    schema = to_arrow_schema(SCHEMAS[name])
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), file)
 
 
 def order(

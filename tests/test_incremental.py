@@ -2,14 +2,20 @@ from datetime import date, datetime
 
 import pytest
 
-from shiplens.incremental.geo_delay import delay_entries, delay_ledger, geo_delay_incremental
+from shiplens.incremental.geo_delay import (
+    customers_named_in,
+    delay_entries,
+    delay_ledger,
+    geo_delay_incremental,
+)
 from shiplens.incremental.history import order_status_history
 from shiplens.incremental.orders import OrderStore, orders_month_backfill, orders_upsert
 from shiplens.sources.raw import RawTables
+from shiplens.sources.tables import Table
 from shiplens.staging.updates import stage_updates
-from tests.support.compare import assert_as_defined, assert_rows, rows
-from tests.support.crashes import crash_before_publishing
-from tests.support.tables import add_file, customer, deletion, order, update
+from tests.support.compare import assert_as_defined, assert_rows, plan_of, rows
+from tests.support.crashes import crash_before_publishing, remove_old_versions
+from tests.support.tables import add_file, customer, deletion, order, rewrite_file, update
 
 
 @pytest.mark.parametrize(
@@ -49,13 +55,45 @@ def test_an_outdated_update_undoes_neither_a_newer_one_nor_a_delete(spark, shop,
     )
 
 
-def test_an_update_that_was_still_landing_is_picked_up_by_a_later_run(spark, shop, target):
-    source = shop(order_updates=[update(1, order("seen"), "2019-01-01 10:00")])
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (orders_upsert, "current_orders"),
+        (orders_month_backfill, "current_orders"),
+        (order_status_history, "order_status_history"),
+        (geo_delay_incremental, "geo_delay_entries"),
+    ],
+)
+def test_updates_stamped_at_or_long_before_the_last_are_applied(spark, shop, target, job, table):
+    seen = update(1, order("seen"), "2019-02-01 10:00")
+    source = shop(order_updates=[seen], raw_customers=[customer("c1")])
+    job(spark, source, target)
+    add_file(source, "order_updates", [update(2, order("same time"), "2019-02-01 10:00")])
+    with crash_before_publishing(table, Table(spark, target, table).version() + 1):
+        job(spark, source, target)
+    add_file(source, "order_updates", [update(3, order("weeks before"), "2019-01-01 08:00")])
+    assert_as_defined(job(spark, source, target), job.__name__, source)
+
+
+def test_a_feed_file_that_is_rewritten_is_read_again(spark, shop, target):
+    source = shop(order_updates=[update(1, order("a"), "2019-02-01")])
     orders_upsert(spark, source, target)
-    add_file(source, "order_updates", [update(2, order("landing"), "2019-01-01 09:59")])
-    add_file(source, "order_updates", [update(3, order("next"), "2019-01-01 10:01")])
-    merged = orders_upsert(spark, source, target).select("order_id")
-    assert_rows(merged, [("seen",), ("landing",), ("next",)])
+    rewrite_file(source, "order_updates", [update(2, order("b"), "2019-01-01")])
+    assert_rows(orders_upsert(spark, source, target).select("order_id"), [("a",), ("b",)])
+
+
+def test_a_small_batch_shuffles_only_its_own_customers(spark, large_sample, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    raw = RawTables(spark, large_sample)
+    named = customers_named_in(raw.read("order_updates").limit(5), raw.read("raw_customers"))
+    assert "hashpartitioning" not in plan_of(named)
+
+
+def test_the_backfill_needs_only_the_newest_version_of_the_orders(spark, shop, target):
+    source = shop(raw_orders=[order("a")], order_updates=[deletion(1, "a", "2019-01-01")])
+    orders_month_backfill(spark, source, target)
+    remove_old_versions(OrderStore(spark, target).table)
+    assert_rows(orders_month_backfill(spark, source, target), [(date(2018, 1, 1), 1, 0, 0, True)])
 
 
 def test_applying_a_batch_twice_changes_nothing(spark, untidy, target):

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shiplens.concurrency import concurrently
 from shiplens.operators.frames import literal_rows
 from shiplens.sources import files, scratch
+from shiplens.sources.raw import RawTables
 from shiplens.sources.tables import KeyedTable, Manifest, MissingTableError, Table
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
+from tests.support.crashes import crash_before_publishing, remove_old_versions
 
 
 @pytest.fixture
@@ -54,6 +56,43 @@ def test_a_new_reader_finds_the_latest_of_many_versions(spark, target, table):
         assert Table(spark, target, "numbers").version() == version
 
 
+def test_a_table_works_with_only_its_newest_version(spark, target, table):
+    for size in (1, 2, 3):
+        table.replace(spark.range(size))
+    remove_old_versions(table)
+    reopened = Table(spark, target, "numbers")
+    reopened.append(spark.range(3, 4))
+    assert (reopened.version(), table.read().count()) == (4, 4)
+
+
+def test_appending_keeps_the_parts_few_and_leaves_a_large_one_alone(spark, table):
+    table.append(spark.range(100, 50_000))
+    (large,) = table.folders()
+    for number in range(7):
+        table.append(spark.range(number, number + 1, numPartitions=1), max_parts=4)
+        assert len(table.folders()) <= 4 and large in table.folders()
+    assert_rows(table.read().filter("id < 100"), zip(range(7)))
+
+
+def test_a_few_keys_are_looked_up_by_their_buckets(spark, target):
+    keyed = KeyedTable(spark, target, "values", ["id"])
+    keyed.upsert(spark.range(50_000))
+    found = keyed.get(spark.range(7, 9)).select("id")
+    assert "In(key_bucket, [" in plan_of(found)
+    assert_rows(found, [(7,), (8,)])
+
+
+def test_raw_tables_are_replaced_together_or_not_at_all(spark, target):
+    raw = RawTables(spark, target)
+    with crash_before_publishing("second", 1):
+        raw.replace({"first": spark.range(1), "second": spark.range(1)})
+    assert not raw.exists("first")
+    raw.replace({"first": spark.range(2), "second": spark.range(2)})
+    with crash_before_publishing("second", 2):
+        raw.replace({"first": spark.range(3), "second": spark.range(3)})
+    assert raw.read("first").count() == raw.read("second").count() == 2
+
+
 def test_a_file_is_never_replaced(spark, target):
     files.create_text(spark, f"{target}/note", "first")
     with pytest.raises(FileExistsError):
