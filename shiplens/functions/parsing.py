@@ -14,6 +14,9 @@ from shiplens.functions.dates import EPOCH_WALL_CLOCK
 
 Parser = Callable[[ColumnOrName], Column]
 
+# The type in which cents are summed, so that no sum overflows.
+WIDE_CENTS = "decimal(20,0)"
+
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _DECIMAL = r"\A-?\d+(?:\.\d+)?\z"
 _INTEGER = r"\A-?\d{1,18}\z"

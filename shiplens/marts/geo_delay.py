@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiplens.functions.dates import DayMode, day_diff
-from shiplens.operators.joins import lookup
 from shiplens.staging.orders import DELIVERED_TS, ESTIMATED_TS, is_delivered
 
 
@@ -13,8 +12,8 @@ def delay_by_state(
 ) -> DataFrame:
     """Per customer state, the mean days from estimate to delivery and the orders behind it.
 
-    Orders shrink to one row per customer before the join, so even customer records that are
-    repeated many times, as in freshly landed files, can't multiply them.
+    Orders shrink to one row per customer before the join. So do the copies of a customer record,
+    which freshly landed files may hold in any number, and each of which counts its orders again.
     """
     delay = day_diff(DELIVERED_TS, ESTIMATED_TS, mode)
     per_customer = (
@@ -24,11 +23,10 @@ def delay_by_state(
         .agg(F.sum("delay").alias("delay_total"), F.count("delay").alias("orders"))
         .filter(F.col("orders") > 0)
     )
+    records = customers.groupBy("customer_id", "customer_state").agg(F.count("*").alias("copies"))
+    total, count = (F.sum(F.col(name) * F.col("copies")) for name in ("delay_total", "orders"))
     return (
-        lookup(customers, per_customer, "customer_id")
+        records.join(per_customer, "customer_id")
         .groupBy("customer_state")
-        .agg(
-            (F.sum("delay_total") / F.sum("orders")).alias("avg_delay_days"),
-            F.sum("orders").alias("delivered_orders"),
-        )
+        .agg((total / count).alias("avg_delay_days"), count.alias("delivered_orders"))
     )

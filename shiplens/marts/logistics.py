@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shiplens.functions.dates import DayMode, day_diff
 from shiplens.functions.measures import freight_ratio, latency_score
 from shiplens.functions.parsing import parse_decimal
-from shiplens.operators.joins import lookup
+from shiplens.operators.joins import salted_lookup
 from shiplens.operators.outliers import trim_high
 from shiplens.staging.items import order_totals
 from shiplens.staging.orders import DELIVERED_TS, ESTIMATED_TS, PURCHASE_TS, is_delivered
@@ -34,7 +34,7 @@ def score_deliveries(orders: DataFrame, items: DataFrame, mode: DayMode = "calen
     so they are trimmed before the items join them.
     """
     usual = trim_high(time_deliveries(orders, mode), "delivery_days_actual")
-    return lookup(usual, order_totals(items), "order_id", "left").select(
+    return salted_lookup(usual, order_totals(items), "order_id").select(
         *usual.columns,
         latency_score("latency_days", "delivery_days_estimated").alias("latency_score"),
         freight_ratio("freight_total", "items_price_total").alias("freight_ratio"),

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiplens.sources.scratch import spill
+
+ROWS_PER_SALT = 200_000
+
 
 def lookup(
     rows: DataFrame,
@@ -23,7 +27,7 @@ def lookup(
     ``table`` that was spilled is measured before ``rows`` are shuffled at all.
 
     Skew is judged by compressed size, so exact copies of a row are split late and coarsely. Remove
-    them first where the result allows.
+    them first where the result allows, and else use ``salted_lookup``.
 
     A null key matches nothing unless ``nulls_match`` is set. Where both sides hold each key once,
     use a plain join: it reuses their partitioning.
@@ -39,6 +43,25 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left join that spreads a frequent key over tasks even if its rows are exact copies.
+
+    The keys are counted first. The rows of a frequent one are dealt out in turn, about
+    ``ROWS_PER_SALT`` to a share, and its row of ``table`` goes to every share.
+    """
+    shares = F.ceil(F.count("*") / ROWS_PER_SALT).alias("_shares")
+    frequent = spill(rows.groupBy(key).agg(shares).filter(F.col("_shares") > 1))
+    if frequent.isEmpty():
+        return rows.join(table, key, "left")
+    turn = F.zeroifnull(F.monotonically_increasing_id() % F.col("_shares"))
+    every = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("_shares") - 1)))
+    rows, table = (
+        lookup(side, frequent, key, "left", nulls_match=True).withColumn("_salt", salt)
+        for side, salt in ((rows, turn), (table, every))
+    )
+    return rows.join(table, [key, "_salt"], "left").drop("_salt", "_shares")
+
+
 def orphan_keys(rows: DataFrame, column: str, target: DataFrame, target_column: str) -> DataFrame:
     """The values of ``column``, null included, that ``target`` lacks.
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiplens.functions import ColumnOrName
-from shiplens.operators.ordered import run_number, scan
+from shiplens.operators.ordered import row_number, run_number, scan
+
+_EARLY_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def top_per_group(
@@ -15,8 +17,10 @@ def top_per_group(
     """The first ``count`` rows of each group, numbered from 1 in the column ``position``.
 
     For counts up to 1,000, Spark applies the limit on both sides of the shuffle, so a hot group
-    sends no more than ``count`` rows from each task.
+    sends no more than ``count`` rows from each task. For more, groups are cut into ranges.
     """
+    if count > int(rows.sparkSession.conf.get(_EARLY_LIMIT)):
+        return scan(rows, by, order, position=row_number()).filter(F.col("position") <= count)
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     top = rows.withColumn("position", position).filter(F.col("position") <= count)
     return top.withColumn("position", F.col("position").cast("bigint"))

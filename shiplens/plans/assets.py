@@ -35,6 +35,7 @@ class Asset:
 
     ``define`` receives the raw tables or assets named in ``inputs``, in that order. ``parsed``
     lists the text columns of the first input that it types, so that unreadable values are reported.
+    ``reread`` lists the inputs that its definition and checks scan more than once.
     """
 
     name: str
@@ -44,6 +45,7 @@ class Asset:
     columns: str
     checks: tuple[Check, ...]
     checked_against: tuple[str, ...] = ()
+    reread: tuple[str, ...] = ()
     parsed: Mapping[str, Parser] = field(default_factory=dict)
 
     @property
@@ -138,6 +140,7 @@ _DECLARED = (
         name="logistics_efficiency",
         layer="mart",
         inputs=("stg_orders", "stg_order_items"),
+        reread=("stg_orders",),
         define=score_deliveries,
         columns="""
             order_id string, customer_id string, order_purchase_ts_utc timestamp,

@@ -5,11 +5,11 @@ together with the results of its checks and the state of the raw tables it was b
 """
 
 import logging
-from collections.abc import Iterable
-from functools import partial
+from collections.abc import Iterable, Mapping
+from functools import cache, partial
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shiplens.concurrency import concurrently
@@ -25,7 +25,7 @@ from shiplens.quality.checks import (
     run_checks,
 )
 from shiplens.sources.raw import RawTables
-from shiplens.sources.scratch import output_folder
+from shiplens.sources.scratch import output_folder, spill
 from shiplens.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -34,10 +34,13 @@ log = logging.getLogger(__name__)
 class Warehouse:
     """The assets in ``target`` that derive from the raw tables in ``source``."""
 
-    def __init__(self, spark: SparkSession, source: str, target: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, source: str | RawTables, target: str | None = None
+    ) -> None:
         self.spark = spark
-        self.raw = RawTables(spark, source)
+        self.raw = source if isinstance(source, RawTables) else RawTables(spark, source)
         self.target = output_folder(spark, target)
+        self._signature = self.raw.signature
         self._tables = {
             name: Table(spark, f"{self.target}/{asset.layer}", name)
             for name, asset in ASSETS.items()
@@ -60,11 +63,15 @@ class Warehouse:
         built_from = self._facts(name).get("built_from")
         return built_from is not None and built_from == self._signatures(name)
 
-    def rows(self, name: str) -> DataFrame:
-        """A raw table or an asset: its stored rows if they are current, else a view."""
+    def rows(self, name: str, held: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        """A raw table or an asset: as ``held``, or its stored rows if current, or else a view."""
         if name not in ASSETS:
             return self.raw.read(name)
-        return self.table(name).read() if self.is_current(name) else self._define(ASSETS[name])
+        if held and name in held:
+            return held[name]
+        if self.is_current(name):
+            return self.table(name).read()
+        return _define(ASSETS[name], [self.rows(source, held) for source in ASSETS[name].inputs])
 
     def register_views(self, names: Iterable[str] = ASSETS) -> None:
         """Make assets or raw tables available to ``spark.sql`` under their names."""
@@ -72,10 +79,16 @@ class Warehouse:
             self.rows(name).createOrReplaceTempView(name)
 
     def audit(self, names: Iterable[str]) -> list[CheckResult]:
-        """Run the declared checks of assets, stored or not, without building anything."""
+        """Run the declared checks of assets, stored or not, without publishing anything.
+
+        A mart that isn't stored is computed once for all its checks, and so are its inputs.
+        """
+        names = list(names)
+        held = self._hold(name for name in names if ASSETS[name].layer == "mart")
+        catalog = partial(self.rows, held=held)
 
         def check(name: str) -> list[CheckResult]:
-            return run_checks(name, self.rows(name), ASSETS[name].checks, self.rows)
+            return run_checks(name, catalog(name), ASSETS[name].checks, catalog)
 
         return list(chain(*concurrently(self.spark, (partial(check, name) for name in names))))
 
@@ -103,20 +116,12 @@ class Warehouse:
         """
         wanted = {ASSETS[name].name for name in names}
         self.raw.require(table for name in wanted for table in raw_tables_behind(name))
-        run = 1 + max(self._facts(name).get("run", 0) for name in ASSETS)
-        results: list[CheckResult] = []
-        untrusted: set[str] = set()
-        for stage in build_stages():
-            blocked = {name for name in stage if untrusted.intersection(ASSETS[name].depends_on)}
-            due = [name for name in stage if name in wanted - blocked]
-            stale = [ASSETS[name] for name in due if not (resume and self.is_current(name))]
-            concurrently(self.spark, (partial(self._build, asset, run, strict) for asset in stale))
-            if blocking:
-                results += self.check_results(*due)
-                untrusted |= blocked | {result.asset for result in results if not result.passed}
-        if untrusted:
-            left_out = sorted(wanted - {result.asset for result in results})
-            raise DataQualityError(f"{failures(results)}. Not built because of that: {left_out}")
+        # A build lists the files of each raw table once.
+        self._signature = cache(self.raw.signature)
+        try:
+            self._build_in_stages(wanted, resume, blocking, strict)
+        finally:
+            self._signature = self.raw.signature
 
     def publish(self, name: str, strict: bool = False) -> DataFrame:
         """Rebuild one asset and return its stored rows."""
@@ -145,46 +150,78 @@ class Warehouse:
         return self.table(name).facts()
 
     def _signatures(self, name: str) -> dict[str, str]:
-        return {table: self.raw.signature(table) for table in sorted(raw_tables_behind(name))}
+        return {table: self._signature(table) for table in sorted(raw_tables_behind(name))}
+
+    def _hold(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Spill, once each, those of the assets and of their inputs that aren't stored."""
+        wanted, held = set(names), {}
+        for stage in reversed(build_stages()):
+            wanted -= {name for name in stage if name in wanted and self.is_current(name)}
+            wanted.update(*(ASSETS[name].inputs for name in stage if name in wanted))
 
-    def _define(self, asset: Asset) -> DataFrame:
-        rows = asset.define(*map(self.rows, asset.inputs))
-        require_columns(asset.name, rows, asset.columns)
-        return rows
+        def compute(name: str) -> DataFrame:
+            return spill(self.rows(name, held))
+
+        for stage in build_stages():
+            due = [name for name in stage if name in wanted]
+            spilled = concurrently(self.spark, (partial(compute, name) for name in due))
+            held.update(zip(due, spilled))
+        return held
+
+    def _build_in_stages(
+        self, wanted: set[str], resume: bool, blocking: bool, strict: bool
+    ) -> None:
+        run = 1 + max(self._facts(name).get("run", 0) for name in ASSETS)
+        results: list[CheckResult] = []
+        untrusted: set[str] = set()
+        for stage in build_stages():
+            blocked = {name for name in stage if untrusted.intersection(ASSETS[name].depends_on)}
+            due = [name for name in stage if name in wanted - blocked]
+            stale = [ASSETS[name] for name in due if not (resume and self.is_current(name))]
+            concurrently(self.spark, (partial(self._build, asset, run, strict) for asset in stale))
+            if blocking:
+                results += self.check_results(*due)
+                untrusted |= blocked | {result.asset for result in results if not result.passed}
+        if untrusted:
+            left_out = sorted(wanted - {result.asset for result in results})
+            raise DataQualityError(f"{failures(results)}. Not built because of that: {left_out}")
 
     def _build(self, asset: Asset, run: int, strict: bool) -> None:
         """Write, check and only then publish, so that a finished asset is always a checked one."""
         built_from = self._signatures(asset.name)
         table = self.table(asset.name)
-        draft, unreadable = concurrently(
-            self.spark,
-            [lambda: table.draft(self._define(asset)), lambda: self._count_unreadable(asset)],
-        )
+        catalog = partial(self.rows, held=self._hold(asset.reread))
+        first, *others = map(catalog, asset.inputs)
+        # Unreadable values are counted on the way, in the scan that stages them.
+        counts = [F.count_if(is_unreadable(*pair)).alias(pair[0]) for pair in asset.parsed.items()]
+        observation = Observation()
+        observed = first.observe(observation, *counts) if counts else first
+        draft = table.draft(_define(asset, [observed, *others]))
+        unreadable = observation.get if counts else {}
         if any(unreadable.values()):
             message = f"{asset.inputs[0]} has unreadable values: {unreadable}"
             if strict:
                 raise DataQualityError(message)
             log.warning(message)
-        results = run_checks(asset.name, table.read_manifest(draft), asset.checks, self.rows)
+        results = run_checks(asset.name, table.read_manifest(draft), asset.checks, catalog)
         checks = [result._asdict() for result in results]
         table.publish(draft, run=run, built_from=built_from, unreadable=unreadable, checks=checks)
         log.info("Built %s in run %d", asset.name, run)
         if failed := failures(results):
             log.warning(failed)
 
-    def _count_unreadable(self, asset: Asset) -> dict[str, int]:
-        counts = [
-            F.count_if(is_unreadable(column, parse)).alias(column)
-            for column, parse in asset.parsed.items()
-        ]
-        return self.rows(asset.inputs[0]).agg(*counts).first().asDict() if counts else {}
-
     def _describe(self, asset: Asset) -> tuple:
         results = self.check_results(asset.name)
         failed = sum(not result.passed for result in results)
         return asset.name, asset.layer, self._facts(asset.name)["run"], len(results), failed
 
 
+def _define(asset: Asset, inputs: Iterable[DataFrame]) -> DataFrame:
+    rows = asset.define(*inputs)
+    require_columns(asset.name, rows, asset.columns)
+    return rows
+
+
 def warehouse_build(
     spark: SparkSession,
     source: str,

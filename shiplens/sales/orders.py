@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiplens import statuses
-from shiplens.functions.parsing import parse_cents, parse_decimal
+from shiplens.functions.parsing import WIDE_CENTS, parse_cents, parse_decimal
 from shiplens.sources.raw import RawTables
 from shiplens.sources.scratch import output_folder
 from shiplens.sources.tables import Table
@@ -55,13 +55,18 @@ def order_fact(spark: SparkSession, source: str, target: str | None = None) -> D
 
 
 def order_funnel(spark: SparkSession, source: str) -> DataFrame:
-    """Show how far each month's orders have come by now, and what share was called off."""
-    steps = {
-        "paid": statuses.PURCHASED,
-        "shipped": statuses.SHIPPED,
-        **{status: (status,) for status in (statuses.DELIVERED, *statuses.CALLED_OFF)},
-    }
-    counts = [F.count_if(F.col("order_status").isin(*steps[name])).alias(name) for name in steps]
+    """Show how far each month's orders have come, and what share was called off.
+
+    A step is reached if its time or that of a later step is recorded, or if the status implies it.
+    So an order that was shipped and then canceled still counts as paid and shipped.
+    """
+    status = F.col("order_status")
+    delivered = F.isnotnull("recorded_delivery_ts") | (status == statuses.DELIVERED)
+    shipped = delivered | F.isnotnull("carrier_ts") | status.isin(*statuses.SHIPPED)
+    paid = shipped | F.isnotnull("approved_ts") | status.isin(*statuses.PURCHASED)
+    steps = {"paid": paid, "shipped": shipped, "delivered": delivered}
+    steps |= {name: status == name for name in statuses.CALLED_OFF}
+    counts = [F.count_if(reached).alias(name) for name, reached in steps.items()]
     return (
         Marketplace(spark, source)
         .orders()
@@ -74,7 +79,8 @@ def order_funnel(spark: SparkSession, source: str) -> DataFrame:
 def payment_reconciliation(spark: SparkSession, source: str, tolerance_cents: int = 1) -> DataFrame:
     """Compare what each order was billed with what was paid, in exact cents.
 
-    All item rows count, billable or not, since the customer was charged for all of them.
+    All item rows count, billable or not, since the customer was charged for all of them. A sum too
+    large for a 64-bit number is shown as null, and the outcome is still right.
     """
     raw = RawTables(spark, source)
     billed = _sum_cents(raw.read("raw_order_items"), ["price", "freight_value"], "billed")
@@ -91,9 +97,9 @@ def payment_reconciliation(spark: SparkSession, source: str, tolerance_cents: in
     )
     return billed.join(paid, "order_id", "full").select(
         "order_id",
-        billed_cents.alias("billed_cents"),
-        paid_cents.alias("paid_cents"),
-        difference.alias("difference_cents"),
+        billed_cents.try_cast("bigint").alias("billed_cents"),
+        paid_cents.try_cast("bigint").alias("paid_cents"),
+        difference.try_cast("bigint").alias("difference_cents"),
         outcome.alias("outcome"),
     )
 
@@ -101,7 +107,7 @@ def payment_reconciliation(spark: SparkSession, source: str, tolerance_cents: in
 def _sum_cents(rows: DataFrame, amounts: list[str], name: str) -> DataFrame:
     """Per order, a struct of the ``cents`` in its distinct rows and the ``gaps`` among them."""
     typed = rows.distinct().withColumns({amount: parse_cents(amount) for amount in amounts})
-    cents: Column = sum(F.zeroifnull(amount) for amount in amounts)
+    cents: Column = sum(F.zeroifnull(amount).cast(WIDE_CENTS) for amount in amounts)
     gaps: Column = sum(F.count_if(F.col(amount).isNull()) for amount in amounts)
     return typed.groupBy("order_id").agg(
         F.struct(F.sum(cents).alias("cents"), gaps.alias("gaps")).alias(name)

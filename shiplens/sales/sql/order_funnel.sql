@@ -5,9 +5,12 @@ SELECT
     count(*) AS placed,
     count(*) FILTER (
         order_status IN ('approved', 'invoiced', 'processing', 'shipped', 'delivered')
+        OR coalesce(approved_ts, carrier_ts, recorded_ts) IS NOT NULL
     ) AS paid,
-    count(*) FILTER (order_status IN ('shipped', 'delivered')) AS shipped,
-    count(*) FILTER (order_status = 'delivered') AS delivered,
+    count(*) FILTER (
+        order_status IN ('shipped', 'delivered') OR coalesce(carrier_ts, recorded_ts) IS NOT NULL
+    ) AS shipped,
+    count(*) FILTER (order_status = 'delivered' OR recorded_ts IS NOT NULL) AS delivered,
     count(*) FILTER (order_status = 'canceled') AS canceled,
     count(*) FILTER (order_status = 'unavailable') AS unavailable,
     (canceled + unavailable) / placed AS lost_share

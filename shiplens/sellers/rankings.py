@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiplens.functions.dates import month_number
+from shiplens.functions.parsing import WIDE_CENTS
 from shiplens.marts.sellers import rank_sellers
 from shiplens.operators.effects import two_way_effects
 from shiplens.operators.joins import lookup
@@ -64,7 +65,7 @@ def seller_revenue_share(spark: SparkSession, source: str) -> DataFrame:
     revenues = (
         lookup(items, market.sales(), "order_id", "left_semi")
         .groupBy("seller_id")
-        .agg(F.sum("price_cents").alias("revenue_cents"))
+        .agg(F.sum(F.col("price_cents").cast(WIDE_CENTS)).alias("revenue_cents"))
     )
     return scan(
         revenues,
@@ -75,10 +76,10 @@ def seller_revenue_share(spark: SparkSession, source: str) -> DataFrame:
         total=group_sum("revenue_cents"),
     ).select(
         "seller_id",
-        "revenue_cents",
+        F.col("revenue_cents").try_cast("bigint"),
         "position",
-        F.try_divide("revenue_cents", "total").alias("revenue_share"),
-        F.try_divide("so_far", "total").alias("cumulative_share"),
+        F.try_divide(F.col("revenue_cents").cast("double"), "total").alias("revenue_share"),
+        F.try_divide(F.col("so_far").cast("double"), "total").alias("cumulative_share"),
     )
 
 

@@ -32,20 +32,25 @@ class Marketplace:
         self.raw = RawTables(spark, source)
         self._centres: DataFrame | None = None
 
-    def orders(self, in_status: Sequence[str] | None = None) -> DataFrame:
-        """One row per order with the columns of ``order_timeline``."""
+    def orders(
+        self, in_status: Sequence[str] | None = None, known: Sequence[str] = ()
+    ) -> DataFrame:
+        """One row per order with the columns of ``order_timeline``, if those ``known`` are."""
         rows = self.raw.read("raw_orders")
         if in_status:
             rows = rows.filter(F.col("order_status").isin(*in_status))
-        return order_timeline(rows).dropDuplicates(["order_id"])
+        # Rows of one id are copies. With all the text in the key, they merge without being sorted.
+        return _without_nulls(order_timeline(rows), known).dropDuplicates(
+            ["order_id", "customer_id", "order_status"]
+        )
 
     def deliveries(self, *known: str) -> DataFrame:
         """Delivered orders in which the columns ``known`` aren't null."""
-        return _without_nulls(self.orders([statuses.DELIVERED]), known)
+        return self.orders([statuses.DELIVERED], known)
 
     def sales(self) -> DataFrame:
         """Orders that were paid for, not called off, and have a purchase time."""
-        return _without_nulls(self.orders(statuses.PURCHASED), ["purchase_ts"])
+        return self.orders(statuses.PURCHASED, ["purchase_ts"])
 
     def purchases(self) -> DataFrame:
         """Sales to a known person, with the customer's columns."""

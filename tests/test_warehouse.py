@@ -9,7 +9,7 @@ from shiplens.plans.warehouse import Warehouse, warehouse_build, warehouse_build
 from shiplens.quality.checks import DataQualityError, run_checks
 from shiplens.sources.tables import MissingTableError, Table
 from tests.support.compare import assert_as_defined, assert_rows, query, rows
-from tests.support.tables import add_file, customer, item, order, product
+from tests.support.tables import add_file, customer, item, order, product, rewrite_file
 
 
 def stored_files(folder):
@@ -130,6 +130,13 @@ def test_extracts_are_sorted_and_come_from_the_stored_mart(spark, shop, target):
     assert Warehouse(spark, source, target).table("geo_delivery_delay").version() == 1
 
 
+def test_a_rewritten_file_of_the_same_size_makes_the_mart_stale(spark, shop, target):
+    source = shop(raw_orders=[order("a")], raw_customers=[customer("c1", state="SP")])
+    dashboard.geo_delay_ranked(spark, source, target)
+    rewrite_file(source, "raw_customers", [customer("c1", state="RJ")])
+    assert rows(dashboard.geo_delay_ranked(spark, source, target)) == [(1, "RJ", -5.0, 1)]
+
+
 def test_the_scatter_sample_stands_for_every_score(spark, sample):
     population = query(sample, "FROM orders", orders="reviewed_latency").to_pandas()
     population["stratum"] = (population.review_score + 0.5).floordiv(1).clip(1, 5).astype("int64")
