@@ -9,13 +9,16 @@ from datetime import date
 from shiplens.jobs import JOBS
 from shiplens.quality.checks import DataQualityError
 from shiplens.session import build_session
+from shiplens.sources.csv_feeds import read_manifest
 from shiplens.sources.tables import MissingTableError
 from shiplens.streaming.runtime import Pace
 
 log = logging.getLogger(__name__)
 
 _FOLDERS = {"source": "the folder with the input", "target": "the folder for the job's tables"}
-_OPTION_TYPES = {int: int, float: float, str: str, date: date.fromisoformat}
+_OPTION_TYPES = {int: int, float: float, str: str}
+_OPTION_TYPES |= dict.fromkeys([date, date | None], date.fromisoformat)
+_MANIFEST_HELP = 'a JSON list of {"file_name": ..., "table": ..., "splittable": true or false}'
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -58,6 +61,10 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
         elif kind is Pace:
             command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
             command.add_argument("--interval", help='keep running, with a batch every "5 minutes"')
+        elif name == "feeds":
+            command.add_argument(
+                "--manifest", dest=name, type=read_manifest, default=default, help=_MANIFEST_HELP
+            )
         elif name in _FOLDERS:
             command.add_argument(flag, required=default is parameter.empty, help=_FOLDERS[name])
         elif parse := _OPTION_TYPES.get(kind):

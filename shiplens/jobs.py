@@ -6,11 +6,11 @@ tables also take a ``target`` folder.
 
 from shiplens.customers import loyalty, value
 from shiplens.delivery import backlog, geography, outliers, promises, satisfaction, timing
-from shiplens.incremental import geo_delay, history
+from shiplens.incremental import erasure, geo_delay, history
 from shiplens.incremental import orders as stored_orders
 from shiplens.models import customers, delivery, demand, depots, recommendations, reviews
-from shiplens.plans import dashboard, ingest, publish, warehouse
-from shiplens.quality import keys, times, values
+from shiplens.plans import changes, dashboard, ingest, publish, warehouse
+from shiplens.quality import addresses, keys, times, values
 from shiplens.sales import orders, products, revenue
 from shiplens.sellers import punctuality, rankings, reach
 from shiplens.streaming import orders as order_streams
@@ -20,10 +20,12 @@ from shiplens.streaming import updates as update_streams
 _JOBS = (
     ingest.raw_files_ready,
     ingest.ingest_raw_files,
+    ingest.publish_complete_exports,
     ingest.ingest_review_files,
     ingest.csv_to_geo_delay,
     warehouse.warehouse_build,
     warehouse.warehouse_build_resume,
+    changes.warehouse_change_audit,
     publish.stg_orders,
     publish.stg_order_items,
     publish.stg_products,
@@ -48,6 +50,7 @@ _JOBS = (
     values.dq_raw_values,
     values.dq_item_drop_reasons,
     values.raw_column_profile,
+    addresses.address_state_repair,
     timing.order_local_times,
     timing.day_diff_modes,
     timing.stage_durations,
@@ -90,6 +93,7 @@ _JOBS = (
     history.order_status_history,
     history.status_transitions,
     geo_delay.geo_delay_incremental,
+    erasure.erased_orders_purge,
     order_streams.stream_ingest_orders,
     order_streams.stream_geo_delay,
     order_streams.stream_customer_retention,

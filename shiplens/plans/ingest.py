@@ -6,18 +6,20 @@ their source. What can't be loaded goes to ``quarantine/``.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiplens.concurrency import concurrently
 from shiplens.operators.frames import literal_rows
+from shiplens.operators.joins import lookup
 from shiplens.plans.dashboard import geo_delay_ranked
 from shiplens.plans.warehouse import Warehouse
+from shiplens.quality.checks import DataQualityError
 from shiplens.sources.csv_feeds import (
     MANIFEST,
     Feed,
+    list_folder,
     loaded_rows,
     parse_drops,
     read_folder,
@@ -27,36 +29,77 @@ from shiplens.sources.raw import RawTables
 from shiplens.sources.scratch import output_folder, spill
 from shiplens.sources.tables import Table
 
+ALL_FEEDS = tuple(MANIFEST.values())
+
 
 def load_feeds(
-    spark: SparkSession, source: str, target: str, feeds: Sequence[Feed], quarantine: str
+    spark: SparkSession,
+    source: str,
+    target: str,
+    feeds: Sequence[Feed],
+    quarantine: str,
+    require_complete: bool = False,
 ) -> DataFrame:
     """Replace the raw table of each feed and the table ``quarantine``; return the records.
 
-    The files are parsed once, however many feeds there are. A feed without files leaves an empty
-    table.
+    The files are parsed once, however many feeds there are. A feed without a sound file leaves an
+    empty table, unless ``require_complete`` stops the load before anything is replaced.
     """
+    records = _parse(spark, source, feeds)
+    if require_complete:
+        sound = records.filter(F.col("is_file") & F.isnull("problem")).select("table_name")
+        filled = {table for (table,) in sound.distinct().collect()}
+        if lacking := [feed.file_name for feed in feeds if feed.table not in filled]:
+            raise DataQualityError(f"The export has no sound file of {lacking}")
+    raw, aside = RawTables(spark, f"{target}/raw"), Table(spark, f"{target}/quarantine", quarantine)
+    tables = {feed.table: loaded_rows(records, feed) for feed in feeds}
+    rejected = rejected_rows(records)
+    concurrently(spark, [lambda: raw.replace(tables), lambda: aside.replace(rejected)])
+    raw.require(tables)
+    return records
+
+
+def _parse(spark: SparkSession, source: str, feeds: Sequence[Feed]) -> DataFrame:
     landed = RawTables(spark, source)
     if landed.exists("csv_drops"):
-        records = spill(parse_drops(landed.read("csv_drops"), feeds), partition_by=["table_name"])
-    else:
-        records = read_folder(spark, source, feeds)
-    raw = RawTables(spark, f"{target}/raw")
-    loads = {Table(spark, raw.folder, feed.table): loaded_rows(records, feed) for feed in feeds}
-    loads[Table(spark, f"{target}/quarantine", quarantine)] = rejected_rows(records)
-    concurrently(spark, (partial(table.replace, rows) for table, rows in loads.items()))
-    raw.require(feed.table for feed in feeds)
-    return records
+        return spill(parse_drops(landed.read("csv_drops"), feeds), partition_by=["table_name"])
+    return read_folder(spark, source, feeds)
+
+
+def _landed_files(spark: SparkSession, source: str, feeds: Sequence[Feed]) -> DataFrame:
+    """Each file's ``file_id``, ``batch_id``, ``table_name``, ``bytes`` and order of ``arrival``."""
+    landed = RawTables(spark, source)
+    if not landed.exists("csv_drops"):
+        return list_folder(spark, source, feeds).withColumn("arrival", F.lit(0))
+    names = [F.lit(name) for feed in feeds for name in (feed.file_name, feed.table)]
+    return landed.read("csv_drops").select(
+        "file_id",
+        "batch_id",
+        "file_name",
+        F.create_map(*names)[F.col("file_name")].alias("table_name"),
+        F.zeroifnull(F.octet_length("content")).alias("bytes"),
+        F.struct("arrived_at", "file_id").alias("arrival"),
+    )
+
+
+def _batch_columns(files: DataFrame) -> list[str]:
+    """A real folder is reported with its path, ``export``, beside its id."""
+    return [name for name in ("batch_id", "export") if name in files.columns]
 
 
 def ingest_raw_files(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    feeds: Sequence[Feed] = tuple(MANIFEST.values()),
+    feeds: Sequence[Feed] = ALL_FEEDS,
+    require_complete: bool = False,
 ) -> DataFrame:
-    """Load all feeds, replacing earlier loads, and count per table what was loaded or rejected."""
-    records = load_feeds(spark, source, output_folder(spark, target), feeds, "raw_files")
+    """Load all feeds, replacing earlier loads, and count per table what was loaded or rejected.
+
+    With ``require_complete``, a feed without a sound file stops the job with nothing replaced.
+    """
+    target = output_folder(spark, target)
+    records = load_feeds(spark, source, target, feeds, "raw_files", require_complete)
     is_file, is_sound = F.col("is_file"), F.col("problem").isNull()
     tallies = {
         "files_loaded": F.count_if(is_file & is_sound),
@@ -77,28 +120,92 @@ def ingest_review_files(spark: SparkSession, source: str, target: str | None = N
     return loaded_rows(records, feed, "file_id")
 
 
-def raw_files_ready(spark: SparkSession, source: str) -> DataFrame:
-    """Tell for each export batch which files of the manifest have landed with some content."""
-    expected = sorted(feed.file_name for feed in MANIFEST.values())
-    is_expected = F.col("file_name").isin(expected)
-    has_landed = is_expected & (F.col("content") != "")
-    batches = (
-        RawTables(spark, source)
-        .read("csv_drops")
-        .groupBy("batch_id")
-        .agg(
-            # The set can only hold the manifest's names.
-            F.collect_set(F.when(has_landed, F.col("file_name"))).alias("present"),
-            F.count_if(~is_expected).alias("stray_files"),
-        )
+def raw_files_ready(
+    spark: SparkSession, source: str, feeds: Sequence[Feed] = ALL_FEEDS
+) -> DataFrame:
+    """Tell for each export batch or folder which files of the manifest have some content."""
+    files = _landed_files(spark, source, feeds)
+    batches = files.groupBy(*_batch_columns(files)).agg(
+        # The set can only hold the manifest's tables.
+        F.collect_set(F.when(F.col("bytes") > 0, F.col("table_name"))).alias("present"),
+        F.count_if(F.isnull("table_name")).alias("stray_files"),
     )
+    missing = [
+        F.when(~F.array_contains("present", feed.table), feed.file_name)
+        for feed in sorted(feeds, key=lambda feed: feed.file_name)
+    ]
     return batches.select(
-        "batch_id",
+        *_batch_columns(files),
         F.size("present").cast("bigint").alias("files_present"),
-        F.array_join(F.array_except(F.lit(expected), "present"), ",").alias("missing_files"),
+        F.concat_ws(",", *missing).alias("missing_files"),
         "stray_files",
-        F.array_contains("present", MANIFEST["orders"].file_name).alias("orders_ready"),
-        (F.size("present") == len(expected)).alias("ready"),
+        F.array_contains("present", MANIFEST["orders"].table).alias("orders_ready"),
+        (F.size("present") == len(feeds)).alias("ready"),
+    )
+
+
+def publish_complete_exports(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    feeds: Sequence[Feed] = ALL_FEEDS,
+    strict: bool = False,
+) -> DataFrame:
+    """Replace the raw tables from the complete exports alone, and report on every export's files.
+
+    An export, a batch or a folder, is accepted if each feed's newest file has the right header.
+    So an absent or empty file never wipes a good table, and without any accepted export the tables
+    stay as they are. The report is stored as ``checks/export_readiness`` before anything is
+    replaced; with ``strict``, any refused export then stops the job. The files of refused exports
+    and the rejected records of the others go to ``quarantine/exports``.
+    """
+    target = output_folder(spark, target)
+    files, records = _landed_files(spark, source, feeds), _parse(spark, source, feeds)
+    newest = files.dropna(subset="table_name").groupBy("batch_id", "file_name")
+    newest = spill(newest.agg(F.max_by("file_id", "arrival").alias("file_id")).drop("file_name"))
+    records = lookup(records, newest, "file_id")
+    exports = files.select(*_batch_columns(files)).distinct()
+    report = Table(spark, f"{target}/checks", "export_readiness").replace(
+        _readiness(exports, records, feeds)
+    )
+
+    accepted = F.col("export_accepted")
+    any_accepted, all_accepted = report.agg(F.bool_or(accepted), F.bool_and(accepted)).first()
+    records = lookup(records, spill(report.select("batch_id", accepted).distinct()), "batch_id")
+    refusal = F.when(F.col("is_file") & ~accepted, "incomplete_export")
+    Table(spark, f"{target}/quarantine", "exports").replace(
+        rejected_rows(records.withColumn("problem", F.coalesce("problem", refusal)))
+    )
+    if strict and all_accepted is False:
+        raise DataQualityError(f"Some exports are incomplete; see {target}/checks/export_readiness")
+    if any_accepted:
+        tables = {feed.table: loaded_rows(records.filter(accepted), feed) for feed in feeds}
+        RawTables(spark, f"{target}/raw").replace(tables)
+    return report
+
+
+def _readiness(exports: DataFrame, records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    is_file, is_sound = F.col("is_file"), F.isnull("problem")
+    file_problem = F.max(F.when(is_file, F.col("problem")))
+    found = records.groupBy("batch_id", "table_name").agg(
+        F.when(file_problem.isNull(), "ok")
+        .when(file_problem.isin("no_content", "no_header"), "empty")
+        .when(file_problem == "wrong_header", "bad_header")
+        .otherwise(file_problem)
+        .alias("file_state"),
+        F.count_if(~is_file & is_sound).alias("rows_loaded"),
+        F.count_if(~is_file & ~is_sound).alias("rows_rejected"),
+    )
+    accepted = F.col("export_accepted")
+    counts = ("rows_loaded", "rows_rejected")
+    all_ok = F.bool_and(F.col("file_state") == "ok").over(Window.partitionBy("batch_id"))
+    return (
+        exports.withColumn("table_name", F.explode(F.lit([feed.table for feed in feeds])))
+        .join(found, ["batch_id", "table_name"], "left")
+        .fillna({"file_state": "absent"})
+        .withColumn("export_accepted", all_ok)
+        .withColumns({name: F.when(accepted, F.col(name)).otherwise(0) for name in counts})
+        .select(*exports.columns, "table_name", "file_state", accepted, *counts)
     )
 
 

@@ -13,9 +13,13 @@ fields         a sound record's fields, with missing values as null
 ============== ===============================================================================
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -23,6 +27,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from shiplens.functions.parsing import parse_decimal
 from shiplens.operators.frames import union_all
 from shiplens.operators.joins import lookup
+from shiplens.sources import files
 from shiplens.sources.schemas import SCHEMAS
 from shiplens.sources.scratch import spill
 from shiplens.sources.tables import MissingTableError, require_identifier
@@ -42,7 +47,7 @@ class Feed:
     """A file of the export and the raw table that it fills.
 
     Clear ``multiline`` for a feed that never has line breaks inside quotes. Spark can then split
-    one large file in a folder over many tasks.
+    one large file in a folder over many tasks, and a file that does have one is rejected whole.
     """
 
     file_name: str
@@ -70,6 +75,56 @@ MANIFEST = {
 }
 
 
+def read_manifest(path: str) -> tuple[Feed, ...]:
+    """The feeds in a JSON list, each with ``file_name``, ``table`` and maybe ``splittable``."""
+    entries = json.loads(Path(path).read_text(encoding="utf-8"))
+    tables = [entry["table"] for entry in entries]
+    if not tables or len(set(tables)) < len(tables) or not SCHEMAS.keys() >= set(tables):
+        raise ValueError(f"A manifest names some of {list(SCHEMAS)} once each, not {tables}")
+    return tuple(
+        Feed(entry["file_name"], table, SCHEMAS[table], multiline=not entry.get("splittable"))
+        for table, entry in zip(tables, entries)
+    )
+
+
+def list_folder(spark: SparkSession, folder: str, feeds: Sequence[Feed]) -> DataFrame:
+    """One row per file anywhere under ``folder``, empty ones included.
+
+    The ``export`` is the folder that holds the file, and ``batch_id`` a hash of it. ``table_name``
+    is that of the file's feed, if it has one.
+    """
+
+    def describe(file: files.File) -> dict:
+        export, _, name = file.path.rpartition("/")
+        table = next((feed.table for feed in feeds if fnmatchcase(name, feed.file_name)), None)
+        return {"file_name": file.path, "export": export, "table_name": table, "bytes": file.length}
+
+    if not files.exists(spark, folder):
+        raise MissingTableError(f"There is no folder {folder}")
+    texts = [(name, pa.string()) for name in ("file_name", "export", "table_name")]
+    listed = list(map(describe, files.listing(spark, folder)))
+    table = pa.Table.from_pylist(listed, pa.schema([*texts, ("bytes", pa.int64())]))
+    ids = {"file_id": F.xxhash64("file_name"), "batch_id": F.xxhash64("export")}
+    return spark.createDataFrame(table).withColumns(ids)
+
+
+def stream_folder(
+    spark: SparkSession, folder: str, feed: Feed, files_per_batch: int | None
+) -> DataFrame:
+    """A feed's files anywhere under ``folder``, as a stream for ``parse_drops``.
+
+    Each file is taken up whole, once it has any content.
+    """
+    reader = spark.readStream.options(pathGlobFilter=feed.file_name, recursiveFileLookup=True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(folder, wholetext=True).select(
+        F.xxhash64(_file_path()).alias("file_id"),
+        F.lit(feed.file_name).alias("file_name"),
+        F.col("value").alias("content"),
+    )
+
+
 def parse_drops(
     drops: DataFrame, feeds: Sequence[Feed], missing: Sequence[str] = MISSING_VALUES
 ) -> DataFrame:
@@ -108,19 +163,27 @@ def read_folder(
     """The records of the feeds' files anywhere under ``folder``, read with Spark's CSV source.
 
     Files of any size are streamed through. Each is parsed once, into the shared scratch folder. A
-    file without a single line is passed over.
+    file without a single line is rejected for its missing header.
     """
-    parsed = union_all(_read_feed(spark, folder, feed) for feed in feeds)
-    if not parsed.inputFiles():
+    listed = list_folder(spark, folder, feeds).dropna(subset="table_name")
+    if listed.isEmpty():
         raise MissingTableError(f"{folder} holds none of {[feed.file_name for feed in feeds]}")
+    parsed = union_all(_read_feed(spark, folder, feed) for feed in feeds)
     lines = spill(parsed, partition_by=["table_name"])
-    headers = lines.groupBy("file_name").agg(
-        F.min("place").alias("header_place"),
-        F.when(~F.min_by("names_columns", "place"), "wrong_header").alias("file_problem"),
+    file_problem = F.when(~F.min_by("names_columns", "place"), "wrong_header").when(
+        F.bool_or("is_torn"), "quoted_line_break"
+    )
+    headers = spill(
+        lines.groupBy("file_name").agg(
+            F.min("place").alias("header_place"), file_problem.alias("file_problem")
+        )
     )
-    is_header = F.col("place") == F.col("header_place")
-    judged = lookup(lines, spill(headers), "file_name")
-    pieces = judged.filter(is_header | F.col("file_problem").isNull())
+    is_header = F.col("place").eqNullSafe(F.col("header_place"))
+    judged = lookup(lines, headers, "file_name").filter(is_header | F.isnull("file_problem"))
+    blank = listed.join(headers, "file_name", "left_anti").select(
+        "file_id", "file_name", "table_name", F.lit("no_header").alias("file_problem")
+    )
+    pieces = judged.unionByName(spill(blank), allowMissingColumns=True)
     return _as_records(pieces, is_header, F.col("text").isNotNull(), missing)
 
 
@@ -152,8 +215,46 @@ def _split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
+def _file_path() -> Column:
+    """The path of a row's file as a listing spells it, without the escapes of a URL."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
 def _read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """All records of a feed, headers included, with their ``place`` in the file."""
+    read = _read_whole_files if feed.multiline else _read_lines
+    return read(spark, folder, feed).select(
+        F.xxhash64(_file_path()).alias("file_id"),
+        _file_path().alias("file_name"),
+        F.lit(feed.table).alias("table_name"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        "names_columns",
+        "is_torn",
+        "text",
+        "fields",
+    )
+
+
+def _read_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """Each line as a record. One with an odd number of quotes ``is_torn`` from a longer record."""
+    names, line = feed.schema.names, F.col("line")
+    reader = spark.read.options(pathGlobFilter=feed.file_name, recursiveFileLookup=True)
+    return (
+        reader.text(folder, lineSep="\n")
+        .select("_metadata", F.regexp_replace("value", r"\r\z", "").alias("line"))
+        .filter(line != "")
+        .withColumn("fields", _split_fields(line))
+        .withColumns(
+            {
+                "names_columns": F.col("fields") == F.lit(names),
+                "is_torn": F.regexp_count(line, F.lit('"')) % 2 == 1,
+                "text": F.when(F.size("fields") != len(names), line),
+            }
+        )
+    )
+
+
+def _read_whole_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     names = feed.schema.names
     lines = spark.read.csv(
         folder,
@@ -174,11 +275,9 @@ def _read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     first_name = F.regexp_replace(names[0], _BYTE_ORDER_MARK + r'("?)(.*)\1\z', "$2")
     names_columns = (F.array(first_name, *names[1:]) == F.lit(names)) & F.col("_broken").isNull()
     return lines.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.lit(feed.table).alias("table_name"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        "_metadata",
         names_columns.alias("names_columns"),
+        F.lit(False).alias("is_torn"),
         F.col("_broken").alias("text"),
         F.array(*names).alias("fields"),
     )

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from shiplens import statuses
 from shiplens.incremental.totals import Totals
 from shiplens.marts.retention import FIRST_PURCHASE, SECOND_PURCHASE, first_two_purchases
-from shiplens.sources.csv_feeds import MANIFEST, loaded_rows, parse_drops, rejected_rows
+from shiplens.sources.csv_feeds import (
+    MANIFEST,
+    loaded_rows,
+    parse_drops,
+    rejected_rows,
+    stream_folder,
+)
 from shiplens.sources.scratch import spill
 from shiplens.staging.marketplace import PERSON, Marketplace
 from shiplens.staging.orders import is_delivered, order_timeline, stage_orders
@@ -18,12 +24,16 @@ def stream_ingest_orders(
 ) -> DataFrame:
     """Stage the records of order files as they land, each file once, and return all staged so far.
 
-    Sound records are appended to ``landed_orders``, rejected files and records to
-    ``landed_orders_quarantine``.
+    The files are the rows of ``csv_drops``, or else lie in the source folder. Sound records are
+    appended to ``landed_orders``, rejected files and records to ``landed_orders_quarantine``.
     """
     job = StreamJob(spark, source, target, pace)
     feed = MANIFEST["orders"]
-    records = parse_drops(job.stream("csv_drops"), [feed])
+    if job.raw.exists("csv_drops"):
+        drops = job.stream("csv_drops")
+    else:
+        drops = stream_folder(spark, source, feed, pace.files_per_batch)
+    records = parse_drops(drops, [feed])
     staged = job.file_sink("landed_orders", stage_orders(loaded_rows(records, feed, "file_id")))
     job.run(staged, job.file_sink("landed_orders_quarantine", rejected_rows(records)))
     return staged.read()

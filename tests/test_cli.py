@@ -1,8 +1,12 @@
+import json
+
 import pytest
 
 from shiplens import cli
 from shiplens.jobs import JOBS
+from shiplens.sources.raw import RawTables
 from tests.support.compare import assert_rows
+from tests.support.csv_files import as_csv
 from tests.support.tables import item, order, update
 
 
@@ -35,3 +39,14 @@ def test_failed_blocking_checks_and_missing_tables_give_status_1(shop, target):
     source = shop(raw_orders=[order("a", status="lost")])
     assert cli.main(["dq_staging_report", "--source", source, "--blocking"]) == 1
     assert cli.main(["warehouse_build", "--source", target]) == 1
+
+
+def test_a_manifest_names_the_files_and_says_which_can_be_split(spark, tmp_path, target):
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "sales-2018.csv").write_text(as_csv("orders", [order("a")]))
+    manifest = tmp_path / "manifest.json"
+    feed = {"file_name": "sales-*.csv", "table": "raw_orders", "splittable": True}
+    manifest.write_text(json.dumps([feed]))
+    options = ["--target", target, "--manifest", str(manifest), "--require-complete"]
+    assert cli.main(["ingest_raw_files", "--source", str(tmp_path / "export"), *options]) == 0
+    assert_rows(RawTables(spark, f"{target}/raw").read("raw_orders"), [order("a")])

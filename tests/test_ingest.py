@@ -7,6 +7,7 @@ import pytest
 from shiplens.definitions import definition
 from shiplens.plans import ingest
 from shiplens.plans.warehouse import Warehouse
+from shiplens.quality.checks import DataQualityError
 from shiplens.sources.csv_feeds import MANIFEST
 from shiplens.sources.raw import RawTables
 from shiplens.sources.tables import MissingTableError, Table
@@ -165,3 +166,84 @@ def test_the_chain_pairs_repeated_customers_and_records_its_checks(spark, shop,
     results = warehouse.check_results("stg_orders", "geo_delivery_delay")
     failed = {(result.column_name, result.check_name) for result in results if not result.passed}
     assert failed == {("order_id", "unique"), ("customer_state", "not_null")}
+
+
+def test_empty_files_in_a_folder_are_quarantined_and_can_stop_the_load(spark, tmp_path, target):
+    feeds = [MANIFEST["sellers"]]
+    good = write_files(tmp_path / "first + 100% é", "sellers.csv", ["", "\n", SELLER_FILES[0]])
+    summary = ingest.ingest_raw_files(spark, good, target, feeds, require_complete=True)
+    assert_rows(summary, [("raw_sellers", 1, 2, 2, 2, 3)])
+    quarantine = Table(spark, f"{target}/quarantine", "raw_files").read()
+    assert_rows(quarantine.filter("is_file").select("problem"), [("no_header",)] * 2)
+
+    empty = write_files(tmp_path / "second", "sellers.csv", [""])
+    with pytest.raises(DataQualityError, match="sellers.csv"):
+        ingest.ingest_raw_files(spark, empty, target, feeds, require_complete=True)
+    assert_rows(RawTables(spark, f"{target}/raw").read("raw_sellers"), SOUND_SELLERS)
+
+
+def test_a_splittable_file_with_a_quoted_line_break_is_rejected_whole(spark, tmp_path, target):
+    # Made up for the test: a city whose middle line would pass for a record.
+    content = as_csv("sellers", [seller("s1", city="x\ns2,1,y,SP\nz")])
+    source = write_files(tmp_path / "export", "sellers.csv", [content])
+    feed = replace(MANIFEST["sellers"], multiline=False)
+    summary = ingest.ingest_raw_files(spark, source, target, [feed])
+    assert_rows(summary, [("raw_sellers", 0, 1, 0, 0, 0)])
+
+
+def test_each_folder_is_an_export_whose_readiness_is_told(spark, tmp_path):
+    write_files(tmp_path, "orders.csv", ["x", ""])
+    write_files(tmp_path, "notes.txt", ["x"])
+    source = write_files(tmp_path, "sellers.csv", ["x", "x"])
+    ready = ingest.raw_files_ready(spark, source, [MANIFEST["orders"], MANIFEST["sellers"]])
+    assert_rows(
+        ready.drop("batch_id"),
+        [
+            (f"file:{source}/batch_0", 2, "", 1, True, True),
+            (f"file:{source}/batch_1", 1, "orders.csv", 0, False, False),
+        ],
+    )
+
+
+def test_only_complete_folders_are_published_and_a_rerun_adds_the_rest(spark, tmp_path, target):
+    feeds = [replace(MANIFEST["sellers"], file_name="shops.csv"), MANIFEST["orders"]]
+    write_files(tmp_path / "in", "shops.csv", [SELLER_FILES[0], as_csv("sellers", [seller("s9")])])
+    source = write_files(tmp_path / "in", "orders.csv", [as_csv("orders", []), ""])
+    raw = RawTables(spark, f"{target}/raw")
+
+    with pytest.raises(DataQualityError, match="incomplete"):
+        ingest.publish_complete_exports(spark, source, target, feeds, strict=True)
+    assert not raw.exists("raw_sellers")
+    assert_rows(
+        ingest.publish_complete_exports(spark, source, target, feeds).drop("batch_id", "export"),
+        [
+            ("raw_sellers", "ok", True, 2, 2),
+            ("raw_orders", "ok", True, 0, 0),
+            ("raw_sellers", "ok", False, 0, 0),
+            ("raw_orders", "empty", False, 0, 0),
+        ],
+    )
+    assert_rows(raw.read("raw_sellers"), SOUND_SELLERS)
+    problems = Table(spark, f"{target}/quarantine", "exports").read().select("problem")
+    assert_rows(problems, zip(["incomplete_export", "no_header", *["wrong_field_count"] * 2]))
+
+    write_files(tmp_path / "in", "orders.csv", [as_csv("orders", [])] * 2)
+    ingest.publish_complete_exports(spark, source, target, feeds, strict=True)
+    assert_rows(raw.read("raw_sellers"), [*SOUND_SELLERS, seller("s9")])
+
+
+def test_the_newest_file_of_a_name_decides_and_refusals_leave_the_tables(spark, shop, target):
+    raw = RawTables(spark, f"{target}/raw")
+    raw.replace({"raw_sellers": spark.range(3)})
+    drops = [
+        drop(1, "sellers.csv", SELLER_FILES[0]),
+        drop(2, "sellers.csv", SELLER_FILES[2]),
+        drop(3, "sellers.csv", "\ufeff\r\n", batch=2),
+        drop(4, "sellers.csv.tmp", SELLER_FILES[0], batch=3),
+    ]
+    source, feeds = shop(csv_drops=drops), [MANIFEST["sellers"]]
+    assert_rows(
+        ingest.publish_complete_exports(spark, source, target, feeds).drop("table_name"),
+        [(1, "bad_header", False, 0, 0), (2, "empty", False, 0, 0), (3, "absent", False, 0, 0)],
+    )
+    assert raw.read("raw_sellers").count() == 3

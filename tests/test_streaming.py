@@ -65,6 +65,15 @@ def test_each_file_is_loaded_and_quarantined_once_despite_a_crash(spark, shop, t
     )
 
 
+def test_order_files_are_streamed_from_a_folder(spark, tmp_path, target):
+    for count, name in enumerate("ab", start=1):
+        export = tmp_path / "exports" / name
+        export.mkdir(parents=True)
+        (export / "orders.csv").write_text(as_csv("orders", [order(name)]))
+        landed = orders.stream_ingest_orders(spark, str(export.parent), target)
+        assert_rows(landed.select("order_id"), zip("ab"[:count]))
+
+
 def test_an_unanswered_delivery_is_matched_when_its_review_comes(spark, shop, target):
     source = shop(raw_orders=[order("a")])
     delivered = datetime(2018, 1, 6, 10)
