@@ -68,7 +68,8 @@ def find_benchmark_items(
         )
         seeds = excerpts.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed"))
         pairs = lookup(seeds, _telling_seeds(items, min_tile), "seed").drop("seed").distinct()
-        pairs = lookup(lookup(pairs, excerpts.drop("seeds"), "excerpt"), items.drop("seeds"), "item")
+        pairs = lookup(pairs, excerpts.drop("seeds"), "excerpt")
+        pairs = lookup(pairs, items.drop("seeds"), "item")
         tile = ", ".join(f"{name}: long" for name in _TILE_FIELDS)
         tiled = pairs.mapInArrow(
             partial(_tile_pairs, min_tile=min_tile),
@@ -159,7 +160,8 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch], min_tile: int) -> Iterator[pa
     tile_lists = pa.list_(pa.struct([(name, pa.int64()) for name in _TILE_FIELDS]))
     for batch in batches:
         tilings, covered = [], []
-        for words, places, item in zip(*(_rows(batch[n]) for n in ("words", "places", "item_words"))):
+        columns = [_rows(batch[name]) for name in ("words", "places", "item_words")]
+        for words, places, item in zip(*columns):
             # A word that matches nothing stands for each stretch that the excerpt left out.
             gaps = np.flatnonzero(np.diff(places) > 1) + 1
             places = np.insert(places, gaps, -1)

@@ -7,7 +7,7 @@ their cosine computed.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -78,7 +78,11 @@ def near_duplicate_vectors(
         originals = workspace.store(
             rows.filter(usable)
             .groupBy("copy", F.xxhash64("group", F.array_size(vector)).alias("shelf"))
-            .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first(vector).alias("vector"))
+            .agg(
+                F.min("id").alias("id"),
+                F.count("*").alias("copies"),
+                F.first(vector).alias("vector"),
+            )
             .withColumn("row", F.monotonically_increasing_id())
         )
         pivots = _choose_pivots(originals, index, threshold)
@@ -86,7 +90,7 @@ def near_duplicate_vectors(
             originals.drop("copy").withColumn("nearest", _nearest_pivots(pivots, index)(vector))
         )
         found = workspace.store(_search(indexed, index, threshold, workspace))
-        links = found.filter("id != root").select(F.col("id").alias("left"), F.col("root").alias("right"))
+        links = found.filter("id != root").select("id", "root").toDF("left", "right")
         degrees = found.groupBy("row").agg(F.sum("links").alias("links"))
         results = (
             originals.join(degrees, "row", "left")
@@ -146,7 +150,7 @@ def _choose_pivots(originals: DataFrame, index: PivotIndex, threshold: float) ->
     return originals.sparkSession.sparkContext.broadcast(pivots)
 
 
-def _nearest_pivots(pivots: Broadcast, index: PivotIndex):
+def _nearest_pivots(pivots: Broadcast, index: PivotIndex) -> Callable[[Column], Column]:
     """A function from vectors to the numbers of their nearest pivots, nearest first."""
 
     def nearest(vectors: pa.Array) -> pa.Array:
@@ -168,7 +172,9 @@ def _nearest_pivots(pivots: Broadcast, index: PivotIndex):
     return F.arrow_udf(nearest, "array<int>")
 
 
-def _search(indexed: DataFrame, index: PivotIndex, threshold: float, workspace: Workspace) -> DataFrame:
+def _search(
+    indexed: DataFrame, index: PivotIndex, threshold: float, workspace: Workspace
+) -> DataFrame:
     """Per tile and linked ``row``: its ``links`` there, and the least id they lead to, ``root``."""
     postings = indexed.withColumn("pivot", F.explode(F.slice("nearest", 1, index.filed_under)))
     lists = workspace.store(
@@ -177,14 +183,15 @@ def _search(indexed: DataFrame, index: PivotIndex, threshold: float, workspace:
         .filter(F.col("count") > 1)
         .withColumn("blocks", F.ceil(F.col("count") / index.block_rows))
     )
-    tasks = (lists.agg(F.sum(F.col("count") * F.col("blocks"))).first()[0] or 0) // _ROWS_PER_TASK + 1
+    tile_rows = lists.agg(F.sum(F.col("count") * F.col("blocks"))).first()[0] or 0
     tiles = (
         lookup(postings, lists, ["shelf", "pivot"])
         .withColumn("block", F.pmod(F.xxhash64("row"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
+        .withColumn("first", F.least("block", "partner"))
+        .withColumn("second", F.greatest("block", "partner"))
         .withColumn("tile", F.xxhash64(*_TILE))
-        .withColumn("task", F.pmod("tile", F.lit(tasks)))
+        .withColumn("task", F.pmod("tile", F.lit(tile_rows // _ROWS_PER_TASK + 1)))
         .drop("shelf", "count", "blocks", "partner")
     )
     compare = partial(_compare_tiles, index=index, threshold=threshold)
@@ -215,7 +222,8 @@ def _compare_tiles(rows: pa.Table, index: PivotIndex, threshold: float) -> pa.Ta
         np.add.at(links, start + left, copies[start + right])
         np.add.at(links, start + right, copies[start + left])
         roots[start:stop] = ids[start + smallest_reachable(size, left, right)]
-    return pa.table({"row": rows["row"], "id": ids, "root": roots, "links": links}).filter(links > 0)
+    found = pa.table({"row": rows["row"], "id": ids, "root": roots, "links": links})
+    return found.filter(links > 0)
 
 
 def _candidates(
@@ -233,7 +241,11 @@ def _candidates(
 
 
 def _verified(
-    points: np.ndarray, left: np.ndarray, right: np.ndarray, candidates: np.ndarray, threshold: float
+    points: np.ndarray,
+    left: np.ndarray,
+    right: np.ndarray,
+    candidates: np.ndarray,
+    threshold: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The candidates that are close enough, by one product of the rows that occur in any."""
     lefts, rights = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))

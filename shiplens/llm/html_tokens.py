@@ -177,9 +177,9 @@ def _opened(name: str, attributes: str, parent: _Element) -> _Element:
         # An article's own title.
         furniture = None
 
-    is_block = name in _BLOCKS
+    block = name if name in _BLOCKS else parent.block
     linked = (name == "a" and "href" in values) or parent.linked
-    return _Element(name, name if is_block else parent.block, furniture, max(claim, parent.claim), linked)
+    return _Element(name, block, furniture, max(claim, parent.claim), linked)
 
 
 def _role(element: _Element) -> str:

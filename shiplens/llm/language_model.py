@@ -226,8 +226,9 @@ def _count(texts: DataFrame, order: int, shards: int) -> DataFrame:
                 parts = [_merged(np.concatenate(parts))[1]]
         keys, records = _merged(np.concatenate(parts))
         columns = {"key": keys, **{name: records[name] for name in _COUNTED.names}}
-        by_context = records["context"].argsort()
-        yield pa.record_batch({n: values[by_context].view(np.int64) for n, values in columns.items()})
+        rows = pa.record_batch({name: values.view(np.int64) for name, values in columns.items()})
+        # In this order, the stored table compresses far better.
+        yield rows.take(records["context"].argsort())
 
     return (
         texts.mapInArrow(count_chunks, PARCELS)

@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiplens.llm.frames import column, exact_ratio
 from shiplens.llm.license_templates import TEMPLATES
-from shiplens.operators.frames import literal_rows, with_columns_once
+from shiplens.operators.frames import with_columns_once
 
-# The templates' bigrams are broadcast. This is over twice the size of all SPDX licence texts.
+# The templates' bigrams are broadcast, so their size is bounded.
 MAX_TEMPLATE_CHARACTERS = 10_000_000
 
+_WORD = r"[\p{L}\p{N}]++"
 _PARAGRAPH_BREAK = r"\n[^\n\p{L}\p{N}]*+\n"
 _SENTENCE_BREAK = r"\. (?=\p{Lu})"
 
@@ -34,8 +36,8 @@ def scan_licenses(
     and those of fewer than two words match nothing. Rows of one id, null included, are reported
     together, so repeated rows change nothing. Other columns are ignored; no rows give no rows.
     """
-    if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
-        raise ValueError(f"The templates exceed {MAX_TEMPLATE_CHARACTERS:,} characters")
+    if not 0 < sum(len(text) for _, text in templates) <= MAX_TEMPLATE_CHARACTERS:
+        raise ValueError(f"The templates must have 1 to {MAX_TEMPLATE_CHARACTERS:,} characters")
     shared, whole = exact_ratio(threshold)
     sizes = F.col("size") + F.col("template_size")
 
@@ -46,36 +48,42 @@ def scan_licenses(
         column(id_column).alias("id"),
         F.explode(_passages(column(text_column).cast("string"))).alias("passage"),
     )
-    index = _template_index(documents.sparkSession, templates, shared, whole)
+    sets = _template_sets(documents.sparkSession, templates)
+    # A passage that matches a template can't lack all of this many of its bigrams.
+    size = F.col("template_size")
+    telling = size - F.ceil(size * shared / (2 * whole - shared)) + 1
+    indexed = F.explode(F.slice(F.sort_array("template_bigrams"), 1, telling.cast("int")))
+    index = sets.select("template", size, indexed.alias("bigram"))
     passages = _with_bigrams(passages, "passage")
     closest = (
         passages.withColumn("bigram", F.explode("bigrams"))
         .join(F.broadcast(index), "bigram")
         .filter(suffices(F.least("size", "template_size")))
+        .join(F.broadcast(sets.drop("template_size")), "template")
         .withColumn("overlap", F.array_size(F.array_intersect("bigrams", "template_bigrams")))
         .filter(suffices(F.col("overlap").cast("long")))
+        .withColumn("rank", -2 * F.col("overlap") / sizes)
         .groupBy("id", "passage")
-        .agg(F.min(F.struct((-2 * F.col("overlap") / sizes).alias("rank"), "license")).alias("best"))
+        .agg(F.min(F.struct("rank", "license")).alias("best"))
     )
     return (
         closest.groupBy("id", "best.license")
         .agg(F.min(F.struct("best.rank", "passage")).alias("best"))
-        .select(
-            F.col("id").alias(id_column), "license", (-F.col("best.rank")).alias("dice"), "best.passage"
-        )
+        .select("id", "license", (-F.col("best.rank")).alias("dice"), "best.passage")
+        .withColumnRenamed("id", id_column)
     )
 
 
 def _passages(text: Column) -> Column:
-    lines = F.split(text, "\n")
+    paragraphs, lines = F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n")
     sentences = F.flatten(F.transform(lines, lambda line: F.split(line, _SENTENCE_BREAK)))
-    return F.array_distinct(F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), lines, sentences))
+    return F.array_distinct(F.concat(F.array(text), paragraphs, lines, sentences))
 
 
 def _with_bigrams(rows: DataFrame, text: str) -> DataFrame:
     """Add the hashes of the normalised text's different ``bigrams``, and their number, ``size``."""
     spelt = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    rows = with_columns_once(rows, {"words": F.regexp_extract_all(spelt, F.lit(r"[\p{L}\p{N}]++"), 0)})
+    rows = with_columns_once(rows, {"words": F.regexp_extract_all(spelt, F.lit(_WORD), 0)})
     words = F.col("words")
     followers = F.slice(words, 2, F.array_size(words))
     bigrams = F.array_distinct(F.transform(followers, lambda word, at: F.xxhash64(words[at], word)))
@@ -83,16 +91,12 @@ def _with_bigrams(rows: DataFrame, text: str) -> DataFrame:
     return rows.withColumn("size", F.array_size("bigrams").cast("long"))
 
 
-def _template_index(
-    spark: SparkSession, templates: Sequence[tuple[str, str]], shared: int, whole: int
-) -> DataFrame:
-    """Each template under as many of its bigrams as a matching passage can't all lack."""
-    sets = _with_bigrams(literal_rows(spark, templates, "license string, text string"), "text")
-    least_overlap = F.ceil(F.col("size") * shared / (2 * whole - shared))
-    indexed = F.slice(F.sort_array("bigrams"), 1, (F.col("size") - least_overlap + 1).cast("int"))
-    return sets.select(
+def _template_sets(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    names, texts = zip(*templates)
+    table = pa.table({"template": range(len(templates)), "license": names, "text": texts})
+    return _with_bigrams(spark.createDataFrame(table), "text").select(
+        "template",
         "license",
         F.col("size").alias("template_size"),
         F.col("bigrams").alias("template_bigrams"),
-        F.explode(indexed).alias("bigram"),
     )

@@ -94,7 +94,8 @@ def values_of(keys: np.ndarray, answers: pa.Table, table: int) -> np.ndarray:
     found = found.view(np.float64).reshape(-1, parcels["width"][0].as_py())
     sizes = pc.binary_length(parcels["parcel"]).to_numpy() // found[0].nbytes
     values = np.zeros((len(different), found.shape[1]))
-    values[ranges(different.searchsorted(parcels["first"].to_numpy().view(np.uint64)), sizes)] = found
+    starts = different.searchsorted(parcels["first"].to_numpy().view(np.uint64))
+    values[ranges(starts, sizes)] = found
     return values.take(numbers, 0)
 
 

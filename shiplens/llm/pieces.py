@@ -62,8 +62,8 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
     def piece(number: int) -> str | int | None:
         if model.is_control(number) or model.is_unknown(number) or model.is_unused(number):
             return None
-        name = model.id_to_piece(number)
-        return int(name.strip("<>"), 16) if model.is_byte(number) else name.replace(_SPACE_MARK, " ")
+        name = model.id_to_piece(number).replace(_SPACE_MARK, " ")
+        return int(name.strip("<>"), 16) if model.is_byte(number) else name
 
     pieces = [piece(number) for number in range(model.vocab_size())]
     ordinary = np.flatnonzero([isinstance(found, str) for found in pieces])

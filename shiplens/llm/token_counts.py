@@ -48,8 +48,8 @@ def _count(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterato
     for chunk in chunks(batches, _BATCH_BYTES):
         pre_tokens = builder.pre_tokens(chunk["text"])
         lattice = builder.lattice(pre_tokens)
-        best, counts = _likeliest(lattice)
-        by_node = {"n_tokens": counts, "best_log_prob": best, "log_likelihood": lattice.log_totals()}
+        (best, counts), totals = _likeliest(lattice), lattice.log_totals()
+        by_node = {"n_tokens": counts, "best_log_prob": best, "log_likelihood": totals}
         by_text = {
             name: sums(values[lattice.terminals], pre_tokens.bounds)
             for name, values in by_node.items()

@@ -24,7 +24,8 @@ def turned(rng, vectors, cosine):
 
 def compare(spark, vectors, labels, index=PivotIndex()):
     """The operator's rows in order, and the links that brute force finds."""
-    table = spark.createDataFrame(zip(range(len(labels)), vectors.tolist(), labels.tolist()), SCHEMA)
+    records = zip(range(len(labels)), vectors.tolist(), labels.tolist())
+    table = spark.createDataFrame(records, SCHEMA)
     rows = near_duplicate_vectors(table, index=index, within="label").orderBy("vec_id").collect()
     links = (vectors @ vectors.T >= 0.93) & (labels[:, None] == labels)
     np.fill_diagonal(links, False)

@@ -77,8 +77,8 @@ def test_the_scan_finds_the_best_of_all_regions():
 
 
 def test_sample_pages_give_exactly_their_articles(spark, sample):
-    rows = html_extraction(spark, sample).join(read_table(spark, sample, "pages"), "page_id", "right")
-    for row in rows.collect():
+    extracted = html_extraction(spark, sample)
+    for row in read_table(spark, sample, "pages").join(extracted, "page_id", "left").collect():
         article = re.search("<article>(.*)</article>", row.html, re.DOTALL)[1]
         blocks = [" ".join(unescape(block).split()) for block in re.split("<[^>]*>", article)]
         assert row.text == "\n\n".join(filter(None, blocks)) and row.n_chars == len(row.text)

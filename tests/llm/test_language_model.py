@@ -64,7 +64,8 @@ def test_scores_match_the_plain_model(spark, monkeypatch, target, order):
     unigrams = plain.following[()]
 
     train_katz(documents(spark, enumerate(training)), order, target)
-    rows = by_id(score_texts(documents(spark, enumerate(scored)), load_katz(spark, target), turns=2))
+    model = load_katz(spark, target)
+    rows = by_id(score_texts(documents(spark, enumerate(scored)), model, turns=2))
 
     for doc_id, text in enumerate(scored):
         counts = [unigrams[word] for _, word in plain.ngrams(text)]

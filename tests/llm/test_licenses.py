@@ -70,6 +70,6 @@ def test_a_tie_goes_to_the_first_name(spark):
 
 
 def test_the_job_reports_every_sample_document(spark, sample):
-    rows = license_scan(spark, sample).join(read_table(spark, sample, "documents"), "doc_id", "right")
-    for row in rows.collect():
+    scanned = license_scan(spark, sample)
+    for row in read_table(spark, sample, "documents").join(scanned, "doc_id", "left").collect():
         assert ("MIT" in row.licenses) == ("Released under the MIT License." in row.text)

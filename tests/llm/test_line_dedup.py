@@ -30,7 +30,7 @@ def test_matches_all_pairs_on_families_of_edited_lines(spark, threshold):
     rng = random.Random(3)
     lines = []
     # The last family is large enough for its tokens to count as crowded.
-    for size, copies in [(1, 9), (3, 30), (5, 30), (9, 40), (30, 40), (85, 60), (300, 20), (20, 400)]:
+    for size, copies in {1: 9, 3: 30, 5: 30, 9: 40, 30: 40, 85: 60, 300: 20, 20: 400}.items():
         original = nonsense(rng, size)
         lines += [edited(rng, original, rng.randint(0, 1 + size // 3)) for _ in range(copies)]
     lines += [nonsense(rng, rng.randint(1, 12), longest=1) for _ in range(150)]

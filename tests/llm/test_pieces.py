@@ -18,7 +18,7 @@ PIECES = [None, *range(256), *SCORES]
 TINY = Vocabulary.of(PIECES, [0, *[-9] * 256, *SCORES.values()])
 
 # Deliberately awkward texts, made up for the test.
-AWKWARD = ["  two  spaces ", "tab\tline\r\nend\x00", "▁ mark <s>", "🦜 日本語 ﻿", "x" * 20_000]
+AWKWARD = ["  two  spaces ", "tab\tline\r\nend\x00", "▁ mark <s>", "🦜 日本語 \ufeff", "x" * 20_000]
 
 
 def all_segmentations(text):
@@ -112,7 +112,7 @@ def test_odd_rows_decode_to_exactly_their_text(spark):
 def test_ids_that_spell_nothing_or_no_character_still_decode(spark):
     letter = PIECES.index("a")
     table = spark.createDataFrame([([0, letter, None, -1, 9999, 1 + 0xC3],)], "ids array<int>")
-    assert table.select(decode("ids", TINY)).first()[0] == "a�"
+    assert table.select(decode("ids", TINY)).first()[0] == "a\ufffd"
 
 
 def test_all_sample_documents_survive_the_round_trip(spark, sample):

@@ -53,7 +53,7 @@ def test_planted_documents_go_at_their_stage(spark, tmp_path):
         "minhash_dedup": [302],
         "decontamination": [None, 303],
     }
-    assert docs.filter("doc_id = 301").select("text", "n_chars").first() == ("a line of its own", 17)
+    assert docs.filter("doc_id = 301").first() == (301, "a line of its own", None, "s", 17)
     assert {(row.doc_id, row.decoded_crc32) for row in encode(spark, docs, source).collect()} == {
         (row.doc_id, None if row.text is None else zlib.crc32(row.text.encode()))
         for row in docs.collect()

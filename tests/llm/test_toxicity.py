@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shiplens.llm import toxicity
 from shiplens.llm.jobs import read_table, toxicity_scores
 from shiplens.llm.toxicity import minimise_risk, train_toxicity
-from tests.llm.corpora import documents, nonsense
+from tests.llm.corpora import SYLLABLES, documents, nonsense
 
 
 def scores(spark, model, texts):
@@ -23,7 +23,7 @@ def test_unconfirmed_toxic_texts_are_not_taken_for_harmless(spark, monkeypatch):
 
     # "zorkal" is a stem of insults that is made up for the test.
     def text(is_toxic):
-        insults = [f"zorkal{ending}" for ending in nonsense(rng, 3 * is_toxic)]
+        insults = [f"zorkal{ending}" for ending in rng.sample(SYLLABLES, 3 * is_toxic)]
         return " ".join(nonsense(rng, 40) + insults)
 
     rows = [(number, text(number % 5 == 0)) for number in range(1000)]
