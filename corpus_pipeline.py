@@ -46,7 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that give away an item of ``benchmark``, whether they have an id or not."""
+    """Drop the documents that give away an item of ``benchmark``, even those without an id."""
     keyed = docs.select(*DOCUMENT_COLUMNS, F.xxhash64("doc_id", "text").alias("version"))
     keyed = keyed.withColumn("key", F.struct("doc_id", "version"))
     leaks = find_benchmark_items(keyed, read_table(spark, sf_dir, "benchmark"), id_column="key")
