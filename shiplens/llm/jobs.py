@@ -130,13 +130,9 @@ def decontamination(spark: SparkSession, source: str) -> DataFrame:
 
 def encode_documents(documents: DataFrame, model_file: str | None = None) -> DataFrame:
     """Sampled encodings of each document, with the checksum of the text that each decodes to."""
-    vocabulary = load_vocabulary(model_file)
-    return sample_segmentations(documents, vocabulary).withColumns(
-        {
-            "n_pieces": F.array_size("piece_ids").cast("long"),
-            "decoded_crc32": F.crc32(decode("piece_ids", vocabulary)),
-        }
-    )
+    encoded = sample_segmentations(documents, load_vocabulary(model_file), decoded=True)
+    digests = {"n_pieces": F.array_size("piece_ids"), "decoded_crc32": F.crc32("decoded")}
+    return encoded.withColumns(digests).drop("decoded")
 
 
 def sentencepiece_samples(

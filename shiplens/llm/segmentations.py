@@ -9,7 +9,7 @@ branch's truncated by its parent's (Maddison, Tarlow and Minka, 2014).
 import heapq
 import math
 from collections.abc import Iterator
-from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from shiplens.llm.arrays import GOLDEN, bounds_of, mix, owners, to_lists
 from shiplens.llm.frames import id_and_text, id_field
 from shiplens.llm.pieces import Lattice, LatticeBuilder, Vocabulary
-from shiplens.llm.words import Words, bytes_of, chunks
+from shiplens.llm.words import Words, bytes_of, chunks, slices_of
 
-_BATCH_BYTES = 2 << 20
+_PIECES_PER_DECODING = 1 << 19
 
 
 def sample_segmentations(
@@ -32,6 +32,7 @@ def sample_segmentations(
     samples: int = 2,
     alpha: float = 0.5,
     seed: int = 0,
+    decoded: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -43,22 +44,28 @@ def sample_segmentations(
     Returns one row per segmentation: the id, ``sample`` (from 0, in the order drawn),
     ``piece_ids``, ``log_prob`` (among all segmentations) and ``log_inclusion`` (the log of its
     chance to be among those drawn). Weighting by ``exp(log_prob - log_inclusion)`` gives unbiased
-    estimates. A text with fewer segmentations gives them all. An empty text gives one without
-    pieces, and a null text one with null pieces. Null ids are keys like any other, and repeated
-    rows get the same draws. Other columns are ignored; no rows give no rows.
+    estimates. If asked for, ``decoded`` follows: what ``decode`` makes of the pieces, computed
+    without moving them to another Python worker.
+
+    A text with fewer segmentations gives them all. An empty text gives one without pieces, and a
+    null text one with null pieces. Null ids are keys like any other, and repeated rows get the same
+    draws. Other columns are ignored; no rows give no rows.
     """
     if samples < 1:
         raise ValueError(f"At least one sample is needed, not {samples}")
     texts = id_and_text(documents, id_column, text_column)
-    return (
-        texts.withColumn("seed", F.xxhash64(F.lit(seed), "id"))
-        .mapInArrow(
-            partial(_sample, vocabulary=vocabulary, samples=samples, alpha=alpha),
-            f"{id_field(texts)}, sample int, piece_ids array<int>, "
-            "log_prob double, log_inclusion double",
-        )
-        .withColumnRenamed("id", id_column)
-    )
+    schema = "sample int, piece_ids array<int>, log_prob double, log_inclusion double"
+    schema = f"{id_field(texts)}, {schema}" + (", decoded string" if decoded else "")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        surfaces = _surfaces(vocabulary)
+        for rows in _sample(batches, vocabulary, samples, alpha):
+            if decoded:
+                rows = rows.append_column("decoded", _spell(rows["piece_ids"], surfaces))
+            yield rows
+
+    seeded = texts.withColumn("seed", F.xxhash64(F.lit(seed), "id"))
+    return seeded.mapInArrow(encode, schema).withColumnRenamed("id", id_column)
 
 
 def decode(piece_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -67,29 +74,38 @@ def decode(piece_ids: Column | str, vocabulary: Vocabulary) -> Column:
     A null array gives null. Control pieces, null ids and ids outside the vocabulary spell nothing,
     and bytes that form no character read as U+FFFD.
     """
-    spellings = [*vocabulary.surfaces, b""]
 
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        surfaces, nothing = pa.array(spellings, pa.large_binary()), len(spellings) - 1
+        surfaces = _surfaces(vocabulary)
         for lists in batches:
-            ids = pc.list_flatten(lists).fill_null(nothing).to_numpy().view(np.uint32)
-            data, ends = bytes_of(surfaces.take(np.minimum(ids, nothing)))
-            bounds = ends[bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())]
-            texts = [
-                data[start:stop].tobytes().decode(errors="replace").removeprefix(" ")
-                for start, stop in zip(bounds, bounds[1:])
-            ]
-            yield pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)
+            parts = slices_of(pc.list_value_length(lists), _PIECES_PER_DECODING)
+            yield pa.concat_arrays([_spell(lists[rows], surfaces) for rows in parts])
 
     ids = F.col(piece_ids) if isinstance(piece_ids, str) else piece_ids
     return F.arrow_udf(spell, "string")(ids.cast("array<int>"))
 
 
+def _surfaces(vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each piece, and last those of any id outside the vocabulary."""
+    return pa.array([*vocabulary.surfaces, b""], pa.large_binary())
+
+
+def _spell(lists: pa.Array, surfaces: pa.Array) -> pa.Array:
+    ids = pc.list_flatten(lists).fill_null(-1).to_numpy().view(np.uint32)
+    data, ends = bytes_of(surfaces.take(np.minimum(ids, len(surfaces) - 1)))
+    bounds = ends[bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())]
+    texts = [
+        data[start:stop].tobytes().decode(errors="replace").removeprefix(" ")
+        for start, stop in pairwise(bounds)
+    ]
+    return pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)
+
+
 def _sample(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, samples: int, alpha: float
 ) -> Iterator[pa.RecordBatch]:
     builder = LatticeBuilder(vocabulary, backwards=True)
-    for chunk in chunks(batches, _BATCH_BYTES):
+    for chunk in chunks(batches):
         pre_tokens = builder.pre_tokens(chunk["text"])
         lattice = builder.lattice(pre_tokens)
         choices = _Choices(lattice._replace(log_probs=alpha * lattice.log_probs))

@@ -26,11 +26,15 @@ _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
 _LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 
+def slices_of(sizes: pa.Array, limit: int) -> list[slice]:
+    """Runs of whole rows whose sizes add up to about ``limit``, to bound a task's memory."""
+    starts = run_starts(bounds_of(sizes.fill_null(0).to_numpy() + 1)[:-1] // limit)
+    return [slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(sizes)])]
+
+
 def chunk_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> list[slice]:
-    """Runs of whole texts of about ``limit`` bytes each, which bounds a task's working memory."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 1
-    starts = run_starts(bounds_of(sizes)[:-1] // limit)
-    return [slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)])]
+    """Runs of whole texts of about ``limit`` bytes each."""
+    return slices_of(pc.binary_length(texts), limit)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
