@@ -21,6 +21,7 @@ from shiplens.models.classifier import (
     with_probability,
 )
 from shiplens.models.routes import (
+    per_order,
     route_features,
     routes_of,
     track_records,
@@ -33,8 +34,11 @@ from shiplens.staging.marketplace import Marketplace
 
 CUTOFF = date(2018, 7, 1)
 
-# No prediction exceeds this, however unlike all past routes an order is.
-MAX_DAYS = 3650.0
+# The exponential of anything larger is no longer a finite double.
+_LARGEST_LOG = 700.0
+
+# On how many random mornings a past order is looked at, to learn from how it stood.
+_MORNINGS = 4
 
 _RECORDED = ("purchase_ts", "recorded_delivery_ts")
 
@@ -56,19 +60,39 @@ def late_delivery_risk(
     return scored
 
 
-def pending_order_risk(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def pending_order_risk(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
+) -> DataFrame:
     """Give each order that is still awaited its risk of being late, so that support can act first.
 
-    This puts the model that ``late_delivery_risk`` stored in ``target`` to use. If there is none,
-    one is trained on all recorded deliveries.
+    ``as_of`` is the morning on which the question is asked; by default, that of the newest
+    purchase. An order whose promised date is already past ``is_broken`` and certain to be late.
+    The others are scored by their route, by whether they have shipped, by how long they have been
+    at that stage, and by the days left. The model is trained once per ``target``, on past
+    deliveries as they stood on random mornings before their promised dates.
     """
-    market, store = Marketplace(spark, source), ModelStore(spark, target, "late_delivery_risk")
+    market, store = Marketplace(spark, source), ModelStore(spark, target, "pending_order_risk")
+    today = F.lit(as_of or market.orders().agg(F.max("purchase_date")).first()[0]).cast("date")
     if not store.has_model():
-        delivered = market.deliveries(*_RECORDED, "estimated_ts")
-        train_risk_model(spill(routes_of(market, delivered)), store)
-    awaited = market.orders(statuses.PENDING).dropna(subset=["purchase_ts", "estimated_ts"])
-    return predict_risk(routes_of(market, awaited), store).select(
-        "order_id", "seller_id", "customer_state", "estimate_date", "late_probability"
+        past = spill(routes_of(market, market.deliveries(*_RECORDED, "estimated_ts")))
+        _train_pending_model(past.filter(F.col("delivery_date") < today), store)
+    model, facts = store.load(LogisticRegressionModel)
+
+    awaited = market.orders(statuses.PENDING, ["purchase_ts", "estimated_ts"])
+    # An order that is said to be shipped, but not when, has been on its way since its purchase.
+    left = F.when(F.col("order_status").isin(*statuses.SHIPPED), F.col("purchase_ts"))
+    awaited = awaited.withColumn("carrier_ts", F.coalesce("carrier_ts", left))
+    routes = routes_of(market, awaited.filter(F.col("purchase_date") <= today))
+    examples = _recall_history(_standing_on(routes, today), store, facts, _pending_features())
+    is_broken = F.col("days_left") < 0
+    return with_probability(examples, model, "risk").select(
+        "order_id",
+        "customer_state",
+        "estimate_date",
+        "has_shipped",
+        F.col("days_left").cast("bigint"),
+        is_broken.alias("is_broken"),
+        F.when(is_broken, 1.0).otherwise(F.col("risk")).alias("late_probability"),
     )
 
 
@@ -126,7 +150,7 @@ def predict_days(routes: DataFrame, store: ModelStore) -> DataFrame:
     model, facts = store.load(LinearRegressionModel)
     predictions = model.transform(_recall_history(routes, store, facts, route_features()))
     days = {
-        name: clamp(F.expm1(F.col("prediction") + margin), 0.0, MAX_DAYS)
+        name: F.expm1(clamp(F.col("prediction") + margin, 0.0, _LARGEST_LOG))
         for name, margin in facts["margins"].items()
     }
     return predictions.withColumns(days).drop("features", "prediction")
@@ -137,6 +161,37 @@ def _risk_features() -> list[Column]:
     return [*route_features(), F.log1p(at_least(promised_days, 0))]
 
 
+def _train_pending_model(past: DataFrame, store: ModelStore) -> None:
+    orders, history = _learn_history(past, store, route_features())
+    promised_days = at_least(F.datediff("estimate_date", "purchase_date"), 0)
+    draws = [F.pmod(F.hash("order_id", F.lit(n)), promised_days + 1) for n in range(_MORNINGS)]
+    today = F.date_add("purchase_date", "waited")
+    awaited = orders.withColumn("waited", F.explode(F.array(*draws))).filter(
+        today <= F.least("delivery_date", "estimate_date")
+    )
+    features = _pending_features()
+    examples = _standing_on(awaited, today).withColumn("features", feature_vector(features))
+    store.save(train_classifier(examples, "is_late", len(features)), **history)
+
+
+def _standing_on(orders: DataFrame, today: Column) -> DataFrame:
+    """Add how far each awaited order has come by the morning of ``today``."""
+    shipped_on = F.when(F.col("carrier_date") < today, F.col("carrier_date"))
+    return orders.withColumns(
+        {
+            "has_shipped": shipped_on.isNotNull(),
+            "days_at_stage": F.datediff(today, F.greatest("purchase_date", shipped_on)),
+            "days_left": F.datediff("estimate_date", today),
+        }
+    )
+
+
+def _pending_features() -> list[Column]:
+    has_shipped = F.col("has_shipped")
+    times = [F.log1p(at_least(name, 0)) for name in ("days_at_stage", "days_left")]
+    return [*route_features(), has_shipped, *times, *[F.when(has_shipped, time) for time in times]]
+
+
 def _split_routes(
     market: Marketplace, deliveries: DataFrame, cutoff: date
 ) -> tuple[DataFrame, DataFrame]:
@@ -160,7 +215,7 @@ def _learn_history(
     versions = {name: table.version() for name, table in tables.items()}
     routes = with_slowness(past, dict(zip(records, stored)), usual, in_records=True)
     facts = {"usual_legs": usual, "record_versions": versions}
-    return routes.withColumn("features", feature_vector(features)), facts
+    return per_order(routes).withColumn("features", feature_vector(features)), facts
 
 
 def _recall_history(
@@ -172,7 +227,7 @@ def _recall_history(
         for name, version in facts["record_versions"].items()
     }
     routes = with_slowness(routes, records, facts["usual_legs"], in_records=False)
-    return routes.withColumn("features", feature_vector(features))
+    return per_order(routes).withColumn("features", feature_vector(features))
 
 
 def _days_quality(scored: DataFrame, past: DataFrame) -> dict[str, float | None]:

@@ -20,10 +20,12 @@ FIRST_WEEK = date(2018, 11, 5)
 BASELINE_WEEKS = 8
 
 _WEEKS_PER_YEAR = 52
-_TREND_WEEKS = 2 * _WEEKS_PER_YEAR
-_MIN_TREND_WEEKS = 8
+_TREND_HALF_LIFE_WEEKS = 2 * _WEEKS_PER_YEAR
 _SHARE_HALF_LIFE_WEEKS = 26
 
+# Pulls the slope towards zero: by half with five weeks to go on, hardly at all with twenty.
+_SLOPE_PENALTY = 10.0
+
 # A week that strayed from the trend by less than this many median deviations is taken for noise.
 _NOISE_DEVIATIONS = 2.5
 
@@ -41,8 +43,9 @@ def category_demand_forecast(
     """
     week, units = F.col("week"), F.col("units")
     weekly = checkpoint(_weekly_units(Marketplace(spark, source), first_week))
-    recent = weekly.filter(week.between(-_TREND_WEEKS, -1)).groupBy("week").sum("units")
-    totals = forecast_totals(dict(recent.collect()), weeks)
+    # One number per calendar week.
+    history = dict(weekly.filter(week < 0).groupBy("week").sum("units").collect())
+    totals = forecast_totals(history, weeks)
 
     def units_in(first: int, last: int) -> Column:
         return F.sum(F.when(week.between(first, last), units).otherwise(0))
@@ -75,32 +78,46 @@ def category_demand_forecast(
 def forecast_totals(history: dict[int, int], weeks: int) -> list[float]:
     """The units of weeks 0, 1 and so on, from those of weeks -1, -2 and so on that had any.
 
-    The forecast is a straight trend, lifted or lowered as the same week was a year before, as far
-    as that stood out from the noise.
+    The forecast is a straight trend, lifted or lowered as the same week was in earlier years, as
+    far as that stood out from the noise. All weeks count, the older ones less.
     """
     if not history:
         return [0.0] * weeks
     past = np.arange(min(history), 0)
     units = np.array([history.get(week, 0) for week in past])
-    degree = 1 if len(past) >= _MIN_TREND_WEEKS else 0
+    recency = 2.0 ** ((past + 1) / _TREND_HALF_LIFE_WEEKS)
     exceptional = np.zeros(len(past))
     # The second fit gives little weight to the weeks that stood out from the first.
     for _ in range(2):
-        trend = np.poly1d(np.polyfit(past, units, degree, w=1 - exceptional))
+        trend = _trend(past, units, recency * (1 - exceptional) ** 2)
         expected = np.maximum(trend(past), 1.0)
-        exceptional = _beyond_noise(units, expected)
-    lift = dict(zip(past, exceptional * (units / expected - 1)))
-    return [
-        max(float(trend(week) * (1 + lift.get(week - _WEEKS_PER_YEAR, 0.0))), 0.0)
-        for week in range(weeks)
-    ]
+        exceptional = _beyond_noise(units, expected, recency)
+    # Sales may have begun in the middle of the first week, which says nothing about its season.
+    exceptional[0] = 0
+
+    def lift(week: int) -> float:
+        years = np.flatnonzero((week - past) % _WEEKS_PER_YEAR == 0)
+        if not exceptional[years].any():
+            return 0.0
+        evidence = exceptional[years] * recency[years] / recency[years[-1]]
+        return evidence.max() * np.average(units[years] / expected[years] - 1, weights=evidence)
+
+    return [max(float(trend(week) * (1 + lift(week))), 0.0) for week in range(weeks)]
+
+
+def _trend(past: np.ndarray, units: np.ndarray, weights: np.ndarray) -> np.poly1d:
+    middle, level = np.average(past, weights=weights), np.average(units, weights=weights)
+    spread = weights @ (past - middle) ** 2
+    slope = weights @ ((past - middle) * (units - level)) / (spread + _SLOPE_PENALTY)
+    return np.poly1d([slope, level - slope * middle])
 
 
-def _beyond_noise(units: np.ndarray, expected: np.ndarray) -> np.ndarray:
+def _beyond_noise(units: np.ndarray, expected: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """How much of each week's deviation is more than noise, from 0 to nearly 1."""
     # Counts scatter with the square root of their size, so this puts all weeks on one scale.
     surprise = np.abs(units - expected) / np.sqrt(expected)
-    noise = max(_NOISE_DEVIATIONS * np.median(surprise), 1.0)
+    usual = np.quantile(surprise, 0.5, weights=weights, method="inverted_cdf")
+    noise = max(_NOISE_DEVIATIONS * usual, 1.0)
     return 1 - (noise / np.maximum(surprise, noise)) ** 2
 
 

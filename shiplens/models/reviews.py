@@ -15,6 +15,8 @@ from shiplens.functions.text import words
 from shiplens.models.classifier import classifier_quality, train_classifier, with_probability
 from shiplens.models.store import ModelStore
 from shiplens.operators.frames import literal_rows
+from shiplens.operators.joins import lookup
+from shiplens.operators.ordered import row_number, scan
 from shiplens.operators.regression import least_squares
 from shiplens.sources.scratch import spill
 from shiplens.staging.items import order_totals
@@ -24,9 +26,7 @@ from shiplens.staging.reviews import HIGHEST_UNHAPPY_SCORE
 CUTOFF = date(2018, 7, 1)
 
 _WORD_BUCKETS = 2**16
-_TOPIC_VOCABULARY = 10_000
 _TOPIC_STEPS = 30
-_TOPIC_BATCH = 1000
 _WORDS_PER_LABEL = 4
 
 # A complaint word is at least this many times as common in unhappy comments as in the others,
@@ -94,11 +94,11 @@ def review_complaint_topics(spark: SparkSession, source: str, topics: int = 4) -
     null theme if it has none of those words.
     """
     comments = _worded_comments(spark, source)
-    complaints = comments.filter("is_low")
-    if vocabulary := _complaint_words(comments):
-        themed, labels = _assign_topics(complaints, vocabulary, topics)
-    else:
+    complaints, vocabulary = comments.filter("is_low"), spill(_complaint_words(comments))
+    if vocabulary.isEmpty():
         themed, labels = complaints.withColumn("topic", F.lit(None).cast("bigint")), []
+    else:
+        themed, labels = _assign_topics(complaints, vocabulary, topics)
     in_month = F.sum("review_count").over(Window.partitionBy("review_month"))
     return (
         themed.withColumn("top_words", F.lit(labels).cast("array<string>")[F.col("topic") - 1])
@@ -122,8 +122,8 @@ def _worded_comments(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _complaint_words(comments: DataFrame) -> list[str]:
-    """The words that are typical of unhappy comments, the most common first."""
+def _complaint_words(comments: DataFrame) -> DataFrame:
+    """Every ``word`` that is typical of unhappy comments, and its ``rank`` by frequency from 0."""
     uses = comments.select("is_low", F.explode("words").alias("word"))
     low_share = uses.agg(F.avg(F.col("is_low").cast("int"))).scalar()
     low, total = F.col("low"), F.col("total")
@@ -135,24 +135,38 @@ def _complaint_words(comments: DataFrame) -> list[str]:
         .agg(F.count_if("is_low").alias("low"), F.count("*").alias("total"))
         .filter(is_lifted & is_no_accident)
     )
-    return [row.word for row in typical.orderBy(low.desc(), "word").take(_TOPIC_VOCABULARY)]
+    ranked = scan(typical, [], [low.desc(), "word"], position=row_number())
+    return ranked.select("word", (F.col("position") - 1).alias("rank"))
 
 
 def _assign_topics(
-    complaints: DataFrame, vocabulary: list[str], topics: int
+    complaints: DataFrame, vocabulary: DataFrame, topics: int
 ) -> tuple[DataFrame, list[str]]:
-    """Add each complaint's ``topic``, numbered from 1, and name the topics."""
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    counted = counter.transform(complaints)
-    # Each step learns from a batch of comments. Few are read again and again, many about once.
-    batch_share = min(max(_TOPIC_BATCH / complaints.count(), 1 / _TOPIC_STEPS), 1.0)
-    model = LDA(
-        k=topics, seed=0, maxIter=_TOPIC_STEPS, subsamplingRate=batch_share, learningOffset=1.0
-    ).fit(counted)
-    labels = [
-        " ".join(vocabulary[index] for index in row.termIndices)
-        for row in sorted(model.describeTopics(_WORDS_PER_LABEL).collect())
-    ]
+    """Each complaint's date and ``topic``, numbered from 1, and the names of the topics.
+
+    Words are dealt into a bounded number of buckets by rank, so rare words share one with a common
+    word instead of being lost. Every step of the fit reads all complaints.
+    """
+    buckets = min(vocabulary.count(), _WORD_BUCKETS)
+    number = F.monotonically_increasing_id().alias("id")
+    numbered = spill(complaints.select(number, "created", "words"))
+    uses = numbered.select("id", "created", F.explode_outer("words").alias("word"))
+    bucketed = (
+        lookup(uses, vocabulary, "word", "left")
+        .groupBy("id", "created")
+        .agg(F.collect_list((F.col("rank") % buckets).cast("string")).alias("buckets"))
+    )
+    names = [str(bucket) for bucket in range(buckets)]
+    counter = CountVectorizerModel.from_vocabulary(names, "buckets", "features")
+    counted = counter.transform(spill(bucketed))
+    estimator = LDA(k=topics, seed=0, maxIter=_TOPIC_STEPS, subsamplingRate=1.0, learningOffset=1.0)
+    model = estimator.fit(counted)
+
+    # A bucket is named after its most common word, whose rank is the bucket's number.
+    leading = [row.termIndices for row in sorted(model.describeTopics(_WORDS_PER_LABEL).collect())]
+    named = vocabulary.filter(F.col("rank").isin([rank for ranks in leading for rank in ranks]))
+    word_of = {row.rank: row.word for row in named.collect()}
+    labels = [" ".join(map(word_of.get, ranks)) for ranks in leading]
     weights = vector_to_array("topicDistribution")
     strongest = F.when(F.array_max(weights) > 0, F.array_position(weights, F.array_max(weights)))
     return model.transform(counted).withColumn("topic", strongest), labels

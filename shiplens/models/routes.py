@@ -9,9 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiplens.functions.dates import SECONDS_PER_DAY, seconds_between
+from shiplens.functions.dates import SECONDS_PER_DAY, seconds_between, utc_date
 from shiplens.functions.measures import great_circle_km
-from shiplens.functions.parsing import parse_integer
 from shiplens.operators.joins import lookup
 from shiplens.staging.geolocation import with_position
 from shiplens.staging.marketplace import Marketplace
@@ -26,26 +25,24 @@ TRACK_RECORDS = {
 }
 
 _TYPICAL_KM = 500
+_FOLDS = 8
+
+# What differs between the routes of one order, once they have their slowness.
+_BY_SELLER = ("seller", "lane", "km")
 
 
 def routes_of(market: Marketplace, orders: DataFrame) -> DataFrame:
-    """The way that each of the market's ``orders`` takes, and how it went as far as that is known.
+    """The way from each seller of the ``orders``, and how the order went as far as that is known.
 
-    An order of several sellers is routed by that of its first line. ``handling`` and ``transit``
-    are the logarithms of 1 plus the days of each leg, or null where the times make no sense.
+    An order without a known seller has one route. ``handling`` and ``transit`` are the logarithms
+    of 1 plus the days of each leg, or null where the times make no sense.
     """
-    line = parse_integer("order_item_id")
-    first_sellers = (
-        market.raw.read("raw_order_items")
-        .filter(F.col("seller_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.min(F.struct(line.isNull(), line, "seller_id"))["seller_id"].alias("seller_id"))
-    )
+    items = market.raw.read("raw_order_items").dropna(subset="seller_id")
     centres = market.zip_centres()
-    orders = orders.join(first_sellers, "order_id", "left")
     addressed = with_position(market.with_customer(orders, "left"), centres, "customer")
     sellers = with_position(market.raw.read("raw_sellers"), centres, "seller")
-    return lookup(addressed, sellers, "seller_id", "left").select(
+    sold = addressed.join(items.select("order_id", "seller_id").distinct(), "order_id", "left")
+    return lookup(sold, sellers, "seller_id", "left").select(
         "order_id",
         "seller_id",
         "seller_state",
@@ -55,6 +52,7 @@ def routes_of(market: Marketplace, orders: DataFrame) -> DataFrame:
         F.weekofyear("purchase_date").alias("week_of_year"),
         (F.pmod(F.unix_seconds("purchase_ts"), SECONDS_PER_DAY) / SECONDS_PER_DAY).alias("daytime"),
         "estimate_date",
+        utc_date("carrier_ts").alias("carrier_date"),
         "delivery_date",
         "delivery_days",
         "is_late",
@@ -64,11 +62,16 @@ def routes_of(market: Marketplace, orders: DataFrame) -> DataFrame:
 
 
 def track_records(past: DataFrame) -> dict[str, DataFrame]:
-    """For each of ``TRACK_RECORDS``, the ``count`` and ``total`` of its leg in past routes."""
-    return {
-        name: past.groupBy(*key).agg(F.count(leg).alias("count"), F.sum(leg).alias("total"))
-        for name, (key, leg, _) in TRACK_RECORDS.items()
-    }
+    """For each of ``TRACK_RECORDS``, the ``counts`` and ``totals`` of its leg, fold by fold."""
+    records = {}
+    for name, (key, leg, _) in TRACK_RECORDS.items():
+        folds = [F.when(_fold() == fold, F.col(leg)) for fold in range(_FOLDS)]
+        once_per_order = past.select("order_id", *key, leg).distinct()
+        records[name] = once_per_order.groupBy(*key).agg(
+            F.array(*map(F.count, folds)).alias("counts"),
+            F.array(*[F.zeroifnull(F.sum(legs)) for legs in folds]).alias("totals"),
+        )
+    return records
 
 
 def usual_legs(past: DataFrame) -> dict[str, float]:
@@ -86,22 +89,39 @@ def with_slowness(
     """Add, under each record's name, how much slower than usual the record says the route is.
 
     Set ``in_records`` for the routes from which the records were made. Each is then judged without
-    its own legs, as a new order would be; otherwise training would trust short records too much.
+    its own fold of the orders, as a new order would be. Leaving out only the order itself would
+    give its legs away by the gap they leave.
     """
+
+    def known(by_fold: str) -> Column:
+        others = [_fold() != fold if in_records else F.lit(True) for fold in range(_FOLDS)]
+        return sum(F.zeroifnull(F.when(ok, F.col(by_fold)[fold])) for fold, ok in enumerate(others))
+
+    count, total = known("counts"), known("totals")
     for name, (key, leg, head_start) in TRACK_RECORDS.items():
-        count, total = F.zeroifnull("count"), F.zeroifnull("total")
-        if in_records:
-            count, total = count - F.col(leg).isNotNull().cast("int"), total - F.zeroifnull(leg)
         routes = (
             lookup(routes, records[name], key, "left", nulls_match=True)
             .withColumn(name, (total - count * usual[leg]) / (count + head_start))
-            .drop("count", "total")
+            .drop("counts", "totals")
         )
     return routes
 
 
+def per_order(routes: DataFrame) -> DataFrame:
+    """Merge each order's routes ``with_slowness`` into their worst and their mean.
+
+    An order is complete only when its slowest parcel is, so the worst keeps the plain name.
+    """
+    shared = routes.drop("seller_id", "seller_state", *_BY_SELLER).columns
+    return routes.groupBy(*shared).agg(
+        F.count("*").alias("sellers"),
+        *[F.max(name).alias(name) for name in _BY_SELLER],
+        *[F.avg(name).alias(f"mean_{name}") for name in _BY_SELLER],
+    )
+
+
 def route_features() -> list[Column]:
-    """The features of a route ``with_slowness``. The lane stands in for an unknown distance."""
+    """The features of the routes ``per_order``. The lane stands in for an unknown distance."""
     seller, lane = F.col("seller"), F.col("lane")
     distance, is_unplaced = F.log1p(F.col("km") / _TYPICAL_KM), F.col("km").isNull()
     return [
@@ -112,9 +132,17 @@ def route_features() -> list[Column]:
         is_unplaced,
         F.when(is_unplaced, lane),
         F.col("daytime"),
+        F.col("mean_seller"),
+        F.col("mean_lane"),
+        F.log1p(F.col("mean_km") / _TYPICAL_KM),
+        F.log("sellers"),
     ]
 
 
+def _fold() -> Column:
+    return F.pmod(F.xxhash64("order_id"), F.lit(_FOLDS))
+
+
 def _log_days(end: str, start: str) -> Column:
     days = seconds_between(end, start) / SECONDS_PER_DAY
     return F.when(days >= 0, F.log1p(days))

@@ -1,3 +1,6 @@
+import random
+from datetime import date, timedelta
+
 import numpy as np
 import pytest
 
@@ -72,12 +75,57 @@ def test_what_happens_after_the_purchase_does_not_reach_the_prediction(spark, tw
     assert first[1] != second[1] and first[2:] == second[2:]
 
 
-def test_an_awaited_order_gets_the_risk_that_the_backtest_gave_its_like(spark, twins, target):
-    (*_, risk), _ = rows(late_delivery_risk(spark, twins, target))
-    add_file(twins, "raw_orders", [order("new", status="approved", delivered=None, **BOUGHT)])
-    add_file(twins, "raw_order_items", [item("new")])
-    awaited = pending_order_risk(spark, twins, target)
-    assert_rows(awaited.select("order_id", "late_probability"), [("new", risk)])
+@pytest.fixture
+def two_sellers(shop):
+    """A history in which the seller "slow" takes up to twelve days to ship, and "quick" two."""
+    draw, orders, items = random.Random(2).randint, [], []
+    for number in range(300):
+        seller, longest = ("slow", 12) if number % 2 else ("quick", 2)
+        shipped = date(2018, 1, 1) + timedelta(draw(1, longest))
+        arrived = shipped + timedelta(draw(2, 6))
+        times = {"carrier": f"{shipped} 12:00:00", "delivered": f"{arrived} 12:00:00"}
+        orders.append(order(f"o{number}", **times))
+        items.append(item(f"o{number}", seller=seller))
+    return shop(raw_orders=orders, raw_order_items=items)
+
+
+def test_a_slow_second_seller_raises_the_risk(spark, two_sellers):
+    recent = [order(name, delivered="2018-08-05 00:00:00", **BOUGHT) for name in ("one", "both")]
+    lines = [("one", "1", "quick"), ("both", "1", "quick"), ("both", "2", "slow")]
+    add_file(two_sellers, "raw_orders", recent)
+    add_file(two_sellers, "raw_order_items", [item(*line, seller=who) for *line, who in lines])
+    risk = dict(rows(late_delivery_risk(spark, two_sellers).drop("is_late")))
+    assert risk["both"] > 5 * risk["one"]
+
+
+def test_broken_promises_are_marked_and_a_stalled_order_outranks_others(spark, two_sellers):
+    def awaited(name, bought, due, status="approved", carrier=None):
+        times = {"purchased": f"2018-08-{bought} 10:00:00", "estimate": f"2018-08-{due} 00:00:00"}
+        return order(name, status=status, carrier=carrier, delivered=None, **times)
+
+    orders = [
+        awaited("overdue", "01", "09"),
+        awaited("stalled", "01", "11"),
+        awaited("on its way", "04", "14", "shipped", "2018-08-08 00:00:00"),
+        awaited("fresh", "10", "20"),
+        awaited("not yet placed", "11", "21"),
+    ]
+    add_file(two_sellers, "raw_orders", orders)
+    add_file(two_sellers, "raw_order_items", [item(name, seller="slow") for name, *_ in orders])
+
+    scored = pending_order_risk(spark, two_sellers, as_of=date(2018, 8, 10))
+
+    assert_rows(
+        scored.select("order_id", "has_shipped", "days_left", "is_broken"),
+        [
+            ("overdue", False, -1, True),
+            ("stalled", False, 1, False),
+            ("on its way", True, 4, False),
+            ("fresh", False, 10, False),
+        ],
+    )
+    risk = dict(rows(scored.select("order_id", "late_probability")))
+    assert risk["overdue"] == 1 > risk["stalled"] > 0.9 > max(risk["fresh"], risk["on its way"])
 
 
 def test_without_a_stored_model_one_is_trained_for_the_awaited_orders(spark, sample):
@@ -88,7 +136,8 @@ def test_without_a_stored_model_one_is_trained_for_the_awaited_orders(spark, sam
     """
     expected = query(sample, sql, orders="distinct_orders")["order_id"].to_pylist()
     assert sorted(awaited.order_id) == sorted(expected)
-    assert 0.01 < awaited.late_probability.mean() < 0.15
+    assert (awaited.late_probability[awaited.is_broken] == 1).all()
+    assert 0.01 < awaited.late_probability[awaited.days_left > 14].mean() < 0.15
 
 
 @pytest.mark.parametrize(("tables", "most_left"), [("large_sample", 0.15), ("untidy", 1e-9)])

@@ -122,3 +122,16 @@ def test_totals_follow_the_trend_and_repeat_last_years_peak():
 
 def test_a_falling_trend_stops_at_zero():
     assert forecast_totals({week: -10 * week for week in range(-20, 0)}, 3)[1:] == [0.0, 0.0]
+
+
+def test_a_peak_three_years_back_still_moves_the_forecast():
+    history = dict.fromkeys(range(-160, 0), 1000) | {2 - 3 * 52: 2000}
+    *usual, peak = forecast_totals(history, 3)
+    assert usual == pytest.approx([1000, 1000], rel=0.01) and 1200 < peak < 1800
+
+
+def test_the_slope_is_trusted_more_with_each_week_of_history():
+    histories = [{week: 1000 + week for week in range(-weeks, 0)} for weeks in range(1, 15)]
+    forecasts = [forecast_totals(history, 2) for history in histories]
+    slopes = [second - first for first, second in forecasts]
+    assert slopes == sorted(set(slopes)) and slopes[0] == 0 and 0.9 < slopes[-1] < 1

@@ -5,6 +5,7 @@ from datetime import date
 import numpy as np
 import pytest
 
+from shiplens.models import reviews as review_models
 from shiplens.models.reviews import review_complaint_topics, review_score_drivers, review_text_model
 from tests.support.compare import assert_rows, query, rows
 from tests.support.scoring import area_under_roc
@@ -80,3 +81,13 @@ def test_planted_themes_are_found_and_followed_by_month(spark, shop):
     themes = {(month, *sorted((label or "").split())): count for month, _, label, count, _ in found}
     june, july = date(2018, 6, 1), date(2018, 7, 1)
     assert themes == {(june, *delays): 80, (july, *damage): 80, (july,): 1}
+
+
+def test_a_complaint_word_beyond_the_buckets_still_gets_a_theme(spark, shop, monkeypatch):
+    monkeypatch.setattr(review_models, "_WORD_BUCKETS", 2)
+    # Made up for the test: two common complaints, a rare one, and much praise.
+    comments = [("1", "atraso"), ("1", "quebrado")] * 20 + [("1", "mofo")] * 8
+    comments += [("5", "bom")] * 200
+    reviews = [review("a", score, f"r{n}", text, AFTER) for n, (score, text) in enumerate(comments)]
+    themes = review_complaint_topics(spark, shop(raw_order_reviews=reviews), topics=2).collect()
+    assert sum(row.review_count for row in themes if row.topic) == 48
