@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiplens.llm.arrays import GOLDEN, bounds_of, mix, owners, to_lists
+from shiplens.llm.arrays import GOLDEN, bounds_of, mix, owners, ranges, to_lists
 from shiplens.llm.frames import id_and_text, id_field
 from shiplens.llm.pieces import Lattice, LatticeBuilder, Vocabulary
 from shiplens.llm.words import Words, bytes_of, chunks, slices_of
@@ -124,7 +124,7 @@ def _sample(
         yield pa.record_batch(
             {
                 "id": chunk["id"].take(rows),
-                "sample": pa.array([sample for size in sizes for sample in range(size)], pa.int32()),
+                "sample": ranges(0, sizes).astype(np.int32),
                 "piece_ids": pc.if_else(chunk["text"].is_valid().take(rows), ids, None),
                 "log_prob": pa.array(log_probs, pa.float64()),
                 "log_inclusion": _log_inclusion(margins),
