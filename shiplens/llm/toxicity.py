@@ -87,8 +87,8 @@ def train_toxicity(
 
     ``prior`` is the share of all texts that are toxic, confirmed or not. At most ``max_confirmed``
     examples are used, drawn by a hash of their ids, and the model may weigh the ``max_features``
-    words and stems that most of them hold. Every unlabelled text is used: they are dealt into
-    shards, each shard fits a classifier, and the classifiers are averaged.
+    words and stems that most of them hold. The unlabelled texts are not sampled: they are dealt
+    into shards, each shard fits a classifier, and the classifiers are averaged.
 
     Repeated rows, copies and near copies count once in the fit. Texts without words teach
     nothing, a null id is never confirmed, and other columns are ignored. With too few examples

@@ -23,6 +23,7 @@ _BLANK_PUNCTUATION = b"".join(
     byte if byte.isalnum() or not byte.isascii() else b" " for byte in _ALL_BYTES
 )
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
+_GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 _LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 
@@ -106,10 +107,13 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """The Karp-Rabin hash of the ``width`` words from each word on; zeros follow the last."""
-    padded = np.concatenate([hashes, np.zeros(width - 1, np.uint64)])
-    windows = hashes.copy()
-    for shift in range(1, width):
-        windows *= GOLDEN
-        windows += padded[shift : shift + len(hashes)]
-    return mix(windows)
+    """The Karp-Rabin hash of the ``width`` words from each word on; zeros follow the last.
+
+    Each is the difference of two running sums, so the width doesn't add to the work.
+    """
+    count = len(hashes)
+    running = np.zeros(count + width, np.uint64)
+    running[1 : count + 1] = hashes * np.full(count, _GOLDEN_INVERSE).cumprod()
+    running = running.cumsum()
+    powers = np.full(count + width - 1, GOLDEN).cumprod()[width - 1 :]
+    return mix((running[width:] - running[:count]) * powers)
