@@ -16,7 +16,7 @@ from shiplens.llm.licenses import scan_licenses
 from shiplens.llm.line_dedup import remove_repeated_lines
 from shiplens.llm.minhash import near_duplicates
 from shiplens.llm.pieces import load_vocabulary
-from shiplens.llm.segmentations import decode, sample_segmentations
+from shiplens.llm.segmentations import sample_segmentations
 from shiplens.llm.token_counts import count_tokens
 from shiplens.llm.toxicity import ToxicityModel, train_toxicity
 

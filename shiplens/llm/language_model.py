@@ -2,7 +2,8 @@
 
 A seen n-gram gets its relative frequency, less a Good-Turing discount if it is rare. What the
 discounts free in a context goes to the unseen words, in proportion to their probability after a
-context one word shorter. The empty context gives it to the unknown word. No n-gram is pruned.
+context one word shorter. The empty context shares it among unknown words, of which there are taken
+to be one more than known ones, so that gibberish never scores well. No n-gram is pruned.
 
 The model grows with the corpus, so it stays in partitioned tables and is never broadcast. N-grams
 are 64-bit hashes, and cross shuffles packed by key range rather than as a row each.
@@ -76,7 +77,7 @@ def train_katz(
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end mark per
     text. A null text is empty, and repeated rows count each time. Other columns are ignored.
-    Without rows, the model gives every token probability one, as the unknown word.
+    Without rows, the model gives every token probability one, as its only unknown word.
     """
     if order < 1:
         raise ValueError(f"The order must be at least 1, not {order}")
@@ -285,7 +286,7 @@ def _score(block: pa.Table, answers: pa.Table, model: KatzModel) -> pa.Table:
     def probability(order: int, tokens: np.ndarray) -> np.ndarray:
         """That of the ``tokens`` after their last ``order - 1`` words."""
         if order == 0:
-            return np.ones(len(tokens))
+            return np.full(len(tokens), 1 / (model.words + 1))
         counts, contexts = found[2 * order - 2][tokens, 0], found[2 * order - 1][tokens]
         totals, backoffs, seen = contexts[:, 0], contexts[:, -1], counts > 0
         rare = counts <= _DISCOUNTED

@@ -46,7 +46,7 @@ class PlainKatz:
             return kept[word] / total
         left = 1 - sum(kept.values()) / total
         if not context:
-            return left
+            return left / (len(counts) + 1)
         taken = sum(self.probability(context[1:], seen) for seen in counts)
         return left / (1 - taken) * self.probability(context[1:], word)
 
@@ -78,8 +78,9 @@ def test_scores_match_the_plain_model(spark, monkeypatch, target, order):
                 sum(math.log10(plain.probability(*ngram)) for ngram in plain.ngrams(text)),
             )
         )
+    assert rows[scored.index("never seen")].score < rows[scored.index("always this way")].score
     for context, _ in plain.ngrams("always this ba ce unseen"):
-        outcomes = [*unigrams, "unknown"]
+        outcomes = [*unigrams, *["unknown"] * (len(unigrams) + 1)]
         assert sum(plain.probability(context, word) for word in outcomes) == pytest.approx(1)
 
 
