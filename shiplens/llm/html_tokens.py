@@ -38,12 +38,12 @@ _FURNITURE = set(
 
 # Words in a class, id or role that name the page's furniture, or its content.
 _FURNITURE_NAMES = set(
-    """ad ads adsense advert adverts advertisement advertising alert alertdialog banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    discussion foot footer gdpr header login masthead menu menubar modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related replies reply respond search
-    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    """ad ads adsense advert adverts advertisement advertising alert alertdialog aside banner
+    breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    copyright dialog disclaimer discussion feedback foot footer gdpr header login masthead menu
+    menubar modal nav navbar navigation newsletter notice pager pagination popup promo rail
+    recommended related replies reply respond responses search share sharing side sidebar signup
+    social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story"}
 # A class such as "has-sidebar" or "tag-cookies" says nothing about its own element.
@@ -80,7 +80,7 @@ class _Element(NamedTuple):
 def tokenize(html: str) -> list[Token]:
     """The tags and visible text of a page, with character references decoded."""
     stack, open_names = [_Element("", "body", None, 0, False)], Counter()
-    tokens, block = [], 0
+    tokens, block, breaks = [], 0, 0
     words_in, linked_in = Counter(), Counter()
 
     def close(name: str) -> _Element:
@@ -106,7 +106,9 @@ def tokenize(html: str) -> list[Token]:
             if name not in _VOID and (name in _BLOCKS or not attributes.endswith("/")):
                 stack.append(element)
                 open_names[name] += 1
-        block += name in _BLOCKS
+        # Two line breaks in a row are how older pages end a paragraph.
+        breaks = 0 if words else breaks + (name == "br")
+        block += name in _BLOCKS or breaks > 1
         tokens.append(Token(text, words, block, _role(element), element.claim, start, stop))
 
     return [

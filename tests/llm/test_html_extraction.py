@@ -30,6 +30,7 @@ PAGES = {
     <p title="a > b">Fish &amp;amp; ch<b>ip</b>s&nbsp;\n &#8364;3 <!-- <p>no</p> --> 1 < 2<br>
     end<style>p {}</style></article>""": "Fish &amp; chips €3 1 < 2 end",
     "<article>" + "<div><p>word</p>" * 30_000: "\n\n".join(["word"] * 30_000),
+    f"<td>{FIRST}<br> <br/>{SECOND}": f"{FIRST}\n\n{SECOND}",
     "just text": "just text",
     "<nav>only a menu</nav><p> </p><a <<< \"": "",
     "": "",
