@@ -51,7 +51,7 @@ class PlainKatz:
         return left / (1 - taken) * self.probability(context[1:], word)
 
 
-@pytest.mark.parametrize("order", [1, 3])
+@pytest.mark.parametrize("order", [1, 2, 3])
 def test_scores_match_the_plain_model(spark, monkeypatch, target, order):
     monkeypatch.setattr(language_model, "_BLOCK_BYTES", 500)
     monkeypatch.setattr(language_model, "_SHARD_BYTES", 300)
