@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shiplens.functions.dates import SECONDS_PER_DAY, seconds_between, utc_date
 from shiplens.functions.measures import great_circle_km
+from shiplens.functions.parsing import parse_integer
 from shiplens.operators.joins import lookup
 from shiplens.staging.geolocation import with_position
 from shiplens.staging.marketplace import Marketplace
@@ -37,14 +38,20 @@ def routes_of(market: Marketplace, orders: DataFrame) -> DataFrame:
     An order without a known seller has one route. ``handling`` and ``transit`` are the logarithms
     of 1 plus the days of each leg, or null where the times make no sense.
     """
-    items = market.raw.read("raw_order_items").dropna(subset="seller_id")
+    parcels = (
+        market.raw.read("raw_order_items")
+        .dropna(subset="seller_id")
+        .groupBy("order_id", "seller_id")
+        .agg(F.min(parse_integer("order_item_id")).alias("line"))
+    )
     centres = market.zip_centres()
     addressed = with_position(market.with_customer(orders, "left"), centres, "customer")
     sellers = with_position(market.raw.read("raw_sellers"), centres, "seller")
-    sold = addressed.join(items.select("order_id", "seller_id").distinct(), "order_id", "left")
+    sold = addressed.join(parcels, "order_id", "left")
     return lookup(sold, sellers, "seller_id", "left").select(
         "order_id",
         "seller_id",
+        "line",
         "seller_state",
         "customer_state",
         great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng").alias("km"),
@@ -108,15 +115,17 @@ def with_slowness(
 
 
 def per_order(routes: DataFrame) -> DataFrame:
-    """Merge each order's routes ``with_slowness`` into their worst and their mean.
+    """Merge each order's routes ``with_slowness`` into their worst, their mean and the first.
 
     An order is complete only when its slowest parcel is, so the worst keeps the plain name.
     """
-    shared = routes.drop("seller_id", "seller_state", *_BY_SELLER).columns
+    shared = routes.drop("seller_id", "line", "seller_state", *_BY_SELLER).columns
+    by_line = F.struct(F.isnull("line"), "line", "seller_id")
     return routes.groupBy(*shared).agg(
         F.count("*").alias("sellers"),
         *[F.max(name).alias(name) for name in _BY_SELLER],
         *[F.avg(name).alias(f"mean_{name}") for name in _BY_SELLER],
+        *[F.min_by(name, by_line).alias(f"first_{name}") for name in _BY_SELLER],
     )
 
 
@@ -132,9 +141,8 @@ def route_features() -> list[Column]:
         is_unplaced,
         F.when(is_unplaced, lane),
         F.col("daytime"),
-        F.col("mean_seller"),
-        F.col("mean_lane"),
-        F.log1p(F.col("mean_km") / _TYPICAL_KM),
+        *map(F.col, ("mean_seller", "mean_lane", "first_seller", "first_lane")),
+        *[F.log1p(F.col(km) / _TYPICAL_KM) for km in ("mean_km", "first_km")],
         F.log("sellers"),
     ]
 
