@@ -9,7 +9,6 @@ their cosine computed.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -21,12 +20,15 @@ from pyspark.sql import functions as F
 from shiplens.llm.arrays import bounds_of, from_lists, run_starts, to_lists
 from shiplens.llm.components import components, smallest_reachable
 from shiplens.llm.frames import Workspace, column, keep
+from shiplens.operators.frames import union_all
 from shiplens.operators.joins import lookup
 
-_TILE = ["shelf", "pivot", "first", "second"]
 _ROWS_PER_TASK = 20_000
 _CELLS_PER_PRODUCT = 1 << 21
 
+# A vector travels to all its lists, so these take turns and only a part is on disk at a time.
+_TURNS = 4
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -89,7 +91,7 @@ def near_duplicate_vectors(
         indexed = workspace.store(
             originals.drop("copy").withColumn("nearest", _nearest_pivots(pivots, index)(vector))
         )
-        found = workspace.store(_search(indexed, index, threshold, workspace))
+        found = _search(indexed, index, threshold, workspace)
         links = found.filter("id != root").select("id", "root").toDF("left", "right")
         degrees = found.groupBy("row").agg(F.sum("links").alias("links"))
         results = (
@@ -184,20 +186,34 @@ def _search(
         .withColumn("blocks", F.ceil(F.col("count") / index.block_rows))
     )
     tile_rows = lists.agg(F.sum(F.col("count") * F.col("blocks"))).first()[0] or 0
-    tiles = (
+    tasks = tile_rows // _TURNS // _ROWS_PER_TASK + 1
+
+    def compare(rows: pa.Table) -> pa.Table:
+        return _compare_tiles(rows, index, threshold)
+
+    def search(turn: int) -> DataFrame:
+        due = [side.filter(F.col("pivot") % _TURNS == turn) for side in (postings, lists)]
+        return (
+            _tiles(*due)
+            .withColumn("task", F.pmod("tile", F.lit(tasks)))
+            .groupBy("task")
+            .applyInArrow(compare, "row long, id long, root long, links long")
+        )
+
+    return union_all(workspace.store(search(turn)) for turn in range(_TURNS))
+
+
+def _tiles(postings: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each posting once for every ``tile``, a pair of its list's blocks, that its block is in."""
+    return (
         lookup(postings, lists, ["shelf", "pivot"])
         .withColumn("block", F.pmod(F.xxhash64("row"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("first", F.least("block", "partner"))
         .withColumn("second", F.greatest("block", "partner"))
-        .withColumn("tile", F.xxhash64(*_TILE))
-        .withColumn("task", F.pmod("tile", F.lit(tile_rows // _ROWS_PER_TASK + 1)))
+        .withColumn("tile", F.xxhash64("shelf", "pivot", "first", "second"))
         .drop("shelf", "count", "blocks", "partner")
     )
-    compare = partial(_compare_tiles, index=index, threshold=threshold)
-    return tiles.groupBy("task").applyInArrow(
-        lambda rows: compare(rows), "row long, id long, root long, links long"
-    )
 
 
 def _compare_tiles(rows: pa.Table, index: PivotIndex, threshold: float) -> pa.Table:
