@@ -14,8 +14,8 @@ from shiplens.llm.frames import Workspace, exact_ratio, keep
 from shiplens.operators.frames import union_all, with_columns_once
 from shiplens.operators.joins import lookup
 
-# Tokens share at most this many counters, which bounds the table that every task holds.
-MAX_RARITY_COUNTERS = 1 << 20
+# The most cells in a table that every task holds: the tokens' counters, or a sieve of places.
+MAX_CELLS = 1 << 20
 
 # From this count on, a token may belong to a large family of similar lines.
 _CROWDED = 256
@@ -61,7 +61,9 @@ def remove_repeated_lines(
         lines = workspace.store(_first_occurrences(rows, text))
         matched = _SimilarityJoin(lines, threshold, workspace).later_matches()
         staying = keep(
-            lines.join(matched, _LINE, "left_anti")
+            lines.join(matched.hint("shuffle_hash"), _LINE, "left_anti")
+            # A document's lines are scattered, so there is nothing to combine before the shuffle.
+            .repartition("doc", "version")
             .groupBy("doc", "version")
             .agg(F.collect_list("line_no").alias("staying"))
         )
@@ -142,6 +144,19 @@ def _place(prefix: str = "") -> Column:
     return F.struct(*[F.col(prefix + name).alias(name) for name in _PLACE])
 
 
+def _sifted(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """The lines at ``places`` and a few others, picked by a table of bits before any shuffle."""
+    cells = min(MAX_CELLS, 1 << (places.count() // 4).bit_length())
+    code = F.hash(*_PLACE)
+    cell = F.shiftright(code, 6).bitwiseAND(cells - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code)
+    blank = places.sparkSession.range(cells).select("id", F.lit(0))
+    marks = places.select(cell, bit).union(blank).toDF("cell", "bit")
+    filled = marks.groupBy("cell").agg(F.bit_or("bit").alias("bits"))
+    sieve = filled.agg(F.sort_array(F.collect_list(F.struct("cell", "bits")))["bits"]).scalar()
+    return lines.filter(sieve[cell].bitwiseAND(bit) != 0)
+
+
 class _SimilarityJoin:
     """The self-join of a stored table of different lines."""
 
@@ -173,12 +188,16 @@ class _SimilarityJoin:
         A rank has the count of the token's counter in its upper half and the token's hash in the
         lower. Tokens that share a counter or a hash only make for more candidates.
         """
-        counters = min(MAX_RARITY_COUNTERS, 64 << self._lines.count().bit_length())
+        counters = min(MAX_CELLS, 64 << self._lines.count().bit_length())
         hashed = with_columns_once(
             self._lines, {"line": F.transform(_token_set("line"), lambda token: F.hash(token))}
         ).withColumnRenamed("line", "hashes")
-        counts = F.col("counts")
-        ranks = F.transform("hashes", lambda token: counts[token.bitwiseAND(counters - 1)] + token)
+
+        def rank(token: Column) -> Column:
+            # Known not to be null, ranks are sorted as plain numbers.
+            return F.coalesce(F.col("counts")[token.bitwiseAND(counters - 1)] + token, F.lit(0))
+
+        ranks = F.transform("hashes", rank)
         size = F.array_size("hashes")
         spare = F.call_function("div", size * (self._whole - self._shared), self._whole)
         return hashed.withColumn("counts", self._token_counts(counters).scalar()).select(
@@ -191,7 +210,9 @@ class _SimilarityJoin:
 
     def _token_counts(self, counters: int) -> DataFrame:
         """One array with each counter's total over all lines, shifted to the upper half."""
-        tokens = self._lines.select(F.explode(F.split("line", " ")).alias("token"))
+        # Every task sends on a large share of the counters, so fewer tasks send far less.
+        lines = self._lines.coalesce(len(self._lines.inputFiles()) // 2 + 1)
+        tokens = lines.select(F.explode(F.split("line", " ")).alias("token"))
         used = tokens.select(F.hash("token").bitwiseAND(counters - 1).alias("counter"))
         every = self._lines.sparkSession.range(counters).select(F.col("id").cast("int"))
         totals = used.union(every).groupBy("counter").count()
@@ -224,7 +245,8 @@ class _SimilarityJoin:
             .filter(F.col("holders") > 1)
             .select("list", "leader.*")
         )
-        return self._candidates(lookup(postings, _prefixed(leaders, "other_", _POSTING), "list"))
+        leaders = _prefixed(leaders, "other_", _POSTING).hint("shuffle_hash")
+        return self._candidates(lookup(postings, leaders, "list"))
 
     def _open_pairs(self, postings: DataFrame) -> DataFrame:
         """All candidates but those in which two settled lines share a crowded token.
@@ -244,10 +266,9 @@ class _SimilarityJoin:
         )
         size, other_size = F.col("size"), F.col("other_size")
         once = (other_size < size) | ((other_size == size) & (F.col("other_doc") <= F.col("doc")))
-        pairs = probes.join(_prefixed(index, "other_", _POSTING), "list")
-        return self._candidates(pairs.filter(once))
+        return self._candidates(probes.join(_prefixed(index, "other_", _POSTING), "list"), once)
 
-    def _candidates(self, pairs: DataFrame) -> DataFrame:
+    def _candidates(self, pairs: DataFrame, wanted: Column | bool = True) -> DataFrame:
         """The places of the pairs that pass the length, positional and bitmap filters."""
         sizes = F.col("size") + F.col("other_size")
         shorter, longer = F.least("size", "other_size"), F.greatest("size", "other_size")
@@ -258,8 +279,8 @@ class _SimilarityJoin:
         places = (_place(), _place("other_"))
         return (
             pairs.filter(shorter * self._whole >= longer * self._shared)
-            .filter(self._suffices(F.least("rest", "other_rest"), sizes))
             .filter(self._suffices(sizes - unshared, 2 * sizes))
+            .filter(self._suffices(F.least("rest", "other_rest"), sizes) & wanted)
             .filter("doc != other_doc OR line_no != other_line_no")
             .select(F.greatest(*places).alias("later"), F.least(*places).alias("earlier"))
             .select("later.*", *[F.col("earlier")[name].alias(f"other_{name}") for name in _PLACE])
@@ -269,13 +290,13 @@ class _SimilarityJoin:
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The later line of each candidate pair whose full token sets are similar enough."""
         wanted = candidates.select(F.inline(F.array(_place(), _place("other_")))).distinct()
-        sets = self._store(
-            self._lines.join(wanted, _PLACE, "left_semi").withColumn("line", _token_set("line"))
-        )
-        pairs = lookup(candidates, sets, _PLACE)
-        pairs = lookup(
-            pairs, _prefixed(sets, "other_", sets.columns), [f"other_{name}" for name in _PLACE]
-        )
+        wanted = self._store(wanted)
+        lines = self._store(_sifted(self._lines, wanted).join(wanted, _PLACE, "left_semi"))
+        others = _prefixed(lines, "other_", lines.columns)
+        pairs = lookup(candidates, lines, _PLACE)
+        pairs = lookup(pairs, others, [f"other_{name}" for name in _PLACE])
+        token_sets = {name: _token_set(name) for name in ("line", "other_line")}
+        pairs = with_columns_once(pairs, token_sets)
         overlap = F.array_size(F.array_intersect("line", "other_line"))
         sizes = F.array_size("line") + F.array_size("other_line")
         return self._store(pairs.filter(self._suffices(overlap, sizes)).select(*_LINE).distinct())
