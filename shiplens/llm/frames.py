@@ -1,6 +1,6 @@
 """What the operators share on the Spark side: their input columns and their stored steps."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from fractions import Fraction
 from typing import Self
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shiplens.sources import files
 from shiplens.sources.scratch import scratch_folder, spill
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def column(name: str) -> Column:
@@ -45,11 +45,13 @@ class Workspace:
     """The intermediate tables of one operator, in the cluster's shared folder.
 
     A stored step outlives any executor, so the shuffle files that led to it are released at once.
-    The tables that a workspace wrote are removed when its ``with`` block ends.
+    The tables that a workspace wrote are removed when its ``with`` block ends. Parquet's
+    ``dictionaries`` only cost time where nearly all values differ.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, dictionaries: bool = True) -> None:
         self._spark = spark
+        self._dictionaries = dictionaries
         self._folders: list[str] = []
 
     def __enter__(self) -> Self:
@@ -63,29 +65,31 @@ class Workspace:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, for use inside the block."""
         self._folders.append(scratch_folder(self._spark))
-        return write_table(rows, self._folders[-1])
+        return write_table(rows, self._folders[-1], self._dictionaries)
 
 
 def keep(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and store them until the application ends."""
-    with _releasing_shuffles(rows.sparkSession):
+    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
         return spill(rows)
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, dictionaries: bool = True) -> DataFrame:
     """Write ``rows`` as Parquet to a folder that doesn't exist yet, and read them from there."""
-    with _releasing_shuffles(rows.sparkSession):
-        rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(
-            folder, mode="errorifexists", compression="zstd"
-        )
+    options = {"parquet.compression.codec.zstd.level": 1, "parquet.enable.dictionary": dictionaries}
+    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.options(**options).parquet(folder, mode="errorifexists", compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the queries that run inside the block."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -6,11 +6,12 @@ Melo (2020), written with built-in functions only. No filter can lose a match.
 
 from collections.abc import Callable
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiplens.llm.frames import Workspace, exact_ratio, keep
+from shiplens.llm.frames import Workspace, exact_ratio, keep, settings
 from shiplens.operators.frames import union_all, with_columns_once
 from shiplens.operators.joins import lookup
 
@@ -57,7 +58,7 @@ def remove_repeated_lines(
         {"doc": row[id_column], "version": F.xxhash64(row[text_column])}
     )
     text = row[text_column].cast("string")
-    with Workspace(documents.sparkSession) as workspace:
+    with Workspace(documents.sparkSession, dictionaries=False) as workspace:
         lines = workspace.store(_first_occurrences(rows, text))
         matched = _SimilarityJoin(lines, threshold, workspace).later_matches()
         staying = keep(
@@ -68,14 +69,14 @@ def remove_repeated_lines(
             .agg(F.collect_list("line_no").alias("staying"))
         )
 
-    rewritten = _rewrite(lookup(rows, staying, ["doc", "version"], "left"), text)
+    rows = lookup(rows, staying.hint("shuffle_hash"), ["doc", "version"], "left")
     counts = ["n_lines", "n_removed"]
     columns = [
         (F.col("remaining") if name == text_column else row[name]).alias(name)
         for name in documents.columns
         if name.lower() not in counts
     ]
-    return rewritten.select(*columns, *counts)
+    return _rewrite(rows, text).select(*columns, *counts)
 
 
 def _first_occurrences(rows: DataFrame, text: Column) -> DataFrame:
@@ -83,17 +84,20 @@ def _first_occurrences(rows: DataFrame, text: Column) -> DataFrame:
     lines = rows.filter(F.col("doc").isNotNull()).select(
         "doc", "version", F.posexplode(F.split(text, "\n")).alias("line_no", "line")
     )
-    spaced = reduce(
-        lambda line, blank: F.replace(line, F.lit(blank), F.lit(" ")), _BLANKS, F.lower("line")
-    )
     return (
         lines.filter(_has_tokens(F.col("line")))
-        .groupBy(spaced.alias("line"))
+        .groupBy(F.lower(_spaced(F.col("line"))).alias("line"))
         .agg(F.min(F.struct(*_LINE)).alias("first"))
         .select("first.*", "line")
     )
 
 
+def _spaced(line: Column) -> Column:
+    """The line with spaces for all other blanks. Few lines have any, and looking is cheaper."""
+    spaced = reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), _BLANKS, line)
+    return F.when(reduce(or_, map(line.contains, _BLANKS)), spaced).otherwise(line)
+
+
 def _rewrite(rows: DataFrame, text: Column) -> DataFrame:
     """Add the ``remaining`` text, made of blank lines and those whose numbers are ``staying``."""
     none = F.array().cast("array<int>")
@@ -105,9 +109,10 @@ def _rewrite(rows: DataFrame, text: Column) -> DataFrame:
     removed = F.array_except("filled", F.coalesce("staying", none))
     rows = rows.withColumn("removed", F.when(F.col("doc").isNull(), none).otherwise(removed))
     remaining = F.transform(F.array_except(numbers, "removed"), lambda number: lines[number])
+    is_whole = F.array_size("removed") == 0
     return rows.withColumns(
         {
-            "remaining": F.array_join(remaining, "\n"),
+            "remaining": F.when(is_whole, text).otherwise(F.array_join(remaining, "\n")),
             "n_lines": F.array_size("filled").cast("long"),
             "n_removed": F.array_size("removed").cast("long"),
         }
@@ -136,6 +141,20 @@ def _sign_bit(token: Column) -> Column:
     return F.shiftrightunsigned(token.cast("long"), 63)
 
 
+def _level(count: Column) -> Column:
+    """A count from 1 to 2 ** 32 in one byte, in eight steps per doubling."""
+    return F.least(F.floor(8 * F.log2(count)) - 128, F.lit(127)).cast("tinyint")
+
+
+def _rank(level: Column, token: Column | int) -> Column:
+    """A token's place in the order of rarity: by the level of its count, then by its hash."""
+    return F.shiftleft(level.cast("long"), 32) + token
+
+
+def _is_crowded(rank: Column) -> Column:
+    return rank >= _rank(_level(F.lit(_CROWDED)), -(1 << 31))
+
+
 def _prefixed(rows: DataFrame, prefix: str, names: list[str]) -> DataFrame:
     return rows.withColumnsRenamed({name: prefix + name for name in names})
 
@@ -144,19 +163,6 @@ def _place(prefix: str = "") -> Column:
     return F.struct(*[F.col(prefix + name).alias(name) for name in _PLACE])
 
 
-def _sifted(lines: DataFrame, places: DataFrame) -> DataFrame:
-    """The lines at ``places`` and a few others, picked by a table of bits before any shuffle."""
-    cells = min(MAX_CELLS, 1 << (places.count() // 4).bit_length())
-    code = F.hash(*_PLACE)
-    cell = F.shiftright(code, 6).bitwiseAND(cells - 1)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code)
-    blank = places.sparkSession.range(cells).select("id", F.lit(0))
-    marks = places.select(cell, bit).union(blank).toDF("cell", "bit")
-    filled = marks.groupBy("cell").agg(F.bit_or("bit").alias("bits"))
-    sieve = filled.agg(F.sort_array(F.collect_list(F.struct("cell", "bits")))["bits"]).scalar()
-    return lines.filter(sieve[cell].bitwiseAND(bit) != 0)
-
-
 class _SimilarityJoin:
     """The self-join of a stored table of different lines."""
 
@@ -174,8 +180,7 @@ class _SimilarityJoin:
         """
         prefixes = self._store(self._prefixes())
         settled = self._verified(self._store(self._pairs_with_leaders(prefixes)))
-        marked = prefixes.join(settled.withColumn("settled", F.lit(True)), _LINE, "left")
-        postings = self._postings(marked.fillna(False, ["settled"]))
+        postings = self._postings(self._marked(prefixes, settled))
         candidates = union_all(
             self._store(self._open_pairs(postings.filter(F.col("token") % _TURNS == turn)))
             for turn in range(_TURNS)
@@ -185,41 +190,69 @@ class _SimilarityJoin:
     def _prefixes(self) -> DataFrame:
         """Per line: its ``size``, its ``bitmap``, and the ranks of its rarest tokens in order.
 
-        A rank has the count of the token's counter in its upper half and the token's hash in the
-        lower. Tokens that share a counter or a hash only make for more candidates.
+        Tokens that share a counter or a hash only make for more candidates.
         """
         counters = min(MAX_CELLS, 64 << self._lines.count().bit_length())
-        hashed = with_columns_once(
-            self._lines, {"line": F.transform(_token_set("line"), lambda token: F.hash(token))}
-        ).withColumnRenamed("line", "hashes")
 
         def rank(token: Column) -> Column:
             # Known not to be null, ranks are sorted as plain numbers.
-            return F.coalesce(F.col("counts")[token.bitwiseAND(counters - 1)] + token, F.lit(0))
+            return F.zeroifnull(_rank(F.col("levels")[token.bitwiseAND(counters - 1)], token))
 
-        ranks = F.transform("hashes", rank)
+        hashes = F.transform(_token_set("line"), lambda token: F.hash(token))
+        hashed = self._lines.select(*_LINE, F.explode(F.array(hashes)).alias("hashes"))
         size = F.array_size("hashes")
-        spare = F.call_function("div", size * (self._whole - self._shared), self._whole)
-        return hashed.withColumn("counts", self._token_counts(counters).scalar()).select(
+        ranked = hashed.withColumn("levels", self._token_levels(counters).scalar()).select(
             *_LINE,
             size.alias("size"),
             _parities(lambda _: F.lit(1).cast("long")).alias("bitmap"),
             F.when(size >= _LONG_LINE, _parities(_sign_bit)).alias("upper_bitmap"),
-            F.slice(F.sort_array(ranks), 1, spare.cast("int") + 1).alias("prefix"),
+            F.sort_array(F.transform("hashes", rank)).alias("prefix"),
         )
+        spare = F.call_function("div", F.col("size") * (self._whole - self._shared), self._whole)
+        return ranked.withColumn("prefix", F.slice("prefix", 1, spare.cast("int") + 1))
 
-    def _token_counts(self, counters: int) -> DataFrame:
-        """One array with each counter's total over all lines, shifted to the upper half."""
+    def _token_levels(self, counters: int) -> DataFrame:
+        """One array, small enough for a processor's cache, with the level of each counter."""
+        spark = self._lines.sparkSession
         # Every task sends on a large share of the counters, so fewer tasks send far less.
-        lines = self._lines.coalesce(len(self._lines.inputFiles()) // 2 + 1)
+        lines = self._lines.coalesce(len(self._lines.inputFiles()) // 4 + 1)
         tokens = lines.select(F.explode(F.split("line", " ")).alias("token"))
         used = tokens.select(F.hash("token").bitwiseAND(counters - 1).alias("counter"))
-        every = self._lines.sparkSession.range(counters).select(F.col("id").cast("int"))
+        every = spark.range(counters).select(F.col("id").cast("int"))
         totals = used.union(every).groupBy("counter").count()
         # Packed into one number, so that sorting by counter needs no structs.
-        packed = F.shiftleft(F.col("counter").cast("long"), 32) + F.least("count", F.lit(1 << 30))
+        packed = F.col("counter") * 256 + _level(F.col("count")) + 128
         ordered = F.sort_array(F.collect_list(packed))
-        return totals.agg(F.transform(ordered, lambda total: F.shiftleft(total, 32)))
+        levels = F.transform(ordered, lambda total: (total % 256 - 128).cast("tinyint"))
+        room_for_all = {
+            "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+            "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(
+                max(10, counters.bit_length() - 1)
+            ),
+        }
+        with settings(spark, room_for_all):
+            return self._store(totals.agg(levels.alias("levels")))
+
+    def _sieve(self, places: DataFrame) -> Column:
+        """True for the lines at ``places`` and a few others, to pick them before any shuffle."""
+        cells = min(MAX_CELLS, 1 << (places.count() // 4).bit_length())
+        code = F.hash(*_PLACE)
+        cell = F.shiftright(code, 6).bitwiseAND(cells - 1)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), code)
+        blank = places.sparkSession.range(cells).select("id", F.lit(0))
+        marks = places.select(cell, bit).union(blank).toDF("cell", "bit")
+        filled = marks.groupBy("cell").agg(F.bit_or("bit").alias("bits"))
+        ordered = F.sort_array(F.collect_list(F.struct("cell", "bits")))
+        sieve = self._store(filled.agg(ordered["bits"].alias("bits"))).scalar()
+        return sieve[cell].bitwiseAND(bit) != 0
+
+    def _marked(self, prefixes: DataFrame, settled: DataFrame) -> DataFrame:
+        """Add whether each line is ``settled``. Only those that may be are shuffled."""
+        may_be = self._sieve(settled)
+        marks = settled.withColumn("settled", F.lit(True))
+        marked = self._store(prefixes.filter(may_be).join(marks, _LINE, "left"))
+        both = prefixes.filter(~may_be).unionByName(marked, allowMissingColumns=True)
+        return both.fillna(False, ["settled"])
 
     def _postings(self, prefixes: DataFrame) -> DataFrame:
         """One row per prefix ``token``; ``rest`` counts the line's tokens from that one on."""
@@ -227,20 +260,21 @@ class _SimilarityJoin:
         return prefixes.select("*", F.posexplode("prefix").alias("position", "rank")).withColumns(
             {
                 "token": rank.bitwiseAND((1 << 32) - 1),
-                "crowded": rank >= _CROWDED << 32,
+                "crowded": _is_crowded(rank),
                 "rest": F.col("size") - F.col("position"),
             }
         )
 
     def _pairs_with_leaders(self, prefixes: DataFrame) -> DataFrame:
-        """Candidates among the first lines of a few random shares of each crowded token."""
+        """Candidates among the first indexed lines of a few random shares of each crowded token."""
         share = F.pmod(F.hash("token", *_PLACE), F.lit(_LEADERS_PER_TOKEN))
         postings = self._postings(prefixes).filter("crowded")
         postings = postings.select(
             (F.col("token") * _LEADERS_PER_TOKEN + share).alias("list"), *_POSTING
         )
         leaders = (
-            postings.groupBy("list")
+            postings.filter(self._is_indexed())
+            .groupBy("list")
             .agg(F.min(F.struct(*_POSTING)).alias("leader"), F.count("*").alias("holders"))
             .filter(F.col("holders") > 1)
             .select("list", "leader.*")
@@ -261,13 +295,17 @@ class _SimilarityJoin:
             F.array(everyone)
         )
         probes = postings.select(probed.alias("list"), *_POSTING)
-        index = postings.filter(self._suffices(F.col("rest"), 2 * F.col("size"))).select(
+        index = postings.filter(self._is_indexed()).select(
             F.explode(joined).alias("list"), *_POSTING
         )
         size, other_size = F.col("size"), F.col("other_size")
         once = (other_size < size) | ((other_size == size) & (F.col("other_doc") <= F.col("doc")))
         return self._candidates(probes.join(_prefixed(index, "other_", _POSTING), "list"), once)
 
+    def _is_indexed(self) -> Column:
+        """Whether a posting may be the first that its line shares with a match at least as long."""
+        return self._suffices(F.col("rest"), 2 * F.col("size"))
+
     def _candidates(self, pairs: DataFrame, wanted: Column | bool = True) -> DataFrame:
         """The places of the pairs that pass the length, positional and bitmap filters."""
         sizes = F.col("size") + F.col("other_size")
@@ -278,7 +316,9 @@ class _SimilarityJoin:
         unshared = F.bit_count(upper) + F.bit_count(folded.bitwiseXOR(upper))
         places = (_place(), _place("other_"))
         return (
-            pairs.filter(shorter * self._whole >= longer * self._shared)
+            # The cheapest bound comes first, and rejects nearly every pair.
+            pairs.filter(self._suffices(sizes - F.bit_count(folded), 2 * sizes))
+            .filter(shorter * self._whole >= longer * self._shared)
             .filter(self._suffices(sizes - unshared, 2 * sizes))
             .filter(self._suffices(F.least("rest", "other_rest"), sizes) & wanted)
             .filter("doc != other_doc OR line_no != other_line_no")
@@ -291,14 +331,15 @@ class _SimilarityJoin:
         """The later line of each candidate pair whose full token sets are similar enough."""
         wanted = candidates.select(F.inline(F.array(_place(), _place("other_")))).distinct()
         wanted = self._store(wanted)
-        lines = self._store(_sifted(self._lines, wanted).join(wanted, _PLACE, "left_semi"))
+        lines = self._lines.filter(self._sieve(wanted)).join(wanted, _PLACE, "left_semi")
+        lines = self._store(lines.withColumn("size", F.array_size(_token_set("line"))))
         others = _prefixed(lines, "other_", lines.columns)
         pairs = lookup(candidates, lines, _PLACE)
         pairs = lookup(pairs, others, [f"other_{name}" for name in _PLACE])
-        token_sets = {name: _token_set(name) for name in ("line", "other_line")}
-        pairs = with_columns_once(pairs, token_sets)
-        overlap = F.array_size(F.array_intersect("line", "other_line"))
-        sizes = F.array_size("line") + F.array_size("other_line")
+        # The space in front makes the empty token one of the other line's.
+        known = F.split(F.concat(F.lit(" "), "other_line"), " ")
+        overlap = F.col("size") - F.array_size(F.array_except(F.split("line", " "), known))
+        sizes = F.col("size") + F.col("other_size")
         return self._store(pairs.filter(self._suffices(overlap, sizes)).select(*_LINE).distinct())
 
     def _suffices(self, overlap: Column, sizes: Column) -> Column:
