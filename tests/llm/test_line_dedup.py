@@ -93,5 +93,18 @@ def test_a_family_of_near_copies_is_settled_without_listing_its_pairs(spark, mon
     assert sum(candidates) < 10 * len(rows)
 
 
+def test_blanks_never_count_as_tokens_and_the_session_is_left_as_it_was(spark):
+    before = spark.conf.getAll
+    rows = [
+        (1, "a b c d\n p  q r \nv w x y z"),
+        (2, " a  b c d e \n p q  r s \nv\vw\fx\ty\r"),
+    ]
+
+    result = by_id(remove_repeated_lines(documents(spark, rows)))
+
+    assert [result[1].text, result[2].text] == [rows[0][1], " p q  r s "]
+    assert spark.conf.getAll == before
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
