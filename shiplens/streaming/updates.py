@@ -46,9 +46,10 @@ def stream_hourly_updates(
 
     Updates that took more than ``late_after_hours`` to arrive are counted apart and also kept in
     the table ``late_updates``. Lateness goes by each row's own times, so a replay gives the same.
+    A batch writes only the counts that it changed.
     """
     job = StreamJob(spark, source, target, pace)
-    counts = job.table("hourly_updates")
+    counts = job.keyed_table("hourly_updates", "slot")
     changes = stage_updates(job.stream("order_updates")).filter(~F.col("is_deleted"))
     is_late = hours_between("received_at", "changed_at") > late_after_hours
     slim = changes.select("update_id", "changed_at", "order_status", is_late.alias("is_late"))
@@ -59,12 +60,14 @@ def stream_hourly_updates(
             F.count_if(~F.col("is_late")).alias("update_count"),
             F.count_if("is_late").alias("late_count"),
         )
+        # Unlike its status, the key of a count is never null.
+        .withColumn("slot", F.struct("hour_start", "order_status"))
     )
     job.run(
-        Sink(hourly, counts, counts.replace, output_mode="complete"),
+        Sink(hourly, counts.table, counts.upsert, output_mode="update"),
         job.file_sink("late_updates", drop_copies(changes.filter(is_late), ["update_id"])),
     )
-    return counts.read()
+    return counts.read().drop("slot", "written_in")
 
 
 def stream_overdue_orders(

@@ -5,7 +5,7 @@ import pytest
 
 from shiplens.concurrency import concurrently
 from shiplens.definitions import definition
-from shiplens.sources.tables import Table
+from shiplens.sources.tables import KeyedTable, Table
 from shiplens.streaming import orders, reviews, updates
 from shiplens.streaming.runtime import Pace
 from tests.support.compare import assert_as_defined, assert_rows, query, rows
@@ -113,6 +113,19 @@ def test_late_updates_go_to_the_side_table_once(spark, shop, target):
     assert_rows(live(spark, target, "late_updates").select("update_id", "order_id"), [(2, "b")])
 
 
+def test_a_batch_writes_only_the_hours_that_it_changed(spark, shop, target):
+    def unlabelled(number, hour):
+        return update(number, order(f"o{number}", status=None), f"2019-01-01 {hour}:30")
+
+    source = shop(order_updates=[unlabelled(1, 10), unlabelled(2, 11)])
+    add_file(source, "order_updates", [unlabelled(3, 10)])
+    counts = updates.stream_hourly_updates(spark, source, target, FILE_BY_FILE)
+    ten, eleven = datetime(2019, 1, 1, 10), datetime(2019, 1, 1, 11)
+    assert_rows(counts, [(ten, None, 2, 0), (eleven, None, 1, 0)])
+    stored = KeyedTable(spark, f"{target}/live", "hourly_updates", ["slot"])
+    assert_rows(stored.last_upsert().select("hour_start", "update_count"), [(ten, 2)])
+
+
 def test_violating_updates_are_quarantined_once_with_their_checks(spark, shop, target):
     bad = update(1, order("a", status="lost", purchased="NaT"), "2019-01-01")
     source = shop(order_updates=[bad, bad, deletion(2, "a", "2019-01-01")])
