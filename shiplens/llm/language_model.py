@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiplens.llm.arrays import GOLDEN, bounds_of, distinct, mix, owners, ranges, run_starts, sums
-from shiplens.llm.frames import id_and_text, id_field, keep, text_of, write_table
+from shiplens.llm.frames import Workspace, id_and_text, id_field, keep, text_of, write_table
 from shiplens.llm.packed import PARCELS, answer, entries, pack, unpack, values_of
 from shiplens.llm.words import chunks, spaced_words
 from shiplens.operators.frames import union_all
@@ -143,7 +143,7 @@ def _contexts(ngrams: DataFrame, discounted: Column) -> DataFrame:
 def score_texts(
     documents: DataFrame,
     model: KatzModel,
-    turns: int = 4,
+    turns: int = 6,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -151,7 +151,7 @@ def score_texts(
 
     Texts are dealt into blocks. A block asks the model's tables once for each different n-gram in
     it, so a frequent word costs one question per block. The blocks take ``turns``, each of which
-    reads the model again and has only its own questions on disk.
+    reads one packed copy of the model and has only its own questions on disk.
 
     Returns per row: the id, ``n_tokens``, ``n_known`` (those seen in training), ``base_score``
     (under a unigram model that adds half a count, for comparison) and ``score``. A null text is
@@ -162,10 +162,9 @@ def score_texts(
     size = _size_in_bytes(texts)
     blocks, shards = size // _BLOCK_BYTES + 1, max(model.shards, size // _SHARD_BYTES)
     turns = min(turns, blocks)
-    tables = _packed_model(documents.sparkSession, model, shards)
     schema = f"{id_field(texts)}, n_tokens long, n_known long, base_score double, score double"
-    scored = []
-    for turn in range(turns):
+
+    def score_turn(turn: int, tables: DataFrame) -> DataFrame:
         # A repeated row is scored once, so that its copies can't swell a block.
         by_block = (
             texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
@@ -177,10 +176,13 @@ def score_texts(
         )
         questions = by_block.applyInArrow(lambda block: _ask(block, model, shards), PARCELS)
         answers = answer(questions, tables).groupBy("block")
-        scores = by_block.cogroup(answers).applyInArrow(
+        return by_block.cogroup(answers).applyInArrow(
             lambda block, found: _score(block, found, model), schema
         )
-        scored.append(keep(scores))
+
+    with Workspace(documents.sparkSession, dictionaries=False) as workspace:
+        tables = workspace.store(_packed_model(documents.sparkSession, model, shards))
+        scored = [keep(score_turn(turn, tables)) for turn in range(turns)]
     return union_all(scored).withColumnRenamed("id", id_column)
 
 
