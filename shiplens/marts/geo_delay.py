@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiplens.functions.dates import DayMode, day_diff
+from shiplens.operators.frames import short_key
 from shiplens.staging.orders import DELIVERED_TS, ESTIMATED_TS, is_delivered
 
 
@@ -18,12 +19,14 @@ def delay_by_state(
     delay = day_diff(DELIVERED_TS, ESTIMATED_TS, mode)
     per_customer = (
         orders.filter(is_delivered())
-        .select("customer_id", delay.alias("delay"))
+        .select(short_key("customer_id"), delay.alias("delay"))
         .groupBy("customer_id")
         .agg(F.sum("delay").alias("delay_total"), F.count("delay").alias("orders"))
         .filter(F.col("orders") > 0)
     )
-    records = customers.groupBy("customer_id", "customer_state").agg(F.count("*").alias("copies"))
+    records = customers.groupBy(short_key("customer_id"), "customer_state").agg(
+        F.count("*").alias("copies")
+    )
     total, count = (F.sum(F.col(name) * F.col("copies")) for name in ("delay_total", "orders"))
     return (
         records.join(per_customer, "customer_id")

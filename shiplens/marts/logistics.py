@@ -50,7 +50,9 @@ def scores_beside_latency(logistics: DataFrame, raw_reviews: DataFrame) -> DataF
         F.avg(parse_decimal("review_score")).alias("review_score")
     )
     return (
-        latencies.distinct()
+        # Grouped by the order alone, the rows are already where the join needs them.
+        latencies.groupBy("order_id")
+        .agg(F.collect_set("latency_days").alias("latencies"))
         .join(scores, "order_id", "left")
-        .select("order_id", "review_score", "latency_days")
+        .select("order_id", "review_score", F.explode("latencies").alias("latency_days"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shiplens import statuses
 from shiplens.functions.dates import DayMode, day_diff
+from shiplens.operators.frames import short_key
 from shiplens.operators.ranking import earliest_values, top_per_group
 from shiplens.staging.marketplace import PERSON
 from shiplens.staging.orders import PURCHASE_TS
@@ -34,7 +35,8 @@ def retention_by_person(
     """
     sales = orders.filter(
         F.col("order_status").isin(*statuses.PURCHASED) & F.col(PURCHASE_TS).isNotNull()
-    )
+    ).select(short_key("customer_id"), PURCHASE_TS)
+    people = customers.select(short_key("customer_id"), PERSON)
     # Only two rows per customer id can matter, so neither a busy id nor copies weigh on the join.
     earliest = top_per_group(sales, ["customer_id"], [PURCHASE_TS], 2)
-    return first_two_purchases(earliest.join(customers, "customer_id"), PURCHASE_TS, mode)
+    return first_two_purchases(earliest.join(people, "customer_id"), PURCHASE_TS, mode)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shiplens.functions.dates import DayMode
 from shiplens.functions.parsing import parse_decimal
 from shiplens.marts.logistics import time_deliveries
-from shiplens.operators.joins import lookup
+from shiplens.operators.frames import short_key
 from shiplens.operators.ranking import with_dense_rank
 
 
@@ -27,9 +27,14 @@ def rate_sellers(
     without a score if the order has no review. So an order reviewed twice weighs twice, also in
     ``delivered_orders``. The report ``seller_performance_deduped`` weighs all orders the same.
     """
-    shipments = items.select("seller_id", "order_id").distinct()
+    # With one row per order on every side, the joins need no shuffle of their own.
+    # The struct keeps an unknown seller in the set.
+    shipments = items.groupBy(short_key("order_id")).agg(
+        F.collect_set(F.struct("seller_id")).alias("sellers")
+    )
     sellers = (
-        lookup(shipments, _record_totals(orders, raw_reviews, mode), "order_id")
+        shipments.join(_record_totals(orders, raw_reviews, mode), "order_id")
+        .select("*", F.inline("sellers"))
         .groupBy("seller_id")
         .agg(
             F.try_divide(F.sum("score_total"), F.sum("scored_records")).alias("avg_review_score"),
@@ -51,7 +56,7 @@ def _record_totals(orders: DataFrame, raw_reviews: DataFrame, mode: DayMode) ->
     """Sum each order's records by multiplying counts, without producing the records."""
     deliveries = (
         time_deliveries(orders, mode)
-        .groupBy("order_id")
+        .groupBy(short_key("order_id"))
         .agg(
             F.count("delivery_days_actual").alias("order_rows"),
             F.sum("delivery_days_actual").alias("days"),
@@ -59,7 +64,7 @@ def _record_totals(orders: DataFrame, raw_reviews: DataFrame, mode: DayMode) ->
         .filter(F.col("order_rows") > 0)
     )
     reviews = (
-        raw_reviews.select("order_id", parse_decimal("review_score").alias("score"))
+        raw_reviews.select(short_key("order_id"), parse_decimal("review_score").alias("score"))
         .groupBy("order_id")
         .agg(
             F.count("*").alias("review_rows"),

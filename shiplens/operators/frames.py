@@ -47,3 +47,11 @@ def fingerprint(columns: Sequence[str]) -> Column:
     nulls = [F.isnull(name) for name in columns]
     halves = [F.xxhash64(F.lit(half), *nulls, *columns).alias(half) for half in ("high", "low")]
     return F.struct(*halves).alias("fingerprint")
+
+
+def short_key(name: str) -> Column:
+    """The ``fingerprint`` of an id that is only matched or counted, under the id's own name.
+
+    It takes 16 bytes in a shuffle, however long the id is. Null stays null.
+    """
+    return F.when(F.isnotnull(name), fingerprint([name])).alias(name)

@@ -9,6 +9,8 @@ from shiplens.sources.scratch import spill
 
 ROWS_PER_SALT = 200_000
 
+_COUNTERS = 1 << 14
+
 
 def lookup(
     rows: DataFrame,
@@ -49,6 +51,10 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     The keys are counted first. The rows of a frequent one are dealt out in turn, about
     ``ROWS_PER_SALT`` to a share, and its row of ``table`` goes to every share.
     """
+    # No key is more frequent than its counter, and counters are far cheaper to shuffle than keys.
+    counters = rows.groupBy(F.pmod(F.hash(key), F.lit(_COUNTERS))).count()
+    if counters.filter(F.col("count") > ROWS_PER_SALT).isEmpty():
+        return rows.join(table, key, "left")
     shares = F.ceil(F.count("*") / ROWS_PER_SALT).alias("_shares")
     frequent = spill(rows.groupBy(key).agg(shares).filter(F.col("_shares") > 1))
     if frequent.isEmpty():

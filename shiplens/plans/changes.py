@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from shiplens.concurrency import concurrently
 from shiplens.operators.frames import fingerprint, literal_rows
+from shiplens.operators.joins import lookup
 from shiplens.operators.ranking import newest_per_key
 from shiplens.plans.assets import ASSETS
 from shiplens.plans.warehouse import Warehouse
 from shiplens.sources.raw import RawTables, RevisedTables
-from shiplens.sources.scratch import output_folder
+from shiplens.sources.scratch import output_folder, spill
 from shiplens.sources.tables import Table
 from shiplens.staging.updates import VERSION, is_delete
 
@@ -75,12 +76,46 @@ def changed_keys(before: DataFrame, after: DataFrame) -> DataFrame:
     """The values of the first column, null included, whose rows differ, and the kind of ``change``.
 
     Order doesn't matter but the number of copies does. Doubles are equal within ``TOLERANCE``.
+
+    Counts and checksums settle most keys in one narrow shuffle. Only where nothing but doubles
+    differs are the rows themselves compared.
     """
-    key = before.columns[0]
-    doubles = [name for name, kind in before.dtypes if kind == "double"]
-    exact = fingerprint(before.drop(*doubles).columns)
+    key, *content = before.columns
+    doubles = [name for name, kind in before.dtypes[1:] if kind == "double"]
     is_after = F.col("is_after")
     both = before.withColumn("is_after", F.lit(False)).union(after.select("*", F.lit(True)))
+    old_rows, new_rows = F.count_if(~is_after), F.count_if(is_after)
+    differs = _checksums_differ([name for name in content if name not in doubles])
+    change = (
+        F.when(old_rows == 0, "added")
+        .when(new_rows == 0, "removed")
+        .when((old_rows != new_rows) | differs, "changed")
+    )
+    if doubles:
+        change = change.when(_checksums_differ(content), "unsettled")
+    verdicts = both.groupBy(key).agg(change.alias("change")).dropna(subset="change")
+    if not doubles:
+        return verdicts
+    verdicts, is_settled = spill(verdicts), F.col("change").isin(*_KINDS)
+    settled, unsettled = verdicts.filter(is_settled), verdicts.filter(~is_settled).select(key)
+    if unsettled.isEmpty():
+        return settled
+    suspects = lookup(both, spill(unsettled), key, "left_semi", nulls_match=True)
+    return settled.union(_compare_rows(suspects, key, doubles))
+
+
+def _checksums_differ(columns: list[str]) -> Column:
+    """Aggregate: whether the values differ before and after. One change in 2 ** 64 goes unseen."""
+    if not columns:
+        return F.lit(False)
+    # The hash skips nulls, so it must be told where they are.
+    checksum = F.xxhash64(*map(F.isnull, columns), *columns).cast("decimal(20, 0)")
+    return F.sum(F.when(F.col("is_after"), checksum).otherwise(-checksum)) != 0
+
+
+def _compare_rows(both: DataFrame, key: str, doubles: list[str]) -> DataFrame:
+    exact = fingerprint(both.drop("is_after", *doubles).columns)
+    is_after = F.col("is_after")
     versions = both.groupBy(key, exact, is_after, *doubles).count()
     # Rows that agree in all else are paired off in the order of their doubles.
     alike = Window.partitionBy(key, "fingerprint").orderBy(is_after, *doubles)
@@ -88,11 +123,6 @@ def changed_keys(before: DataFrame, after: DataFrame) -> DataFrame:
     values, old, new = F.struct("count", *doubles), F.col("old"), F.col("new")
     differences = [~old["count"].eqNullSafe(new["count"])]
     differences += [~_is_close(old[name], new[name]) for name in doubles]
-    change = (
-        F.when(F.count(old) == 0, "added")
-        .when(F.count(new) == 0, "removed")
-        .when(F.bool_or(reduce(or_, differences)), "changed")
-    )
     return (
         versions.withColumn("turn", turn)
         .groupBy(key, "fingerprint", "turn")
@@ -100,9 +130,9 @@ def changed_keys(before: DataFrame, after: DataFrame) -> DataFrame:
             F.max(F.when(~is_after, values)).alias("old"),
             F.max(F.when(is_after, values)).alias("new"),
         )
-        .groupBy(key)
-        .agg(change.alias("change"))
-        .dropna(subset="change")
+        .filter(reduce(or_, differences))
+        .select(key, F.lit("changed").alias("change"))
+        .distinct()
     )
 
 

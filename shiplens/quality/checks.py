@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shiplens.operators.frames import short_key
 from shiplens.operators.joins import orphan_keys
 
 # Gives a check access to other tables, by name.
@@ -69,7 +70,8 @@ def unique(column: str) -> Check:
     """No value occurs twice. Each repeated value is one violation; nulls are none."""
 
     def violations(rows: DataFrame, _: Catalog) -> Column:
-        copies = rows.groupBy(column).agg(F.count(column).alias("_copies"))
+        (values,) = _comparable(column, rows)
+        copies = values.groupBy("value").agg(F.count("value").alias("_copies"))
         return copies.agg(F.count_if(F.col("_copies") > 1)).scalar()
 
     return Check("unique", column, violations)
@@ -79,12 +81,21 @@ def references(name: str, column: str, table: str) -> Check:
     """Every row's value occurs in the same column of ``table``."""
 
     def violations(rows: DataFrame, catalog: Catalog) -> Column:
-        orphans = orphan_keys(rows, column, catalog(table), column)
+        values, known = _comparable(column, rows, catalog(table))
+        orphans = orphan_keys(values, "value", known, "value")
         return orphans.agg(F.zeroifnull(F.sum("row_count"))).scalar()
 
     return Check(name, column, violations)
 
 
+def _comparable(column: str, *tables: DataFrame) -> list[DataFrame]:
+    """The column of each table as ``value``, with texts shortened for the shuffle."""
+    values = [table.select(F.col(column).alias("value")) for table in tables]
+    if all(rows.dtypes == [("value", "string")] for rows in values):
+        return [rows.select(short_key("value")) for rows in values]
+    return values
+
+
 def holds(name: str, column: str, query: str) -> Check:
     """A custom rule as an SQL query over ``{rows}`` that yields one boolean.
 

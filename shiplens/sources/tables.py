@@ -115,7 +115,8 @@ class Table:
     def draft(self, rows: DataFrame) -> Manifest:
         """Write rows without showing them to readers yet."""
         part = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{part}")
+        # Ids make up most of a table, and the default codec hardly shrinks them.
+        rows.write.parquet(f"{self.path}/data/{part}", compression="zstd")
         return Manifest(rows.schema.jsonValue(), {part: f"data/{part}"})
 
     def publish(self, draft: Manifest, **facts: Any) -> None:

@@ -7,15 +7,18 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shiplens.marts.logistics import score_deliveries
+from shiplens.marts.sellers import rate_sellers
 from shiplens.operators.joins import ROWS_PER_SALT
 from shiplens.operators.sampling import stratified_sample
 from shiplens.plans import publish, warehouse
+from shiplens.plans.changes import changed_keys
 from shiplens.plans.warehouse import Warehouse
-from shiplens.quality.checks import run_checks
+from shiplens.quality.checks import references, run_checks, unique
 from shiplens.sources.scratch import spill
 from shiplens.staging.marketplace import Marketplace
 from tests.support.compare import assert_rows, plan_of
 from tests.support.tables import item, order
+from tests.support.traffic import shuffled
 
 
 def rows_per_task(rows):
@@ -69,3 +72,37 @@ def test_raw_orders_and_items_are_scanned_once(spark, untidy, settings, monkeypa
     monkeypatch.setattr(warehouse, "run_checks", noting_checks)
     job(spark, untidy)
     assert Counter(scans) == {"raw_orders": 1, "raw_order_items": 1}
+
+
+def test_comparing_two_builds_shuffles_each_key_once_per_side(spark):
+    before = spill(spark.range(5000).withColumns({"note": F.lit("a"), "x": F.col("id") + 1.0}))
+    moved = F.when(F.col("id") == 1, 1e-12).when(F.col("id") == 2, 0.5).otherwise(0)
+    note = F.when(F.col("id") != 3, "a")
+    after = spill(before.withColumns({"note": note, "x": F.col("x") + moved}))
+    with shuffled(spark) as traffic:
+        assert_rows(changed_keys(before, after), [(2, "changed"), (3, "changed")])
+    assert 5000 <= traffic["rows"] < 11_000
+
+
+def test_key_checks_do_not_shuffle_the_text_of_ids(spark):
+    ids = spark.range(5003).select(F.sha2((F.col("id") % 5000).cast("string"), 512).alias("id"))
+    ids = ids.union(spark.range(2).select(F.lit(None)))
+    checks = [unique("id"), references("known", "id", "ids")]
+    with shuffled(spark) as traffic:
+        results = run_checks("ids", ids, checks, lambda _: ids)
+    assert [result.violations for result in results] == [3, 2]
+    assert 0 < traffic["bytes"] < 32 * traffic["rows"]
+
+
+def test_rating_sellers_shuffles_orders_and_items_once(spark, shop, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    views = Warehouse(spark, shop(raw_orders=[order("a")], raw_order_items=[item("a")]))
+    ids = F.explode(F.sequence(F.lit(1), F.lit(5000)).cast("array<string>"))
+    orders, items = (
+        spill(views.rows(name).withColumn("order_id", ids))
+        for name in ("stg_orders", "stg_order_items")
+    )
+    with shuffled(spark) as traffic:
+        rated = rate_sellers(orders, items, views.rows("raw_order_reviews"))
+        assert_rows(rated.select("delivered_orders"), [(5000,)])
+    assert 5000 <= traffic["rows"] < 11_000
