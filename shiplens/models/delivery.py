@@ -31,6 +31,7 @@ from shiplens.models.routes import (
 from shiplens.models.store import ModelStore
 from shiplens.sources.scratch import spill
 from shiplens.staging.marketplace import Marketplace
+from shiplens.staging.orders import is_delivered, order_timeline
 
 CUTOFF = date(2018, 7, 1)
 
@@ -72,17 +73,23 @@ def pending_order_risk(
     deliveries as they stood on random mornings before their promised dates.
     """
     market, store = Marketplace(spark, source), ModelStore(spark, target, "pending_order_risk")
-    today = F.lit(as_of or market.orders().agg(F.max("purchase_date")).first()[0]).cast("date")
-    if not store.has_model():
-        past = spill(routes_of(market, market.deliveries(*_RECORDED, "estimated_ts")))
-        _train_pending_model(past.filter(F.col("delivery_date") < today), store)
-    model, facts = store.load(LogisticRegressionModel)
-
+    order_rows = order_timeline(market.raw.read("raw_orders"))
+    today = F.lit(as_of or order_rows.agg(F.max("purchase_date")).first()[0]).cast("date")
     awaited = market.orders(statuses.PENDING, ["purchase_ts", "estimated_ts"])
     # An order that is said to be shipped, but not when, has been on its way since its purchase.
     left = F.when(F.col("order_status").isin(*statuses.SHIPPED), F.col("purchase_ts"))
     awaited = awaited.withColumn("carrier_ts", F.coalesce("carrier_ts", left))
-    routes = routes_of(market, awaited.filter(F.col("purchase_date") <= today))
+    awaited = awaited.filter(F.col("purchase_date") <= today)
+    if store.has_model():
+        routes = routes_of(market, awaited)
+    else:
+        # Routed together, past and awaited orders share one shuffle of items and customers.
+        orders = market.deliveries(*_RECORDED, "estimated_ts").unionByName(awaited)
+        both = spill(routes_of(market, orders.withColumn("is_past", is_delivered()), "is_past"))
+        past, routes = (both.filter(side).drop("is_past") for side in ("is_past", "NOT is_past"))
+        _train_pending_model(past.filter(F.col("delivery_date") < today), store)
+    model, facts = store.load(LogisticRegressionModel)
+
     examples = _recall_history(_standing_on(routes, today), store, facts, _pending_features())
     is_broken = F.col("days_left") < 0
     return with_probability(examples, model, "risk").select(

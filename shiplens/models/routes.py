@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shiplens.functions.dates import SECONDS_PER_DAY, seconds_between, utc_date
 from shiplens.functions.measures import great_circle_km
 from shiplens.functions.parsing import parse_integer
+from shiplens.operators.frames import short_key
 from shiplens.operators.joins import lookup
 from shiplens.staging.geolocation import with_position
 from shiplens.staging.marketplace import Marketplace
@@ -32,11 +33,12 @@ _FOLDS = 8
 _BY_SELLER = ("seller", "lane", "km")
 
 
-def routes_of(market: Marketplace, orders: DataFrame) -> DataFrame:
+def routes_of(market: Marketplace, orders: DataFrame, *columns: str) -> DataFrame:
     """The way from each seller of the ``orders``, and how the order went as far as that is known.
 
     An order without a known seller has one route. ``handling`` and ``transit`` are the logarithms
-    of 1 plus the days of each leg, or null where the times make no sense.
+    of 1 plus the days of each leg, or null where the times make no sense. Further ``columns`` of
+    the orders pass through.
     """
     parcels = (
         market.raw.read("raw_order_items")
@@ -47,8 +49,9 @@ def routes_of(market: Marketplace, orders: DataFrame) -> DataFrame:
     centres = market.zip_centres()
     addressed = with_position(market.with_customer(orders, "left"), centres, "customer")
     sellers = with_position(market.raw.read("raw_sellers"), centres, "seller")
-    sold = addressed.join(parcels, "order_id", "left")
-    return lookup(sold, sellers, "seller_id", "left").select(
+    # Parcels meet their sellers first, so that the orders' many columns aren't shuffled by seller.
+    sent = lookup(parcels, sellers, "seller_id", "left")
+    return addressed.join(sent, "order_id", "left").select(
         "order_id",
         "seller_id",
         "line",
@@ -65,15 +68,16 @@ def routes_of(market: Marketplace, orders: DataFrame) -> DataFrame:
         "is_late",
         _log_days("carrier_ts", "purchase_ts").alias("handling"),
         _log_days("recorded_delivery_ts", "carrier_ts").alias("transit"),
+        *columns,
     )
 
 
 def track_records(past: DataFrame) -> dict[str, DataFrame]:
     """For each of ``TRACK_RECORDS``, the ``counts`` and ``totals`` of its leg, fold by fold."""
-    records = {}
+    records, order = {}, [short_key("order_id"), _fold().alias("fold")]
     for name, (key, leg, _) in TRACK_RECORDS.items():
-        folds = [F.when(_fold() == fold, F.col(leg)) for fold in range(_FOLDS)]
-        once_per_order = past.select("order_id", *key, leg).distinct()
+        folds = [F.when(F.col("fold") == fold, F.col(leg)) for fold in range(_FOLDS)]
+        once_per_order = past.select(*order, *key, leg).distinct()
         records[name] = once_per_order.groupBy(*key).agg(
             F.array(*map(F.count, folds)).alias("counts"),
             F.array(*[F.zeroifnull(F.sum(legs)) for legs in folds]).alias("totals"),
@@ -121,7 +125,9 @@ def per_order(routes: DataFrame) -> DataFrame:
     """
     shared = routes.drop("seller_id", "line", "seller_state", *_BY_SELLER).columns
     by_line = F.struct(F.isnull("line"), "line", "seller_id")
-    return routes.groupBy(*shared).agg(
+    # An order's routes are scattered, so merging before the shuffle would only sort and widen them.
+    together = routes.repartition("order_id")
+    return together.groupBy(*shared).agg(
         F.count("*").alias("sellers"),
         *[F.max(name).alias(name) for name in _BY_SELLER],
         *[F.avg(name).alias(f"mean_{name}") for name in _BY_SELLER],

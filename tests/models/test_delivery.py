@@ -10,6 +10,7 @@ from shiplens.models.delivery import (
     pending_order_risk,
 )
 from shiplens.models.depots import depot_placement
+from shiplens.sources.raw import RawTables
 from tests.support.compare import assert_rows, query, rows
 from tests.support.scoring import area_under_roc, distances, stored_quality
 from tests.support.tables import add_file, customer, item, order
@@ -140,6 +141,19 @@ def test_without_a_stored_model_one_is_trained_for_the_awaited_orders(spark, sam
     assert 0.01 < awaited.late_probability[awaited.days_left > 14].mean() < 0.15
 
 
+def test_past_and_awaited_orders_share_one_pass_over_items(spark, two_sellers, monkeypatch):
+    tables, read = [], RawTables.read
+    monkeypatch.setattr(RawTables, "read", lambda *call: tables.append(call[1]) or read(*call))
+    pending_order_risk(spark, two_sellers).collect()
+    assert tables.count("raw_order_items") == tables.count("raw_customers") == 1
+
+
+def test_the_stored_model_gives_awaited_orders_the_same_risks(spark, sample, target):
+    trained = pending_order_risk(spark, sample, target).collect()
+    assert trained
+    assert_rows(pending_order_risk(spark, sample, target), trained)
+
+
 @pytest.mark.parametrize(("tables", "most_left"), [("large_sample", 0.15), ("untidy", 1e-9)])
 def test_depots_stand_at_the_mean_of_their_nearest_prefixes(spark, request, tables, most_left):
     source = request.getfixturevalue(tables)
