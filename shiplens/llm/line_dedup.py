@@ -22,6 +22,9 @@ MAX_CELLS = 1 << 20
 _CROWDED = 256
 _LEADERS_PER_TOKEN = 3
 
+# Near copies mostly agree in so many tokens from the end of their prefix on; others seldom do.
+_FAMILY_TOKENS = 3
+
 # Lines with this many tokens fill a bitmap of 64 bits, and get one of 128.
 _LONG_LINE = 64
 
@@ -174,9 +177,10 @@ class _SimilarityJoin:
     def later_matches(self) -> DataFrame:
         """The lines that match an earlier one.
 
-        One match settles a line. So lines first try the earliest holders of their crowded tokens,
-        which settles nearly all of a family of near copies in linear work. The full join then
-        leaves out the pairs of two settled lines.
+        One match settles a line. So lines first try the earliest of their family and the earliest
+        holders of their crowded tokens, which settles nearly all near copies in linear work,
+        however few or many they are. The full join then leaves out the pairs whose later line is
+        settled.
         """
         prefixes = self._store(self._prefixes())
         settled = self._verified(self._store(self._pairs_with_leaders(prefixes)))
@@ -190,7 +194,8 @@ class _SimilarityJoin:
     def _prefixes(self) -> DataFrame:
         """Per line: its ``size``, its ``bitmap``, and the ranks of its rarest tokens in order.
 
-        Tokens that share a counter or a hash only make for more candidates.
+        Tokens that share a counter or a hash only make for more candidates. Lines of one ``family``
+        are likely to be near copies.
         """
         counters = min(MAX_CELLS, 64 << self._lines.count().bit_length())
 
@@ -209,7 +214,13 @@ class _SimilarityJoin:
             F.sort_array(F.transform("hashes", rank)).alias("prefix"),
         )
         spare = F.call_function("div", F.col("size") * (self._whole - self._shared), self._whole)
-        return ranked.withColumn("prefix", F.slice("prefix", 1, spare.cast("int") + 1))
+        length = spare.cast("int") + 1
+        return ranked.withColumns(
+            {
+                "prefix": F.slice("prefix", 1, length),
+                "family": F.xxhash64(F.slice("prefix", length, _FAMILY_TOKENS)),
+            }
+        )
 
     def _token_levels(self, counters: int) -> DataFrame:
         """One array, small enough for a processor's cache, with the level of each counter."""
@@ -233,14 +244,14 @@ class _SimilarityJoin:
         with settings(spark, room_for_all):
             return self._store(totals.agg(levels.alias("levels")))
 
-    def _sieve(self, places: DataFrame) -> Column:
-        """True for the lines at ``places`` and a few others, to pick them before any shuffle."""
-        cells = min(MAX_CELLS, 1 << (places.count() // 4).bit_length())
-        code = F.hash(*_PLACE)
+    def _sieve(self, keys: DataFrame) -> Column:
+        """True for the lines with ``keys`` and a few others, to pick them before any shuffle."""
+        cells = min(MAX_CELLS, 1 << (keys.count() // 4).bit_length())
+        code = F.hash(*keys.columns)
         cell = F.shiftright(code, 6).bitwiseAND(cells - 1)
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), code)
-        blank = places.sparkSession.range(cells).select("id", F.lit(0))
-        marks = places.select(cell, bit).union(blank).toDF("cell", "bit")
+        blank = keys.sparkSession.range(cells).select("id", F.lit(0))
+        marks = keys.select(cell, bit).union(blank).toDF("cell", "bit")
         filled = marks.groupBy("cell").agg(F.bit_or("bit").alias("bits"))
         ordered = F.sort_array(F.collect_list(F.struct("cell", "bits")))
         sieve = self._store(filled.agg(ordered["bits"].alias("bits"))).scalar()
@@ -266,12 +277,16 @@ class _SimilarityJoin:
         )
 
     def _pairs_with_leaders(self, prefixes: DataFrame) -> DataFrame:
-        """Candidates among the first indexed lines of a few random shares of each crowded token."""
+        """Candidates among the first lines of each family and of shares of each crowded token."""
         share = F.pmod(F.hash("token", *_PLACE), F.lit(_LEADERS_PER_TOKEN))
         postings = self._postings(prefixes).filter("crowded")
-        postings = postings.select(
+        holders = postings.select(
             (F.col("token") * _LEADERS_PER_TOKEN + share).alias("list"), *_POSTING
         )
+        families = prefixes.groupBy("family").count().filter(F.col("count") > 1).select("family")
+        members = prefixes.filter(self._sieve(self._store(families)))
+        members = members.withColumns({"list": F.col("family"), "rest": F.col("size")})
+        postings = holders.union(members.select(*holders.columns))
         leaders = (
             postings.filter(self._is_indexed())
             .groupBy("list")
@@ -283,7 +298,7 @@ class _SimilarityJoin:
         return self._candidates(lookup(postings, leaders, "list"))
 
     def _open_pairs(self, postings: DataFrame) -> DataFrame:
-        """All candidates but those in which two settled lines share a crowded token.
+        """All candidates whose later line isn't settled.
 
         The longer line probes with its whole prefix, and the other is indexed by a shorter one.
         A crowded token has a second list of only its unsettled lines, which settled lines probe.
@@ -294,13 +309,19 @@ class _SimilarityJoin:
         joined = F.when(crowded & ~settled, F.array(everyone, unsettled)).otherwise(
             F.array(everyone)
         )
-        probes = postings.select(probed.alias("list"), *_POSTING)
+        carried = [*_POSTING, "settled"]
+        probes = postings.select(probed.alias("list"), *carried)
         index = postings.filter(self._is_indexed()).select(
-            F.explode(joined).alias("list"), *_POSTING
+            F.explode(joined).alias("list"), *carried
         )
         size, other_size = F.col("size"), F.col("other_size")
         once = (other_size < size) | ((other_size == size) & (F.col("other_doc") <= F.col("doc")))
-        return self._candidates(probes.join(_prefixed(index, "other_", _POSTING), "list"), once)
+        is_later = (F.col("doc") > F.col("other_doc")) | (
+            (F.col("doc") == F.col("other_doc")) & (F.col("line_no") > F.col("other_line_no"))
+        )
+        is_open = ~F.when(is_later, settled).otherwise(F.col("other_settled"))
+        pairs = probes.join(_prefixed(index, "other_", carried), "list")
+        return self._candidates(pairs, once & is_open)
 
     def _is_indexed(self) -> Column:
         """Whether a posting may be the first that its line shares with a match at least as long."""

@@ -93,6 +93,22 @@ def test_a_family_of_near_copies_is_settled_without_listing_its_pairs(spark, mon
     assert sum(candidates) < 10 * len(rows)
 
 
+def test_families_without_crowded_tokens_are_settled_without_their_pairs(spark, monkeypatch):
+    candidates, verified = [], line_dedup._SimilarityJoin._verified
+    monkeypatch.setattr(
+        line_dedup._SimilarityJoin,
+        "_verified",
+        lambda join, pairs: candidates.append(pairs.count()) or verified(join, pairs),
+    )
+    shared = [" ".join(f"{family}{number}" for number in range(40)) for family in "abc"]
+    rows = [(number, f"{shared[number % 3]} own{number}") for number in range(600)]
+
+    result = remove_repeated_lines(documents(spark, rows))
+
+    assert sorted(row.doc_id for row in result.filter("text != ''").collect()) == [0, 1, 2]
+    assert sum(candidates) < 10 * len(rows)
+
+
 def test_blanks_never_count_as_tokens_and_the_session_is_left_as_it_was(spark):
     before = spark.conf.getAll
     rows = [
