@@ -64,13 +64,7 @@ def remove_repeated_lines(
     with Workspace(documents.sparkSession, dictionaries=False) as workspace:
         lines = workspace.store(_first_occurrences(rows, text))
         matched = _SimilarityJoin(lines, threshold, workspace).later_matches()
-        staying = keep(
-            lines.join(matched.hint("shuffle_hash"), _LINE, "left_anti")
-            # A document's lines are scattered, so there is nothing to combine before the shuffle.
-            .repartition("doc", "version")
-            .groupBy("doc", "version")
-            .agg(F.collect_list("line_no").alias("staying"))
-        )
+        staying = keep(_staying(lines, matched))
 
     rows = lookup(rows, staying.hint("shuffle_hash"), ["doc", "version"], "left")
     counts = ["n_lines", "n_removed"]
@@ -95,6 +89,31 @@ def _first_occurrences(rows: DataFrame, text: Column) -> DataFrame:
     )
 
 
+def _staying(lines: DataFrame, matched: DataFrame) -> DataFrame:
+    """Per document, the numbers of its ``lines`` that aren't ``matched``.
+
+    They are gathered as bits, 64 to a block, which costs far less than listing them one by one.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("line_no"))
+    block = ["doc", "version", F.col("line_no").bitwiseAND(-64).alias("start")]
+    marks = lines.select(*block, bit.alias("line"), F.lit(0).alias("match")).union(
+        matched.select(*block, F.lit(0), bit)
+    )
+    start, bits = F.col("start"), F.col("bits")
+    numbers = F.filter(
+        F.sequence(start, start + F.length(F.bin(bits)) - 1),
+        lambda _, position: F.getbit(bits, position) == 1,
+    )
+    return (
+        # A document's lines are scattered, so there is nothing to combine before the shuffle.
+        marks.repartition("doc", "version")
+        .groupBy("doc", "version", "start")
+        .agg(F.bit_or("line").bitwiseAND(F.bitwise_not(F.bit_or("match"))).alias("bits"))
+        .groupBy("doc", "version")
+        .agg(F.flatten(F.collect_list(numbers)).alias("staying"))
+    )
+
+
 def _spaced(line: Column) -> Column:
     """The line with spaces for all other blanks. Few lines have any, and looking is cheaper."""
     spaced = reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), _BLANKS, line)
@@ -162,6 +181,21 @@ def _prefixed(rows: DataFrame, prefix: str, names: list[str]) -> DataFrame:
     return rows.withColumnsRenamed({name: prefix + name for name in names})
 
 
+def _packed() -> Column:
+    """A posting's ``size``, ``rest`` and ``settled`` in one number, to lighten its shuffle."""
+    size, rest, settled = (F.col(name).cast("long") for name in ("size", "rest", "settled"))
+    return (F.shiftleft(size, 32) + F.shiftleft(rest, 1) + settled).alias("packed")
+
+
+def _unpacked(prefix: str) -> dict[str, Column]:
+    packed = F.col(prefix + "packed")
+    return {
+        prefix + "size": F.shiftright(packed, 32),
+        prefix + "rest": F.shiftright(packed, 1).bitwiseAND((1 << 31) - 1),
+        prefix + "settled": packed.bitwiseAND(1) == 1,
+    }
+
+
 def _place(prefix: str = "") -> Column:
     return F.struct(*[F.col(prefix + name).alias(name) for name in _PLACE])
 
@@ -309,7 +343,7 @@ class _SimilarityJoin:
         joined = F.when(crowded & ~settled, F.array(everyone, unsettled)).otherwise(
             F.array(everyone)
         )
-        carried = [*_POSTING, "settled"]
+        carried = [*_PLACE, "bitmap", "upper_bitmap", _packed()]
         probes = postings.select(probed.alias("list"), *carried)
         index = postings.filter(self._is_indexed()).select(
             F.explode(joined).alias("list"), *carried
@@ -320,7 +354,8 @@ class _SimilarityJoin:
             (F.col("doc") == F.col("other_doc")) & (F.col("line_no") > F.col("other_line_no"))
         )
         is_open = ~F.when(is_later, settled).otherwise(F.col("other_settled"))
-        pairs = probes.join(_prefixed(index, "other_", carried), "list")
+        pairs = probes.join(_prefixed(index, "other_", index.drop("list").columns), "list")
+        pairs = pairs.withColumns(_unpacked("") | _unpacked("other_"))
         return self._candidates(pairs, once & is_open)
 
     def _is_indexed(self) -> Column:

@@ -9,6 +9,7 @@ from shiplens.llm import line_dedup
 from shiplens.llm.frames import Workspace
 from shiplens.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpora import by_id, documents, edited, nonsense, runs_python
+from tests.support.traffic import shuffled
 
 
 def by_all_pairs(rows, threshold):
@@ -122,5 +123,16 @@ def test_blanks_never_count_as_tokens_and_the_session_is_left_as_it_was(spark):
     assert spark.conf.getAll == before
 
 
+def test_staying_lines_are_gathered_in_one_shuffle_across_blocks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines = spark.range(200).selectExpr("1 AS doc", "int(id) AS line_no", "7L AS version")
+
+    with shuffled(spark) as traffic:
+        (row,) = line_dedup._staying(lines, lines.filter("line_no % 5 = 0")).collect()
+
+    assert sorted(row.staying) == [number for number in range(200) if number % 5]
+    assert traffic["rows"] == 240
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
