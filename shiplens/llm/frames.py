@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from fractions import Fraction
 from typing import Self
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,6 +83,22 @@ def write_table(rows: DataFrame, folder: str, dictionaries: bool = True) -> Data
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once and hold them on the executors' disks until the block ends.
+
+    Spark's cache copies an array whole, where Parquet encodes each element. What a lost executor
+    held is computed again, so ``rows`` should come from a stored table without a shuffle.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Filled here, so that a reader with few tasks doesn't have to do it.
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist(blocking=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the queries that run inside the block."""

@@ -11,7 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiplens.llm.frames import Workspace, exact_ratio, keep, settings
+from shiplens.llm.frames import Workspace, cached, exact_ratio, keep, settings
 from shiplens.operators.frames import union_all, with_columns_once
 from shiplens.operators.joins import lookup
 
@@ -216,7 +216,10 @@ class _SimilarityJoin:
         however few or many they are. The full join then leaves out the pairs whose later line is
         settled.
         """
-        prefixes = self._store(self._prefixes())
+        # Lines are split once, both to count their tokens and to rank them.
+        hashes = F.transform(_token_set("line"), lambda token: F.hash(token))
+        with cached(self._lines.select(*_LINE, hashes.alias("hashes"))) as hashed:
+            prefixes = self._store(self._prefixes(hashed))
         settled = self._verified(self._store(self._pairs_with_leaders(prefixes)))
         postings = self._postings(self._marked(prefixes, settled))
         candidates = union_all(
@@ -225,7 +228,7 @@ class _SimilarityJoin:
         )
         return settled.unionByName(self._verified(candidates.distinct()))
 
-    def _prefixes(self) -> DataFrame:
+    def _prefixes(self, hashed: DataFrame) -> DataFrame:
         """Per line: its ``size``, its ``bitmap``, and the ranks of its rarest tokens in order.
 
         Tokens that share a counter or a hash only make for more candidates. Lines of one ``family``
@@ -237,10 +240,8 @@ class _SimilarityJoin:
             # Known not to be null, ranks are sorted as plain numbers.
             return F.zeroifnull(_rank(F.col("levels")[token.bitwiseAND(counters - 1)], token))
 
-        hashes = F.transform(_token_set("line"), lambda token: F.hash(token))
-        hashed = self._lines.select(*_LINE, F.explode(F.array(hashes)).alias("hashes"))
         size = F.array_size("hashes")
-        ranked = hashed.withColumn("levels", self._token_levels(counters).scalar()).select(
+        ranked = hashed.withColumn("levels", self._token_levels(hashed, counters).scalar()).select(
             *_LINE,
             size.alias("size"),
             _parities(lambda _: F.lit(1).cast("long")).alias("bitmap"),
@@ -256,13 +257,13 @@ class _SimilarityJoin:
             }
         )
 
-    def _token_levels(self, counters: int) -> DataFrame:
+    def _token_levels(self, hashed: DataFrame, counters: int) -> DataFrame:
         """One array, small enough for a processor's cache, with the level of each counter."""
-        spark = self._lines.sparkSession
+        spark = hashed.sparkSession
         # Every task sends on a large share of the counters, so fewer tasks send far less.
-        lines = self._lines.coalesce(len(self._lines.inputFiles()) // 4 + 1)
-        tokens = lines.select(F.explode(F.split("line", " ")).alias("token"))
-        used = tokens.select(F.hash("token").bitwiseAND(counters - 1).alias("counter"))
+        tasks = len(self._lines.inputFiles()) // 16 + 4
+        tokens = hashed.coalesce(tasks).select(F.explode("hashes").alias("token"))
+        used = tokens.select(F.col("token").bitwiseAND(counters - 1).alias("counter"))
         every = spark.range(counters).select(F.col("id").cast("int"))
         totals = used.union(every).groupBy("counter").count()
         # Packed into one number, so that sorting by counter needs no structs.

@@ -134,5 +134,25 @@ def test_staying_lines_are_gathered_in_one_shuffle_across_blocks(spark, settings
     assert traffic["rows"] == 240
 
 
+def test_lines_are_split_once_for_counting_and_ranking(spark, monkeypatch):
+    spark.catalog.clearCache()
+    plans, store = {}, Workspace.store
+
+    def recording(workspace, rows):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        plans.update(dict.fromkeys(set(rows.columns) - set(plans), plan))
+        return store(workspace, rows)
+
+    monkeypatch.setattr(Workspace, "store", recording)
+
+    result = by_id(remove_repeated_lines(documents(spark, [(1, "a b c d"), (2, "a a b c d e")])))
+
+    assert [result[1].n_removed, result[2].n_removed] == [0, 1]
+    for step in ("levels", "prefix"):
+        own_work, _, shared_work = plans[step].partition("InMemoryRelation")
+        assert "split(" not in own_work and "split(" in shared_work
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
